@@ -9,6 +9,10 @@ class SchemaMismatch(TillbookError):
     """A source table lacks a declared column or holds it in another type."""
 
 
+class CalendarMismatch(TillbookError):
+    """A fact table is used with other period bounds than it was built with."""
+
+
 class DatabaseUnavailable(TillbookError):
     """No working connection could be opened to a database."""
 

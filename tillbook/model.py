@@ -13,7 +13,6 @@ DEFAULT_CUT_OFF = date(2019, 11, 1)
 
 # The statuses that are counted by name. They match exactly; any other text is legal.
 STATUSES = ("pending", "canceled", "rejected", "accepted", "completed")
-STATUS_COUNTS = tuple(f"amount_of_{status}" for status in STATUSES)
 
 # The names attached to a fact, in the order in which a report shows them.
 NAME_COLUMNS = ("province_name", "deal_title", "place_name", "business_name")

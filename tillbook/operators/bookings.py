@@ -1,5 +1,6 @@
 """Selecting, aligning and validating booking rows."""
 
+from collections.abc import Callable, Sequence
 from numbers import Integral
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import times
 from tillbook.functions.flags import any_null, is_booked, is_used
 from tillbook.model import DEAL, KINDS, RESERVATION, Kind
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import salted_join, union_all
 from tillbook.periods import Calendar
 
 
@@ -38,19 +39,25 @@ def in_periods(bookings: DataFrame, kind: Kind, calendar: Calendar) -> DataFrame
     return stamped.where(~times.after_close(made, kind.ticks_per_second, F.col("stamp")))
 
 
-def slices_of(bookings: DataFrame, kind: Kind, calendar: Calendar) -> DataFrame:
-    """The distinct ``(business_id, created_at)`` slices of a fact table that bookings fall in."""
+def slices_of(
+    bookings: DataFrame, kind: Kind, calendar: Calendar, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct ``(business_id, created_at)`` slices that bookings fall in, per ``keep``."""
     stamped = in_periods(bookings, kind, calendar).dropna(subset=["business_id"])
-    return stamped.select("business_id", F.col("stamp").alias("created_at")).distinct()
+    return stamped.select("business_id", F.col("stamp").alias("created_at"), *keep).distinct()
 
 
 def within_slices(
-    bookings: DataFrame, slices: DataFrame, kind: Kind, calendar: Calendar
+    bookings: DataFrame,
+    slices: DataFrame,
+    kind: Kind,
+    calendar: Calendar,
+    join: Callable[..., DataFrame] = salted_join,
 ) -> DataFrame:
     """The bookings that fall in any of the ``(business_id, created_at)`` slices."""
     wanted = slices.select("business_id", F.col("created_at").alias("stamp"))
     stamped = in_periods(bookings, kind, calendar)
-    return split_join(stamped, wanted, wanted.columns, "left_semi").drop("stamp")
+    return join(stamped, wanted, wanted.columns, "left_semi").drop("stamp")
 
 
 def unify(deal_bookings: DataFrame, reservations: DataFrame) -> DataFrame:
@@ -116,5 +123,5 @@ def with_rejection_reason(
         .when(F.col("has_province").isNull(), "unknown_place")
         .when(~F.col("has_province"), "no_province")
     )
-    placed = split_join(bookings, place_standing, ["place_id"], "left")
+    placed = salted_join(bookings, place_standing, ["place_id"], "left")
     return placed.withColumn("reason", reason).drop("has_province")

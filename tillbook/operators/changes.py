@@ -1,17 +1,21 @@
 """Applying the change log to the deal bookings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.flags import is_completed
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join
 
 # The operations that count. Any other text, also in another case, is ignored.
 OPERATIONS = ("insert", "update", "delete")
 
 
+def is_valid_operation() -> Column:
+    return F.col("op").isin(*OPERATIONS)
+
+
 def valid_changes(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("id").isNotNull() & F.col("op").isin(*OPERATIONS))
+    return changes.where(F.col("id").isNotNull() & is_valid_operation())
 
 
 def redemptions(changes: DataFrame) -> DataFrame:
@@ -32,7 +36,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def superseded(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """The booking rows that the changes remove: every row of an id with a valid change."""
-    return split_join(bookings, _changed_ids(changes), ["id"], "left_semi")
+    return salted_join(bookings, _changed_ids(changes), ["id"], "left_semi")
+
+
+def unchanged(
+    bookings: DataFrame, changes: DataFrame, sample_of: DataFrame | None = None
+) -> DataFrame:
+    """The booking rows that stay as they are, those with repeated or null ids included."""
+    return salted_join(bookings, _changed_ids(changes), ["id"], "left_anti", sample_of)
 
 
 def replacements(bookings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -42,12 +53,11 @@ def replacements(bookings: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """The bookings after the changes. Applying the same changes again gives the same rows."""
-    untouched = split_join(bookings, _changed_ids(changes), ["id"], "left_anti")
-    return untouched.unionByName(replacements(bookings, changes))
+    return unchanged(bookings, changes).unionByName(replacements(bookings, changes))
 
 
 def affected(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each changed booking both as it was and as it will be: where it leaves and where it enters."""
+    """Each changed booking as it was and as it will be: what it leaves and what it enters."""
     return superseded(bookings, changes).unionByName(replacements(bookings, changes))
 
 

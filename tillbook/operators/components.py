@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _simplify(links.toDF("a", "b"))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(_merge_targets(edges, seed=len(merges)))
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         edges = _simplify(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
 
     labels = merges.pop()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import NAME_COLUMNS, Kind
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import split_join, union_all
 
 
 class Dimensions(NamedTuple):
@@ -25,16 +25,17 @@ class Dimensions(NamedTuple):
 def place_provinces(places: DataFrame, provinces: DataFrame) -> DataFrame:
     """The distinct ``(place_id, province_id)`` pairs whose province is listed."""
     pairs = places.select(F.col("id").alias("place_id"), "province_id").dropna()
-    return split_join(pairs, _province_ids(provinces), ["province_id"], "left_semi").distinct()
+    listed = provinces.select(F.col("id").alias("province_id"))
+    return split_join(pairs, listed, ["province_id"], "left_semi").distinct()
 
 
 def place_standing(places: DataFrame, provinces: DataFrame) -> DataFrame:
     """One row for each known ``place_id``, telling whether it ``has_province``."""
-    listed = _province_ids(provinces).distinct().withColumn("listed", F.lit(True))
+    known = places.select(F.col("id").alias("place_id"))
     return (
-        split_join(places, listed, ["province_id"], "left")
-        .groupBy(F.col("id").alias("place_id"))
-        .agg((F.count("listed") > 0).alias("has_province"))
+        union_all([known, place_provinces(places, provinces)])
+        .groupBy("place_id")
+        .agg((F.count("province_id") > 0).alias("has_province"))
     )
 
 
@@ -54,7 +55,3 @@ def with_names(facts: DataFrame, dimensions: Dimensions, kind: Kind) -> DataFram
         names = table.select(F.col("id").alias(key), F.col(text).alias(label)).distinct()
         named = split_join(named, names, [key])
     return named.select(*facts.columns, *NAME_COLUMNS)
-
-
-def _province_ids(provinces: DataFrame) -> DataFrame:
-    return provinces.select(F.col("id").alias("province_id"))

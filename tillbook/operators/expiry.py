@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.times import MILLIS, floor_div
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join, split_join
 
 
 def deal_expiries(deals: DataFrame) -> DataFrame:
@@ -18,15 +18,17 @@ def expired_by(deals: DataFrame, stamp: int) -> DataFrame:
     return deal_expiries(deals.where(F.col("expire_at") < stamp))
 
 
-def of_expired_deals(facts: DataFrame, deals: DataFrame, stamp: int) -> DataFrame:
-    """The facts, of any date, whose deal expired before ``stamp``, with its ``expire_at``."""
-    return split_join(facts, expired_by(deals, stamp), ["deal_id"])
+def of_expired_deals(rows: DataFrame, deals: DataFrame, stamp: int) -> DataFrame:
+    """The bookings or facts whose deal expired before ``stamp``, with its ``expire_at``."""
+    return salted_join(rows, expired_by(deals, stamp), ["deal_id"])
 
 
-def booked_after_expiry(bookings: DataFrame, deals: DataFrame) -> DataFrame:
+def booked_after_expiry(
+    bookings: DataFrame, deals: DataFrame, sample_of: DataFrame | None = None
+) -> DataFrame:
     """The deal bookings made in a later second than their deal's expiry, with ``seconds_late``."""
     late = floor_div(F.col("created_at"), MILLIS) - F.col("expire_at")
-    expiring = split_join(bookings, deal_expiries(deals), ["deal_id"])
+    expiring = salted_join(bookings, deal_expiries(deals), ["deal_id"], sample_of=sample_of)
     return expiring.withColumn("seconds_late", late).where(F.col("seconds_late") > 0)
 
 

@@ -65,7 +65,7 @@ def build_facts(
 
 
 def restatements(before: DataFrame, after: DataFrame, kind: Kind) -> DataFrame:
-    """The facts that were ``added``, ``removed`` or ``changed``, with ``old_`` and ``new_`` counts."""
+    """The facts that were ``added``, ``removed`` or ``changed``, with old and new counts."""
     keys = [*kind.fact_ids, "created_at"]
     old, new = F.col("old"), F.col("new")
     both = before.select(*keys, F.struct(*kind.metrics).alias("old")).join(

@@ -1,4 +1,8 @@
-"""Joins that stay parallel when one key holds much of a table, and unions."""
+"""Joins that stay parallel when one key holds much of a table, and unions.
+
+Both joins give the result of ``rows.join(lookup, keys, how)`` with the columns of ``rows`` first.
+Use :func:`salted_join` for source rows and :func:`split_join` for rows that are aggregated already.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -9,23 +13,70 @@ from pyspark.sql import functions as F
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# Hot keys are looked for in this fraction of the rows. Neither number affects any result.
+HOT_KEY_SAMPLE = 0.01
+MOST_HOT_KEYS = 256
+
 
 def split_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
-    """``rows.join(lookup, keys, how)``, in a form whose hot keys Spark can split over many tasks.
+    """Join in a form whose oversized partitions adaptive execution can split.
 
-    Spark broadcasts ``lookup`` if it measures it to be small. Otherwise adaptive execution splits
-    oversized partitions of ``rows``, but only when the join shares its shuffle with no
-    aggregation before or after it. Here that is the usual case: lookups are grouped by their key
-    and the result is grouped again. Joining on the keys packed into one struct gives the join
-    shuffles of its own. Null keys match nothing, as in a plain join.
+    Spark splits them only when the join shares its shuffle with no aggregation before or after
+    it, and here lookups are usually grouped by their key and results are grouped again. Joining on
+    the keys packed into one struct gives the join shuffles of its own. Spark still broadcasts a
+    lookup that it measures to be small.
     """
     packed = F.struct(*keys)
     lookup = lookup.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
     return rows.join(lookup, packed == F.col("_key"), how).drop("_key")
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: JoinType = "inner",
+    sample_of: DataFrame | None = None,
+) -> DataFrame:
+    """Broadcast a small lookup. With a large one, spread the hot keys of ``rows`` over all tasks.
+
+    Adaptive execution alone is not enough for source rows: it goes by compressed bytes, and a
+    mass of identical rows compresses to almost nothing. So the hot keys are found in a sample,
+    their rows are salted by input partition, which a retried task reproduces, and only their
+    lookup rows are repeated for every salt.
+
+    Args:
+        sample_of: Rows with much the same keys, to sample if ``rows`` is a stream or is costly.
+    """
+    if fits_broadcast(lookup):
+        return split_join(rows, F.broadcast(lookup), keys, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = _hot_key_hashes(rows if sample_of is None else sample_of, keys, tasks)
+    if not hot:
+        return split_join(rows, lookup, keys, how)
+    last_salt = F.when(F.xxhash64(*keys).isin(hot), tasks - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return split_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark plans with is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
+    """The hashes of the largest keys that would each fill more than half of an average task."""
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
+    largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+    total = largest.pop(None, 0)
+    return [key for key, count in largest.items() if count > max(1, total / tasks / 2)]

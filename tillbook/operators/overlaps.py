@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import split_join, union_all
 from tillbook.operators.ranking import top_per_group
-from tillbook.session import materialize
+from tillbook.session import materialize, store
 
 _PAIR = ["business_id", "other_business_id"]
 _PROFILES = ["smaller", "larger"]
@@ -32,7 +32,7 @@ def top_partners(customers: DataFrame, count: int, wide_above: int = 32) -> Data
     ``wide_above`` is the most merchants that an ordinary customer has. It affects only speed.
     """
     reach = customers.groupBy("user_id").agg(F.count("*").alias("reach"))
-    wide_users = materialize(reach.where(F.col("reach") > wide_above))
+    wide_users = store(reach.where(F.col("reach") > wide_above))
     if wide_users.isEmpty():
         shared = _shared_ordinary(customers)
     else:
@@ -111,6 +111,7 @@ def _with_shared_wide(pairs: DataFrame, members: DataFrame) -> DataFrame:
     pairs = materialize(pairs.withColumns(by_size))
     needed = pairs.select(*_PROFILES).distinct()
     users = split_join(needed, members.toDF("smaller", "user_id"), ["smaller"])
-    in_both = split_join(users, members.toDF("larger", "user_id"), ["larger", "user_id"], "left_semi")
+    in_larger = members.toDF("larger", "user_id")
+    in_both = split_join(users, in_larger, in_larger.columns, "left_semi")
     counts = in_both.groupBy(*_PROFILES).agg(F.count("*").alias("wide"))
     return split_join(pairs, counts, _PROFILES, "left").fillna(0, subset=["wide"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import NAME_COLUMNS, Kind
 from tillbook.operators.dimensions import Dimensions, with_names
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join
 
 
 def nest_places(named_facts: DataFrame, kind: Kind) -> DataFrame:
@@ -50,7 +50,7 @@ def at_offer_and_place(
     return rows
 
 
-def history_of(facts: DataFrame, current: DataFrame, kind: Kind) -> DataFrame:
-    """The facts, of all periods, of each business, place and offer that occurs in ``current``."""
+def history_of(rows: DataFrame, current: DataFrame, kind: Kind) -> DataFrame:
+    """The bookings or facts, of all periods, of each business, place and offer in ``current``."""
     active = current.select(*kind.group_ids).distinct()
-    return split_join(facts, active, kind.group_ids, "left_semi")
+    return salted_join(rows, active, kind.group_ids, "left_semi")

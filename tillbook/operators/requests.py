@@ -4,21 +4,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import times
-from tillbook.functions.flags import any_null, is_booked, is_used
+from tillbook.functions.flags import is_booked, is_used
 from tillbook.model import DAILY_DEAL, DEAL, Kind, Report
 from tillbook.operators.bookings import in_periods
 from tillbook.operators.expiry import deal_expiries
-from tillbook.operators.joins import JoinType, split_join, union_all
+from tillbook.operators.joins import JoinType, salted_join, split_join, union_all
 from tillbook.operators.timelines import running_extreme
 from tillbook.periods import Calendar
+from tillbook.session import materialize
 
 _COUNTS = ["booked", "used", "deal_count"]
 
 
 def requested_slices(requests: DataFrame, report: Report, calendar: Calendar) -> DataFrame:
-    """The ``(business_id, created_at)`` slices that calls for ``report`` refresh, each with its
-    latest ``requested_at``."""
-    calls = requests.where((F.col("report") == report.name) & ~any_null("business_id", "requested_at"))
+    """The slices that calls for ``report`` refresh, each with its latest ``requested_at``."""
+    complete = requests.dropna(subset=["business_id", "requested_at"])
+    calls = complete.where(F.col("report") == report.name)
     return latest_per_slice(calls.withColumn("created_at", calendar.stamp(F.col("requested_at"))))
 
 
@@ -53,7 +54,7 @@ def _with_latest_call(
     bookings: DataFrame, slices: DataFrame, kind: Kind, calendar: Calendar, how: JoinType
 ) -> DataFrame:
     calls = slices.withColumnRenamed("created_at", "stamp")
-    called = split_join(in_periods(bookings, kind, calendar), calls, ["business_id", "stamp"], how)
+    called = salted_join(in_periods(bookings, kind, calendar), calls, ["business_id", "stamp"], how)
     cut_off = F.col("requested_at") * kind.ticks_per_second
     return called.withColumn("seen", F.col("created_at") <= cut_off)
 
@@ -76,8 +77,11 @@ def request_outcomes(
         .select("request_id", "business_id", "requested_at")
         .withColumn("created_at", calendar.stamp(F.col("requested_at")))
     )
-    placed = split_join(bookings.dropna(subset=DEAL.group_ids), place_provinces, ["place_id"], "left_semi")
-    seen = _seen_by_calls(calls.dropna(), _booking_events(placed, deals, calendar))
+    asked_for = requested_slices(requests, DAILY_DEAL, calendar)
+    keyed = bookings.dropna(subset=DEAL.group_ids)
+    relevant = seen_by_latest_call(keyed, asked_for, DEAL, calendar)
+    placed = salted_join(relevant, place_provinces, ["place_id"], "left_semi", sample_of=keyed)
+    seen = materialize(_seen_by_calls(calls.dropna(), _booking_events(placed, deals, calendar)))
     seen = running_extreme(seen, ["business_id"], "requested_at", "expire_at", F.min, times.DAY)
     outcome = (
         F.when(F.col("created_at").isNull(), "invalid")

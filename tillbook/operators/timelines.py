@@ -26,7 +26,8 @@ def running_extreme(
     With a value that starts with its own time, this is an as-of join. Times must not be null.
     """
     bucketed = events.withColumn("_bucket", floor_div(F.col(time), bucket_width))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
         bucketed.groupBy(*keys, "_bucket")
         .agg(extreme(value).alias(value))

@@ -24,7 +24,7 @@ class Span(NamedTuple):
         return started and (self.last is None or second <= self.last)
 
     def cut_at(self, starts: Sequence[int]) -> list["Span"]:
-        """Consecutive spans that make up this one, with a new one beginning at each of ``starts``."""
+        """This span in consecutive pieces, with a new piece beginning at each of ``starts``."""
         ends = [start - 1 for start in starts]
         return list(map(Span, [self.first, *starts], [*ends, self.last]))
 

@@ -5,6 +5,7 @@ from tillbook.plans.audits.coverage import (
     report_coverage,
     stale_slice_audit,
 )
+from tillbook.plans.audits.inputs import change_log_audit, time_unit_audit
 from tillbook.plans.audits.keys import dimension_audit, repeated_booking_audit
 
 __all__ = [
@@ -13,4 +14,6 @@ __all__ = [
     "stale_slice_audit",
     "dimension_audit",
     "repeated_booking_audit",
+    "change_log_audit",
+    "time_unit_audit",
 ]

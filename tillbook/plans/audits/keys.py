@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.flags import is_completed
 from tillbook.model import KINDS, Kind
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import salted_join, union_all
 from tillbook.sources.reader import Source
 from tillbook.sources.schemas import DIMENSIONS, FOREIGN_KEYS
 
@@ -56,12 +56,12 @@ def repeated_booking_audit(spark: SparkSession, source: str) -> DataFrame:
 def _repeated_keys(bookings: DataFrame, kind: Kind) -> DataFrame:
     # Few keys repeat, so they are found from the key column alone before whole rows are compared.
     repeated = bookings.groupBy(kind.key).count().where(F.col("count") > 1).select(kind.key)
-    copies = F.col("count")
+    key, copies = F.col(kind.key).cast("string"), F.col("count")
     return (
-        split_join(bookings.dropna(subset=[kind.key]), repeated, [kind.key], "left_semi")
+        salted_join(bookings.dropna(subset=[kind.key]), repeated, [kind.key], "left_semi")
         .groupBy(*bookings.columns)
         .count()
-        .groupBy(F.lit(kind.name).alias("kind"), F.col(kind.key).cast("string").alias("booking_key"))
+        .groupBy(F.lit(kind.name).alias("kind"), key.alias("booking_key"))
         .agg(
             F.sum(copies).alias("copies"),
             F.count("*").alias("variants"),

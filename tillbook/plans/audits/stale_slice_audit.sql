@@ -9,7 +9,7 @@ SELECT kind, business_id, booking_day,
        CASE WHEN last_requested_at IS NULL THEN 'missing' ELSE 'stale' END AS state,
        last_requested_at,
        count(*) AS bookings,
-       count(*) FILTER (last_requested_at IS NULL OR created_ms > last_requested_at * 1000) AS unseen
+       count(*) FILTER ((created_ms > last_requested_at * 1000) IS NOT FALSE) AS unseen
 FROM (SELECT *, 'daily_' || kind AS report FROM ${dated_bookings})
 LEFT JOIN last_calls USING (report, business_id, booking_day)
 WHERE business_id IS NOT NULL AND created_ms <= day_end * 1000

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -25,33 +25,35 @@ def rolling_active_users(
 ) -> DataFrame:
     """Count each merchant's exact distinct customers of the last 1, 7 and 28 days, day by day.
 
-    A visit puts its user into every window. The user drops out of one when it has passed or when
-    the next visit takes over, whichever comes first. Running sums of these steps give the counts,
-    without a set of users or a copy of the visit for each day that it covers.
+    For a window of n days, a user's visits form spells that break at gaps of more than n. The user
+    counts from a spell's first visit until n days after its last. So the count is the spells begun
+    so far less those that closed n or more days ago, and no set of users is ever held.
     """
     bookings = dated(Source(spark, source).all_bookings(), zone).dropna(subset=["business_id"])
-    day, window = F.col("booking_day"), F.col("window")
-    next_visit = F.lead(day).over(Window.partitionBy("business_id", "user_id").orderBy(day))
-    # A step with the window 0 is the visit itself; any other is the exit from that window.
-    steps = (
-        bookings.select("business_id", "user_id", day)
-        .distinct()
-        .withColumn("next_visit", next_visit)
-        .withColumn("window", F.explode(F.lit([0, *windows])))
-        .withColumn("booking_day", F.least(F.date_add(day, window), "next_visit"))
-    )
-    users = {days: F.count(F.when(window == days, F.col("user_id"))) for days in (0, *windows)}
-    names = {days: f"users_{days}d" for days in windows}
-    so_far = Window.partitionBy("business_id").orderBy(day)
+    day = F.unix_date("booking_day")
+    of_user = Window.partitionBy("business_id", "user_id").orderBy(day)
+    of_merchant = Window.partitionBy("business_id").orderBy(day)
+
+    def breaks(gap: str, days: int) -> Column:
+        return F.count(F.when(F.col(gap).isNull() | (F.col(gap) > days), F.col("user_id")))
+
+    def total(name: str, days_ago: int) -> Column:
+        until = of_merchant.rangeBetween(Window.unboundedPreceding, -days_ago)
+        return F.coalesce(F.sum(name).over(until), F.lit(0))
+
+    gaps = {"before": day - F.lag(day).over(of_user), "after": F.lead(day).over(of_user) - day}
+    users = {f"users_{n}d": total(f"begun_{n}", 0) - total(f"closed_{n}", n) for n in windows}
     return (
-        steps.groupBy("business_id", day)
+        bookings.select("business_id", "user_id", "booking_day")
+        .distinct()
+        .withColumns(gaps)
+        .groupBy("business_id", "booking_day")
         .agg(
-            F.bool_or(window == 0).alias("has_bookings"),
-            *((users[0] - users[days]).alias(name) for days, name in names.items()),
+            *(breaks("before", n).alias(f"begun_{n}") for n in windows),
+            *(breaks("after", n).alias(f"closed_{n}") for n in windows),
         )
-        .withColumns({name: F.sum(name).over(so_far) for name in names.values()})
-        .where("has_bookings")
-        .drop("has_bookings")
+        .withColumns(users)
+        .select("business_id", "booking_day", *users)
     )
 
 
@@ -74,11 +76,12 @@ def approx_period_users(
     stored = PartitionedTable(spark, path, SKETCH_SCHEMA)
     span = calendar.span(first_day, last_day)
     stamp = calendar.stamp(F.col("created_ms"), times.MILLIS)
+    users = F.hll_sketch_agg("user_id", SKETCH_BITS)
     sketches = (
         tables.all_bookings([span])
         .dropna(subset=["business_id", "user_id"])
         .groupBy("business_id", stamp.alias("created_at"))
-        .agg(F.count("*").alias("bookings"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+        .agg(F.count("*").alias("bookings"), users.alias("users"))
     )
     stored.overwrite(sketches, clear=[day for day in stored.partitions() if span.covers(day)])
     return period_users(stored.read(), zone)

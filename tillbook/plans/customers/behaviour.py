@@ -42,6 +42,7 @@ def deal_to_reservation(spark: SparkSession, source: str, *, within_days: int =
         )
     )
     gap, count = F.col("at") - F.col("deal.at"), F.col("reservations")
+    mean_gap = F.sum(gap.cast("double") * count) / F.sum(count)
     return (
         running_extreme(moments, customer, "at", "deal", F.max, HOUR * MILLIS)
         .where((count > 0) & (gap <= within_days * DAY * MILLIS))
@@ -50,7 +51,7 @@ def deal_to_reservation(spark: SparkSession, source: str, *, within_days: int =
             F.sum(count).alias("reservations"),
             F.sum("completed").alias("completed"),
             F.count_distinct("user_id").alias("users"),
-            (F.sum(gap.cast("double") * count) / F.sum(count) / (HOUR * MILLIS)).alias("mean_gap_hours"),
+            (mean_gap / (HOUR * MILLIS)).alias("mean_gap_hours"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.phones import is_valid_phone
 from tillbook.operators.bookings import customers
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join, split_join
 from tillbook.session import materialize
 from tillbook.sources.reader import Source
 
@@ -43,7 +43,7 @@ def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("user_id").alias("owner"), F.max("user_id").alias("last"))
         .where(F.col("owner") != F.col("last"))
     )
-    links = split_join(valid, owners, ["phone"]).select("user_id", "owner")
+    links = salted_join(valid, owners, ["phone"]).select("user_id", "owner")
     members = materialize(connected_components(links).withColumnRenamed("node", "user_id"))
     groups = members.groupBy("component").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")

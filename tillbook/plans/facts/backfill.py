@@ -7,7 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.model import DEFAULT_DAY, KINDS, MONTHLY_RESERVATION, REPORTS, RESERVATION, Kind, Report
+from tillbook.model import (
+    DEFAULT_DAY,
+    KINDS,
+    MONTHLY_RESERVATION,
+    REPORTS,
+    RESERVATION,
+    Kind,
+    Report,
+)
 from tillbook.operators.joins import union_all
 from tillbook.periods import Calendar, Span
 from tillbook.session import concurrently

@@ -3,7 +3,8 @@ SELECT business_id, place_id, province_id, deal_id,
        count(id) AS booked,
        count(*) FILTER (status = 'completed') AS used,
        count(DISTINCT user_id) AS user_booked,
-       count(DISTINCT coalesce(user_id::VARCHAR, 'guest')) FILTER (status = 'completed') AS user_used,
+       count(DISTINCT coalesce(user_id::VARCHAR, 'guest'))
+           FILTER (status = 'completed') AS user_used,
        day_end AS created_at
 FROM (
     SELECT *, epoch(epoch_ms(created_at)::DATE)::BIGINT + 86399 AS day_end

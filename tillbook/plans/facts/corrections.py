@@ -13,7 +13,12 @@ from tillbook.warehouse import Warehouse
 
 
 def daily_slice_replace(
-    spark: SparkSession, source: str, target: str | None = None, *, zone: str = "UTC"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    zone: str = "UTC",
+    whole_last_second: bool = False,
 ) -> DataFrame:
     """Rebuild, with the change log applied, each (merchant, day) slice whose report was requested.
 
@@ -21,7 +26,7 @@ def daily_slice_replace(
     asked for keep their facts, even stale ones, and a slice without bookings becomes empty.
     Returns the whole daily deal fact table.
     """
-    warehouse = Warehouse(spark, source, target, zone)
+    warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     tables, facts = warehouse.source, warehouse.facts(DAILY_DEAL)
     tables.check(*facts.inputs, "deal_booking_changes", "report_requests")
     facts.seed()
@@ -32,7 +37,12 @@ def daily_slice_replace(
 
 
 def incremental_monthly_refresh(
-    spark: SparkSession, source: str, target: str | None = None, *, zone: str = "UTC"
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    zone: str = "UTC",
+    whole_last_second: bool = False,
 ) -> DataFrame:
     """Rebuild the (merchant, month) slices that changed bookings leave or enter.
 
@@ -40,12 +50,13 @@ def incremental_monthly_refresh(
     monthly deal facts equal a full rebuild. Returns the facts that this run ``added``, ``removed``
     or ``changed``, with their old and new counts.
     """
-    warehouse = Warehouse(spark, source, target, zone)
+    warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     tables, facts = warehouse.source, warehouse.facts(MONTHLY_DEAL)
     tables.check(*facts.inputs, "deal_booking_changes")
     facts.seed()
     changes = tables.table("deal_booking_changes")
-    with staged(slices_of(affected(tables.bookings(DEAL), changes), DEAL, facts.calendar)) as slices:
+    touched = slices_of(affected(tables.bookings(DEAL), changes), DEAL, facts.calendar)
+    with staged(touched) as slices:
         months = [month.last for month in facts.calendar.periods_in(slices)]
 
         def stored() -> DataFrame:

@@ -14,7 +14,8 @@ SELECT kind, grain, business_id, place_id, offer_id, province_id,
        sum((counted_status = 'accepted')::INT)::BIGINT AS amount_of_accepted,
        sum((counted_status = 'completed')::INT)::BIGINT AS amount_of_completed,
        count(DISTINCT user_id) AS user_booked,
-       count(DISTINCT coalesce(user_id::VARCHAR, 'guest')) FILTER (status = 'completed') AS user_used,
+       count(DISTINCT coalesce(user_id::VARCHAR, 'guest'))
+           FILTER (status = 'completed') AS user_used,
        stamp AS created_at
 FROM counted
 JOIN ${listed_places} USING (place_id)

@@ -19,7 +19,8 @@ def unified_bookings(spark: SparkSession, source: str, *, zone: str = "UTC") ->
     No row is dropped, and no time unit is guessed from the size of a value.
     """
     made = F.col("created_ms")
-    return Source(spark, source).all_bookings().select(
+    bookings = Source(spark, source).all_bookings()
+    return bookings.select(
         "kind",
         "id",
         "reservation_code",
@@ -39,7 +40,7 @@ def unified_bookings(spark: SparkSession, source: str, *, zone: str = "UTC") ->
 def period_calendar(
     spark: SparkSession, source: str, *, zones: Sequence[str] = MARKET_ZONES
 ) -> DataFrame:
-    """Give the day and month bounds of every local date on which bookings fall, in several zones."""
+    """Give the day and month bounds of every local date that has bookings, in several zones."""
     zones = list(dict.fromkeys(zones))
     dates = [
         F.struct(
@@ -48,7 +49,8 @@ def period_calendar(
         )
         for zone in zones
     ]
-    bounds = [F.when(F.col("zone_name") == zone, _bounds(F.col("local_date"), zone)) for zone in zones]
+    day = F.col("local_date")
+    bounds = [F.when(F.col("zone_name") == zone, _bounds(day, zone)) for zone in zones]
     return (
         Source(spark, source)
         .all_bookings()

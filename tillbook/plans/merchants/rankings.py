@@ -34,7 +34,9 @@ def top_offers_per_merchant(
     catalogue = union_all(
         tables.table(kind.offer_table).withColumn("kind", F.lit(kind.name)) for kind in KINDS
     )
-    titles = catalogue.groupBy("kind", F.col("id").alias("offer_id")).agg(F.min("title").alias("title"))
+    titles = catalogue.groupBy("kind", F.col("id").alias("offer_id")).agg(
+        F.min("title").alias("title")
+    )
     titled = split_join(leaders, titles, ["kind", "offer_id"], "left")
     return titled.select(*chart, "offer_rank", "offer_id", "title", "booked", "used")
 
@@ -80,7 +82,7 @@ def approx_popular_deals(
     per_deal = bookings.groupBy(month.alias("month_start"), "deal_id").agg(
         F.count("*").alias("approx_bookings")
     )
-    per_month = per_deal.groupBy("month_start").agg(F.sum("approx_bookings").alias("month_bookings"))
+    months = per_deal.groupBy("month_start").agg(F.sum("approx_bookings").alias("month_bookings"))
     # One row per calendar month is always small enough to broadcast.
-    shares = per_deal.join(F.broadcast(per_month), "month_start")
+    shares = per_deal.join(F.broadcast(months), "month_start")
     return shares.where(F.col("approx_bookings") * one_in >= F.col("month_bookings"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import DEAL, KINDS
 from tillbook.operators.bookings import counts_by_kind, dated
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import salted_join, split_join, union_all
 from tillbook.sources.reader import Source
 
 
@@ -57,7 +57,7 @@ def province_rollup(spark: SparkSession, source: str, *, zone: str = "UTC") -> D
     # Each user is shuffled once per region, and only then repeated for the kinds they booked.
     kinds = [F.when(F.bool_or(F.col("kind") == kind.name), kind.name) for kind in KINDS]
     audience = (
-        split_join(bookings.dropna(subset=["user_id"]), regions, ["place_id"])
+        salted_join(bookings.dropna(subset=["user_id"]), regions, ["place_id"])
         .groupBy("month_start", "province_id", "user_id")
         .agg(F.array(*kinds, F.lit("all")).alias("kinds"))
         .withColumn("kind", F.explode("kinds"))

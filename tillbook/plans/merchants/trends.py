@@ -92,6 +92,7 @@ def booking_spikes(
         unified.groupBy("business_id", "booking_day")
         .agg(F.count("*").alias("bookings"))
         .withColumn("prior_bookings", F.sum(bookings).over(by_day.rangeBetween(-baseline_days, -1)))
-        .where((bookings >= min_bookings) & (prior > 0) & (bookings * baseline_days > prior * factor))
+        .where((bookings >= min_bookings) & (prior > 0))
+        .where(bookings * baseline_days > prior * factor)
         .withColumn("spike_ratio", bookings / (prior / baseline_days))
     )

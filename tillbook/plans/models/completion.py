@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.flags import is_completed
 from tillbook.functions.times import HOUR, floor_div
 from tillbook.model import DEFAULT_CUT_OFF, RESERVATION
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join
 from tillbook.periods import Calendar, Span
-from tillbook.session import materialize
+from tillbook.session import materialize, store
 from tillbook.sources.reader import Source
 
 IDS = (*RESERVATION.group_ids, "user_id")
@@ -29,7 +29,8 @@ EVIDENCE = tuple(f"{factor}_evidence" for factor in FACTORS)
 # A track record starts out as if it had this many reservations at the overall rate.
 PRIOR_RESERVATIONS = 10
 HELD_OUT_ONE_IN = 5
-PROBABILITY_MARGIN = 1e-4
+# Keeps every probability strictly between 0 and 1.
+MAX_LOG_ODDS = 10.0
 
 
 def reservation_completion_model(
@@ -41,49 +42,74 @@ def reservation_completion_model(
     ``completed`` tells what really happened.
     """
     tables, start = Source(spark, source), Calendar("day", zone).period(cut_off).first
-    training = _labelled(tables.bookings(RESERVATION, [Span(None, start - 1)]))
-    scored = _labelled(tables.bookings(RESERVATION, [Span(start, None)]))
-
-    # Repeated rows hash alike, so none of them ends up on both sides.
-    held_out = F.pmod(F.xxhash64(*IDS, "created_at"), F.lit(HELD_OUT_ONE_IN)) == 0
+    made = F.col("created_at")
+    # Repeated rows hash alike, so none of them is both held out and not.
+    held_out = (made < start) & (F.pmod(F.xxhash64(*IDS, made), F.lit(HELD_OUT_ONE_IN)) == 0)
+    reservations = tables.bookings(RESERVATION, [Span()]).select(
+        *IDS,
+        made,
+        F.pmod(floor_div(made, HOUR), F.lit(24)).alias("hour"),
+        is_completed().alias("completed"),
+        held_out.alias("held_out"),
+    )
+    training = reservations.where(made < start)
     rows, completed, held_out_labels = training.agg(
-        F.count("*"), F.count_if("completed"), F.count_distinct(F.when(held_out, F.col("completed")))
+        F.count("*"),
+        F.count_if("completed"),
+        F.count_distinct(F.when(F.col("held_out"), F.col("completed"))),
     ).first()
     overall = (completed + 1) / (rows + 2)
 
+    to_judge = reservations.where(F.col("held_out") | (made >= start))
+    judged = materialize(_with_evidence(to_judge, _track_records(training, overall)))
     if held_out_labels == 2:
-        examples = _with_evidence(training.where(held_out), training.where(~held_out), overall)
-        log_odds = _fit_log_odds(examples)
+        log_odds = _fit_log_odds(judged.where("held_out"))
     else:
         log_odds = F.lit(_logit(overall))
-    chance = 1 / (1 + F.exp(-log_odds))
-    probability = F.least(F.greatest(chance, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))
-    return _with_evidence(scored, training, overall).select(
-        *IDS, "created_at", "completed", probability.alias("probability")
-    )
+    bounded = F.least(F.greatest(log_odds, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
+    probability = (1 / (1 + F.exp(-bounded))).alias("probability")
+    return judged.where(made >= start).select(*IDS, made, "completed", probability)
 
 
-def _labelled(reservations: DataFrame) -> DataFrame:
-    hour = F.pmod(floor_div(F.col("created_at"), HOUR), F.lit(24))
-    return reservations.select(
-        *IDS, "created_at", hour.alias("hour"), is_completed().alias("completed")
+def _track_records(training: DataFrame, overall: float) -> DataFrame:
+    """By how much each ``value`` of each ``factor`` moves the log odds of completion.
+
+    ``from_all`` rests on all training rows, and ``from_rest`` on those that are not held out.
+    """
+
+    def evidence(counted: Column) -> Column:
+        completed = F.count_if(counted & F.col("completed")) + PRIOR_RESERVATIONS * overall
+        fell_through = F.count_if(counted) + PRIOR_RESERVATIONS - completed
+        return F.log(completed / fell_through) - _logit(overall)
+
+    records = (
+        training.unpivot(["completed", "held_out"], list(FACTORS), "factor", "value")
+        .groupBy("factor", "value")
+        .agg(
+            evidence(F.lit(True)).alias("from_all"),
+            evidence(~F.col("held_out")).alias("from_rest"),
+        )
     )
+    return store(records, "factor")
 
 
-def _with_evidence(rows: DataFrame, history: DataFrame, overall: float) -> DataFrame:
-    """Add by how much each track record moves the log odds. A null or unseen id moves nothing."""
-    completed = F.count_if("completed") + PRIOR_RESERVATIONS * overall
-    fell_through = F.count("*") + PRIOR_RESERVATIONS - completed
-    evidence = F.log(completed / fell_through) - _logit(overall)
+def _with_evidence(reservations: DataFrame, records: DataFrame) -> DataFrame:
+    """Add the evidence of each factor's track record. A null or unseen id gives none."""
+    evidence = F.when(F.col("held_out"), F.col("from_rest")).otherwise(F.col("from_all"))
+    rows = reservations
     for factor, name in zip(FACTORS, EVIDENCE):
-        rows = split_join(rows, history.groupBy(factor).agg(evidence.alias(name)), [factor], "left")
-    return rows.fillna(0.0, subset=EVIDENCE)
+        lookup = records.where(F.col("factor") == factor).select(
+            F.col("value").alias(factor), "from_all", "from_rest"
+        )
+        rows = salted_join(rows, lookup, [factor], "left", sample_of=reservations)
+        rows = rows.withColumn(name, F.coalesce(evidence, F.lit(0.0))).drop("from_all", "from_rest")
+    return rows
 
 
 def _fit_log_odds(examples: DataFrame) -> Column:
     """Fit the weights of the evidence columns, and return the model as an expression."""
-    examples = materialize(examples.select(*EVIDENCE, F.col("completed").cast("double").alias("label")))
-    vectors = VectorAssembler(inputCols=list(EVIDENCE), outputCol="features").transform(examples)
+    labelled = examples.withColumn("label", F.col("completed").cast("double"))
+    vectors = VectorAssembler(inputCols=list(EVIDENCE), outputCol="features").transform(labelled)
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(EVIDENCE, model.coefficients))
     return sum(terms, F.lit(model.intercept))

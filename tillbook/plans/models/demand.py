@@ -48,7 +48,8 @@ def deal_demand_forecast(
 
     market = dict(bookings.where(offset < 0).groupBy(offset).count().collect())
     weighted_market = sum(total * _weight(day) for day, total in market.items())
-    share = F.try_divide(F.sum(F.when(offset < 0, demand * _weight(offset))), F.lit(weighted_market))
+    weighted_demand = F.sum(F.when(offset < 0, demand * _weight(offset)))
+    share = F.try_divide(weighted_demand, F.lit(weighted_market))
 
     def demand_on(day: int) -> Column:
         return F.sum(F.when(offset == day, demand).otherwise(0))

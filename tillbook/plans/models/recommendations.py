@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import DAY, MILLIS
 from tillbook.model import DEAL, DEFAULT_CUT_OFF
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import split_join, union_all
 from tillbook.operators.ranking import number_rows, top_per_group
 from tillbook.periods import Calendar, Span
-from tillbook.session import materialize
+from tillbook.session import materialize, store
 from tillbook.sources.reader import Source
 
 HALF_LIFE_DAYS = 14
@@ -55,15 +55,19 @@ def deal_recommendations(
         .agg(F.count_if(F.col("expire_at") < start).alias("expired"))
         .where(F.col("expired") == 0)
     )
-    catalogue = materialize(_catalogue(history))
-    shelves = _shelves(split_join(catalogue, live, ["deal_id"], "left_semi"))
+    catalogue = store(_catalogue(history))
+    shelves = store(_shelves(split_join(catalogue, live, ["deal_id"], "left_semi")))
     booked = split_join(history.select("user_id", "deal_id"), catalogue, ["deal_id"])
-    scores = (
-        split_join(_positions_to_see(booked, shelves, top), shelves, ["position"])
+    offered = split_join(_positions_to_see(booked, shelves, top), shelves, ["position"]).select(
+        "user_id", "deal_id", (F.col("pull") * F.col("custom")).alias("score")
+    )
+    # A booked deal enters without a score, which strikes it out in the same shuffle.
+    unseen = (
+        union_all([offered, history.select("user_id", "deal_id")])
         .groupBy("user_id", "deal_id")
-        .agg(F.sum(F.col("pull") * F.col("custom")).alias("score"))
+        .agg(F.when(F.count("score") == F.count("*"), F.sum("score")).alias("score"))
+        .dropna(subset=["score"])
     )
-    unseen = split_join(scores, history, ["user_id", "deal_id"], "left_anti")
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "deal_id"], top, "deal_rank")
     return best.select("user_id", "deal_rank", "deal_id", "score")
 
@@ -74,7 +78,9 @@ def _catalogue(history: DataFrame) -> DataFrame:
         F.sum("custom").alias("custom"), F.count("business_id").alias("customers")
     )
     seller = F.max(F.struct("customers", "business_id"))["business_id"]
-    return sales.groupBy("deal_id").agg(seller.alias("business_id"), F.sum("custom").alias("custom"))
+    return sales.groupBy("deal_id").agg(
+        seller.alias("business_id"), F.sum("custom").alias("custom")
+    )
 
 
 def _on_shelves(rows: DataFrame) -> DataFrame:

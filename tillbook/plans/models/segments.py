@@ -29,7 +29,9 @@ def merchant_segments(spark: SparkSession, source: str, *, segments: int = 5) ->
     points = scaler.fit(vectors).transform(vectors)
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+        # The default solver fails when there are fewer different points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+        return kmeans.setPredictionCol("segment").fit(points)
 
     best = min(concurrently(spark, cluster, SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, "segment")

@@ -5,6 +5,7 @@ from tillbook.plans.reports.expiry import (
     deal_request_outcomes,
     expired_deal_facts,
     expiring_deals,
+    expiry_block_dates,
     expiry_gate,
 )
 from tillbook.plans.reports.exports import named_fact_export, report_json_export
@@ -36,6 +37,7 @@ __all__ = [
     "deal_place_history",
     "reservation_place_history",
     "expiry_gate",
+    "expiry_block_dates",
     "expired_deal_facts",
     "expiring_deals",
     "deal_request_outcomes",

@@ -1,6 +1,7 @@
 """Deals that have expired or soon will, and what that does to merchants' daily deal reports."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.flags import is_booked, is_open, is_used
 from tillbook.model import DAILY_DEAL, DEAL, DEFAULT_DAY
 from tillbook.operators.bookings import in_periods
-from tillbook.operators.expiry import expired_by, gate_standing, of_expired_deals
+from tillbook.operators.expiry import blocked_after, expired_by, gate_standing, of_expired_deals
 from tillbook.operators.facts import attach_province
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join
 from tillbook.operators.requests import request_outcomes
 from tillbook.periods import Calendar, Span
 from tillbook.sources.reader import Source
@@ -33,6 +34,24 @@ def expiry_gate(
     return gate_standing(history, tables.table("deals"), through_day.last)
 
 
+def expiry_block_dates(spark: SparkSession, source: str, *, zone: str = "UTC") -> DataFrame:
+    """Tell from which day each merchant's daily deal report was, or will be, blocked.
+
+    ``blocked_from`` is that day's stamp. A merchant whose deals never expire is not listed.
+    """
+    tables = Source(spark, source)
+    bookings = tables.bookings(DEAL).dropna(subset=DEAL.group_ids)
+    first_sales = (
+        in_periods(bookings, DEAL, Calendar("day", zone))
+        .groupBy(*DEAL.group_ids)
+        .agg(F.min("stamp").alias("created_at"))
+    )
+    history = attach_province(first_sales, tables.place_provinces())
+    first_day = Calendar("day", zone).stamp(F.col("blocked_after") + 1)
+    blocks = blocked_after(history, tables.table("deals"))
+    return blocks.select("business_id", first_day.alias("blocked_from"))
+
+
 def expired_deal_facts(
     spark: SparkSession,
     source: str,
@@ -47,7 +66,8 @@ def expired_deal_facts(
     """
     warehouse = Warehouse(spark, source, target, zone)
     stamp = warehouse.calendar(DAILY_DEAL).period(day).last
-    return of_expired_deals(warehouse.fact_view(DAILY_DEAL), warehouse.source.table("deals"), stamp)
+    expired = partial(of_expired_deals, deals=warehouse.source.table("deals"), stamp=stamp)
+    return expired(warehouse.fact_view(DAILY_DEAL, narrow=expired).select(*DEAL.fact_columns))
 
 
 def expiring_deals(
@@ -67,7 +87,7 @@ def expiring_deals(
         F.col("business_id").isNotNull() & (F.col("created_at") <= stamp * DEAL.ticks_per_second)
     )
     return (
-        split_join(so_far, expiring, ["deal_id"])
+        salted_join(so_far, expiring, ["deal_id"])
         .groupBy("business_id", "deal_id", "expire_at")
         .agg(
             F.count_if(is_booked(DEAL)).alias("booked"),

@@ -34,11 +34,13 @@ def offer_place_history(
     wanted = report_named(report)
     warehouse, kind = Warehouse(spark, source, target, zone), wanted.kind
 
-    def narrowed(facts: DataFrame) -> DataFrame:
-        return at_offer_and_place(for_business(facts, business_id), kind, offer_id, place_id)
+    def chosen(rows: DataFrame) -> DataFrame:
+        return at_offer_and_place(for_business(rows, business_id), kind, offer_id, place_id)
 
-    current = narrowed(warehouse.fact_view(wanted, day))
-    history = history_of(narrowed(warehouse.fact_view(wanted)), current, kind)
+    current = warehouse.fact_view(wanted, day, narrow=chosen)
+    history = warehouse.fact_view(
+        wanted, narrow=lambda rows: history_of(chosen(rows), current, kind)
+    )
     return with_names(history, warehouse.source.dimensions(kind), kind)
 
 
@@ -62,6 +64,6 @@ def reservation_place_history(
     day: date = DEFAULT_DAY,
     zone: str = "UTC",
 ) -> DataFrame:
-    """Fetch the named facts of all months for each reservation offer and place active in a month."""
+    """Fetch all months' named facts for each reservation offer and place active in a month."""
     report = MONTHLY_RESERVATION.name
     return offer_place_history(spark, source, target, report=report, day=day, zone=zone)

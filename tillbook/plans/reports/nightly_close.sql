@@ -7,7 +7,7 @@ WITH outputs AS (
     ) reports (report, stamp)
 ),
 stored AS (
-    SELECT CASE grain WHEN 'day' THEN 'daily_' ELSE 'monthly_' END || kind || '_facts' AS output_name,
+    SELECT if(grain = 'day', 'daily_', 'monthly_') || kind || '_facts' AS output_name,
            created_at, business_id, booked, used
     FROM ${fact_backfill}
     UNION ALL

@@ -100,6 +100,7 @@ def merchant_report(
     business_id: int,
     day: date = DEFAULT_DAY,
     zone: str = "UTC",
+    whole_last_second: bool = False,
 ) -> DataFrame:
     """Answer one merchant's call for one report by name.
 
@@ -110,7 +111,8 @@ def merchant_report(
         ReportNotFound: An expired deal blocks the merchant's daily deal report.
     """
     wanted, business_id = report_named(report), check_business_id(business_id)
-    return serve(Warehouse(spark, source, target, zone), wanted, day, business_id)
+    warehouse = Warehouse(spark, source, target, zone, whole_last_second)
+    return serve(warehouse, wanted, day, business_id)
 
 
 def single_merchant_reports(
@@ -121,13 +123,14 @@ def single_merchant_reports(
     business_id: int | None = None,
     day: date = DEFAULT_DAY,
     zone: str = "UTC",
+    whole_last_second: bool = False,
 ) -> DataFrame:
     """Answer all four report calls of one merchant, as one flat line per offer and place.
 
     The merchant defaults to the one with the most deal bookings. If an expired deal blocks its
     daily deal report, it still gets the other three.
     """
-    warehouse = Warehouse(spark, source, target, zone)
+    warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     if business_id is None:
         business_id = _busiest_business(warehouse.source.bookings(DEAL))
     else:

@@ -1,8 +1,9 @@
 """The Spark session, its shared scratch space and running independent jobs side by side."""
 
+import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -18,22 +19,34 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# No result depends on these; they only make the jobs faster.
+# No result depends on any of these settings.
 TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine, small shuffles should still use every core, and listing folders needs no job.
+SINGLE_MACHINE_TUNING = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session tuned for these jobs. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("tillbook").config(map={**TUNING, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillbook").config(map=TUNING)
+    if master:
+        builder = builder.master(master)
+        if _is_local(master):
+            builder = builder.config(map=SINGLE_MACHINE_TUNING)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise TillbookError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
     if context.getCheckpointDir() is None:
@@ -63,17 +76,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``rows`` in a scratch table for the length of a ``with`` block.
+def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table in the shared folder.
 
     Unlike a checkpoint, a table has a size that Spark knows while planning. When it is small,
     joins broadcast it and never shuffle the other side.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`store`, but the table is removed at the end of the ``with`` block."""
     spark = rows.sparkSession
     with Folder(spark, shared_folder(spark)).temporary_child() as path:
-        rows.write.parquet(f"{path}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{path}/rows")
+        yield _written(rows, f"{path}/rows")
 
 
 def concurrently(
@@ -87,3 +104,12 @@ def concurrently(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [run.result() for run in runs]
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -53,6 +53,13 @@ class Database:
         if not alive:
             raise DatabaseUnavailable("the database does not answer")
 
+    def execute(self, *statements: str) -> None:
+        """Run SQL statements in one transaction."""
+        with self._transaction() as connection:
+            statement = connection.createStatement()
+            for sql in statements:
+                statement.execute(sql)
+
     def schema(self, table: str) -> StructType:
         return self.spark.read.jdbc(self.url, _identifier(table)).schema
 
@@ -84,10 +91,10 @@ class Database:
     def create_fact_table(self, table: str, columns: Sequence[str]) -> None:
         """Create a table of non-null 64-bit integers, unless it exists."""
         try:
-            self._execute(f"SELECT 1 FROM {_identifier(table)} WHERE 1 = 0")
+            self.execute(f"SELECT 1 FROM {_identifier(table)} WHERE 1 = 0")
         except Py4JJavaError:
             fields = ", ".join(f"{_identifier(column)} BIGINT NOT NULL" for column in columns)
-            self._execute(f"CREATE TABLE {table} ({fields})")
+            self.execute(f"CREATE TABLE {table} ({fields})")
 
     def publish(self, facts: DataFrame, table: str, replace: Collection[int] = ()) -> None:
         """Append facts, first removing the periods whose stamps are in ``replace``.
@@ -105,16 +112,16 @@ class Database:
         try:
             options = {"numPartitions": str(self.connections), "batchsize": "10000"}
             facts.write.jdbc(self.url, staging, mode="append", properties=options)
-            self._execute(*removal, insertion)
+            self.execute(*removal, insertion)
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            self.execute(f"DROP TABLE {staging}")
 
     def _tasks_for(self, rows: int) -> int:
         return min(max(math.ceil(rows / self.rows_per_task), 1), self.connections)
 
     def _cuts_by_width(self, table: str, column: str) -> list[int]:
-        extent = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n FROM {table}"
-        low, high, rows = self._query(extent).first()
+        extent = f"MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n"
+        low, high, rows = self._query(f"SELECT {extent} FROM {table}").first()
         tasks = self._tasks_for(rows)
         return sorted({low + (high - low + 1) * task // tasks for task in range(1, tasks)})
 
@@ -134,12 +141,6 @@ class Database:
     def _query(self, sql: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql).load()
 
-    def _execute(self, *statements: str) -> None:
-        with self._transaction() as connection:
-            statement = connection.createStatement()
-            for sql in statements:
-                statement.execute(sql)
-
     @contextmanager
     def _transaction(self) -> Iterator:
         connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.url)

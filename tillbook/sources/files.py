@@ -18,10 +18,8 @@ class Folder:
     def has(self, name: str = ".") -> bool:
         return self._files.exists(self._at(name))
 
-    def file_size(self, name: str) -> int | None:
-        """The bytes in a child that is a plain file, or ``None`` if it is a folder."""
-        status = self._files.getFileStatus(self._at(name))
-        return None if status.isDirectory() else status.getLen()
+    def is_file(self, name: str) -> bool:
+        return self._files.getFileStatus(self._at(name)).isFile()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The last path segment of everything that matches a glob, in order."""

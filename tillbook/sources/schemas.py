@@ -45,7 +45,6 @@ RESERVATION_COLUMNS = (
     "created_at",
 )
 
-# Times are epoch seconds, except in deal_bookings and its change log, where they are milliseconds.
 SCHEMAS = {
     "deal_bookings": schema_of(DEAL_BOOKING_COLUMNS),
     "reservation_bookings": schema_of(RESERVATION_COLUMNS),
@@ -62,6 +61,16 @@ SCHEMAS = {
 DIMENSIONS = ("businesses", "places", "provinces", "deals", "reservation_offers")
 STAR_TABLES = ("deal_bookings", "reservation_bookings", *DIMENSIONS)
 
+# (table, column, ticks per second) of every epoch time
+TIME_COLUMNS = (
+    ("deal_bookings", "created_at", 1000),
+    ("reservation_bookings", "created_at", 1),
+    ("deals", "expire_at", 1),
+    ("deal_booking_changes", "created_at", 1000),
+    ("deal_booking_changes", "changed_at", 1000),
+    ("report_requests", "requested_at", 1),
+)
+
 # (table, column, the dimension whose id it holds)
 FOREIGN_KEYS = (
     ("deal_bookings", "business_id", "businesses"),

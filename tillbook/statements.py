@@ -21,5 +21,10 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     """A statement that refers to nothing but the source tables."""
-    text = Template(_files()[name].read_text(encoding="utf-8"))
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Replace each ``${name}`` in some SQL by that statement, as a subquery."""
+    text = Template(sql)
     return text.substitute({part: f"(\n{load(part)})" for part in text.get_identifiers()})

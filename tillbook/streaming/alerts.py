@@ -33,7 +33,8 @@ def stream_expired_bookings(
     warehouse = Warehouse(spark, source, target)
     warehouse.source.check(DEAL.table, "deals")
     runner = StreamRunner(warehouse, "expired_bookings", batches, interval)
-    alerts = booked_after_expiry(runner.read(DEAL.table), warehouse.source.table("deals"))
+    deals, so_far = warehouse.source.table("deals"), warehouse.source.bookings(DEAL)
+    alerts = booked_after_expiry(runner.read(DEAL.table), deals, sample_of=so_far)
     path = f"{warehouse.path}/expired_booking_alerts"
     runner.run(alerts.writeStream.format("parquet").option("path", path))
     return spark.read.schema(alerts.schema).parquet(path)
@@ -75,7 +76,9 @@ def redemption_events(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([made.dropna(), used.dropna()])
 
 
-def redemption_matcher(matches: PartitionedTable, journal_path: str, within_days: int) -> BatchHandler:
+def redemption_matcher(
+    matches: PartitionedTable, journal_path: str, within_days: int
+) -> BatchHandler:
     """The handler that appends the matches which a batch of :func:`redemption_events` completes.
 
     Events are filed by day, and a batch looks only at the days within reach of its own events.

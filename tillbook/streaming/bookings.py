@@ -26,9 +26,11 @@ def stream_daily_deal_facts(
     zone: str = "UTC",
     batches: int = DEFAULT_BATCHES,
     interval: str | None = None,
+    whole_last_second: bool = False,
 ) -> DataFrame:
-    """Keep the daily deal facts current, rebuilding the (merchant, day) slices that bookings touch."""
-    return _follow_facts(Warehouse(spark, source, target, zone), DAILY_DEAL, batches, interval)
+    """Keep the daily deal facts current, rebuilding each (merchant, day) that bookings touch."""
+    warehouse = Warehouse(spark, source, target, zone, whole_last_second)
+    return _follow_facts(warehouse, DAILY_DEAL, batches, interval)
 
 
 def stream_daily_reservation_facts(
@@ -57,9 +59,10 @@ def stream_monthly_deal_report(
     zone: str = "UTC",
     batches: int = DEFAULT_BATCHES,
     interval: str | None = None,
+    whole_last_second: bool = False,
 ) -> DataFrame:
     """Keep every merchant's nested monthly deal report ready to serve as bookings arrive."""
-    warehouse = Warehouse(spark, source, target, zone)
+    warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     warehouse.source.check(DEAL.table, "businesses", "places", "provinces", "deals")
     runner = StreamRunner(warehouse, "monthly_deal_report", batches, interval)
     refresher = entry_refresher(warehouse, MONTHLY_DEAL, f"{runner.path}/journal")
@@ -94,14 +97,14 @@ def fact_refresher(warehouse: Warehouse, report: Report, journal_path: str) -> S
         ["business_id", "created_at"],
         journal_path,
         summarise=partial(user_tallies, kind=report.kind, calendar=warehouse.calendar(report)),
-        rebuild=partial(_facts, warehouse, report),
+        rebuild=lambda tallies, _slices: _facts(warehouse, report, tallies),
     )
 
 
 def entry_refresher(warehouse: Warehouse, report: Report, journal_path: str) -> SliceRefresher:
     """The handler that keeps a report's entries current, without any expiry gate."""
 
-    def rebuild(tallies: DataFrame) -> DataFrame:
+    def rebuild(tallies: DataFrame, _slices: DataFrame) -> DataFrame:
         names = warehouse.source.dimensions(report.kind)
         return report_entries(_facts(warehouse, report, tallies), names, report.kind)
 
@@ -127,7 +130,7 @@ def hourly_refresher(warehouse: Warehouse, journal_path: str) -> SliceRefresher:
             .withColumn("week_start", floor_to(F.col("hour_start"), WEEK))
         )
 
-    def rebuild(summaries: DataFrame) -> DataFrame:
+    def rebuild(summaries: DataFrame, _slices: DataFrame) -> DataFrame:
         return summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
     path, schema = f"{warehouse.path}/hourly_activity", schema_of([*keys, *counts])

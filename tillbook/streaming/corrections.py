@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.model import DAILY_DEAL, DAILY_RESERVATION, DEAL, Report
 from tillbook.operators.bookings import slices_of
 from tillbook.operators.changes import latest_changes
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join, split_join, union_all
 from tillbook.operators.requests import latest_per_slice, requested_slices, seen_by_latest_call
 from tillbook.periods import merge_adjacent
 from tillbook.session import staged
@@ -44,17 +44,18 @@ def stream_booking_changes(
     zone: str = "UTC",
     batches: int = DEFAULT_BATCHES,
     interval: str | None = None,
+    whole_last_second: bool = False,
 ) -> DataFrame:
     """Keep the daily deal facts right while a change stream updates, moves and deletes bookings.
 
     The first run for a target stores the facts of the unchanged bookings. A change that arrives
     late never overrides a newer one, nor revives a deleted booking.
     """
-    warehouse = Warehouse(spark, source, target, zone)
+    warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     runner = StreamRunner(warehouse, "booking_changes", batches, interval)
     changes, facts = runner.read("deal_booking_changes"), warehouse.facts(DAILY_DEAL)
     facts.seed()
-    runner.for_each_batch(changes, change_refresher(warehouse, f"{runner.path}/journal"))
+    runner.for_each_batch(changes, change_refresher(warehouse, runner.path))
     return facts.read()
 
 
@@ -65,37 +66,46 @@ def request_refresher(warehouse: Warehouse, report: Report, journal_path: str) -
     def summarise(requests: DataFrame) -> DataFrame:
         return requested_slices(requests, report, facts.calendar)
 
-    def rebuild(calls: DataFrame) -> DataFrame:
-        days = merge_adjacent(facts.calendar.periods_in(calls))
-        bookings = warehouse.source.bookings(report.kind, days)
-        slices = latest_per_slice(calls)
-        return facts.facts_of(seen_by_latest_call(bookings, slices, report.kind, facts.calendar))
+    def rebuild(calls: DataFrame, slices: DataFrame) -> DataFrame:
+        days = merge_adjacent(facts.calendar.periods_in(slices))
+        bookings, latest = warehouse.source.bookings(report.kind, days), latest_per_slice(calls)
+        return facts.facts_of(seen_by_latest_call(bookings, latest, report.kind, facts.calendar))
 
     return SliceRefresher(facts, ["business_id", "created_at"], journal_path, summarise, rebuild)
 
 
-def change_refresher(warehouse: Warehouse, journal_path: str) -> BatchHandler:
+def change_refresher(warehouse: Warehouse, path: str) -> BatchHandler:
     """The handler that applies a stream of booking changes to the stored daily deal facts.
 
-    The bookings are never rewritten. Each batch's changes, deletes included, are filed under the
-    batch id, and a slice is rebuilt from the bookings with all filed changes applied.
+    The bookings are never rewritten. Each batch is added to a log, deletes included. Then, for
+    each booking in the batch, its latest change so far is filed under every slice that the booking
+    has ever been in. A slice can thus be rebuilt from its own bookings and its own filed changes.
     """
     spark, facts = warehouse.spark, warehouse.facts(DAILY_DEAL)
+    bookings = warehouse.source.bookings(DEAL)
+
+    def summarise(versions: DataFrame) -> DataFrame:
+        visited = slices_of(versions, DEAL, facts.calendar, keep=["id"])
+        winners = latest_changes(versions).select("id", F.struct("*").alias("change"))
+        return split_join(visited, winners, ["id"]).drop("id")
+
+    def rebuild(filed: DataFrame, slices: DataFrame) -> DataFrame:
+        days = facts.calendar.periods_in(slices)
+        return facts.facts_of_slices(slices, days, filed.select("change.*"))
+
+    keys = ["business_id", "created_at"]
+    refresh = SliceRefresher(facts, keys, f"{path}/journal", summarise, rebuild)
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_changes(batch)
-        latest.write.parquet(f"{journal_path}/batch={batch_id}", mode="overwrite")
-        filed = spark.read.schema(latest.schema).parquet(journal_path)
-        edited = filed.where(F.col("batch") == batch_id).select("id")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest, batch_path = latest_changes(batch), f"{path}/log/batch={batch_id}"
+        latest.write.parquet(batch_path, mode="overwrite")
+        edited = spark.read.schema(latest.schema).parquet(batch_path).select("id")
         lowest, highest = edited.agg(F.min("id"), F.max("id")).first()
-        if lowest is None:
-            return
-        # Ids grow with time and most edits are recent, so the range skips most row groups.
-        located = ["id", "business_id", "created_at"]
-        versions = warehouse.source.bookings(DEAL).select(*located).union(filed.select(*located))
-        nearby = versions.where(F.col("id").between(lowest, highest))
-        touched = slices_of(split_join(nearby, edited, ["id"], "left_semi"), DEAL, facts.calendar)
-        with staged(touched) as slices:
-            facts.rebuild_slices(slices, filed)
-
-    return refresh
+        if lowest is not None:
+            log = spark.read.schema(latest.schema).parquet(f"{path}/log").drop("batch")
+            # Where ids grow with time and edits are recent, the range skips most row groups.
+            nearby = union_all([bookings, log]).where(F.col("id").between(lowest, highest))
+            with staged(salted_join(nearby, edited, ["id"], "left_semi")) as versions:
+                refresh(versions, batch_id)
+
+    return handle

@@ -51,14 +51,14 @@ class SliceRefresher:
         slice_keys: The columns, the table's partition among them, that identify a slice.
         journal_path: Where the summaries of all batches are kept.
         summarise: Reduces a batch to what must be remembered of it, including ``slice_keys``.
-        rebuild: Turns all summaries of some slices into those slices' rows of the table.
+        rebuild: Given all summaries of some slices, and the slices, returns their rows.
     """
 
     table: PartitionedTable
     slice_keys: Sequence[str]
     journal_path: str
     summarise: Callable[[DataFrame], DataFrame]
-    rebuild: Callable[[DataFrame], DataFrame]
+    rebuild: Callable[[DataFrame, DataFrame], DataFrame]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         summary = self.summarise(batch)
@@ -69,4 +69,4 @@ class SliceRefresher:
         filed = journal.read(periods)
         touched = filed.where(F.col("batch") == batch_id).select(*self.slice_keys).distinct()
         summaries = split_join(filed.drop("batch"), touched, self.slice_keys, "left_semi")
-        self.table.replace_slices(self.rebuild(summaries), touched, periods)
+        self.table.replace_slices(self.rebuild(summaries, touched), touched, periods)

@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.sources.files import Folder
@@ -15,7 +14,7 @@ from tillbook.warehouse import Warehouse
 BatchHandler = Callable[[DataFrame, int], None]
 
 DEFAULT_BATCHES = 3
-BYTES_PER_FILE = 128 * 2**20
+_COMPLETE = "_COMPLETE"
 
 
 class StreamRunner:
@@ -31,21 +30,22 @@ class StreamRunner:
         self.path = f"{warehouse.path}/_streams/{name}"
         self.batches = batches
         self.interval = interval
+        self.one_off = warehouse.is_scratch and not interval
 
     def read(self, table: str) -> DataFrame:
         """A source table as a stream with its declared schema.
 
-        A folder is read in place, and files that are added to it later are picked up. A table that
-        is a single file is cut into pieces first, once, since a file cannot span micro-batches.
+        A folder is read in place, and files that are added to it later are picked up. A file cannot
+        span micro-batches, so a table that is a single file is first cut into pieces, and so is a
+        folder with too few files in a one-off run.
         """
         self.source.check(table)
-        path = table_path(self.source.location, table)
-        size = Folder(self.spark, self.source.location).file_size(f"{table}.parquet")
-        if size is None:
-            files = len(self.source.table(table).inputFiles())
-        else:
-            files = max(self.batches, math.ceil(size / BYTES_PER_FILE))
-            path = self._cut(table, files)
+        rows, path = self.source.table(table), table_path(self.source.location, table)
+        files = len(rows.inputFiles())
+        is_file = Folder(self.spark, self.source.location).is_file(f"{table}.parquet")
+        if is_file or (self.one_off and files < self.batches):
+            inbox = self._cut(rows, table)
+            path, files = inbox.path, len(inbox.names("*.parquet"))
         return (
             self.spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", max(math.ceil(files / self.batches), 1))
@@ -65,12 +65,10 @@ class StreamRunner:
     def for_each_batch(self, stream: DataFrame, handler: BatchHandler) -> None:
         self.run(stream.writeStream.foreachBatch(handler))
 
-    def _cut(self, table: str, files: int) -> str:
+    def _cut(self, rows: DataFrame, table: str) -> Folder:
         inbox = Folder(self.spark, f"{self.path}/inbox/{table}")
-        if not inbox.has("_SUCCESS"):
-            path = table_path(self.source.location, table)
-            rows = self.spark.read.schema(SCHEMAS[table]).parquet(path)
-            arrivals = rows.withColumn("arrival", F.col("_metadata.row_index"))
-            pieces = arrivals.repartitionByRange(files, "arrival").drop("arrival")
-            pieces.write.parquet(inbox.path, mode="overwrite")
-        return inbox.path
+        if not inbox.has(_COMPLETE):
+            piece = max(math.ceil(rows.count() / self.batches), 1)
+            rows.write.option("maxRecordsPerFile", piece).parquet(inbox.path, mode="overwrite")
+            inbox.touch(_COMPLETE)
+        return inbox

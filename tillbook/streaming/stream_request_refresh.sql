@@ -8,7 +8,8 @@ SELECT business_id, place_id, offer_id AS deal_reservation_id, province_id,
        count(*) FILTER (status = 'accepted') AS amount_of_accepted,
        count(*) FILTER (status = 'completed') AS amount_of_completed,
        count(DISTINCT user_id) AS user_booked,
-       count(DISTINCT coalesce(user_id::VARCHAR, 'guest')) FILTER (status = 'completed') AS user_used,
+       count(DISTINCT coalesce(user_id::VARCHAR, 'guest'))
+           FILTER (status = 'completed') AS user_used,
        day_end AS created_at
 FROM ${dated_bookings} r
 JOIN ${listed_places} USING (place_id)

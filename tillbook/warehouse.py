@@ -1,14 +1,16 @@
 """The stored fact tables, and the merchant reports that are answered from them."""
 
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.errors import ReportNotFound
+from tillbook.errors import CalendarMismatch, ReportNotFound
 from tillbook.model import Report
 from tillbook.operators.bookings import for_business, within_slices
-from tillbook.operators.changes import apply_changes
+from tillbook.operators.changes import replacements, unchanged
 from tillbook.operators.expiry import blocked_businesses
 from tillbook.operators.facts import build_facts
 from tillbook.operators.joins import split_join
@@ -26,6 +28,8 @@ class FactTable(PartitionedTable):
     """One of the four fact tables, stored by period, and the ways to bring it up to date.
 
     Monthly facts are built from bookings too, never from daily facts: distinct users do not add up.
+    The first write records the calendar in marker files. Another one is refused from then on, as
+    its periods would overlap the stored ones.
     """
 
     def __init__(self, source: Source, path: str, report: Report, calendar: Calendar):
@@ -34,6 +38,16 @@ class FactTable(PartitionedTable):
         self.kind = report.kind
         self.calendar = calendar
         self.inputs = (report.kind.table, "places", "provinces")
+        self._marker("ZONE", calendar.zone)
+
+    def overwrite(self, rows: DataFrame, clear: Collection[int] = ()) -> list[int]:
+        markers = [self._marker("ZONE", self.calendar.zone)]
+        if self.kind.ticks_per_second > 1:
+            markers.append(self._marker("WHOLE_LAST_SECOND", self.calendar.whole_last_second))
+        written = super().overwrite(rows, clear)
+        for marker in markers:
+            self.folder.touch(marker)
+        return written
 
     def read_period(self, day: date, business_id: int | None = None) -> DataFrame:
         """The stored facts of the period that contains ``day``."""
@@ -76,19 +90,33 @@ class FactTable(PartitionedTable):
             self.append_missing()
             self.folder.touch(_SEEDED)
 
-    def rebuild_slices(self, slices: DataFrame, changes: DataFrame | None = None) -> None:
-        """Rebuild many ``(business_id, created_at)`` slices at once and leave all others alone.
+    def facts_of_slices(
+        self, slices: DataFrame, periods: Sequence[Span], changes: DataFrame
+    ) -> DataFrame:
+        """The rows of some ``(business_id, created_at)`` slices once ``changes`` are applied.
 
-        ``changes`` is a change log to apply to the bookings first. Only the bookings of the
-        slices' periods are read.
+        Only the bookings of ``periods``, which must cover the slices, are read.
         """
-        periods = self.calendar.periods_in(slices)
         bookings = self.source.bookings(self.kind, merge_adjacent(periods))
-        if changes is not None:
-            bookings = apply_changes(bookings, changes)
-        facts = self.facts_of(within_slices(bookings, slices, self.kind, self.calendar))
+        inside = partial(within_slices, slices=slices, kind=self.kind, calendar=self.calendar)
+        staying = unchanged(inside(bookings), changes, sample_of=bookings)
+        entering = inside(replacements(bookings, changes), join=split_join)
+        return self.facts_of(staying.unionByName(entering))
+
+    def rebuild_slices(self, slices: DataFrame, changes: DataFrame) -> None:
+        """Rebuild many slices at once from the changed bookings, and leave all others alone."""
+        periods = self.calendar.periods_in(slices)
+        facts = self.facts_of_slices(slices, periods, changes)
         self.replace_slices(facts, slices, [period.last for period in periods])
 
+    def _marker(self, setting: str, value: object) -> str:
+        """The name of the file that records a setting, provided that none contradicts it."""
+        marker = f"_{setting}-{value}".replace("/", ".")
+        for recorded in self.folder.names(f"_{setting}-*"):
+            if recorded != marker:
+                raise CalendarMismatch(f"{self.folder.path} is marked {recorded}, not {marker}")
+        return marker
+
 
 class Warehouse:
     """A folder of fact and report tables that is fed from one source, in one time zone.
@@ -118,13 +146,23 @@ class Warehouse:
         path = f"{self.path}/{report.name}_facts"
         return FactTable(self.source, path, report, self.calendar(report))
 
-    def fact_view(self, report: Report, day: date | None = None) -> DataFrame:
-        """The facts of one period or of all: as stored, or computed on the fly without a target."""
+    def fact_view(
+        self,
+        report: Report,
+        day: date | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The facts of one period or of all: as stored, or computed on the fly without a target.
+
+        ``narrow`` picks rows by their business, place and offer. It is applied as early as
+        possible, which is to the bookings when the facts are computed.
+        """
         if not self.is_scratch:
-            return self.facts(report).read_period(day) if day else self.facts(report).read()
+            table = self.facts(report)
+            return narrow(table.read_period(day) if day else table.read())
         calendar = self.calendar(report)
         bookings = self.source.bookings(report.kind, [calendar.period(day)] if day else None)
-        return build_facts(bookings, self.source.place_provinces(), report.kind, calendar)
+        return build_facts(narrow(bookings), self.source.place_provinces(), report.kind, calendar)
 
     def entries(self, report: Report) -> PartitionedTable:
         """The table in which a report's entries are kept ready to serve."""
@@ -134,7 +172,7 @@ class Warehouse:
     def answer(
         self, report: Report, day: date, business_id: int | None = None, gate: bool = True
     ) -> DataFrame:
-        """Answer a call for a report. A daily call first refreshes its slice; a monthly one only reads."""
+        """Answer a call for a report. Only a daily call refreshes its slice first."""
         if report.grain == "day":
             self.facts(report).refresh(day, business_id)
         return self.read_report(report, day, business_id, gate)
