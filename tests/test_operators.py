@@ -67,15 +67,16 @@ def test_runs_break_exactly_at_longer_gaps(spark, max_gap):
 
 
 def test_components_span_long_chains_and_big_stars(spark):
-    chain = [(n, n + 1) for n in range(300)]
-    star = [(1000, n) for n in range(1001, 1200)]
+    chain = [(n, n + 1) for n in range(30_000)]
+    star = [(40_000, n) for n in range(40_001, 50_000)]
     ring = [(-1, -2), (-2, -3), (-3, -1), (-1, -2)]
     groups = defaultdict(set)
-    links = frame(spark, "a b", [*chain, *star, *ring, (5000, 5000)])
+    links = frame(spark, "a b", [*chain, *star, *ring, (-9, -9)])
     for node, component in rows(connected_components(links)):
         groups[component].add(node)
 
-    assert sorted(groups.values(), key=min) == [{-1, -2, -3}, {*range(301)}, {*range(1000, 1200)}]
+    expected = [{-1, -2, -3}, {*range(30_001)}, {*range(40_000, 50_000)}]
+    assert sorted(groups.values(), key=min) == expected
     assert all(component in nodes for component, nodes in groups.items())
     assert rows(connected_components(frame(spark, "a b", []))) == []
 

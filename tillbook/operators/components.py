@@ -9,8 +9,8 @@ logarithmic number of passes, and finished components take no further part.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import split_join
-from tillbook.session import materialize
+from tillbook.operators.joins import salted_join
+from tillbook.session import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,18 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _simplify(links.toDF("a", "b"))
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = _simplify(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]))
-
-    labels = merges.pop()
-    while merges:
-        labels = _follow(merges.pop(), "component", labels)
-    return labels
+        merges.append(store(_merge_targets(edges, seed=len(merges))))
+        edges = _simplify(_follow(edges, [("a", merges[-1]), ("b", merges[-1])]))
+    return _follow(merges[0], [("component", merge) for merge in merges[1:]])
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    # A table, not a checkpoint: checkpoints hand on size estimates, which the joins of each pass
+    # multiply until computing with them takes longer than the work itself.
+    return store(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
@@ -47,7 +45,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("target", "hash").alias("component"))
 
 
-def _follow(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    labelled = split_join(rows, labels.toDF(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _follow(stored: DataFrame, steps: list[tuple[str, DataFrame]]) -> DataFrame:
+    """For each column and merge in turn, replace the column's nodes by what they merged into."""
+    rows = stored
+    for column, merge in steps:
+        rows = salted_join(rows, merge.toDF(column, "_target"), [column], "left", sample_of=stored)
+        rows = rows.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return rows

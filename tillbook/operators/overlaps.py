@@ -17,7 +17,7 @@ Sets are compared by their size and a 128-bit hash, so none is gathered into one
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import salted_join, split_join, union_all
 from tillbook.operators.ranking import top_per_group
 from tillbook.session import materialize, store
 
@@ -114,4 +114,4 @@ def _with_shared_wide(pairs: DataFrame, members: DataFrame) -> DataFrame:
     in_larger = members.toDF("larger", "user_id")
     in_both = split_join(users, in_larger, in_larger.columns, "left_semi")
     counts = in_both.groupBy(*_PROFILES).agg(F.count("*").alias("wide"))
-    return split_join(pairs, counts, _PROFILES, "left").fillna(0, subset=["wide"])
+    return salted_join(pairs, counts, _PROFILES, "left").fillna(0, subset=["wide"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.times import MILLIS, in_spans
 from tillbook.model import DEAL
 from tillbook.operators.changes import is_valid_operation, valid_changes
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import salted_join, union_all
 from tillbook.periods import Span
 from tillbook.sources.reader import Source
 from tillbook.sources.schemas import TIME_COLUMNS
@@ -40,8 +40,9 @@ def change_log_audit(spark: SparkSession, source: str) -> DataFrame:
         .when(is_stored, "updates")
         .otherwise("inserts")
     )
+    delivered = changes.groupBy(*changes.columns).count()
     return (
-        split_join(changes.groupBy(*changes.columns).count(), standing, ["id"], "left")
+        salted_join(delivered, standing, ["id"], "left", sample_of=changes)
         .groupBy(effect.alias("effect"))
         .agg(F.count("*").alias("changes"), F.sum("count").alias("deliveries"))
     )

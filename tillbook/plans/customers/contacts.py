@@ -7,7 +7,7 @@ from tillbook.functions.phones import is_valid_phone
 from tillbook.operators.bookings import customers
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import salted_join, split_join
-from tillbook.session import materialize
+from tillbook.session import store
 from tillbook.sources.reader import Source
 
 
@@ -44,11 +44,11 @@ def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
         .where(F.col("owner") != F.col("last"))
     )
     links = salted_join(valid, owners, ["phone"]).select("user_id", "owner")
-    members = materialize(connected_components(links).withColumnRenamed("node", "user_id"))
+    members = store(connected_components(links).withColumnRenamed("node", "user_id"))
     groups = members.groupBy("component").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = split_join(members, groups, ["component"])
+    linked = salted_join(members, groups, ["component"])
     return split_join(phones.select("user_id").distinct(), linked, ["user_id"], "left").select(
         "user_id",
         F.coalesce("group_id", "user_id").alias("group_id"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import DAY, MILLIS
 from tillbook.model import DEAL, DEFAULT_CUT_OFF
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import salted_join, split_join, union_all
 from tillbook.operators.ranking import number_rows, top_per_group
 from tillbook.periods import Calendar, Span
 from tillbook.session import materialize, store
@@ -110,7 +110,7 @@ def _positions_to_see(booked: DataFrame, shelves: DataFrame, top: int) -> DataFr
     positions = F.sequence("start", F.least(last, F.col("start") + POSITIONS_PER_ROW - 1))
     pull = F.coalesce(F.try_divide(loyalty, "shelf_custom"), F.lit(0.0))
     return (
-        split_join(known, extents, ["shelf"])
+        salted_join(known, extents, ["shelf"], sample_of=_on_shelves(booked))
         .withColumn("start", F.explode(starts))
         .select("user_id", pull.alias("pull"), F.explode(positions).alias("position"))
     )

@@ -17,6 +17,8 @@ from tillbook.periods import Calendar, Span
 from tillbook.sources.reader import Source
 from tillbook.warehouse import Warehouse
 
+YEAR_10000 = 253_402_300_800
+
 
 def expiry_gate(
     spark: SparkSession, source: str, *, day: date = DEFAULT_DAY, zone: str = "UTC"
@@ -37,19 +39,20 @@ def expiry_gate(
 def expiry_block_dates(spark: SparkSession, source: str, *, zone: str = "UTC") -> DataFrame:
     """Tell from which day each merchant's daily deal report was, or will be, blocked.
 
-    ``blocked_from`` is that day's stamp. A merchant whose deals never expire is not listed.
+    ``blocked_from`` is that day's stamp. A merchant whose deals never expire, or not before the
+    year 10000, is not listed.
     """
-    tables = Source(spark, source)
+    tables, calendar = Source(spark, source), Calendar("day", zone)
     bookings = tables.bookings(DEAL).dropna(subset=DEAL.group_ids)
     first_sales = (
-        in_periods(bookings, DEAL, Calendar("day", zone))
+        in_periods(bookings, DEAL, calendar)
         .groupBy(*DEAL.group_ids)
         .agg(F.min("stamp").alias("created_at"))
     )
     history = attach_province(first_sales, tables.place_provinces())
-    first_day = Calendar("day", zone).stamp(F.col("blocked_after") + 1)
-    blocks = blocked_after(history, tables.table("deals"))
-    return blocks.select("business_id", first_day.alias("blocked_from"))
+    moment = F.col("blocked_after")
+    blocks = blocked_after(history, tables.table("deals")).where(moment < YEAR_10000)
+    return blocks.select("business_id", calendar.stamp(moment + 1).alias("blocked_from"))
 
 
 def expired_deal_facts(

@@ -4,5 +4,5 @@ SELECT business_id,
            AS blocked_from
 FROM ${all_daily_deal_facts}
 JOIN deals ON deals.id = deal_id
-WHERE expire_at IS NOT NULL
+WHERE expire_at < epoch(DATE '10000-01-01')
 GROUP BY business_id
