@@ -43,11 +43,12 @@ def write_source(folder: Path, tables: Tables) -> str:
 
 
 def deliver(folder: Path, table: str, values: Iterable[tuple]) -> None:
-    """Add one more file to a source table that is a folder."""
+    """Add one more file to a source table that is a folder. It appears only when complete."""
     files = folder / f"{table}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     name = f"delivery-{len(list(files.iterdir()))}.parquet"
-    pq.write_table(arrow_table(SCHEMAS[table], values), files / name)
+    pq.write_table(arrow_table(SCHEMAS[table], values), files / f".{name}")
+    (files / f".{name}").rename(files / name)
 
 
 def data_files(folder: Path) -> set[Path]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows
 from tillbook.functions import times
-from tillbook.periods import Calendar, Span, gaps, merge_adjacent
+from tillbook.periods import Calendar, Span, stamps_in
 
 
 @pytest.mark.parametrize(
@@ -38,7 +38,15 @@ def test_columns_agree_with_python_on_every_edge_of_a_year(spark, zone, grain):
     )
 
     assert rows(stamped, "ms", "created_at") == edges
-    assert calendar.periods_in(stamped) == periods
+    assert [calendar.period_ending(stamp) for stamp in stamps_in(stamped)] == periods
+
+
+@pytest.mark.parametrize("second", [1569240000000, -1569240000000])
+def test_milliseconds_that_are_taken_for_seconds_still_have_a_period(spark, second):
+    calendar = Calendar("month", "America/New_York")
+    day = times.local_date(F.lit(second), zone=calendar.zone)
+    bounds = spark.range(1).select(calendar.first_second(day), calendar.last_second(day)).first()
+    assert calendar.period_ending(bounds[1]) == tuple(bounds)
 
 
 def test_unknown_zones_and_grains_are_refused():
@@ -68,13 +76,13 @@ def test_a_filter_can_hold_hundreds_of_spans(spark):
     assert spark.range(10).where(times.in_spans(F.col("id"), [])).count() == 0
 
 
-@given(stored=st.sets(st.integers(-5, 20)), last=st.none() | st.integers(-8, 25))
-def test_gaps_and_periods_cover_each_second_once(stored, last):
-    periods = [Span(10 * n, 10 * n + 9) for n in stored]
-    horizon = Span(None, None if last is None else 10 * last + 9)
-    missing, merged = gaps(periods, horizon.last), merge_adjacent(periods)
-    for second in range(-100, 300):
-        is_stored = second // 10 in stored
-        assert sum(span.covers(second) for span in merged) == is_stored
-        in_gaps = sum(span.covers(second) for span in missing)
-        assert in_gaps == (horizon.covers(second) and not is_stored)
+@given(stored=st.sets(st.integers(-5, 20)), before=st.none() | st.integers(-8, 25))
+def test_gaps_and_stored_periods_cover_each_second_once(stored, before):
+    stamps = [day * 86400 + 86399 for day in stored]
+    horizon = None if before is None else date(1970, 1, 1) + timedelta(before)
+    covered, missing = Calendar().spans_of(stamps), Calendar().gaps(stamps, horizon)
+    for day in range(-10, 30):
+        is_missing = day not in stored and (before is None or day < before)
+        for second in (day * 86400, day * 86400 + 86399):
+            assert sum(span.covers(second) for span in covered) == (day in stored)
+            assert sum(span.covers(second) for span in missing) == is_missing

@@ -58,6 +58,14 @@ def test_no_dimension_is_broadcast_against_sparks_size_limit(spark, golden, conf
     assert "Broadcast" not in physical_plan(reports.deal_place_history(spark, golden))
 
 
+def test_one_merchants_report_narrows_a_large_dimension_in_its_scan(spark, source_with, configure):
+    source = source_with(deals=[(deal, f"deal {deal}", None) for deal in range(20_000)])
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    report = reports.monthly_deal_report(spark, source, business_id=2)
+    assert re.search(r"BroadcastHashJoin \[id#.*\[deal_id#.*LeftSemi", physical_plan(report))
+    assert rows(report, "deal_id") == [(200,), (201,)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_between_two_aggregations(spark, configure, how):
     configure(

@@ -61,6 +61,12 @@ def test_a_merchant_without_bookings_gets_an_empty_report(spark, golden):
     assert rows(reports.merchant_report(spark, golden, report="daily_deal", business_id=77)) == []
 
 
+def test_one_merchants_answer_outlives_the_next_call(spark, golden, tmp_path):
+    first = reports.daily_deal_report(spark, golden, str(tmp_path), business_id=1)
+    reports.daily_deal_report(spark, golden, str(tmp_path), business_id=2, gate=False)
+    assert outline(first) == UNGATED_DEALS[:2]
+
+
 def test_the_gate_sees_every_stored_day_and_no_other(spark, source_with, tmp_path):
     live_today = (1, 1, 10, 100, 1, "pending", NOON_MS)
     expired_tomorrow = (2, 1, 10, 200, 1, "pending", NOON_MS + DAY_MS)

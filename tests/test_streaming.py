@@ -1,5 +1,8 @@
 """Streams under late rows, replayed batches and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -52,6 +55,33 @@ def test_a_stream_that_dies_after_a_write_resumes_and_takes_new_files(
     assert_as_stated(job(spark, source, target), source, name)
 
 
+def test_a_lasting_stream_sees_bookings_that_arrive_while_it_runs(spark, tmp_path):
+    folder, target = tmp_path / "source", tmp_path / "target"
+    deliver(folder, "reservation_bookings", gold.RESERVATIONS[:1])
+    (folder / "report_requests.parquet").mkdir()
+    source = write_source(folder, gold.TABLES)
+    commits = target / "_streams" / "request_refresh" / "checkpoint" / "commits"
+
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(
+            streaming.stream_request_refresh, spark, source, str(target), interval="1 second"
+        )
+        try:
+            for batch in range(2):
+                if batch:
+                    deliver(folder, "reservation_bookings", gold.RESERVATIONS[1:])
+                deliver(folder, "report_requests", [(batch, "daily_reservation", 1, DAY_END)])
+                deadline = time.monotonic() + 120
+                while not (commits / str(batch)).exists():
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    assert rows(job.result()) == gold.DAILY_RESERVATION_FACTS
+
+
 def test_alerts_are_not_repeated_by_a_replayed_batch(spark, awkward, tmp_path):
     streaming.stream_expired_bookings(spark, awkward, str(tmp_path))
     commits = tmp_path / "_streams" / "expired_bookings" / "checkpoint" / "commits"
@@ -99,7 +129,7 @@ def test_an_older_change_neither_overrides_nor_revives(spark, source_with, tmp_p
         return (1, 1, 10, 100, 1, "pending", made)
 
     warehouse = Warehouse(spark, source_with(deal_bookings=[booking(NOON_MS)]), str(tmp_path))
-    warehouse.facts(DAILY_DEAL).seed()
+    warehouse.facts(DAILY_DEAL).append_missing()
     refresh = change_refresher(warehouse, str(tmp_path / "stream"))
 
     def days_after(batch_id, change):

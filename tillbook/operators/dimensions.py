@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import NAME_COLUMNS, Kind
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import fits_broadcast, split_join, union_all
 
 
 class Dimensions(NamedTuple):
@@ -52,6 +52,9 @@ def with_names(facts: DataFrame, dimensions: Dimensions, kind: Kind) -> DataFram
         (dimensions.places, "place_id", "name", "place_name"),
         (dimensions.provinces, "province_id", "name", "province_name"),
     ):
-        names = table.select(F.col("id").alias(key), F.col(text).alias(label)).distinct()
-        named = split_join(named, names, [key])
+        names = table.select(F.col("id").alias(key), F.col(text).alias(label))
+        if not fits_broadcast(names) and fits_broadcast(facts):
+            # A few facts are no reason to shuffle a whole dimension.
+            names = names.join(F.broadcast(facts.select(key).distinct()), key, "left_semi")
+        named = split_join(named, names.distinct(), [key])
     return named.select(*facts.columns, *NAME_COLUMNS)

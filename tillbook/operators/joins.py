@@ -1,7 +1,8 @@
 """Joins that stay parallel when one key holds much of a table, and unions.
 
 Both joins give the result of ``rows.join(lookup, keys, how)`` with the columns of ``rows`` first.
-Use :func:`salted_join` for source rows and :func:`split_join` for rows that are aggregated already.
+Use :func:`salted_join` for rows that come from a table, which are cheap to sample, and
+:func:`split_join` for rows that come from an aggregation.
 """
 
 from collections.abc import Iterable, Sequence

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillbook.functions import times
 from tillbook.model import Grain
 
+# Dates repeat every 400 years, and so do the zone rules of the far past and future.
+_CYCLE_SECONDS = 146_097 * times.DAY
+
 
 class Span(NamedTuple):
     """The epoch seconds from ``first`` through ``last``. ``None`` leaves that end open."""
@@ -23,33 +26,20 @@ class Span(NamedTuple):
         started = self.first is None or self.first <= second
         return started and (self.last is None or second <= self.last)
 
-    def cut_at(self, starts: Sequence[int]) -> list["Span"]:
-        """This span in consecutive pieces, with a new piece beginning at each of ``starts``."""
-        ends = [start - 1 for start in starts]
-        return list(map(Span, [self.first, *starts], [*ends, self.last]))
-
+    def overlaps(self, period: "Span") -> bool:
+        """Whether this span shares a second with a span that has both its ends."""
+        started = self.first is None or self.first <= period.last
+        return started and (self.last is None or period.first <= self.last)
 
-def merge_adjacent(periods: Iterable[Span]) -> list[Span]:
-    """Join periods that follow each other directly, so that a filter needs few ranges."""
-    merged: list[Span] = []
-    for period in sorted(periods):
-        if merged and merged[-1].last + 1 == period.first:
-            merged[-1] = Span(merged[-1].first, period.last)
-        else:
-            merged.append(period)
-    return merged
+    def cut_after(self, ends: Sequence[int]) -> list["Span"]:
+        """This span in consecutive pieces, with one piece ending at each of ``ends``."""
+        starts = [end + 1 for end in ends]
+        return list(map(Span, [self.first, *starts], [*ends, self.last]))
 
 
-def gaps(periods: Iterable[Span], last: int | None = None) -> list[Span]:
-    """The time, up to the period end ``last`` if one is given, that none of ``periods`` covers."""
-    horizon = Span(None, last)
-    uncovered, first = [], None
-    for covered in merge_adjacent(period for period in periods if horizon.covers(period.last)):
-        uncovered.append(Span(first, covered.first - 1))
-        first = covered.last + 1
-    if first is None or horizon.covers(first):
-        uncovered.append(Span(first, last))
-    return uncovered
+def stamps_in(stamped: DataFrame) -> list[int]:
+    """The period stamps that occur in ``created_at``, in order. The calendar keeps them few."""
+    return sorted(stamp for (stamp,) in stamped.select("created_at").dropna().distinct().collect())
 
 
 @dataclass(frozen=True)
@@ -81,6 +71,33 @@ class Calendar:
             following = (start + timedelta(days=31)).replace(day=1)
         return Span(self._midnight(start), self._midnight(following) - 1)
 
+    def period_ending(self, stamp: int) -> Span:
+        """The period that has this stamp, even if a stray time has put it beyond the year 9999."""
+        cycles = stamp // _CYCLE_SECONDS
+        shift = (cycles - max(-2, min(cycles, 1))) * _CYCLE_SECONDS
+        day = datetime.fromtimestamp(stamp - shift, ZoneInfo(self.zone)).date()
+        return Span(self.period(day).first + shift, stamp)
+
+    def spans_of(self, stamps: Iterable[int]) -> list[Span]:
+        """The time that some periods cover, with neighbours joined so that filters stay short."""
+        spans: list[Span] = []
+        for period in map(self.period_ending, sorted(stamps)):
+            if spans and spans[-1].last + 1 == period.first:
+                period = Span(spans.pop().first, period.last)
+            spans.append(period)
+        return spans
+
+    def gaps(self, stamps: Iterable[int], before: date | None = None) -> list[Span]:
+        """The time outside some periods; with ``before``, only up to that day's own period."""
+        horizon = Span(None, self.period(before).first - 1 if before else None)
+        uncovered, first = [], None
+        for covered in self.spans_of(filter(horizon.covers, stamps)):
+            uncovered.append(Span(first, covered.first - 1))
+            first = covered.last + 1
+        if first is None or horizon.covers(first):
+            uncovered.append(Span(first, horizon.last))
+        return uncovered
+
     def span(self, first_day: date | None = None, last_day: date | None = None) -> Span:
         """The whole periods that a range of days touches."""
         return Span(
@@ -100,12 +117,5 @@ class Calendar:
         """The last epoch second of the period that contains an epoch time."""
         return self.last_second(times.local_date(ticks, ticks_per_second, self.zone))
 
-    def periods_in(self, stamped: DataFrame) -> list[Span]:
-        """The periods that occur in ``created_at``, in order. The calendar bounds their number."""
-        stamp = F.col("created_at")
-        first = self.first_second(times.local_date(stamp, zone=self.zone))
-        found = stamped.select(stamp).dropna().distinct().select(first, stamp)
-        return sorted(Span(*row) for row in found.collect())
-
     def _midnight(self, day: date) -> int:
         return int(datetime.combine(day, time.min, ZoneInfo(self.zone)).timestamp())

@@ -17,7 +17,7 @@ from tillbook.model import (
     Report,
 )
 from tillbook.operators.joins import union_all
-from tillbook.periods import Calendar, Span
+from tillbook.periods import Calendar, stamps_in
 from tillbook.session import concurrently
 from tillbook.sources.progress import Progress
 from tillbook.warehouse import Warehouse
@@ -45,23 +45,22 @@ def fact_backfill(
     if months_per_step < 1 or (first_day and last_day and first_day > last_day):
         raise ValueError("a backfill needs a positive step and its first day before its last")
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
-    warehouse.source.check(*(kind.table for kind in KINDS), "places", "provinces")
     run = f"backfill-{first_day or 'start'}-to-{last_day or 'end'}"
     progress = Progress(spark, f"{warehouse.path}/_progress/{run}")
     progress.start_over_if_finished()
 
-    def months_of(kind: Kind) -> list[Span]:
+    def months_of(kind: Kind) -> list[int]:
         calendar = Calendar("month", zone)
         bookings = warehouse.source.bookings(kind, [calendar.span(first_day, last_day)])
         stamp = calendar.stamp(F.col("created_at"), kind.ticks_per_second)
-        return calendar.periods_in(bookings.select(stamp.alias("created_at")))
+        return stamps_in(bookings.select(stamp.alias("created_at")))
 
     months = dict(zip(KINDS, concurrently(spark, months_of, KINDS)))
 
     def fill(report: Report) -> None:
         table = warehouse.facts(report)
-        cuts = [month.first for month in months[report.kind][months_per_step::months_per_step]]
-        for step in table.calendar.span(first_day, last_day).cut_at(cuts):
+        step_ends = months[report.kind][months_per_step - 1 : -1 : months_per_step]
+        for step in table.calendar.span(first_day, last_day).cut_after(step_ends):
             progress.once(f"{report.name}_{step.first}_{step.last}", partial(table.rebuild, step))
 
     concurrently(spark, fill, REPORTS)

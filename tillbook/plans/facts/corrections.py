@@ -8,7 +8,8 @@ from tillbook.operators.changes import affected
 from tillbook.operators.facts import restatements
 from tillbook.operators.joins import split_join
 from tillbook.operators.requests import requested_slices
-from tillbook.session import materialize, staged
+from tillbook.periods import stamps_in
+from tillbook.session import staged, store
 from tillbook.warehouse import Warehouse
 
 
@@ -22,17 +23,18 @@ def daily_slice_replace(
 ) -> DataFrame:
     """Rebuild, with the change log applied, each (merchant, day) slice whose report was requested.
 
-    The first run for a target stores all days from the unchanged bookings. Slices that nobody
+    Days that the table lacks are first built from the unchanged bookings. Slices that nobody
     asked for keep their facts, even stale ones, and a slice without bookings becomes empty.
     Returns the whole daily deal fact table.
     """
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     tables, facts = warehouse.source, warehouse.facts(DAILY_DEAL)
-    tables.check(*facts.inputs, "deal_booking_changes", "report_requests")
-    facts.seed()
+    changes = tables.table("deal_booking_changes")
     requested = requested_slices(tables.table("report_requests"), DAILY_DEAL, facts.calendar)
+    facts.append_missing()
     with staged(requested.drop("requested_at")) as slices:
-        facts.rebuild_slices(slices, tables.table("deal_booking_changes"))
+        days = stamps_in(slices)
+        facts.replace_slices(facts.facts_of_slices(slices, days, changes), slices, days)
     return facts.read()
 
 
@@ -46,22 +48,19 @@ def incremental_monthly_refresh(
 ) -> DataFrame:
     """Rebuild the (merchant, month) slices that changed bookings leave or enter.
 
-    The first run for a target stores all months from the unchanged bookings. Afterwards the
+    Months that the table lacks are first built from the unchanged bookings. Afterwards the
     monthly deal facts equal a full rebuild. Returns the facts that this run ``added``, ``removed``
     or ``changed``, with their old and new counts.
     """
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     tables, facts = warehouse.source, warehouse.facts(MONTHLY_DEAL)
-    tables.check(*facts.inputs, "deal_booking_changes")
-    facts.seed()
     changes = tables.table("deal_booking_changes")
+    facts.append_missing()
     touched = slices_of(affected(tables.bookings(DEAL), changes), DEAL, facts.calendar)
     with staged(touched) as slices:
-        months = [month.last for month in facts.calendar.periods_in(slices)]
-
-        def stored() -> DataFrame:
-            return split_join(facts.read(months), slices, slices.columns, "left_semi")
-
-        before = materialize(stored())
-        facts.rebuild_slices(slices, changes)
-        return materialize(restatements(before, stored(), DEAL))
+        months = stamps_in(slices)
+        before = split_join(facts.read(months), slices, slices.columns, "left_semi")
+        with staged(facts.facts_of_slices(slices, months, changes)) as after:
+            restated = store(restatements(before, after, DEAL))
+            facts.replace_slices(after, slices, months)
+    return restated

@@ -22,9 +22,13 @@ from tillbook.periods import Calendar, Span
 from tillbook.session import materialize, store
 from tillbook.sources.reader import Source
 
+# What a customer adds to a deal's custom halves as their booking ages. Whole numbers add up alike
+# in any order, which makes the recommendations repeatable.
+FRESH_CUSTOM = 1_000_000
 HALF_LIFE_DAYS = 14
 # The market counts for as much as a merchant of which the customer has booked this many deals.
 MARKET_LOYALTY = 2.0
+MARKET = "market"
 POSITIONS_PER_ROW = 1024
 
 
@@ -44,9 +48,10 @@ def deal_recommendations(
     tables, start = Source(spark, source), Calendar("day", zone).period(cut_off).first
     bookings = tables.bookings(DEAL, [Span(None, start - 1)]).dropna(subset=["user_id", "deal_id"])
     half_lives = (F.max("created_at") / MILLIS - start) / (HALF_LIFE_DAYS * DAY)
+    custom = F.greatest(F.floor(FRESH_CUSTOM * F.pow(F.lit(2), half_lives)), F.lit(1))
     history = materialize(
         bookings.groupBy("user_id", "deal_id").agg(
-            F.min("business_id").alias("business_id"), F.pow(F.lit(2), half_lives).alias("custom")
+            F.min("business_id").alias("business_id"), custom.alias("custom")
         )
     )
     live = (
@@ -65,7 +70,7 @@ def deal_recommendations(
     unseen = (
         union_all([offered, history.select("user_id", "deal_id")])
         .groupBy("user_id", "deal_id")
-        .agg(F.when(F.count("score") == F.count("*"), F.sum("score")).alias("score"))
+        .agg(F.when(F.count("score") == F.count("*"), F.max("score")).alias("score"))
         .dropna(subset=["score"])
     )
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "deal_id"], top, "deal_rank")
@@ -73,7 +78,7 @@ def deal_recommendations(
 
 
 def _catalogue(history: DataFrame) -> DataFrame:
-    """Each deal's recent ``custom``, in customers, and the merchant that sold most of it."""
+    """Each deal's recent ``custom``, and the merchant that sold most of it."""
     sales = history.groupBy("deal_id", "business_id").agg(
         F.sum("custom").alias("custom"), F.count("business_id").alias("customers")
     )
@@ -85,7 +90,7 @@ def _catalogue(history: DataFrame) -> DataFrame:
 
 def _on_shelves(rows: DataFrame) -> DataFrame:
     """Each row once for the market's shelf and, if it has a merchant, once for the merchant's."""
-    shelves = F.array(F.lit("market"), F.col("business_id").cast("string"))
+    shelves = F.array(F.lit(MARKET), F.col("business_id").cast("string"))
     return rows.withColumn("shelf", F.explode(shelves)).dropna(subset=["shelf"])
 
 
@@ -103,12 +108,13 @@ def _positions_to_see(booked: DataFrame, shelves: DataFrame, top: int) -> DataFr
         F.sum("custom").alias("shelf_custom"),
     )
     known = _on_shelves(booked).groupBy("user_id", "shelf").agg(F.count("*").alias("deals"))
-    loyalty = F.when(F.col("shelf") == "market", MARKET_LOYALTY).otherwise(F.col("deals"))
+    is_market = F.col("shelf") == MARKET
+    market_pull = MARKET_LOYALTY / shelves.where(is_market).select(F.sum("custom")).scalar()
+    pull = market_pull + F.when(is_market, 0).otherwise(F.col("deals") / F.col("shelf_custom"))
     last = F.least("last", F.col("first") + F.col("deals") + top - 1)
     # Two steps, so that a customer who has booked nearly everything needs no huge array.
     starts = F.sequence("first", last, F.lit(POSITIONS_PER_ROW).cast("long"))
     positions = F.sequence("start", F.least(last, F.col("start") + POSITIONS_PER_ROW - 1))
-    pull = F.coalesce(F.try_divide(loyalty, "shelf_custom"), F.lit(0.0))
     return (
         salted_join(known, extents, ["shelf"], sample_of=_on_shelves(booked))
         .withColumn("start", F.explode(starts))

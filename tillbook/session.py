@@ -44,11 +44,15 @@ def build_session(
     builder = SparkSession.builder.appName("tillbook").config(map=TUNING)
     if master:
         builder = builder.master(master)
-        if _is_local(master):
+        if is_single_process(master):
             builder = builder.config(map=SINGLE_MACHINE_TUNING)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def is_single_process(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -57,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not _is_local(context.master):
+        if not is_single_process(context.master):
             raise TillbookError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillbook-")
     if context.getCheckpointDir() is None:
@@ -109,7 +113,3 @@ def concurrently(
 def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _is_local(master: str) -> bool:
-    return master.partition("[")[0] == "local"

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.errors import DatabaseUnavailable
 from tillbook.functions.times import HOUR
+from tillbook.session import is_single_process
 
 URL_SETTING = "spark.tillbook.database.url"
 CHECK_TIMEOUT_SECONDS = 10
@@ -19,6 +20,8 @@ CHECK_TIMEOUT_SECONDS = 10
 
 def embedded_url(spark: SparkSession) -> str:
     """A new in-memory Derby database, for trials. Only this process can see it."""
+    if not is_single_process(spark.sparkContext.master):
+        raise DatabaseUnavailable(f"set {URL_SETTING}: executors cannot see an embedded database")
     quiet = "java.io.OutputStream.nullOutputStream"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", quiet)
     return f"jdbc:derby:memory:tillbook_{uuid.uuid4().hex};create=true"

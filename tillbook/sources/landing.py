@@ -1,6 +1,7 @@
 """The landing layout: copies of the source tables in which bookings are stored by UTC day."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions import times
 from tillbook.model import KINDS
-from tillbook.periods import Span
+from tillbook.periods import Calendar, Span
+from tillbook.sources.files import Folder
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.tables import PartitionedTable
 
 SLICE = "slice_name"
+UNDATED = "undated"
 TICKS_PER_SECOND = {kind.table: kind.ticks_per_second for kind in KINDS}
 
 
@@ -32,11 +35,22 @@ def slice_name(table: str) -> Column:
     if table not in TICKS_PER_SECOND:
         return F.lit("all")
     day = times.local_date(F.col("created_at"), TICKS_PER_SECOND[table])
-    return F.coalesce(day.cast("string"), F.lit("undated"))
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
 
-def slice_overlaps(spans: Sequence[Span]) -> Column:
-    """A filter on the folder name alone, which keeps the days that touch any of ``spans``."""
-    day_start = times.day_start(F.col(SLICE).try_cast("date"))
-    widened = [Span(None if s.first is None else s.first - times.DAY + 1, s.last) for s in spans]
-    return times.in_spans(day_start, widened)
+def paths_for(
+    spark: SparkSession, folder: str, table: str, spans: Sequence[Span] | None
+) -> list[str]:
+    """What to read for a table's rows within ``spans``: only some days, if it was landed by day."""
+    path = table_path(folder, table)
+    slices = [] if spans is None else Folder(spark, path).names(f"{SLICE}=*")
+    needed = [name for name in slices if _may_overlap(name.partition("=")[2], spans)]
+    return [f"{path}/{name}" for name in needed or slices[:1]] or [path]
+
+
+def _may_overlap(name: str, spans: Sequence[Span]) -> bool:
+    try:
+        day = Calendar().period(date.fromisoformat(name))
+    except (ValueError, OverflowError):
+        return name != UNDATED
+    return any(span.overlaps(day) for span in spans)

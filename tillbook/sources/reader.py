@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.errors import SchemaMismatch
 from tillbook.functions.times import in_spans
 from tillbook.model import DEAL, RESERVATION, Kind
 from tillbook.operators.bookings import unify
@@ -14,46 +14,40 @@ from tillbook.periods import Span
 from tillbook.session import concurrently
 from tillbook.sources import landing
 from tillbook.sources.database import Database
-from tillbook.sources.schemas import SCHEMAS, schema_problems
+from tillbook.sources.schemas import SCHEMAS, check_schema
 
 
 class Source:
     """Source tables at one location, always read with their declared schemas.
 
     The location is a JDBC URL, or a folder with a Parquet file or folder ``<table>.parquet`` for
-    each table.
+    each table. Parquet would read a missing column as nulls, so opening a table that lacks a
+    column, or holds it in another type, raises :class:`~tillbook.errors.SchemaMismatch`.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location
-        self._database = Database(spark, location) if location.startswith("jdbc:") else None
-        self._opened: dict[str, DataFrame] = {}
-        self._checked: set[str] = set()
+        self.location = str(location)
+        self.database = Database(spark, location) if self.location.startswith("jdbc:") else None
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
 
     def check(self, *tables: str) -> None:
-        """Refuse tables that lack a declared column or hold it in another type.
+        """Open tables ahead of their use, so that a job fails before it has written anything."""
+        concurrently(self.spark, self.table, tables)
 
-        Parquet reads a missing column as nulls, so a job checks its tables before it lets them
-        replace stored results.
-        """
-        pending = [table for table in tables if table not in self._checked]
-        problems = [p for found in concurrently(self.spark, self._problems, pending) for p in found]
-        if problems:
-            raise SchemaMismatch("; ".join(problems))
-        self._checked.update(pending)
+    def reopen(self) -> None:
+        """Make later reads see the files that were added or replaced in the meantime."""
+        self._opened.clear()
 
     def table(self, name: str) -> DataFrame:
-        return self._open(name).drop(landing.SLICE)
+        return self._open(name, None)
 
     def bookings(self, kind: Kind, spans: Sequence[Span] | None = None) -> DataFrame:
         """The bookings of one kind, all of them or those made within ``spans``."""
-        rows = self._open(kind.table)
-        if spans is not None:
-            rows = rows.where(in_spans(F.col("created_at"), spans, kind.ticks_per_second))
-            if landing.SLICE in rows.columns:
-                rows = rows.where(landing.slice_overlaps(spans))
-        return rows.drop(landing.SLICE)
+        rows = self._open(kind.table, spans)
+        if spans is None:
+            return rows
+        return rows.where(in_spans(F.col("created_at"), spans, kind.ticks_per_second))
 
     def all_bookings(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """Both kinds of booking in one shape; see :func:`tillbook.operators.bookings.unify`."""
@@ -65,21 +59,25 @@ class Source:
     def dimensions(self, kind: Kind) -> Dimensions:
         return Dimensions(*map(self.table, ["businesses", "places", "provinces", kind.offer_table]))
 
-    def _open(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            schema = SCHEMAS[name]
-            if self._database:
-                ticks = landing.TICKS_PER_SECOND.get(name)
-                split_by = "created_at" if ticks else schema.names[0]
-                self._opened[name] = self._database.read(name, schema, split_by, ticks)
-            else:
-                path = landing.table_path(self.location, name)
-                self._opened[name] = self.spark.read.schema(schema).parquet(path)
-        return self._opened[name]
-
-    def _problems(self, name: str) -> list[str]:
-        if self._database:
-            found = self._database.schema(name)
-        else:
-            found = self.spark.read.parquet(landing.table_path(self.location, name)).schema
-        return [f"{name}: {problem}" for problem in schema_problems(SCHEMAS[name], found)]
+    def _open(self, name: str, spans: Sequence[Span] | None) -> DataFrame:
+        paths = [] if self.database else landing.paths_for(self.spark, self.location, name, spans)
+        key = (name, *paths)
+        if key not in self._opened:
+            rows = self._from_database(name) if self.database else self._from_files(name, paths)
+            self._opened[key] = rows
+        return self._opened[key]
+
+    def _from_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        try:
+            check_schema(name, self.spark.read.parquet(*paths).schema)
+        except AnalysisException as error:
+            # A folder that has received no file yet is an empty table.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths).select(*SCHEMAS[name].names)
+
+    def _from_database(self, name: str) -> DataFrame:
+        check_schema(name, self.database.schema(name))
+        ticks = landing.TICKS_PER_SECOND.get(name)
+        split_by = "created_at" if ticks else SCHEMAS[name].names[0]
+        return self.database.read(name, SCHEMAS[name], split_by, ticks)

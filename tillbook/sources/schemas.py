@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tillbook.errors import SchemaMismatch
 from tillbook.model import NAME_COLUMNS, Kind
 
 TEXT_COLUMNS = frozenset(
@@ -98,17 +99,18 @@ def entry_schema(kind: Kind) -> StructType:
     return ids.add("places", ArrayType(place_schema(kind)))
 
 
-def schema_problems(declared: StructType, found: StructType) -> list[str]:
-    """How ``found`` fails to supply the declared columns. Further columns do no harm."""
+def check_schema(table: str, found: StructType) -> None:
+    """Refuse a source table that does not supply its declared columns. Further ones do no harm."""
     types = {field.name.lower(): field.dataType for field in found}
     problems = []
-    for field in declared:
+    for field in SCHEMAS[table]:
         if field.name not in types:
             problems.append(f"column {field.name} is missing")
         elif not _widens_to(types[field.name], field.dataType):
             actual, wanted = types[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"column {field.name} is {actual}, not {wanted}")
-    return problems
+    if problems:
+        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
 
 
 def _widens_to(found: DataType, declared: DataType) -> bool:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join
 from tillbook.sources.files import Folder
 
 Partition = int | str
@@ -116,7 +116,7 @@ class PartitionedTable:
         """
         if partitions:
             self.recover()
-            kept = split_join(self.read(partitions), slices, slices.columns, "left_anti")
+            kept = salted_join(self.read(partitions), slices, slices.columns, "left_anti")
             self.overwrite(kept.unionByName(rows), clear=partitions)
 
     def recover(self) -> None:

@@ -31,7 +31,6 @@ def stream_expired_bookings(
     The file sink records which batches it has committed, so a replayed batch adds nothing.
     """
     warehouse = Warehouse(spark, source, target)
-    warehouse.source.check(DEAL.table, "deals")
     runner = StreamRunner(warehouse, "expired_bookings", batches, interval)
     deals, so_far = warehouse.source.table("deals"), warehouse.source.bookings(DEAL)
     alerts = booked_after_expiry(runner.read(DEAL.table), deals, sample_of=so_far)

@@ -13,7 +13,7 @@ from tillbook.operators.reports import report_entries
 from tillbook.session import concurrently
 from tillbook.sources.schemas import schema_of
 from tillbook.sources.tables import PartitionedTable
-from tillbook.streaming.journal import SliceRefresher
+from tillbook.streaming.journal import SliceRefresher, Touched
 from tillbook.streaming.runner import DEFAULT_BATCHES, StreamRunner
 from tillbook.warehouse import Warehouse
 
@@ -63,7 +63,6 @@ def stream_monthly_deal_report(
 ) -> DataFrame:
     """Keep every merchant's nested monthly deal report ready to serve as bookings arrive."""
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
-    warehouse.source.check(DEAL.table, "businesses", "places", "provinces", "deals")
     runner = StreamRunner(warehouse, "monthly_deal_report", batches, interval)
     refresher = entry_refresher(warehouse, MONTHLY_DEAL, f"{runner.path}/journal")
     runner.for_each_batch(runner.read(DEAL.table), refresher)
@@ -97,16 +96,16 @@ def fact_refresher(warehouse: Warehouse, report: Report, journal_path: str) -> S
         ["business_id", "created_at"],
         journal_path,
         summarise=partial(user_tallies, kind=report.kind, calendar=warehouse.calendar(report)),
-        rebuild=lambda tallies, _slices: _facts(warehouse, report, tallies),
+        rebuild=partial(_facts, warehouse, report),
     )
 
 
 def entry_refresher(warehouse: Warehouse, report: Report, journal_path: str) -> SliceRefresher:
     """The handler that keeps a report's entries current, without any expiry gate."""
 
-    def rebuild(tallies: DataFrame, _slices: DataFrame) -> DataFrame:
+    def rebuild(touched: Touched) -> DataFrame:
         names = warehouse.source.dimensions(report.kind)
-        return report_entries(_facts(warehouse, report, tallies), names, report.kind)
+        return report_entries(_facts(warehouse, report, touched), names, report.kind)
 
     return SliceRefresher(
         warehouse.entries(report),
@@ -130,23 +129,22 @@ def hourly_refresher(warehouse: Warehouse, journal_path: str) -> SliceRefresher:
             .withColumn("week_start", floor_to(F.col("hour_start"), WEEK))
         )
 
-    def rebuild(summaries: DataFrame, _slices: DataFrame) -> DataFrame:
-        return summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+    def rebuild(touched: Touched) -> DataFrame:
+        return touched.summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
     path, schema = f"{warehouse.path}/hourly_activity", schema_of([*keys, *counts])
     table = PartitionedTable(warehouse.spark, path, schema, partition="week_start")
     return SliceRefresher(table, keys, journal_path, summarise, rebuild)
 
 
-def _facts(warehouse: Warehouse, report: Report, tallies: DataFrame) -> DataFrame:
-    merged = merge_tallies(tallies, report.kind)
+def _facts(warehouse: Warehouse, report: Report, touched: Touched) -> DataFrame:
+    merged = merge_tallies(touched.summaries, report.kind)
     return facts_from_tallies(merged, warehouse.source.place_provinces(), report.kind)
 
 
 def _follow_facts(
     warehouse: Warehouse, report: Report, batches: int, interval: str | None
 ) -> DataFrame:
-    warehouse.source.check(*warehouse.facts(report).inputs)
     runner = StreamRunner(warehouse, f"{report.name}_facts", batches, interval)
     refresher = fact_refresher(warehouse, report, f"{runner.path}/journal")
     runner.for_each_batch(runner.read(report.kind.table), refresher)

@@ -8,9 +8,8 @@ from tillbook.operators.bookings import slices_of
 from tillbook.operators.changes import latest_changes
 from tillbook.operators.joins import salted_join, split_join, union_all
 from tillbook.operators.requests import latest_per_slice, requested_slices, seen_by_latest_call
-from tillbook.periods import merge_adjacent
 from tillbook.session import staged
-from tillbook.streaming.journal import SliceRefresher
+from tillbook.streaming.journal import SliceRefresher, Touched
 from tillbook.streaming.runner import DEFAULT_BATCHES, BatchHandler, StreamRunner
 from tillbook.warehouse import Warehouse
 
@@ -48,13 +47,13 @@ def stream_booking_changes(
 ) -> DataFrame:
     """Keep the daily deal facts right while a change stream updates, moves and deletes bookings.
 
-    The first run for a target stores the facts of the unchanged bookings. A change that arrives
+    Days that the table lacks are first built from the unchanged bookings. A change that arrives
     late never overrides a newer one, nor revives a deleted booking.
     """
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     runner = StreamRunner(warehouse, "booking_changes", batches, interval)
     changes, facts = runner.read("deal_booking_changes"), warehouse.facts(DAILY_DEAL)
-    facts.seed()
+    facts.append_missing()
     runner.for_each_batch(changes, change_refresher(warehouse, runner.path))
     return facts.read()
 
@@ -66,9 +65,9 @@ def request_refresher(warehouse: Warehouse, report: Report, journal_path: str) -
     def summarise(requests: DataFrame) -> DataFrame:
         return requested_slices(requests, report, facts.calendar)
 
-    def rebuild(calls: DataFrame, slices: DataFrame) -> DataFrame:
-        days = merge_adjacent(facts.calendar.periods_in(slices))
-        bookings, latest = warehouse.source.bookings(report.kind, days), latest_per_slice(calls)
+    def rebuild(touched: Touched) -> DataFrame:
+        bookings = warehouse.source.bookings(report.kind, facts.calendar.spans_of(touched.periods))
+        latest = latest_per_slice(touched.summaries)
         return facts.facts_of(seen_by_latest_call(bookings, latest, report.kind, facts.calendar))
 
     return SliceRefresher(facts, ["business_id", "created_at"], journal_path, summarise, rebuild)
@@ -82,16 +81,15 @@ def change_refresher(warehouse: Warehouse, path: str) -> BatchHandler:
     has ever been in. A slice can thus be rebuilt from its own bookings and its own filed changes.
     """
     spark, facts = warehouse.spark, warehouse.facts(DAILY_DEAL)
-    bookings = warehouse.source.bookings(DEAL)
 
     def summarise(versions: DataFrame) -> DataFrame:
         visited = slices_of(versions, DEAL, facts.calendar, keep=["id"])
         winners = latest_changes(versions).select("id", F.struct("*").alias("change"))
         return split_join(visited, winners, ["id"]).drop("id")
 
-    def rebuild(filed: DataFrame, slices: DataFrame) -> DataFrame:
-        days = facts.calendar.periods_in(slices)
-        return facts.facts_of_slices(slices, days, filed.select("change.*"))
+    def rebuild(touched: Touched) -> DataFrame:
+        changes = touched.summaries.select("change.*")
+        return facts.facts_of_slices(touched.slices, touched.periods, changes)
 
     keys = ["business_id", "created_at"]
     refresh = SliceRefresher(facts, keys, f"{path}/journal", summarise, rebuild)
@@ -102,6 +100,7 @@ def change_refresher(warehouse: Warehouse, path: str) -> BatchHandler:
         edited = spark.read.schema(latest.schema).parquet(batch_path).select("id")
         lowest, highest = edited.agg(F.min("id"), F.max("id")).first()
         if lowest is not None:
+            bookings = warehouse.source.bookings(DEAL)
             log = spark.read.schema(latest.schema).parquet(f"{path}/log").drop("batch")
             # Where ids grow with time and edits are recent, the range skips most row groups.
             nearby = union_all([bookings, log]).where(F.col("id").between(lowest, highest))

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.functions.times import WEEK, floor_div
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join
 from tillbook.sources.schemas import schema_of
 from tillbook.sources.tables import PartitionedTable, overwrite_partitions
 
@@ -40,6 +41,14 @@ class Journal:
         return weeks.where(F.col(self.period).isin(*periods)).drop("week")
 
 
+class Touched(NamedTuple):
+    """The slices that a batch touches, their periods, and their summaries from all batches."""
+
+    slices: DataFrame
+    periods: list[int]
+    summaries: DataFrame
+
+
 @dataclass(frozen=True)
 class SliceRefresher:
     """A ``foreachBatch`` handler that rebuilds the slices of a table that a batch touches.
@@ -51,14 +60,14 @@ class SliceRefresher:
         slice_keys: The columns, the table's partition among them, that identify a slice.
         journal_path: Where the summaries of all batches are kept.
         summarise: Reduces a batch to what must be remembered of it, including ``slice_keys``.
-        rebuild: Given all summaries of some slices, and the slices, returns their rows.
+        rebuild: Returns the table's rows for the touched slices.
     """
 
     table: PartitionedTable
     slice_keys: Sequence[str]
     journal_path: str
     summarise: Callable[[DataFrame], DataFrame]
-    rebuild: Callable[[DataFrame, DataFrame], DataFrame]
+    rebuild: Callable[[Touched], DataFrame]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         summary = self.summarise(batch)
@@ -67,6 +76,7 @@ class SliceRefresher:
         if not periods:
             return
         filed = journal.read(periods)
-        touched = filed.where(F.col("batch") == batch_id).select(*self.slice_keys).distinct()
-        summaries = split_join(filed.drop("batch"), touched, self.slice_keys, "left_semi")
-        self.table.replace_slices(self.rebuild(summaries, touched), touched, periods)
+        slices = filed.where(F.col("batch") == batch_id).select(*self.slice_keys).distinct()
+        summaries = salted_join(filed.drop("batch"), slices, self.slice_keys, "left_semi")
+        rows = self.rebuild(Touched(slices, periods, summaries))
+        self.table.replace_slices(rows, slices, periods)

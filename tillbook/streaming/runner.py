@@ -23,7 +23,7 @@ class StreamRunner:
     def __init__(self, warehouse: Warehouse, name: str, batches: int, interval: str | None):
         if batches < 1:
             raise ValueError("a stream needs at least one batch")
-        if warehouse.source.location.startswith("jdbc:"):
+        if warehouse.source.database:
             raise ValueError("streams read files; the source must be a folder")
         self.spark = warehouse.spark
         self.source = warehouse.source
@@ -35,11 +35,10 @@ class StreamRunner:
     def read(self, table: str) -> DataFrame:
         """A source table as a stream with its declared schema.
 
-        A folder is read in place, and files that are added to it later are picked up. A file cannot
-        span micro-batches, so a table that is a single file is first cut into pieces, and so is a
-        folder with too few files in a one-off run.
+        A folder is read in place. Every new file in it counts as new rows, so files must only ever
+        be added. A file cannot span micro-batches, so a table that is a single file is first cut
+        into pieces, and so is a folder with too few files in a one-off run.
         """
-        self.source.check(table)
         rows, path = self.source.table(table), table_path(self.source.location, table)
         files = len(rows.inputFiles())
         is_file = Folder(self.spark, self.source.location).is_file(f"{table}.parquet")
@@ -63,7 +62,14 @@ class StreamRunner:
             query.stop()
 
     def for_each_batch(self, stream: DataFrame, handler: BatchHandler) -> None:
-        self.run(stream.writeStream.foreachBatch(handler))
+        """Run a handler on each batch. A lasting job reads its other tables afresh each time."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if self.interval:
+                self.source.reopen()
+            handler(batch, batch_id)
+
+        self.run(stream.writeStream.foreachBatch(handle))
 
     def _cut(self, rows: DataFrame, table: str) -> Folder:
         inbox = Folder(self.spark, f"{self.path}/inbox/{table}")

@@ -1,6 +1,6 @@
 """The stored fact tables, and the merchant reports that are answered from them."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -15,14 +15,12 @@ from tillbook.operators.expiry import blocked_businesses
 from tillbook.operators.facts import build_facts
 from tillbook.operators.joins import split_join
 from tillbook.operators.reports import report_entries
-from tillbook.periods import Calendar, Span, gaps, merge_adjacent
-from tillbook.session import scratch_folder
+from tillbook.periods import Calendar, Span
+from tillbook.session import scratch_folder, store
 from tillbook.sources.reader import Source
 from tillbook.sources.schemas import entry_schema, fact_schema
 from tillbook.sources.tables import PartitionedTable
 
-_SEEDED = "_SEEDED"
-
 
 class FactTable(PartitionedTable):
     """One of the four fact tables, stored by period, and the ways to bring it up to date.
@@ -37,7 +35,6 @@ class FactTable(PartitionedTable):
         self.source = source
         self.kind = report.kind
         self.calendar = calendar
-        self.inputs = (report.kind.table, "places", "provinces")
         self._marker("ZONE", calendar.zone)
 
     def overwrite(self, rows: DataFrame, clear: Collection[int] = ()) -> list[int]:
@@ -55,7 +52,6 @@ class FactTable(PartitionedTable):
 
     def facts_of(self, bookings: DataFrame) -> DataFrame:
         """The rows that these bookings give this table. Nothing is written."""
-        self.source.check(*self.inputs)
         return build_facts(bookings, self.source.place_provinces(), self.kind, self.calendar)
 
     def refresh(self, day: date, business_id: int | None = None) -> None:
@@ -80,35 +76,22 @@ class FactTable(PartitionedTable):
         rewritten, and their bookings are not read.
         """
         self.recover()
-        last = self.calendar.period(before).first - 1 if before else None
-        missing = gaps(self.calendar.periods_in(self.read()), last)
+        missing = self.calendar.gaps(self.partitions(), before)
         return self.overwrite(self.facts_of(self.source.bookings(self.kind, missing)))
 
-    def seed(self) -> None:
-        """Fill the table from the source once, as the starting point for applying changes."""
-        if not self.folder.has(_SEEDED):
-            self.append_missing()
-            self.folder.touch(_SEEDED)
-
     def facts_of_slices(
-        self, slices: DataFrame, periods: Sequence[Span], changes: DataFrame
+        self, slices: DataFrame, stamps: Collection[int], changes: DataFrame
     ) -> DataFrame:
         """The rows of some ``(business_id, created_at)`` slices once ``changes`` are applied.
 
-        Only the bookings of ``periods``, which must cover the slices, are read.
+        Only the bookings of the periods with these ``stamps``, which cover the slices, are read.
         """
-        bookings = self.source.bookings(self.kind, merge_adjacent(periods))
+        bookings = self.source.bookings(self.kind, self.calendar.spans_of(stamps))
         inside = partial(within_slices, slices=slices, kind=self.kind, calendar=self.calendar)
         staying = unchanged(inside(bookings), changes, sample_of=bookings)
         entering = inside(replacements(bookings, changes), join=split_join)
         return self.facts_of(staying.unionByName(entering))
 
-    def rebuild_slices(self, slices: DataFrame, changes: DataFrame) -> None:
-        """Rebuild many slices at once from the changed bookings, and leave all others alone."""
-        periods = self.calendar.periods_in(slices)
-        facts = self.facts_of_slices(slices, periods, changes)
-        self.replace_slices(facts, slices, [period.last for period in periods])
-
     def _marker(self, setting: str, value: object) -> str:
         """The name of the file that records a setting, provided that none contradicts it."""
         marker = f"_{setting}-{value}".replace("/", ".")
@@ -134,7 +117,7 @@ class Warehouse:
     ):
         self.spark = spark
         self.source = Source(spark, source)
-        self.is_scratch = target is None
+        self.is_scratch = not target
         self.path = (target or scratch_folder(spark, "warehouse")).rstrip("/")
         self.zone = zone
         self.whole_last_second = whole_last_second
@@ -199,4 +182,7 @@ class Warehouse:
                 facts = split_join(facts, blocked, ["business_id"], "left_anti")
             elif not blocked.isEmpty():
                 raise ReportNotFound(business_id)
+        if business_id is not None:
+            # A copy stays readable when the next merchant's call rewrites the period's files.
+            facts = store(facts)
         return report_entries(facts, self.source.dimensions(report.kind), report.kind)
