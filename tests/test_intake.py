@@ -1,14 +1,17 @@
+import unicodedata
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward_data
 from tests import golden_data as gold
 from tests.golden_data import DAY_MS, NOON_MS
-from tests.support import assert_as_stated, data_files, in_order, rows
+from tests.support import assert_as_stated, data_files, frame, in_order, rows
 from tillbook.errors import SchemaMismatch
+from tillbook.functions.phones import is_valid_phone
 from tillbook.model import KINDS
 from tillbook.operators.facts import build_facts
 from tillbook.periods import Calendar
@@ -99,6 +102,17 @@ def test_quarantine_loses_no_row_and_changes_no_fact(spark, awkward, tmp_path):
         assert_as_stated(from_accepted, awkward, f"all_daily_{kind.name}_facts")
 
 
+def test_every_numeral_that_python_knows_makes_a_phone_number(spark):
+    numerals = [c for c in map(chr, range(0x20000)) if unicodedata.category(c).startswith("N")]
+    phones = frame(spark, "phone", [(numeral * 10,) for numeral in numerals])
+    assert rows(phones.where(~is_valid_phone(F.col("phone")))) == []
+
+
+def test_an_empty_dimension_is_in_the_manifest(spark, source_with):
+    manifest = intake.source_table_extract(spark, source_with(deals=[]))
+    assert ("deals", "all", 0, 0) in rows(manifest)
+
+
 def test_phone_numbers_are_judged_as_typed(spark, source_with, tmp_path):
     # All numbers are made up for the test.
     valid = ["0123456789", "01234567890", "٠١٢٣٤٥٦٧٨٩", "𝟘" * 10, "½²Ⅷ4567890"]

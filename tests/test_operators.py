@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, in_order, rows
+from tests.support import frame, in_order, physical_plan, rows
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import salted_join, split_join
 from tillbook.operators.overlaps import top_partners
@@ -34,8 +34,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, configure, size
     assert rows(numbered) == [(line, *row) for line, row in enumerate(in_order(values), 1)]
 
 
-@pytest.mark.parametrize("bucket_width", [1, 7, 1000])
-def test_a_running_extreme_carries_across_buckets(spark, bucket_width):
+@pytest.mark.parametrize("hot_keys, bucket_width", [([], 7), ([1], 1), ([1], 7), ([1, 2], 1000)])
+def test_a_running_extreme_carries_across_buckets(spark, hot_keys, bucket_width):
     chance = random.Random(3)
     events = [
         (chance.choice([1, 1, 2]), chance.randrange(-60, 60), chance.choice([None, None, n]))
@@ -46,9 +46,11 @@ def test_a_running_extreme_carries_across_buckets(spark, bucket_width):
         earlier = [v for k, t, v in events if k == key and t <= at and v is not None]
         return max(earlier, default=None)
 
+    sample = frame(spark, "key", [(key,) for key in hot_keys] * 2000)
     result = running_extreme(
-        frame(spark, "key at value", events), ["key"], "at", "value", F.max, bucket_width
+        frame(spark, "key at value", events), ["key"], "at", "value", F.max, bucket_width, sample
     )
+    assert ("_bucket" in physical_plan(result)) == bool(hot_keys)
     assert rows(result) == in_order((key, at, so_far(key, at)) for key, at, _ in events)
 
 

@@ -5,6 +5,7 @@ Each job's options are its function's parameters, and its help is that function'
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -30,6 +31,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job, master, output, show = map(options.pop, ["job", "master", "output", "show"])
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillbook").setLevel(logging.INFO)
     try:
         result = JOBS[job](build_session(master), **options)
     except ReportNotFound as error:

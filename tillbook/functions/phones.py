@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Kawi, Tangsa, Kaktovik and Nag Mundari numerals, which Java 17 does not know yet.
+NEWER_NUMERALS = r"\x{11F50}-\x{11F59}\x{16AC0}-\x{16AC9}\x{1D2C0}-\x{1D2D3}\x{1E4F0}-\x{1E4F9}"
 # Ten or eleven numeric characters of any script. \z, unlike $, refuses a trailing line break.
-PHONE_PATTERN = r"\A\p{N}{10,11}\z"
+PHONE_PATTERN = r"\A[\p{N}" + NEWER_NUMERALS + r"]{10,11}\z"
 
 
 def is_valid_phone(phone: Column) -> Column:

@@ -21,14 +21,14 @@ def floor_to(value: Column, step: int) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down."""
+    """The floor of a quotient, without passing through doubles."""
     if divisor == 1:
         return value
     return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
 
 
 def ceil_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds up."""
+    """The ceiling of a quotient, without passing through doubles."""
     return floor_div(value + (divisor - 1), divisor)
 
 

@@ -1,7 +1,7 @@
 """Lookups in the dimension tables, which may repeat rows and contradict themselves.
 
-All dimensions but the provinces grow with the marketplace, so none is broadcast by a hint. Spark
-broadcasts those that it measures to be small and shuffles the others.
+All dimensions but the provinces grow with the marketplace, so each is broadcast only when its
+size allows it, and shuffled otherwise.
 """
 
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import NAME_COLUMNS, Kind
-from tillbook.operators.joins import fits_broadcast, split_join, union_all
+from tillbook.operators.joins import split_join, thinned, union_all
 
 
 class Dimensions(NamedTuple):
@@ -53,8 +53,5 @@ def with_names(facts: DataFrame, dimensions: Dimensions, kind: Kind) -> DataFram
         (dimensions.provinces, "province_id", "name", "province_name"),
     ):
         names = table.select(F.col("id").alias(key), F.col(text).alias(label))
-        if not fits_broadcast(names) and fits_broadcast(facts):
-            # A few facts are no reason to shuffle a whole dimension.
-            names = names.join(F.broadcast(facts.select(key).distinct()), key, "left_semi")
-        named = split_join(named, names.distinct(), [key])
+        named = split_join(named, thinned(names, facts.select(key)).distinct(), [key])
     return named.select(*facts.columns, *NAME_COLUMNS)

@@ -34,7 +34,9 @@ def booked_after_expiry(
 
 def blocked_businesses(history: DataFrame, deals: DataFrame, stamp: int) -> DataFrame:
     """Each ``business_id`` with an expired deal anywhere in ``history``. One is enough to block."""
-    return of_expired_deals(history, deals, stamp).select("business_id").distinct()
+    sold = history.select("business_id", "deal_id").distinct()
+    expired = split_join(sold, expired_by(deals, stamp), ["deal_id"], "left_semi")
+    return expired.select("business_id").distinct()
 
 
 def blocked_after(history: DataFrame, deals: DataFrame) -> DataFrame:

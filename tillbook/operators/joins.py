@@ -12,11 +12,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+from tillbook.operators.sizes import fits_broadcast, hot_key_test, shuffle_tasks
 
-# Hot keys are looked for in this fraction of the rows. Neither number affects any result.
-HOT_KEY_SAMPLE = 0.01
-MOST_HOT_KEYS = 256
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def split_join(
@@ -53,31 +51,25 @@ def salted_join(
     """
     if fits_broadcast(lookup):
         return split_join(rows, F.broadcast(lookup), keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_key_hashes(rows if sample_of is None else sample_of, keys, tasks)
-    if not hot:
+    is_hot = hot_key_test(rows if sample_of is None else sample_of, keys)
+    if is_hot is None:
         return split_join(rows, lookup, keys, how)
-    last_salt = F.when(F.xxhash64(*keys).isin(hot), tasks - 1).otherwise(0)
+    last_salt = F.when(is_hot, shuffle_tasks(rows) - 1).otherwise(0)
     salted = rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return split_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark plans with is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match no row of ``wanted``, but only if that takes no shuffle.
+
+    This spares later steps most of a large table when just a few of its keys matter.
+    """
+    if fits_broadcast(rows) or not fits_broadcast(wanted):
+        return rows
+    return split_join(rows, F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
-    """The hashes of the largest keys that would each fill more than half of an average task."""
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-    total = largest.pop(None, 0)
-    return [key for key, count in largest.items() if count > max(1, total / tasks / 2)]

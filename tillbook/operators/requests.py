@@ -70,7 +70,7 @@ def request_outcomes(
 
     A call sees the day's bookings up to its own second. It is ``blocked`` if it or an earlier call
     of the merchant saw a deal that expires before the end of the call's day. Calls and bookings
-    are merged into one timeline, never joined with each other.
+    are merged into one timeline, so a busy merchant's calls never multiply its bookings.
     """
     calls = (
         requests.where(F.col("report") == DAILY_DEAL.name)
@@ -95,23 +95,20 @@ def request_outcomes(
 
 
 def _booking_events(bookings: DataFrame, deals: DataFrame, calendar: Calendar) -> DataFrame:
-    """What each booking, and each deal's first booking of a day, adds to a merchant's day.
+    """What each second adds to a merchant's day: bookings, and deals that are new that day.
 
-    ``requested_at`` is the first second at which a call would see it.
+    ``requested_at`` is the first second at which a call would see them.
     """
-    day = ["business_id", "created_at"]
-    visible = in_periods(bookings, DEAL, calendar).select(
-        "business_id",
-        F.col("stamp").alias("created_at"),
-        times.ceil_div(F.col("created_at"), times.MILLIS).alias("requested_at"),
-        "deal_id",
-        is_booked(DEAL).cast("long").alias("booked"),
-        is_used(DEAL).cast("long").alias("used"),
-    )
-    debuts = visible.groupBy(*day, "deal_id").agg(
-        F.min("requested_at").alias("requested_at"), F.lit(1).alias("deal_count")
+    second = times.ceil_div(F.col("created_at"), times.MILLIS).alias("requested_at")
+    debut = F.min("requested_at").over(Window.partitionBy("business_id", "stamp", "deal_id"))
+    events = (
+        in_periods(bookings, DEAL, calendar)
+        .groupBy("business_id", "stamp", "deal_id", second)
+        .agg(F.count_if(is_booked(DEAL)).alias("booked"), F.count_if(is_used(DEAL)).alias("used"))
+        .withColumn("deal_count", (F.col("requested_at") == debut).cast("long"))
+        .withColumnRenamed("stamp", "created_at")
     )
-    return union_all([visible, split_join(debuts, deal_expiries(deals), ["deal_id"], "left")])
+    return split_join(events, deal_expiries(deals), ["deal_id"], "left")
 
 
 def _seen_by_calls(calls: DataFrame, events: DataFrame) -> DataFrame:
@@ -120,7 +117,8 @@ def _seen_by_calls(calls: DataFrame, events: DataFrame) -> DataFrame:
     Events are first reduced to one row per second, so no window holds more than a day of seconds.
     """
     day = ["business_id", "created_at"]
-    seconds = union_all([events, calls]).groupBy(*day, "requested_at").agg(
+    timeline = union_all([events, calls])
+    seconds = timeline.groupBy(*day, "requested_at").agg(
         *(F.sum(name).alias(name) for name in _COUNTS),
         F.min("expire_at").alias("expire_at"),
         F.count("request_id").alias("calls"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.times import floor_div
 from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.sizes import hot_key_test
 
 
 def running_extreme(
@@ -20,21 +21,29 @@ def running_extreme(
     value: str,
     extreme: Callable[[str], Column],
     bucket_width: int,
+    sample_of: DataFrame | None = None,
 ) -> DataFrame:
     """Replace ``value`` by its ``F.max`` or ``F.min`` over the key's events up to the same time.
 
-    With a value that starts with its own time, this is an as-of join. Times must not be null.
+    With a value that starts with its own time, this is an as-of join. Times must not be null. Only
+    the keys that are hot in ``sample_of``, by default the events themselves, are cut into buckets.
     """
-    bucketed = events.withColumn("_bucket", floor_div(F.col(time), bucket_width))
+    in_time = F.col(time).asc_nulls_first()
+    is_hot = hot_key_test(events if sample_of is None else sample_of, keys)
+    if is_hot is None:
+        so_far = Window.partitionBy(*keys).orderBy(in_time)
+        return events.withColumn(value, extreme(value).over(so_far))
+
+    bucketed = events.withColumn("_bucket", F.when(is_hot, floor_div(F.col(time), bucket_width)))
     in_order = Window.partitionBy(*keys).orderBy("_bucket")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
-        bucketed.groupBy(*keys, "_bucket")
+        bucketed.where(is_hot)
+        .groupBy(*keys, "_bucket")
         .agg(extreme(value).alias(value))
         .withColumn(value, extreme(value).over(earlier))
-        .where(F.col(value).isNotNull())
     )
-    so_far = Window.partitionBy(*keys, "_bucket").orderBy(F.col(time).asc_nulls_first())
+    so_far = Window.partitionBy(*keys, "_bucket").orderBy(in_time)
     return (
         union_all([bucketed, carried_in])
         .withColumn(value, extreme(value).over(so_far))

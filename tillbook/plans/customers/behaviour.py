@@ -32,19 +32,16 @@ def deal_to_reservation(spark: SparkSession, source: str, *, within_days: int =
     )
     # The greatest of these is the latest deal; flipping the bits makes a small id great.
     candidate = F.struct((F.col("at") - 1).alias("at"), F.bitwise_not(F.min("deal_id")).alias("id"))
-    moments = (
-        union_all([deals.dropna(), reservations.dropna()])
-        .groupBy(*customer, "at")
-        .agg(
-            F.when(F.count("deal_id") > 0, candidate).alias("deal"),
-            F.count("completed").alias("reservations"),
-            F.count_if("completed").alias("completed"),
-        )
+    events = union_all([deals.dropna(), reservations.dropna()])
+    moments = events.groupBy(*customer, "at").agg(
+        F.when(F.count("deal_id") > 0, candidate).alias("deal"),
+        F.count("completed").alias("reservations"),
+        F.count_if("completed").alias("completed"),
     )
     gap, count = F.col("at") - F.col("deal.at"), F.col("reservations")
     mean_gap = F.sum(gap.cast("double") * count) / F.sum(count)
     return (
-        running_extreme(moments, customer, "at", "deal", F.max, HOUR * MILLIS)
+        running_extreme(moments, customer, "at", "deal", F.max, HOUR * MILLIS, sample_of=events)
         .where((count > 0) & (gap <= within_days * DAY * MILLIS))
         .groupBy("business_id", F.bitwise_not("deal.id").alias("deal_id"))
         .agg(

@@ -13,7 +13,7 @@ from tillbook.operators.joins import union_all
 from tillbook.session import concurrently, scratch_folder
 from tillbook.sources.landing import SLICE, landed_table, slice_name
 from tillbook.sources.reader import Source
-from tillbook.sources.schemas import SCHEMAS, STAR_TABLES
+from tillbook.sources.schemas import DIMENSIONS, SCHEMAS, STAR_TABLES
 from tillbook.sources.tables import PartitionedTable
 
 
@@ -30,14 +30,16 @@ def source_table_extract(spark: SparkSession, source: str, target: str | None =
     def extract(name: str) -> DataFrame:
         landed = landed_table(spark, target, name)
         _land(tables, name, landed)
-        incomplete = any_null(*SCHEMAS[name].names).alias("incomplete")
-        return landed.read().select(F.lit(name).alias("table_name"), SLICE, incomplete)
+        table_name = F.lit(name).alias("table_name")
+        counts = [
+            F.count("*").alias("row_count"),
+            F.count_if(any_null(*SCHEMAS[name].names)).alias("rows_with_null"),
+        ]
+        if name in DIMENSIONS:
+            return landed.read().agg(table_name, slice_name(name).alias(SLICE), *counts)
+        return landed.read().groupBy(table_name, SLICE).agg(*counts)
 
-    return (
-        union_all(concurrently(spark, extract, STAR_TABLES))
-        .groupBy("table_name", SLICE)
-        .agg(F.count("*").alias("row_count"), F.count_if("incomplete").alias("rows_with_null"))
-    )
+    return union_all(concurrently(spark, extract, STAR_TABLES))
 
 
 def deal_booking_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

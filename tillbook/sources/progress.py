@@ -1,11 +1,14 @@
 """Marker files that let a job with several steps resume after a stop."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 from tillbook.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 class Progress:
     """The finished steps of the latest run recorded under ``path``.
@@ -23,7 +26,9 @@ class Progress:
 
         The marker follows the work, so work that was interrupted must be safe to repeat.
         """
-        if not self._folder.has(self._marker(step)):
+        if self._folder.has(self._marker(step)):
+            logger.info("%s is finished already", step)
+        else:
             work()
             self._folder.touch(self._marker(step))
 

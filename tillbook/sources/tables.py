@@ -1,5 +1,6 @@
 """Partitioned file tables that are updated a whole partition at a time."""
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StringType, StructType
 from tillbook.operators.joins import salted_join
 from tillbook.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 Partition = int | str
 
 # JSON leaves out null members unless it is told otherwise.
@@ -100,10 +103,13 @@ class PartitionedTable:
         written = overwrite_partitions(
             rows, self.folder.path, [self.partition], self.order, self.partition, self.file_format
         )
-        for name in map(self._name, set(clear) - set(written)):
-            if self.folder.has(name):
-                nothing = no_rows(self.spark, self.schema).drop(self.partition)
-                nothing.write.save(f"{self.folder.path}/{name}", self.file_format, mode="overwrite")
+        emptied = list(filter(self.folder.has, map(self._name, set(clear) - set(written))))
+        for name in emptied:
+            nothing = no_rows(self.spark, self.schema).drop(self.partition)
+            nothing.write.save(f"{self.folder.path}/{name}", self.file_format, mode="overwrite")
+        logger.info(
+            "%s: %d partition(s) written, %d emptied", self.folder.path, len(written), len(emptied)
+        )
         return written
 
     def replace_slices(

@@ -7,7 +7,7 @@ from tillbook.functions.times import DAY, MILLIS, floor_div
 from tillbook.model import DEAL
 from tillbook.operators.changes import redemptions
 from tillbook.operators.expiry import booked_after_expiry
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import split_join, thinned, union_all
 from tillbook.session import concurrently
 from tillbook.sources.schemas import schema_of
 from tillbook.sources.tables import PartitionedTable
@@ -92,8 +92,9 @@ def redemption_matcher(
         days = journal.record(events, batch_id)
         if not days:
             return
-        nearby = journal.read({day + shift for day in days for shift in reach})
-        known = nearby.groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
+        nearby = journal.read({start + shift for start in days for shift in reach})
+        arrived = nearby.where(F.col("batch") == batch_id).select("id")
+        known = thinned(nearby, arrived).groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
         found = _matches(known, within_days * DAY * MILLIS)
         matches.overwrite(found.where(F.col("batch") == batch_id))
 
