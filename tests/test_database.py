@@ -9,9 +9,9 @@ from tests.golden_data import NOON
 from tests.support import assert_as_stated, frame, in_order, physical_plan, rows
 from tillbook.errors import DatabaseUnavailable
 from tillbook.model import DEAL, DEFAULT_DAY
-from tillbook.periods import Calendar
+from tillbook.periods import Calendar, Span
 from tillbook.plans import facts, intake, reports
-from tillbook.sources.database import URL_SETTING, Database, embedded_url
+from tillbook.sources.database import TABLE_SETTING, URL_SETTING, Database, embedded_url
 from tillbook.sources.reader import Source
 from tillbook.sources.schemas import SCHEMAS, TEXT_COLUMNS, schema_of
 
@@ -30,9 +30,10 @@ def load(database, table, contents):
     contents.write.jdbc(database.url, table, mode="append")
 
 
-def test_a_database_can_be_the_source_of_a_job(spark, database, golden):
+def test_a_database_can_be_the_source_of_a_job(spark, database, golden, configure):
+    configure({f"{TABLE_SETTING}places": "outlets"})
     for name, values in gold.TABLES.items():
-        load(database, name, frame(spark, name, values))
+        load(database, "outlets" if name == "places" else name, frame(spark, name, values))
 
     assert_as_stated(reports.daily_deal_report(spark, database.url), golden, "daily_deal_report")
     manifest = intake.source_table_extract(spark, database.url)
@@ -43,16 +44,33 @@ def test_a_database_can_be_the_source_of_a_job(spark, database, golden):
     assert f"*GreaterThanOrEqual(CREATED_AT,{gold.DAY_FROM * 1000})" in physical_plan(one_day)
 
 
-@pytest.mark.parametrize("split", [("business_id",), ("created_at", 1)])
-def test_reads_are_spread_evenly_and_lose_no_row(spark, database, split):
+def test_reads_are_spread_evenly_and_lose_no_row(spark, database):
     values = [(None, None), (0, 0), (1, -5), *((n, NOON + 3600 * n) for n in range(97))]
     load(database, "bookings", frame(spark, COLUMNS, values))
 
-    read = database.read("bookings", SCHEMA, *split)
+    def task_sizes(ranges, condition="true"):
+        read = database.read("bookings", SCHEMA, ranges)
+        assert rows(read) == in_order(values)
+        return rows(read.where(condition).groupBy(F.spark_partition_id()).count(), "count")
 
-    assert rows(read) == in_order(values)
-    sizes = rows(read.groupBy(F.spark_partition_id()).count(), "count")
-    assert len(sizes) == 4 and max(sizes) <= (30,)
+    for ranges in (
+        database.ranges_by_width("bookings", "business_id"),
+        database.ranges_by_time("bookings", 1),
+    ):
+        sizes = task_sizes(ranges)
+        assert len(sizes) == 4 and max(sizes) <= (30,)
+    recent = Span(NOON + 3600 * 47, NOON + 3600 * 96)
+    ranges = database.ranges_by_time("bookings", 1, recent)
+    assert task_sizes(ranges, f"created_at >= {recent.first}") == [(25,), (25,)]
+
+
+def test_one_merchants_day_is_replaced_in_the_database(spark, database, golden, source_with):
+    options = {"url": database.url, "report": "daily_deal"}
+    facts.database_fact_publish(spark, golden, **options)
+    emptied = source_with(deal_bookings=[])
+    stored = facts.database_fact_publish(spark, emptied, business_id=1, **options)
+    assert rows(stored.where(f"created_at = {gold.DAY_END}")) == gold.DAILY_DEAL_FACTS[4:]
+    assert stored.where(f"created_at = {gold.DAY_BEFORE}").count() == 1
 
 
 def test_publishing_again_changes_nothing(spark, database, golden, configure):
@@ -64,22 +82,23 @@ def test_publishing_again_changes_nothing(spark, database, golden, configure):
 
 def test_a_period_is_replaced_wholly_or_not_at_all(spark, database):
     def stored():
-        return rows(database.read("facts", SCHEMA, "business_id"))
+        return rows(spark.read.jdbc(database.url, "facts"))
 
+    period = {"created_at": 100}
     database.execute(
         "CREATE TABLE facts (business_id BIGINT CHECK (business_id <> 13), created_at BIGINT)"
     )
     database.publish(frame(spark, COLUMNS, [(1, 100), (2**40, 200)]), "facts")
 
     with pytest.raises(Py4JJavaError, match="constraint"):
-        database.publish(frame(spark, COLUMNS, [(12, 100), (13, 100)]), "facts", replace=[100])
+        database.publish(frame(spark, COLUMNS, [(12, 100), (13, 100)]), "facts", period)
     assert stored() == [(1, 100), (2**40, 200)]
 
     loaded_twice = frame(spark, COLUMNS, [(12, 100), (12, 100)])
-    database.publish(loaded_twice, "facts", replace=[100])
+    database.publish(loaded_twice, "facts", period)
     assert stored() == [(12, 100), (2**40, 200)]
 
-    database.publish(frame(spark, COLUMNS, []), "facts", replace=[100])
+    database.publish(frame(spark, COLUMNS, []), "facts", period)
     assert stored() == [(2**40, 200)]
     tables = rows(database.distinct("sys.systables", "tablename"))
     assert [name for (name,) in tables if name.startswith("FACTS")] == ["FACTS"]

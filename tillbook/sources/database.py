@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -12,9 +12,12 @@ from pyspark.sql.types import StructType
 
 from tillbook.errors import DatabaseUnavailable
 from tillbook.functions.times import HOUR
+from tillbook.periods import Span
 from tillbook.session import is_single_process
 
 URL_SETTING = "spark.tillbook.database.url"
+# Followed by a source table's name, this setting gives the name that the database has for it.
+TABLE_SETTING = "spark.tillbook.database.table."
 CHECK_TIMEOUT_SECONDS = 10
 
 
@@ -66,27 +69,49 @@ class Database:
     def schema(self, table: str) -> StructType:
         return self.spark.read.jdbc(self.url, _identifier(table)).schema
 
-    def read(
-        self, table: str, schema: StructType, split_by: str, ticks_per_second: int | None = None
-    ) -> DataFrame:
-        """Read a table in parallel ranges of the integer column ``split_by``.
-
-        Pass ``ticks_per_second`` when that column is an epoch time. The ranges then follow the
-        rows per hour, because a few stray times in 1970 would put all other rows into one of
-        several ranges of equal width.
-        """
-        table, column = _identifier(table), _identifier(split_by)
-        if ticks_per_second:
-            cuts = self._cuts_by_rows(table, column, HOUR * ticks_per_second)
-        else:
-            cuts = self._cuts_by_width(table, column)
+    def read(self, table: str, schema: StructType, ranges: list[str]) -> DataFrame:
+        """Read a table with a declared schema, in one task for each of ``ranges``."""
         types = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
         options = {"customSchema": types, "fetchsize": "10000"}
         rows = self.spark.read.jdbc(
-            self.url, table, predicates=_ranges(column, cuts), properties=options
+            self.url, _identifier(table), predicates=ranges, properties=options
         )
         return rows.select(*(F.col(name).alias(name) for name in schema.names))
 
+    def ranges_by_width(self, table: str, column: str) -> list[str]:
+        """Split a table into equally wide ranges of an id."""
+        table, column = _identifier(table), _identifier(column)
+        extent = f"MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n"
+        low, high, rows = self._query(f"SELECT {extent} FROM {table}").first()
+        tasks = self._tasks_for(rows)
+        cuts = {low + (high - low + 1) * task // tasks for task in range(1, tasks)}
+        return _ranges(column, sorted(cuts))
+
+    def ranges_by_time(self, table: str, ticks_per_second: int, wanted: Span = Span()) -> list[str]:
+        """Split a table by ``created_at``, so that the rows within ``wanted`` are spread evenly.
+
+        The database counts the rows per quarter of an hour. Ranges of equal width would not do: a
+        few stray times in 1970 would put all other rows into the last one.
+        """
+        step, conditions = HOUR // 4 * ticks_per_second, ["created_at IS NOT NULL"]
+        if wanted.first is not None:
+            conditions.append(f"created_at >= {wanted.first * ticks_per_second}")
+        if wanted.last is not None:
+            conditions.append(f"created_at < {(wanted.last + 1) * ticks_per_second}")
+        starts = (
+            f"SELECT created_at - MOD(created_at, {step}) AS lo"
+            f" FROM {_identifier(table)} WHERE {' AND '.join(conditions)}"
+        )
+        counts = self._query(f"SELECT lo, COUNT(*) AS n FROM ({starts}) s GROUP BY lo").collect()
+        total = sum(rows for _, rows in counts)
+        share = total / self._tasks_for(total)
+        cuts, passed = [], 0
+        for start, rows in sorted(counts):
+            if passed >= share * (len(cuts) + 1):
+                cuts.append(int(start))
+            passed += rows
+        return _ranges("created_at", cuts)
+
     def distinct(self, table: str, column: str) -> DataFrame:
         """The different values of a column, worked out by the database."""
         return self._query(f"SELECT DISTINCT {_identifier(column)} FROM {_identifier(table)}")
@@ -99,8 +124,10 @@ class Database:
             fields = ", ".join(f"{_identifier(column)} BIGINT NOT NULL" for column in columns)
             self.execute(f"CREATE TABLE {table} ({fields})")
 
-    def publish(self, facts: DataFrame, table: str, replace: Collection[int] = ()) -> None:
-        """Append facts, first removing the periods whose stamps are in ``replace``.
+    def publish(
+        self, facts: DataFrame, table: str, replace: Mapping[str, int] | None = None
+    ) -> None:
+        """Append facts, first removing the rows whose columns have the values in ``replace``.
 
         Executors load a staging table in parallel, and one transaction then moves its rows into
         ``table``, so readers see all of the change or none. Facts are unique, which lets
@@ -108,8 +135,8 @@ class Database:
         """
         staging = f"{_identifier(table)}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(facts.columns)
-        stamps = ", ".join(str(int(stamp)) for stamp in replace)
-        removal = [f"DELETE FROM {table} WHERE created_at IN ({stamps})"] if replace else []
+        matches = [f"{_identifier(key)} = {int(value)}" for key, value in (replace or {}).items()]
+        removal = [f"DELETE FROM {table} WHERE {' AND '.join(matches)}"] if matches else []
         insertion = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
         self.create_fact_table(staging, facts.columns)
         try:
@@ -122,25 +149,6 @@ class Database:
     def _tasks_for(self, rows: int) -> int:
         return min(max(math.ceil(rows / self.rows_per_task), 1), self.connections)
 
-    def _cuts_by_width(self, table: str, column: str) -> list[int]:
-        extent = f"MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n"
-        low, high, rows = self._query(f"SELECT {extent} FROM {table}").first()
-        tasks = self._tasks_for(rows)
-        return sorted({low + (high - low + 1) * task // tasks for task in range(1, tasks)})
-
-    def _cuts_by_rows(self, table: str, column: str, step: int) -> list[int]:
-        starts = f"SELECT {column} - MOD({column}, {step}) AS lo FROM {table}"
-        counts = f"SELECT lo, COUNT(*) AS n FROM ({starts}) s WHERE lo IS NOT NULL GROUP BY lo"
-        histogram = sorted(self._query(counts).collect())
-        total = sum(rows for _, rows in histogram)
-        share = total / self._tasks_for(total)
-        cuts, passed = [], 0
-        for start, rows in histogram:
-            if passed >= share * (len(cuts) + 1):
-                cuts.append(int(start))
-            passed += rows
-        return cuts
-
     def _query(self, sql: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql).load()
 

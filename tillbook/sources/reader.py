@@ -13,7 +13,7 @@ from tillbook.operators.dimensions import Dimensions, place_provinces
 from tillbook.periods import Span
 from tillbook.session import concurrently
 from tillbook.sources import landing
-from tillbook.sources.database import Database
+from tillbook.sources.database import TABLE_SETTING, Database
 from tillbook.sources.schemas import SCHEMAS, check_schema
 
 
@@ -60,12 +60,12 @@ class Source:
         return Dimensions(*map(self.table, ["businesses", "places", "provinces", kind.offer_table]))
 
     def _open(self, name: str, spans: Sequence[Span] | None) -> DataFrame:
-        paths = [] if self.database else landing.paths_for(self.spark, self.location, name, spans)
-        key = (name, *paths)
-        if key not in self._opened:
-            rows = self._from_database(name) if self.database else self._from_files(name, paths)
-            self._opened[key] = rows
-        return self._opened[key]
+        if self.database:
+            return self._from_database(name, spans)
+        paths = tuple(landing.paths_for(self.spark, self.location, name, spans))
+        if paths not in self._opened:
+            self._opened[paths] = self._from_files(name, paths)
+        return self._opened[paths]
 
     def _from_files(self, name: str, paths: Sequence[str]) -> DataFrame:
         try:
@@ -76,8 +76,12 @@ class Source:
                 raise
         return self.spark.read.schema(SCHEMAS[name]).parquet(*paths).select(*SCHEMAS[name].names)
 
-    def _from_database(self, name: str) -> DataFrame:
-        check_schema(name, self.database.schema(name))
-        ticks = landing.TICKS_PER_SECOND.get(name)
-        split_by = "created_at" if ticks else SCHEMAS[name].names[0]
-        return self.database.read(name, SCHEMAS[name], split_by, ticks)
+    def _from_database(self, name: str, spans: Sequence[Span] | None) -> DataFrame:
+        table = self.spark.conf.get(TABLE_SETTING + name, name)
+        check_schema(name, self.database.schema(table))
+        if name in landing.TICKS_PER_SECOND:
+            wanted = Span(spans[0].first, spans[-1].last) if spans else Span()
+            ranges = self.database.ranges_by_time(table, landing.TICKS_PER_SECOND[name], wanted)
+        else:
+            ranges = self.database.ranges_by_width(table, SCHEMAS[name].names[0])
+        return self.database.read(table, SCHEMAS[name], ranges)
