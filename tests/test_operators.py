@@ -54,8 +54,9 @@ def test_a_running_extreme_carries_across_buckets(spark, hot_keys, bucket_width)
     assert rows(result) == in_order((key, at, so_far(key, at)) for key, at, _ in events)
 
 
+@pytest.mark.parametrize("hot_keys", [[], [1]])
 @pytest.mark.parametrize("max_gap", [0, 3, 10])
-def test_runs_break_exactly_at_longer_gaps(spark, max_gap):
+def test_runs_break_exactly_at_longer_gaps(spark, max_gap, hot_keys):
     chance = random.Random(4)
     events = sorted((chance.choice([1, 1, 2]), chance.randrange(-300, 300)) for _ in range(300))
     runs = []
@@ -64,7 +65,9 @@ def test_runs_break_exactly_at_longer_gaps(spark, max_gap):
             runs.append([])
         runs[-1].append((key, at))
 
-    result = in_runs(frame(spark, "key at", events), ["key"], "at", max_gap, min_events=2)
+    sample = frame(spark, "key", [(key,) for key in hot_keys] * 2000)
+    result = in_runs(frame(spark, "key at", events), ["key"], "at", max_gap, 2, sample)
+    assert ("_bucket" in physical_plan(result)) == bool(hot_keys)
     assert rows(result) == [(*event, run[0][1]) for run in runs if len(run) > 1 for event in run]
 
 

@@ -63,7 +63,7 @@ def test_one_merchants_report_narrows_a_large_dimension_in_its_scan(spark, sourc
     configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
     report = reports.monthly_deal_report(spark, source, business_id=2)
     plan = physical_plan(report)
-    assert re.search(r"BroadcastHashJoin \[\S*struct\(deal_id, id#.*LeftSemi", plan)
+    assert re.search(r"BroadcastHashJoin \[id#.*\[deal_id#.*LeftSemi", plan)
     assert rows(report, "deal_id") == [(200,), (201,)]
 
 

@@ -1,7 +1,8 @@
 """Joins that stay parallel when one key holds much of a table, and unions.
 
-Both joins give the result of ``rows.join(lookup, keys, how)`` with the columns of ``rows`` first.
-Use :func:`salted_join` for rows that come from a table, which are cheap to sample, and
+Both joins give the result of ``rows.join(lookup, keys, how)`` with the columns of ``rows`` first,
+and both broadcast the lookup if its size allows. They differ in how they shuffle a larger one: use
+:func:`salted_join` for rows that come from a table, which are cheap to sample, and
 :func:`split_join` for rows that come from an aggregation.
 """
 
@@ -20,16 +21,9 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 def split_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
-    """Join in a form whose oversized partitions adaptive execution can split.
-
-    Spark splits them only when the join shares its shuffle with no aggregation before or after
-    it, and here lookups are usually grouped by their key and results are grouped again. Joining on
-    the keys packed into one struct gives the join shuffles of its own. Spark still broadcasts a
-    lookup that it measures to be small.
-    """
-    packed = F.struct(*keys)
-    lookup = lookup.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
-    return rows.join(lookup, packed == F.col("_key"), how).drop("_key")
+    """Join in a form whose oversized partitions adaptive execution can split."""
+    join = _broadcast_join if fits_broadcast(lookup) else _shuffle_join
+    return join(rows, lookup, keys, how)
 
 
 def salted_join(
@@ -39,7 +33,7 @@ def salted_join(
     how: JoinType = "inner",
     sample_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Broadcast a small lookup. With a large one, spread the hot keys of ``rows`` over all tasks.
+    """Join with the hot keys of ``rows`` spread over all tasks.
 
     Adaptive execution alone is not enough for source rows: it goes by compressed bytes, and a
     mass of identical rows compresses to almost nothing. So the hot keys are found in a sample,
@@ -50,14 +44,14 @@ def salted_join(
         sample_of: Rows with much the same keys, to sample if ``rows`` is a stream or is costly.
     """
     if fits_broadcast(lookup):
-        return split_join(rows, F.broadcast(lookup), keys, how)
+        return _broadcast_join(rows, lookup, keys, how)
     is_hot = hot_key_test(rows if sample_of is None else sample_of, keys)
     if is_hot is None:
-        return split_join(rows, lookup, keys, how)
+        return _shuffle_join(rows, lookup, keys, how)
     last_salt = F.when(is_hot, shuffle_tasks(rows) - 1).otherwise(0)
     salted = rows.withColumn("_salt", F.spark_partition_id() % (last_salt + 1))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return split_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    return _shuffle_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -67,9 +61,29 @@ def thinned(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     if fits_broadcast(rows) or not fits_broadcast(wanted):
         return rows
-    return split_join(rows, F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    return _broadcast_join(rows, wanted.distinct(), wanted.columns, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+
+
+def _broadcast_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType
+) -> DataFrame:
+    joined = rows.join(F.broadcast(lookup), list(keys), how)
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def _shuffle_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType
+) -> DataFrame:
+    """Join on the keys packed into one struct, which gives the join shuffles of its own.
+
+    Spark splits a skewed partition only when the join shares its shuffle with no aggregation before
+    or after it. Here, lookups are usually grouped by their key and results are grouped again.
+    """
+    packed = F.struct(*keys)
+    lookup = lookup.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
+    return rows.join(lookup, packed == F.col("_key"), how).drop("_key")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.model import NAME_COLUMNS, Kind
 from tillbook.operators.dimensions import Dimensions, with_names
 from tillbook.operators.joins import salted_join
+from tillbook.session import store
 
 
 def nest_places(named_facts: DataFrame, kind: Kind) -> DataFrame:
@@ -52,5 +53,5 @@ def at_offer_and_place(
 
 def history_of(rows: DataFrame, current: DataFrame, kind: Kind) -> DataFrame:
     """The bookings or facts, of all periods, of each business, place and offer in ``current``."""
-    active = current.select(*kind.group_ids).distinct()
+    active = store(current.select(*kind.group_ids).distinct())
     return salted_join(rows, active, kind.group_ids, "left_semi")

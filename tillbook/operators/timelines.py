@@ -1,7 +1,8 @@
 """Order-dependent work on events, for keys that may hold a large share of all rows.
 
-A window over a whole key would sort that key in one task. These operators cut time into buckets
-instead: only one summary row per bucket meets the rest of its key, and the calendar bounds those.
+A window over a whole key sorts that key in one task, which suits all but the hot keys. Those are
+found in a sample of the events, or of ``sample_of``, and their time is cut into buckets. Only one
+summary row per bucket meets the rest of its key, and the calendar bounds the number of buckets.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,8 +26,7 @@ def running_extreme(
 ) -> DataFrame:
     """Replace ``value`` by its ``F.max`` or ``F.min`` over the key's events up to the same time.
 
-    With a value that starts with its own time, this is an as-of join. Times must not be null. Only
-    the keys that are hot in ``sample_of``, by default the events themselves, are cut into buckets.
+    With a value that starts with its own time, this is an as-of join. Times must not be null.
     """
     in_time = F.col(time).asc_nulls_first()
     is_hot = hot_key_test(events if sample_of is None else sample_of, keys)
@@ -53,23 +53,39 @@ def running_extreme(
 
 
 def in_runs(
-    events: DataFrame, keys: Sequence[str], time: str, max_gap: int, min_events: int = 1
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    max_gap: int,
+    min_events: int = 1,
+    sample_of: DataFrame | None = None,
 ) -> DataFrame:
     """The events that belong to a run of ``min_events`` or more, with its ``run_start`` time.
 
-    A run goes on while each event follows the one before within ``max_gap``. Buckets are so narrow
-    that no run can end inside one, so runs are found from each bucket's first and last time.
+    A run goes on while each event follows the one before within ``max_gap``. A hot key's buckets
+    are so narrow that no run can end inside one, so each acts as one long event.
     """
-    bucketed = events.withColumn("_bucket", floor_div(F.col(time), max_gap + 1))
-    in_order = Window.partitionBy(*keys).orderBy("_bucket")
-    gap = F.col("first") - F.lag("last").over(in_order)
-    runs = (
-        bucketed.groupBy(*keys, "_bucket")
-        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events"))
-        .withColumn("run_start", F.when(gap.isNull() | (gap > max_gap), F.col("first")))
-        .withColumn("run_start", F.max("run_start").over(in_order))
-        .withColumn("events", F.sum("events").over(Window.partitionBy(*keys, "run_start")))
-        .where(F.col("events") >= min_events)
-        .select(*keys, "_bucket", "run_start")
+    in_order = Window.partitionBy(*keys).orderBy("_first")
+    gap = F.col("_first") - F.lag("_last").over(in_order)
+    starts_run = gap.isNull() | (gap > max_gap)
+
+    def mark_runs(stretches: DataFrame) -> DataFrame:
+        return (
+            stretches.withColumn("run_start", F.when(starts_run, F.col("_first")))
+            .withColumn("run_start", F.max("run_start").over(in_order))
+            .withColumn("_size", F.sum("_size").over(Window.partitionBy(*keys, "run_start")))
+            .where(F.col("_size") >= min_events)
+            .drop("_first", "_last", "_size")
+        )
+
+    singles = events.withColumns({"_first": F.col(time), "_last": F.col(time), "_size": F.lit(1)})
+    is_hot = hot_key_test(events if sample_of is None else sample_of, keys)
+    if is_hot is None:
+        return mark_runs(singles)
+
+    bucketed = events.where(is_hot).withColumn("_bucket", floor_div(F.col(time), max_gap + 1))
+    buckets = bucketed.groupBy(*keys, "_bucket").agg(
+        F.min(time).alias("_first"), F.max(time).alias("_last"), F.count("*").alias("_size")
     )
-    return split_join(bucketed, runs, [*keys, "_bucket"]).drop("_bucket")
+    hot_runs = split_join(bucketed, mark_runs(buckets), [*keys, "_bucket"]).drop("_bucket")
+    return mark_runs(singles.where(~is_hot)).unionByName(hot_runs)

@@ -62,9 +62,10 @@ def repeat_booking_bursts(
     while bookings are at most ``gap_minutes`` apart. Rows that are pure repeats count once.
     """
     keys = ["business_id", "deal_id", "user_id"]
-    bookings = Source(spark, source).bookings(DEAL).dropna(subset=[*keys, "created_at"]).distinct()
+    bookings = Source(spark, source).bookings(DEAL).dropna(subset=[*keys, "created_at"])
+    max_gap = gap_minutes * 60 * MILLIS
     return (
-        in_runs(bookings, keys, "created_at", gap_minutes * 60 * MILLIS, min_bookings)
+        in_runs(bookings.distinct(), keys, "created_at", max_gap, min_bookings, sample_of=bookings)
         .groupBy(*keys, F.col("run_start").alias("first_ms"))
         .agg(
             F.max("created_at").alias("last_ms"),
