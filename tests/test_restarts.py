@@ -104,6 +104,16 @@ def test_a_moved_booking_restates_both_its_months_once(spark, source_with, tmp_p
     assert august < data_files(tmp_path)
 
 
+def test_a_booking_that_moves_again_leaves_the_month_it_had_moved_to(spark, source_with, tmp_path):
+    versions = [(1, 1, 10, 100, 1, "pending", NOON_MS + days * DAY_MS) for days in (0, 30, -30)]
+    log = [(number, "update", *versions[number], None) for number in (1, 2)]
+    for so_far in (log[:1], log):
+        source = source_with(deal_bookings=versions[:1], deal_booking_changes=so_far)
+        facts.incremental_monthly_refresh(spark, source, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/monthly_deal_facts")
+    assert rows(stored, "created_at") == [(AUGUST_END,)]
+
+
 def test_a_stopped_close_resumes_to_the_same_manifest(spark, golden, tmp_path, monkeypatch):
     stop_at(monkeypatch, "monthly_deal_facts")
     with pytest.raises(Stop):

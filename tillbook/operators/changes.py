@@ -57,8 +57,12 @@ def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def affected(bookings: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each changed booking as it was and as it will be: what it leaves and what it enters."""
-    return superseded(bookings, changes).unionByName(replacements(bookings, changes))
+    """Every version of each changed booking, which tells all that it has left or entered.
+
+    Versions in between count too: an earlier run over a shorter log may have stored one.
+    """
+    versions = valid_changes(changes).where(F.col("op") != "delete").select(*bookings.columns)
+    return superseded(bookings, changes).unionByName(versions)
 
 
 def _changed_ids(changes: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
+# About how much larger rows are in a shuffle than in Parquet.
+COMPRESSION_RATIO = 4
 HOT_KEY_SAMPLE = 0.01
 MOST_HOT_KEYS = 256
 
@@ -19,6 +21,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all tables behind ``rows`` together are well within Spark's advised task size."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return stored * COMPRESSION_RATIO <= units.byteStringAsBytes(advised)
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

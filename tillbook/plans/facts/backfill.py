@@ -22,6 +22,7 @@ from tillbook.session import concurrently
 from tillbook.sources.progress import Progress
 from tillbook.warehouse import Warehouse
 
+# For callers that name no days: a first run, a later one, and that one's retry.
 DEFAULT_RUN_DAYS = (DEFAULT_DAY, date(2019, 12, 1), date(2019, 12, 1))
 
 

@@ -18,6 +18,7 @@ from tillbook.functions.flags import is_completed
 from tillbook.functions.times import HOUR, floor_div
 from tillbook.model import DEFAULT_CUT_OFF, RESERVATION
 from tillbook.operators.joins import salted_join
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.periods import Calendar, Span
 from tillbook.session import materialize, store
 from tillbook.sources.reader import Source
@@ -90,7 +91,7 @@ def _track_records(training: DataFrame, overall: float) -> DataFrame:
             evidence(~F.col("held_out")).alias("from_rest"),
         )
     )
-    return store(records, "factor")
+    return store(records)
 
 
 def _with_evidence(reservations: DataFrame, records: DataFrame) -> DataFrame:
@@ -101,6 +102,8 @@ def _with_evidence(reservations: DataFrame, records: DataFrame) -> DataFrame:
         lookup = records.where(F.col("factor") == factor).select(
             F.col("value").alias(factor), "from_all", "from_rest"
         )
+        if not fits_broadcast(lookup):
+            lookup = store(lookup)  # On its own, a factor with few values may still be small.
         rows = salted_join(rows, lookup, [factor], "left", sample_of=reservations)
         rows = rows.withColumn(name, F.coalesce(evidence, F.lit(0.0))).drop("from_all", "from_rest")
     return rows

@@ -62,7 +62,7 @@ def deal_recommendations(
     )
     catalogue = store(_catalogue(history))
     shelves = store(_shelves(split_join(catalogue, live, ["deal_id"], "left_semi")))
-    booked = split_join(history.select("user_id", "deal_id"), catalogue, ["deal_id"])
+    booked = salted_join(history.select("user_id", "deal_id"), catalogue, ["deal_id"])
     offered = split_join(_positions_to_see(booked, shelves, top), shelves, ["position"]).select(
         "user_id", "deal_id", (F.col("pull") * F.col("custom")).alias("score")
     )

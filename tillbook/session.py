@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -80,13 +80,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store(rows: DataFrame, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder.
 
     Unlike a checkpoint, a table has a size that Spark knows while planning. When it is small,
     joins broadcast it and never shuffle the other side.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "table"), partition_by)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
 
 
 @contextmanager
@@ -110,6 +110,6 @@ def concurrently(
     return [run.result() for run in runs]
 
 
-def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

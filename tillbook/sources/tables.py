@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillbook.operators.joins import salted_join
+from tillbook.operators.sizes import fits_one_task
 from tillbook.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
 Partition = int | str
 
+SMALL_WRITE_TASKS = 8
+
 # JSON leaves out null members unless it is told otherwise.
 KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -37,11 +40,10 @@ def overwrite_partitions(
     This is Spark's dynamic partition overwrite: tasks write to a hidden staging folder, and the
     finished partitions are renamed into place only when every task has succeeded. A failed write
     therefore leaves no partial partition, and ``rows`` may read the partitions that they replace.
-    Rebalancing spreads a large partition over many tasks and gives a small one a single file.
     """
     seen = Observation()
     (
-        rows.hint("rebalance", *partition_by)
+        _spread(rows, partition_by)
         .observe(seen, F.collect_set(period).alias("periods"))
         .sortWithinPartitions(*partition_by, *order)
         .write.partitionBy(*partition_by)
@@ -51,6 +53,17 @@ def overwrite_partitions(
     return sorted(seen.get["periods"])
 
 
+def _spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give a small partition one file, and a large one as many tasks as it needs.
+
+    Rebalancing would hand all of a small write to one task, which then spends its time opening one
+    file after another. A fixed number of tasks opens them side by side.
+    """
+    if fits_one_task(rows):
+        return rows.repartition(SMALL_WRITE_TASKS, *partition_by)
+    return rows.hint("rebalance", *partition_by)
+
+
 class PartitionedTable:
     """A table of plain files with one folder for each value of ``partition``, a period of time.
 

@@ -73,7 +73,7 @@ class FactTable(PartitionedTable):
         """Add the periods that are not stored yet, and return their stamps.
 
         With ``before``, only periods that ended before that day are added. Stored periods are not
-        rewritten, and their bookings are not read.
+        rewritten, even if they hold only some businesses, and their bookings are not read.
         """
         self.recover()
         missing = self.calendar.gaps(self.partitions(), before)
@@ -118,7 +118,7 @@ class Warehouse:
         self.spark = spark
         self.source = Source(spark, source)
         self.is_scratch = not target
-        self.path = (target or scratch_folder(spark, "warehouse")).rstrip("/")
+        self.path = str(target or scratch_folder(spark, "warehouse")).rstrip("/")
         self.zone = zone
         self.whole_last_second = whole_last_second
 
