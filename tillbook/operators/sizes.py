@@ -14,11 +14,15 @@ HOT_KEY_SAMPLE = 0.01
 MOST_HOT_KEYS = 256
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark plans with is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Whether the planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return planned_bytes(rows) <= limit
 
 
 def fits_one_task(rows: DataFrame) -> bool:
