@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillbook.operators.joins import JoinType
 from tillbook.operators.sizes import planned_bytes
 from tillbook.session import store
 
@@ -40,6 +41,15 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def join_wide(rows: DataFrame, narrow: DataFrame, key: str, how: JoinType = "inner") -> DataFrame:
+    """Join rows that hold texts or long arrays with a narrow table that has each key once.
+
+    The narrow side grows with the corpus, so it is never broadcast, and a trial on a small corpus
+    runs the plan of a large one. Each task hashes its part of it, which spares sorting the texts.
+    """
+    return rows.join(narrow.hint("shuffle_hash"), key, how)
+
+
 def text_of(column: Column | str) -> Column:
     """A text column with null read as the empty text."""
     return F.coalesce(column, F.lit(""))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import indexes, let
-from tillbook.llm.frames import document_key, settle, unpack_row, whole_row
+from tillbook.llm.frames import document_key, join_wide, settle, unpack_row, whole_row
 from tillbook.operators.joins import split_join
 
 VARIABLE = "<*>"
@@ -45,9 +45,9 @@ class TemplateTree:
 
         def path(tokens: Column) -> Column:
             leading = F.transform(F.slice(tokens, 1, self.leading_tokens), _masked)
-            return F.xxhash64(F.size(tokens), leading)
+            return F.struct(F.size(tokens), leading)
 
-        return let(_tokens(line), path)
+        return F.xxhash64(let(_tokens(line), path))
 
     def variable_positions(self, tokens: Column) -> Column:
         return F.floor(F.size(tokens).cast("long") * (100 - self.similar_percent) / 100)
@@ -101,7 +101,7 @@ def remove_recurring_lines(
     results = {text_column: cleaned}
     if count_column:
         results[count_column] = F.coalesce(F.array_size(removed), F.lit(0))
-    rows = split_join(rows, settle(removals), ["document"], "left")
+    rows = join_wide(rows, settle(removals), "document", "left")
     if drop_emptied:
         rows = rows.where(removed.isNull() | cleaned.rlike(r"\S"))
     return unpack_row(rows, results)
@@ -131,7 +131,7 @@ def _parse(
     lines = documents.select(document_key(id_column, text_column).alias("document"), numbered)
     lines = lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", tree.leaf(F.col("line")))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    lines = split_join(lines, settle(busy), ["leaf"], "left_semi")
+    lines = join_wide(lines, settle(busy), "leaf", "left_semi")
     lines = lines.withColumn("tokens", let(_tokens(F.col("line")), _numbers_masked)).drop("line")
     lines = settle(lines.withColumn("shape", F.xxhash64("tokens")))
 

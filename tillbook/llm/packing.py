@@ -22,8 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tillbook.llm.frames import in_steps, settle, text_of, unpack_row, whole_row
-from tillbook.operators.joins import split_join, union_all
+from tillbook.llm.frames import in_steps, join_wide, settle, text_of, unpack_row, whole_row
+from tillbook.operators.joins import union_all
 
 logger = logging.getLogger(__name__)
 
@@ -131,7 +131,7 @@ def pack(
 
     results = ["sequence_id", "offset", "certified"]
     places = union_all(finished).select("item", *results)
-    return unpack_row(split_join(items, places, ["item"]), {name: F.col(name) for name in results})
+    return unpack_row(join_wide(items, places, "item"), {name: F.col(name) for name in results})
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import let, running
-from tillbook.llm.frames import document_key, settle, text_of, unpack_row, whole_row
-from tillbook.operators.joins import split_join, thinned
+from tillbook.llm.frames import document_key, join_wide, settle, text_of, unpack_row, whole_row
+from tillbook.operators.joins import split_join
 
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 TERM_KIND = "term"
@@ -126,7 +126,7 @@ def sanitise(
     results = {text_column: F.when(F.col("spans").isNull(), text).otherwise(masked)}
     if spans_column:
         results[spans_column] = F.coalesce("spans", F.array())
-    return unpack_row(split_join(rows, settle(marked), ["document"], "left"), results)
+    return unpack_row(join_wide(rows, settle(marked), "document", "left"), results)
 
 
 def entity_spans(text: Column, kinds: Sequence[EntityKind] = KINDS) -> Column:
@@ -196,9 +196,7 @@ def _disclosures(
 
     # Every text holds the empty term, so its count is the size of the corpus.
     held = corpus.distinct().select(F.explode(F.array_append(_terms(F.col("text")), "")).alias("term"))
-    wanted = joint.select("term").union(corpus.sparkSession.range(1).select(F.lit("")))
-    counts = thinned(held, wanted).groupBy("term").count()
-    counts = settle(counts.where(F.col("count") >= min_texts))
+    counts = settle(held.groupBy("term").count().where(F.col("count") >= min_texts))
     (total,) = counts.select(F.max("count")).first()
 
     information = F.log(F.lit(total) / F.col("mentions"))

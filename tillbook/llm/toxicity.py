@@ -11,7 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import document_key, map_texts, settle, text_of, unpack_row, whole_row
+from tillbook.llm.frames import (
+    document_key,
+    join_wide,
+    map_texts,
+    settle,
+    text_of,
+    unpack_row,
+    whole_row,
+)
 from tillbook.llm.text_cnn import TextCnn
 from tillbook.operators.joins import split_join
 
@@ -75,7 +83,7 @@ def drop_toxic(
     verdicts = _verdicts(documents, labels, training, id_column, text_column, language_column)
     rejected = settle(verdicts.where("rejected").select("document"))
     rows = documents.select(whole_row(), document_key(id_column, text_column).alias("document"))
-    return unpack_row(split_join(rows, rejected, ["document"], "left_anti"), {})
+    return unpack_row(join_wide(rows, rejected, "document", "left_anti"), {})
 
 
 def calibrate(scored: DataFrame, training: Training = Training()) -> DataFrame:
