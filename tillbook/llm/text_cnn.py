@@ -6,7 +6,9 @@ unit combines them. A word's embedding is the sum of a few hashed rows: two for
 one collision does not mistake it for another, and one for each stem, which inflections share.
 
 Max pooling sends gradients to a few words of each text only. To let it find the telling ones in
-long texts, one embedding dimension starts as each row's smoothed log odds ratio.
+long texts, one embedding dimension starts as each row's smoothed log odds ratio. Only frequent rows
+start with random values in the others, by which wide filters can tell phrases. In rare rows they
+would let the network memorise single texts.
 """
 
 import re
@@ -27,8 +29,9 @@ WORDS_PER_PASS = 1 << 15
 
 SHINGLE_WORDS, SHINGLE_MULTIPLIER = 5, np.uint64(0x9E3779B97F4A7C15)
 PRIOR_TEXTS = 12
+FREQUENT_SHARE, IDENTITY_SCALE = 0.1, 0.15
 EPOCHS, MOST_STEPS = 20, 10_000
-FILTER_RATE, EMBEDDING_RATE = 0.03, 0.01
+FILTER_RATE, EMBEDDING_RATE = 0.1, 0.03
 
 
 def hashed_words(text: str) -> np.ndarray:
@@ -52,14 +55,14 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: Sequence[str], labels: Sequence[bool], positive_share: float) -> "TextCnn":
-        """Train on texts of both classes, and then shift the scores to a population's class share."""
+        """Train on texts of both classes, then shift the scores to a population's class share."""
         examples = {}
         for text, label in zip(texts, labels, strict=True):
             words = hashed_words(text)
             examples.setdefault((_min_hash(words), label), (words, label))
         words_of, targets = zip(*examples.values())
         random = np.random.default_rng(0)
-        model = cls._initial(_log_odds_ratios(words_of, np.array(targets)), random)
+        model = cls._initial(_text_counts(words_of, targets), np.mean(targets), random)
         squares = [np.full_like(weights, 1e-2) for weights in model._dense_weights()]
         order = np.concatenate([random.permutation(len(targets)) for _ in range(EPOCHS)])
         for index in order[: max(MOST_STEPS, len(targets))]:
@@ -77,9 +80,11 @@ class TextCnn:
         return self._probability(np.maximum(np.max(peaks, 0) + self.filter_bias, 0))
 
     @classmethod
-    def _initial(cls, evidence: np.ndarray, random: np.random.Generator) -> "TextCnn":
+    def _initial(cls, counts: np.ndarray, share: float, random: np.random.Generator) -> "TextCnn":
         embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
-        embeddings[:, 0] = evidence / (2 + len(STEM_LENGTHS))
+        frequent = counts.sum(0) >= max(PRIOR_TEXTS, FREQUENT_SHARE * counts.sum(0).max())
+        embeddings[frequent] = random.normal(0, IDENTITY_SCALE, (frequent.sum(), DIMENSIONS))
+        embeddings[:, 0] = _log_odds_ratios(counts, share) / (2 + len(STEM_LENGTHS))
         filters = random.normal(0, 0.1, (SPAN * DIMENSIONS, len(FILTER_WIDTHS)))
         filters[::DIMENSIONS] += 1 / FILTER_WIDTHS
         filters = (filters * _filter_mask()).astype(np.float32)
@@ -90,7 +95,7 @@ class TextCnn:
         return [self.filters, self.filter_bias, self.output, self.output_bias]
 
     def _windows(self, words: np.ndarray, first: int, count: int) -> np.ndarray:
-        """A row for each of ``count`` words: its embedding and the next ones', zero past the end."""
+        """A row for each of ``count`` words: its and the next words' embeddings, padded by 0."""
         reached = words[:, first : first + count + SPAN - 1]
         rows = max(1, min(count, reached.shape[1]))
         embedded = np.zeros((rows + SPAN - 1, DIMENSIONS), np.float32)
@@ -134,12 +139,16 @@ def _min_hash(words: np.ndarray) -> int:
     return int(shingles.min()) if len(shingles) else 0
 
 
-def _log_odds_ratios(words_of: Sequence[np.ndarray], targets: np.ndarray) -> np.ndarray:
-    """How much likelier each embedding row makes the positive class, shrunk where it is rare."""
+def _text_counts(words_of: Sequence[np.ndarray], targets: Sequence[bool]) -> np.ndarray:
+    """For each class and embedding row, the number of texts that use it."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for words, target in zip(words_of, targets):
         counts[int(target), words] += 1
-    share = targets.mean()
+    return counts
+
+
+def _log_odds_ratios(counts: np.ndarray, share: float) -> np.ndarray:
+    """How much likelier each embedding row makes the positive class, shrunk where it is rare."""
     smoothed = (counts[1] + PRIOR_TEXTS * share) / (counts.sum(0) + PRIOR_TEXTS)
     return np.maximum(_logit(smoothed) - _logit(share), 0) * (counts[1] > 1)
 
