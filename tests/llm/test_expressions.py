@@ -20,7 +20,8 @@ def test_running_totals_and_binary_search_at_every_length(spark):
 
 
 def test_groups_do_not_depend_on_how_many_tasks_share_the_links(spark):
-    links = [(a, b) for a, b in np.random.default_rng(0).integers(0, 60, (40, 2)).tolist() if a != b]
+    drawn = np.random.default_rng(0).integers(0, 60, (40, 2)).tolist()
+    links = [(a, b) for a, b in drawn if a != b]
     expected = set(map(frozenset, components({n for link in links for n in link}, links).values()))
     for links_per_task in (1000, 15):
         groups = linked_groups(table(spark, links, "a long, b long"), links_per_task)

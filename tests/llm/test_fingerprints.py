@@ -14,7 +14,8 @@ def versions(shared: int, removed: int, added: int) -> tuple[str, str]:
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     sizes = [(s, r, a) for s in (0, 3, 40) for r in (0, 1, 6, 20, 70) for a in (1, 2, 11, 30)]
-    result = compare_versions(table(spark, [versions(*s) for s in [*sizes, (9, 900, 700)]], VERSIONS))
+    pairs = [versions(*size) for size in [*sizes, (9, 900, 700)]]
+    result = compare_versions(table(spark, pairs, VERSIONS))
     assert "Exchange" not in physical_plan(result) and "Python" not in physical_plan(result)
     digests = {side: paragraph_digests(F.col(f"{side}_text")) for side in ("old", "new")}
     found = records(result.withColumns(digests))
@@ -27,8 +28,9 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 
 
 def test_stored_fingerprints_alone_reveal_a_small_edit_of_a_long_text(spark):
-    compared = compare_versions(table(spark, [versions(20_000, 2, 3), versions(0, 90, 90)], VERSIONS))
-    stored = table(spark, rows(compared, "old_fingerprint", "new_fingerprint"), "old string, new string")
+    pairs = table(spark, [versions(20_000, 2, 3), versions(0, 90, 90)], VERSIONS)
+    fingerprints = rows(compare_versions(pairs), "old_fingerprint", "new_fingerprint")
+    stored = table(spark, fingerprints, "old string, new string")
     change = fingerprint_difference(F.col("old"), F.col("new")).alias("change")
     sizes = stored.select(change).select(F.size("change.removed"), F.size("change.added"))
     assert rows(sizes) == [(None, None), (2, 3)]

@@ -13,7 +13,7 @@ from tillbook.llm.jaccard import Similarity, drop_near_duplicates, similar_group
 
 
 def edited_copies() -> list[str]:
-    """Families of texts, most edited from an earlier member, with similarities near the threshold."""
+    """Families of texts, each edited from an earlier one, with similarities near the threshold."""
     draw, texts, passage = random.Random(0), [], words(25, seed=999)
     for family, (length, members) in enumerate([(70, 60), (130, 25), (34, 25), (9, 10), (400, 8)]):
         copies = [words(length, seed=family)]

@@ -44,7 +44,8 @@ def sequence_count(placed: list[dict], capacity: int) -> int:
 def test_the_optimum_lies_between_the_bound_and_the_packing(lengths, capacity):
     bins = best_fit_decreasing(np.array(lengths), capacity)
     assert np.bincount(bins, lengths).max() <= capacity
-    assert lower_bound(np.array(lengths), capacity) <= fewest_bins(lengths, capacity) <= max(bins) + 1
+    optimum = fewest_bins(lengths, capacity)
+    assert lower_bound(np.array(lengths), capacity) <= optimum <= max(bins) + 1
 
 
 def test_the_bound_sees_more_than_the_total_length():
@@ -60,7 +61,7 @@ def test_exchanges_save_sequences(spark):
     lengths = np.random.default_rng(0).integers(1, 100, 1200).tolist()
     pieces = table(spark, enumerate(lengths), "piece long, length long")
     alone, exchanged = (records(pack(pieces, 100, 60, exchanges)) for exchanges in (0, 3))
-    assert sorted((piece["piece"], piece["length"]) for piece in exchanged) == list(enumerate(lengths))
+    assert sorted((each["piece"], each["length"]) for each in exchanged) == [*enumerate(lengths)]
     assert sequence_count(exchanged, 100) < sequence_count(alone, 100)
     assert {piece["certified"] for piece in alone} == {True, False}
 
@@ -80,7 +81,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, by_word):
     alphabet = [*"aBs'1.!é中Σİ🙂 \n\t\x0b\x1c\x85\xa0́", "<|endoftext|>"]
     texts = [None, "", " ", "a " * 63, "a " * 64, "x" * 5000, prose(20_000, seed=0)]
     texts += ["".join(draw.choices(alphabet, k=60)) for _ in range(100)]
-    documents, tokenizer = [*enumerate(texts), (None, "no id"), (3, texts[3])], Tokenizer.from_file(str(path))
+    documents = [*enumerate(texts), (None, "no id"), (3, texts[3])]
+    tokenizer = Tokenizer.from_file(str(path))
     expected = []
     for key, text in documents:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")

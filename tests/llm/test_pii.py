@@ -29,7 +29,8 @@ def is_valid(kind: str, match: str) -> bool:
 
 def test_entities_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    parts = [*"a1. -+@(_é🙂\n", "25", "256", "0000000000007", "1.2.3", "a@b.c", "4111 1111 1111 1111"]
+    parts = [*"a1. -+@(_é🙂\n", "25", "256", "0000000000007", "1.2.3", "a@b.c"]
+    parts.append("4111 1111 1111 1111")
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(2000)]
     found = table(spark, enumerate(texts)).withColumn("spans", entity_spans(F.col("text")))
     kinds_seen = set()

@@ -24,7 +24,8 @@ OTHERS = [
 def test_results_equal_their_statements(spark, query):
     source = shared_tables("sf0.01")
     found, expected = query(spark, source).toArrow(), stated(source, STATEMENTS[query])
-    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert rows(found) == rows(expected)
 
 

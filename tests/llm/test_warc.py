@@ -81,9 +81,8 @@ def test_foreign_archives_are_read_and_checked(spark, tmp_path):
     # Made-up records: the second is corrupted on purpose, and then the file is cut short.
     digest = base64.b32encode(sha1(b"hello").digest())
     head = b"WARC/1.0\r\nwarc-payload-digest: sha1:%s\r\nNote: a\r\n b\r\nNote: c\r\n" % digest
-    content = b"".join(
-        head + b"content-length: 5\r\n\r\n" + payload + b"\r\n\r\n" for payload in (b"hello", b"hallo")
-    )
+    record = head + b"content-length: 5\r\n\r\n%s\r\n\r\n"
+    content = record % b"hello" + record % b"hallo"
     (tmp_path / "other.warc").write_bytes(content)
     chunks = warc.read_archives(warc.list_archives(spark, str(tmp_path)))
     found = rows(chunks.select("data", "intact", F.col("headers")["Note"]))

@@ -89,7 +89,8 @@ def encode(
     """Encode every text, each match of ``pattern`` separately and without special tokens.
 
     Returns the id column and ``token_ids`` for every row, also for repeated rows and null ids.
-    Null and empty texts give no tokens, long texts are encoded whole, and other columns are ignored.
+    Null and empty texts give no tokens, and long ones are encoded whole. Of pairs with equal rank
+    the leftmost merges first. An empty table stays empty, and other columns are ignored.
 
     Args:
         block_characters: How much text shares one list of distinct words. A block needs about 20

@@ -87,7 +87,8 @@ def near_duplicate_vectors(
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     nodes = with_component(nodes, groups).select("digest", n_links.alias("n_links"), "component")
     linked = split_join(comparable.select("id", "digest"), nodes, ["digest"]).drop("digest")
-    members = settle(linked.union(rows.where(F.col("digest").isNull()).select("id", F.lit(0), "row")))
+    alone = rows.where(F.col("digest").isNull()).select("id", F.lit(0), "row")
+    members = settle(linked.union(alone))
     names = members.groupBy("component").agg(F.min("id").alias("component_id"))
     kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False))
     return split_join(members, names, ["component"]).select(
@@ -101,7 +102,8 @@ def _fit(points: DataFrame, sample_vectors: int, list_vectors: int) -> ProductQu
     if commonest is None:
         return ProductQuantiser.fit(np.ones((1, 1)), lists=1)
     width, count = commonest
-    drawn = (F.col("width") == width) & (F.pmod(F.xxhash64("digest"), F.lit(count)) < sample_vectors)
+    lot = F.pmod(F.xxhash64("digest"), F.lit(count))
+    drawn = (F.col("width") == width) & (lot < sample_vectors)
     sample = points.where(drawn).orderBy("digest").limit(sample_vectors).select("vector").toArrow()
     lists = min(math.ceil(count / list_vectors), math.ceil(len(sample) / SAMPLES_PER_LIST))
     return ProductQuantiser.fit(_matrix(sample), lists)

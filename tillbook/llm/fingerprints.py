@@ -43,8 +43,8 @@ def compare_versions(
 
 def paragraph_digests(text: Column) -> Column:
     """The distinct ``xxhash64`` of a text's lines, without outer white space and blank lines."""
-    paragraphs = F.transform(F.split(text_of(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.array_distinct(F.transform(F.array_remove(paragraphs, ""), lambda line: F.xxhash64(line)))
+    lines = F.transform(F.split(text_of(text), "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)))
 
 
 def sketch(text: Column) -> Column:
@@ -65,7 +65,7 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
 def difference(old: Column, new: Column) -> Column:
     """What changed between two columns made by :func:`sketch`.
 
-    The result holds the digests of the ``removed`` and ``added`` paragraphs, their ``likeness`` (the
+    The result holds the digests of the ``removed`` and ``added`` paragraphs, the ``likeness`` (the
     share of all paragraphs that both have, 1 if there are none) and the ``cells`` that it took. The
     fingerprints are tried first. Only if they fail are larger tables built from the digests.
     """
@@ -88,7 +88,8 @@ def _decode(old_table: Column, new_table: Column) -> Column:
     def peel(state: Column, _pass: Column) -> Column:
         def by_sign(pure: Column) -> Column:
             def digests(sign: int) -> Column:
-                return F.array_distinct(F.filter(pure, lambda cell: cell["count"] == sign)["digest"])
+                cells = F.filter(pure, lambda cell: cell["count"] == sign)
+                return F.array_distinct(cells["digest"])
 
             return F.array(digests(1), digests(-1))
 
@@ -106,7 +107,7 @@ def _decode(old_table: Column, new_table: Column) -> Column:
             removed, added = state["found"][0], state["found"][1]
             first_part = F.flatten(tables[0][0])
             size = F.aggregate(first_part, _long(0), lambda total, cell: total + cell["count"])
-            likeness = let(size, lambda old: F.try_divide(old - F.size(removed), old + F.size(added)))
+            likeness = let(size, lambda n: F.try_divide(n - F.size(removed), n + F.size(added)))
             result = F.struct(
                 F.sort_array(removed),
                 F.sort_array(added),
@@ -161,7 +162,8 @@ def _add_to_row(row: Column, number: Column, placed: Column) -> Column:
     def updated(arrivals: Column) -> Column:
         def add_to_cell(cell: Column, column: Column) -> Column:
             def add(total: Column, entry: Column) -> Column:
-                return F.when(entry["column"] != column, total).otherwise(_sum(total, entry["cell"]))
+                elsewhere = F.when(entry["column"] != column, total)
+                return elsewhere.otherwise(_sum(total, entry["cell"]))
 
             return F.aggregate(arrivals, cell, add)
 

@@ -53,7 +53,7 @@ class TemplateTree:
         return F.floor(F.size(tokens).cast("long") * (100 - self.similar_percent) / 100)
 
     def segments(self, tokens: Column) -> Column:
-        """Hashes of the parts after the leading tokens, of which similar lines share at least one."""
+        """Hashes of the parts after the leading tokens. Similar lines share at least one."""
         count = self.variable_positions(tokens) + 1
         rest = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0))
 
@@ -148,7 +148,7 @@ def _parse(
 def _seeds(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each distinct line that joins another, that other line's shape as ``seed``."""
     tokens = F.col("tokens")
-    segments = shapes.select("leaf", "shape", "count", F.explode(tree.segments(tokens)).alias("part"))
+    segments = shapes.withColumn("part", F.explode(tree.segments(tokens))).drop("tokens")
     leaders = segments.groupBy("leaf", "part").agg(
         F.max(F.struct("count", "shape")).alias("leader"), F.count("*").alias("holders")
     )

@@ -102,13 +102,16 @@ def pack(
         ValueError: A length is negative or exceeds ``capacity``.
     """
     length = F.coalesce(length_column, F.lit(0)).cast("long").alias("length")
-    items = settle(pieces.select(whole_row(), length, F.monotonically_increasing_id().alias("item")))
+    item = F.monotonically_increasing_id().alias("item")
+    items = settle(pieces.select(whole_row(), length, item))
     misfit = ~F.col("length").between(0, capacity)
     waiting, misfits = items.select(F.count("*"), F.count_if(misfit)).first()
     if misfits:
         raise ValueError(f"{misfits} piece(s) do not have a length from 0 to {capacity}")
 
-    pool, pool_sequences = items.select("item", "length", F.col("item").alias("sequence_id")), waiting
+    # Each piece starts as a sequence of its own. A sequence is named after its first item.
+    pool = items.select("item", "length", F.col("item").alias("sequence_id"))
+    pool_sequences = waiting
     finished, opens_sequence = [], F.col("item") == F.col("sequence_id")
     for exchange in range(exchanges + 1):
         partitions = max(1, math.ceil(waiting / partition_pieces))
@@ -120,7 +123,7 @@ def pack(
             F.count_if(opens_sequence & F.col("offered")),
             F.count_if("offered"),
         ).first()
-        logger.info("%d partition(s): %d sequences became %d", partitions, pool_sequences, sequences)
+        logger.info("%d sequences became %d in %d parts", pool_sequences, sequences, partitions)
         stalled = exchange > 0 and sequences == pool_sequences
         if partitions == 1 or not waiting or stalled or exchange == exchanges:
             break

@@ -58,7 +58,7 @@ def _is_card(match: Column) -> Column:
     def passes_luhn(digits: Column) -> Column:
         from_right = F.split(F.reverse(digits), "").cast("array<int>")
         weighted = F.transform(from_right, lambda digit, at: digit * (at % 2 + 1))
-        cross_sums = F.transform(weighted, lambda value: F.when(value > 9, value - 9).otherwise(value))
+        cross_sums = F.transform(weighted, lambda n: F.when(n > 9, n - 9).otherwise(n))
         total = F.aggregate(cross_sums, F.lit(0), lambda left, right: left + right)
         return F.when(F.length(digits).between(16, 19), total % 10 == 0)
 
@@ -110,7 +110,7 @@ def sanitise(
     text = F.col("row")[text_column]
     texts = rows.select("document", text_of(text).alias("text"))
     found = texts.withColumn("entities", entity_spans(F.col("text"), kinds))
-    blanked = _rewrite(F.col("text"), F.col("entities"), lambda _, width: F.repeat(F.lit(" "), width))
+    blanked = _rewrite(F.col("text"), F.col("entities"), lambda _, n: F.repeat(F.lit(" "), n))
     holders = settle(
         found.where(F.size("entities") > 0).select(
             "document", F.unhex(F.md5("text")).alias("digest"), "entities", blanked.alias("context")
@@ -158,7 +158,7 @@ def _term_spans(
     risky = settle(_disclosures(contexts, subjects, corpus, max_disclosure, min_texts))
 
     is_stem = F.col("term").endswith("*")
-    stems = risky.where(is_stem).select("subject", F.col("term").alias("stem"), is_stem.alias("hide"))
+    stems = risky.where(is_stem).toDF("subject", "stem").withColumn("hide", F.lit(True))
     words = risky.where(~is_stem).withColumn("stem", _stem(F.col("term")))
     verdicts = split_join(words, stems, ["subject", "stem"], "left")
     replacement = F.when(F.bool_or("hide"), REMOVED).otherwise(F.col("stem")).alias("replacement")
@@ -195,7 +195,8 @@ def _disclosures(
     joint = settle(joint.where(F.col("together") >= min_texts))
 
     # Every text holds the empty term, so its count is the size of the corpus.
-    held = corpus.distinct().select(F.explode(F.array_append(_terms(F.col("text")), "")).alias("term"))
+    terms = F.array_append(_terms(F.col("text")), "")
+    held = corpus.distinct().select(F.explode(terms).alias("term"))
     counts = settle(held.groupBy("term").count().where(F.col("count") >= min_texts))
     (total,) = counts.select(F.max("count")).first()
 
@@ -254,4 +255,5 @@ def _rewrite(text: Column, spans: Column, fill: Callable[[Column, Column], Colum
         return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
 
     covered = running(spans["end"], F.greatest)
-    return let(F.struct(F.encode(text, "UTF-32").alias("points"), covered.alias("covered")), assemble)
+    encoded = F.encode(text, "UTF-32")
+    return let(F.struct(encoded.alias("points"), covered.alias("covered")), assemble)

@@ -41,7 +41,7 @@ class ProductQuantiser:
         return lists, tables.argmin(-1).T.astype(np.uint8), np.sqrt(tables.min(-1).sum(0))
 
     def probes(self, points: np.ndarray, reach: float) -> np.ndarray:
-        """For each point and list, whether the border between it and the point's own is in reach."""
+        """For each point and list, whether its border with the point's own list is in reach."""
         distances = _squared_distances(points, self.centroids)
         own = self.centroids[distances.argmin(-1)]
         spacing = np.sqrt(_squared_distances(own, self.centroids))

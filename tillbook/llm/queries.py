@@ -1,6 +1,6 @@
 """Each operator applied to a whole corpus table, with results in a form that is easy to audit.
 
-``source`` is a folder that holds the tables ``documents``, ``labels``, ``embeddings`` and ``pages``.
+``source`` is a folder with the tables ``documents``, ``labels``, ``embeddings`` and ``pages``.
 The constants state some of the results in DuckDB's SQL, with no regard for scale.
 """
 
@@ -125,14 +125,15 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
 
 
 def packed_pieces(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
-    """Pack all documents into sequences of 2048 tokens, and give each piece's checksum and place."""
+    """Pack all documents into sequences of 2048 tokens; give each piece's checksum and place."""
     documents = read_table(spark, source, "documents")
-    pieces = packing.cut_pieces(documents, vocabulary_file(WORD_VOCABULARY, tokenizers), by_word=True)
+    tokenizer = vocabulary_file(WORD_VOCABULARY, tokenizers)
+    pieces = packing.cut_pieces(documents, tokenizer, by_word=True)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
-    """Count and list each text's personal data and disclosing terms, and give the sanitised text."""
+    """List each text's personal data and disclosing terms, and give the sanitised text."""
     kinds = [kind.name for kind in pii.KINDS]
 
     def of_kind(kind: str) -> Column:
@@ -153,7 +154,7 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Score every text with a classifier that has seen no label of a held-out quarter of the ids."""
+    """Score every text with a classifier that saw no label of a held-out quarter of the ids."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = read_table(spark, source, "labels").where(~held_out)
     training = Training(default_threshold=TOXIC_FROM)

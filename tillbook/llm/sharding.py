@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from itertools import accumulate, count, groupby
 from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -65,7 +65,8 @@ def assign_shards(
         if not overfull or (attempt and not new):
             break
 
-    place = constant(_places(ranges, len(splitters) + 1, shards), "array<array<long>>")[F.col("range")]
+    places = _places(ranges, len(splitters) + 1, shards)
+    place = constant(places, "array<array<long>>")[F.col("range")]
     number = F.row_number().over(Window.partitionBy("range").orderBy("position"))
     results = {"shard": place[0].cast("int"), "slot": place[1] + number - 1}
     return unpack_row(_with_range(rows, splitters), results)
@@ -102,7 +103,7 @@ def _quantiles(sample: list[Row], range_size: float, within_keys: bool) -> Itera
 
 
 def _measure(keys: DataFrame) -> list[Row]:
-    totals = [F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("rows")]
+    totals = F.sum("size").alias("size"), F.max("size").alias("largest"), F.count("*").alias("rows")
     return sorted(keys.groupBy("range").agg(*totals).collect())
 
 

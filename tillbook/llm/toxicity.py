@@ -57,7 +57,7 @@ def score_toxicity(
     text_column: str = "text",
     language_column: str = "lang",
 ) -> DataFrame:
-    """Give every row its id, a ``score`` from 0 to 1, its language's ``threshold`` and ``rejected``.
+    """Give each row its id, a ``score`` from 0 to 1, its language's ``threshold`` and ``rejected``.
 
     A score at the threshold is rejected. Null texts are scored as empty ones, long texts whole, and
     repeated rows alike. A null language is calibrated as one of its own. Labels that are null or
@@ -87,7 +87,7 @@ def drop_toxic(
 
 
 def calibrate(scored: DataFrame, training: Training = Training()) -> DataFrame:
-    """From rows of ``language``, ``score`` and boolean ``toxic``, each language's best ``threshold``.
+    """Each language's best ``threshold``, from rows of ``language``, ``score`` and ``toxic``.
 
     Best means the highest F1 score, in steps of 0.01. Languages with too few rows are left out.
     """

@@ -46,7 +46,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 HTTP_RESPONSE = "application/http;msgtype=response"
 
 PAGE_HEADER = "WARC-Page-ID"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 CHUNKS = (
     "record_id string, chunk_no long, headers map<string,string>, http_head binary, data binary,"
     " bytes_so_far long, digest_so_far string, is_last boolean, intact boolean"
@@ -68,15 +68,15 @@ def page_records(
     """
     payload = F.col("payload")
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\r\n\t]", "")
-    rows = pages.select("page_id", url.alias("url"), text_of("html").cast("binary").alias("payload"))
+    html = text_of("html").cast("binary")
+    rows = pages.select("page_id", url.alias("url"), html.alias("payload"))
     # SHA-1 collisions can be made on purpose, so equality rests on a second hash as well.
     hashes = {"digest": F.sha1(payload), "check": F.xxhash64(payload), "bytes": F.length(payload)}
     rows = rows.withColumns(hashes)
     rows = rows.withColumn("record_id", _uuid(F.to_json(F.struct("page_id", "url", "digest"))))
     large = rows.where(F.col("bytes") >= revisit_from_bytes).groupBy("digest", "check")
-    originals = large.agg(
-        F.max(F.struct("page_id", "record_id", "url")).alias("original"), F.count("*").alias("pages")
-    )
+    latest = F.max(F.struct("page_id", "record_id", "url"))
+    originals = large.agg(latest.alias("original"), F.count("*").alias("pages"))
     repeated = settle(originals.where(F.col("pages") > 1))
     rows = split_join(rows, repeated, ["digest", "check"], "left")
 
@@ -119,8 +119,8 @@ def write_archives(chunks: DataFrame, folder: str, in_order: bool = False) -> Da
 
     Args:
         in_order: Each record's chunks already follow each other, as they do when they come straight
-            from :func:`page_records` or :func:`read_archives`. Otherwise they are shuffled together,
-            and repeated chunks are written once.
+            from :func:`page_records` or :func:`read_archives`. Otherwise they are shuffled
+            together, and repeated chunks are written once.
     """
     if Folder(chunks.sparkSession, folder).names("[!._]*"):
         raise ValueError(f"{folder} is not empty")
@@ -245,7 +245,7 @@ def _read_part(path: str, start: int, end: int, chunk_bytes: int) -> Iterator[di
     files, name = _locate(path)
     with files.open_input_file(name) as file:
         raw = file.get_stream(start, end - start)
-        stream = gzip.GzipFile(fileobj=raw, mode="rb") if path.endswith(".gz") else BufferedReader(raw)
+        stream = gzip.open(raw) if path.endswith(".gz") else BufferedReader(raw)
         while line := stream.readline(LONGEST_HEAD):
             if line.startswith(b"WARC/"):
                 yield from _read_record(stream, chunk_bytes)
