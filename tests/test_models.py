@@ -98,6 +98,19 @@ def test_the_forecast_ignores_later_bookings(spark, awkward, other_future):
     assert forecast == rows(models.deal_demand_forecast(spark, other_future), *columns) != []
 
 
+def test_the_forecast_learns_from_all_history(spark, source_with):
+    def booked(business, days_back, count):
+        return [(1, business, 10, 100, 1, None, (CUT_OFF - days_back * 86400) * 1000)] * count
+
+    def forecast(bookings):
+        result = models.deal_demand_forecast(spark, source_with(deal_bookings=bookings))
+        return set(rows(result, "forecast"))
+
+    recent = [row for back in range(1, 29) for row in booked(1, back, 20)]
+    assert forecast(recent) == {(20,)}
+    assert forecast(recent + booked(2, 60, 4000)) == {(16,)}
+
+
 def checked_recommendations(spark, source):
     """Each user's recommended deals and most popular eligible deals, after checking the rules."""
     booked, expiries = defaultdict(set), defaultdict(list)

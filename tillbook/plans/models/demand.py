@@ -3,7 +3,7 @@
 Most merchants have too few bookings to show a weekly rhythm of their own. The forecast therefore
 takes the rhythm from the whole market, as the median of each weekday's recent totals, and asks of
 a merchant only what share of the market it has had lately. A campaign day lifts merchant and
-market alike, so it distorts neither part.
+market alike, so it distorts neither part. All history counts, with a weight that fades by age.
 """
 
 from datetime import date, timedelta
@@ -17,7 +17,6 @@ from tillbook.model import DEAL, DEFAULT_CUT_OFF
 from tillbook.periods import Calendar
 from tillbook.sources.reader import Source
 
-HISTORY_DAYS = 56
 ACTIVE_DAYS = 31
 RHYTHM_WEEKS = 4
 HALF_LIFE_DAYS = 10
@@ -37,9 +36,7 @@ def deal_demand_forecast(
     median demand to expect, which keeps the absolute error low. ``baseline`` is the naive guess to
     beat: the demand on the same weekday of the last week before the cut-off.
     """
-    span = Calendar("day", zone).span(
-        cut_off - timedelta(HISTORY_DAYS), cut_off + timedelta(horizon_days - 1)
-    )
+    span = Calendar("day", zone).span(last_day=cut_off + timedelta(horizon_days - 1))
     bookings = Source(spark, source).bookings(DEAL, [span]).dropna(subset=["business_id"])
     day = local_date(F.col("created_at"), DEAL.ticks_per_second, zone)
     # Days are numbered from the cut-off: the history is negative and the horizon starts at 0.
