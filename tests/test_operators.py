@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, in_order, physical_plan, rows
+from tillbook.operators import overlaps
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import salted_join, split_join
 from tillbook.operators.overlaps import top_partners
@@ -91,7 +92,24 @@ def test_top_partners_do_not_depend_on_who_counts_as_wide(spark, wide_above):
     chance = random.Random(wide_above)
     reaches = [60, 40, 30, 30, 8, 8, 5, *[2] * 25, 1]
     merchants_of = [chance.sample(range(-5, 60), reach) for reach in reaches]
-    merchants_of.append(merchants_of[2])
+    check_top_partners(spark, [*merchants_of, merchants_of[2]], wide_above)
+
+
+def test_many_unrelated_wide_customers_propose_few_pairs(spark, monkeypatch):
+    chance, candidates, count_shared = random.Random(0), [], overlaps._with_shared_wide
+
+    def counted(pairs, members):
+        candidates.append(pairs.count())
+        return count_shared(pairs, members)
+
+    monkeypatch.setattr(overlaps, "_with_shared_wide", counted)
+    wide = [chance.sample(range(1000), 60) for _ in range(60)]
+    regulars = [range(first, first + 4) for first in range(0, 1000, 4) for _ in range(6)]
+    check_top_partners(spark, wide + regulars, wide_above=32)
+    assert sum(candidates) < 60 * 60 * 59 / 20
+
+
+def check_top_partners(spark, merchants_of, wide_above):
     shared = Counter(pair for merchants in merchants_of for pair in permutations(merchants, 2))
     partners = defaultdict(list)
     for (one, other), count in shared.items():

@@ -11,18 +11,23 @@ customers are therefore expanded directly, and wide ones only propose the partne
   trail shares at least as many with A. Ties go to the smaller id, so only the ``count + 1``
   smallest merchants of each trail can make anyone's list through wide customers alone.
 
+* Ordinary customers alone give a merchant's last partner some count, its *floor*. Trails shorter
+  than that, and pairs that stay below it even if they share all their wide customers, are dropped.
+
 Sets are compared by their size and a 128-bit hash, so none is gathered into one row.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import salted_join, split_join, union_all
+from tillbook.operators.joins import split_join, union_all
 from tillbook.operators.ranking import top_per_group
 from tillbook.session import materialize, store
 
 _PAIR = ["business_id", "other_business_id"]
 _PROFILES = ["smaller", "larger"]
+# A merchant's wide customers of equal reach are dealt to so many tasks.
+STRETCHES = 256
 
 
 def top_partners(customers: DataFrame, count: int, wide_above: int = 32) -> DataFrame:
@@ -59,27 +64,36 @@ def _shared_ordinary(customers: DataFrame) -> DataFrame:
 
 def _add_wide(ordinary: DataFrame, wide: DataFrame, count: int) -> DataFrame:
     """Complete the ordinary pairs' counts, and add the best pairs that only wide customers link."""
-    merchant = Window.partitionBy("business_id")
-    widest_first = merchant.orderBy(F.desc("reach"), "user_id")
-    traced = materialize(
-        wide.withColumns({"trail": _set_of_users(widest_first), "profile": _set_of_users(merchant)})
-    )
-    profiles = traced.select("business_id", "profile").distinct()
+    profiles = store(wide.groupBy("business_id").agg(_set_of_users().alias("profile")))
+    traced = store(split_join(_with_trails(wide), profiles, ["business_id"]))
     members = traced.select("profile", "user_id").distinct()
+    ordinary = store(ordinary)
+    closest = top_per_group(ordinary, ["business_id"], _closest_first(), count, "position")
+    floors = closest.where(F.col("position") == count).select("business_id", "shared_users")
+    standing = split_join(profiles, floors.toDF("business_id", "floor"), ["business_id"], "left")
+    standing, floor = store(standing.fillna(0, subset=["floor"])), F.col("floor")
 
     leaders = top_per_group(traced, ["trail"], ["business_id"], count + 1, "position").select(
         "user_id",
         F.col("business_id").alias("other_business_id"),
         F.col("profile").alias("other_profile"),
+        F.col("trail.size").alias("other_length"),
     )
-    proposals = split_join(members, leaders, ["user_id"]).drop("user_id").distinct()
+    lowest = standing.groupBy("profile").agg(F.min(floor).alias("floor"))
+    asking = split_join(traced, lowest, ["profile"]).where(F.col("trail.size") >= floor)
+    asking = asking.select("profile", "user_id", floor).distinct()
+    proposals = split_join(asking, leaders, ["user_id"])
+    proposals = proposals.where(F.col("other_length") >= floor)
+    proposals = proposals.select("profile", "other_business_id", "other_profile").distinct()
     proposals = _with_shared_wide(proposals, members).withColumn("shared_users", F.col("wide"))
     shortlist = top_per_group(proposals, ["profile"], _closest_first(), count + 1, "position")
     wide_only = split_join(profiles, shortlist, ["profile"])
 
     others = profiles.toDF("other_business_id", "other_profile")
-    ordinary = split_join(ordinary, profiles, ["business_id"], "left")
+    ordinary = split_join(ordinary, standing, ["business_id"], "left")
     ordinary = split_join(ordinary, others, ["other_business_id"], "left")
+    most_wide = F.least("profile.size", F.coalesce("other_profile.size", F.lit(0)))
+    ordinary = ordinary.where(floor.isNull() | (F.col("shared_users") + most_wide >= floor))
     total = F.col("shared_users") + F.col("wide")
     completed = _with_shared_wide(ordinary, members).withColumn("shared_users", total)
 
@@ -91,13 +105,44 @@ def _add_wide(ordinary: DataFrame, wide: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _set_of_users(window: WindowSpec) -> Column:
-    """Identifies the set of users in a window frame. Smaller sets sort first."""
-    halves = [
-        F.bit_xor(F.xxhash64(F.lit(half), "user_id")).over(window).alias(half)
-        for half in ("high", "low")
-    ]
-    return F.struct(F.count("*").over(window).alias("size"), *halves)
+def _with_trails(wide: DataFrame) -> DataFrame:
+    """Add to each row the ``trail`` that its customer ends.
+
+    A merchant's customers are cut into stretches, each sorted on its own. Only one summary of each
+    stretch meets the rest of that merchant.
+    """
+    keys = ["business_id", "reach", "stretch"]
+    rows = wide.withColumn("stretch", F.pmod(F.xxhash64("user_id"), F.lit(STRETCHES)))
+    widest_first = Window.partitionBy("business_id").orderBy(F.desc("reach"), "stretch")
+    earlier = widest_first.rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        rows.groupBy(*keys)
+        .agg(_set_of_users().alias("users"))
+        .select(*keys, _union(F.col("users"), earlier).alias("users"))
+    )
+    so_far = Window.partitionBy(*keys).orderBy(F.col("user_id").asc_nulls_first())
+    return (
+        union_all([rows.withColumn("users", _one_user()), before])
+        .select("business_id", "user_id", _union(F.col("users"), so_far).alias("trail"))
+        .dropna(subset=["user_id"])
+    )
+
+
+def _one_user() -> Column:
+    """Identifies the set of just this row's user. Smaller sets sort first."""
+    halves = [F.xxhash64(F.lit(half), "user_id").alias(half) for half in ("high", "low")]
+    return F.struct(F.lit(1).cast("long").alias("size"), *halves)
+
+
+def _set_of_users() -> Column:
+    return _union(_one_user())
+
+
+def _union(sets: Column, window: WindowSpec | None = None) -> Column:
+    """Identifies the union of a group's disjoint sets, or of those in a window frame."""
+    combiners = {"size": F.sum, "high": F.bit_xor, "low": F.bit_xor}
+    parts = {name: combine(sets[name]) for name, combine in combiners.items()}
+    return F.struct(*((p.over(window) if window else p).alias(name) for name, p in parts.items()))
 
 
 def _with_shared_wide(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -114,4 +159,4 @@ def _with_shared_wide(pairs: DataFrame, members: DataFrame) -> DataFrame:
     in_larger = members.toDF("larger", "user_id")
     in_both = split_join(users, in_larger, in_larger.columns, "left_semi")
     counts = in_both.groupBy(*_PROFILES).agg(F.count("*").alias("wide"))
-    return salted_join(pairs, counts, _PROFILES, "left").fillna(0, subset=["wide"])
+    return split_join(pairs, counts, _PROFILES, "left").fillna(0, subset=["wide"])
