@@ -8,18 +8,24 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook import statements
+from tillbook.model import report_named
 from tillbook.sources.schemas import SCHEMAS, schema_of
+from tillbook.warehouse import Warehouse
 
 Tables = Mapping[str, Sequence[tuple]]
 
 
 def shared_tables(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(folder, scale)
 
 
 def arrow_table(schema: StructType, values: Iterable[tuple]) -> pa.Table:
@@ -56,6 +62,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def stored_facts(spark: SparkSession, target: Path, report: str = "daily_deal") -> DataFrame:
+    """A fact table as it stands, with its replaced slices applied."""
+    return Warehouse(spark, "unused", str(target)).facts(report_named(report)).read()
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """A result as sorted tuples, with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests import golden_data as gold
 from tests.golden_data import NOON
 from tests.support import assert_as_stated, frame, in_order, physical_plan, rows
-from tillbook.errors import DatabaseUnavailable
+from tillbook.errors import DatabaseUnavailable, ReportNotFound, TableNotFound
 from tillbook.model import DEAL, DEFAULT_DAY
 from tillbook.periods import Calendar, Span
 from tillbook.plans import facts, intake, reports
@@ -80,6 +80,41 @@ def test_publishing_again_changes_nothing(spark, database, golden, configure):
     assert rows(database.distinct("monthly_deal_facts", "created_at")) == [(gold.MONTH_END,)]
 
 
+def test_a_corrected_month_gives_the_same_report_from_the_database(
+    spark, database, source_with, tmp_path
+):
+    source = source_with(deal_booking_changes=[(1, "delete", 8, *[None] * 7)])
+    target = str(tmp_path)
+    facts.database_fact_publish(spark, source, target, url=database.url)
+    facts.incremental_monthly_refresh(spark, source, target)
+    facts.database_fact_publish(spark, source, target, url=database.url)
+
+    served = reports.database_report(spark, source, report="monthly_deal", url=database.url)
+    assert rows(served) == rows(reports.monthly_deal_report(spark, source, target))
+    assert rows(served, "deal_id") == [(100,), (200,), (201,)]
+
+
+def test_a_table_that_another_program_filled_feeds_report_and_gate(spark, database, source_with):
+    def report(**options):
+        return reports.database_report(spark, source, url=database.url, **options)
+
+    source = source_with(deal_bookings=[])
+    database.execute(
+        "CREATE TABLE daily_deal_facts (note VARCHAR(9), created_at INT, deal_id INT, place_id INT,"
+        " business_id INT, province_id INT, booked INT, used INT, user_booked INT, user_used INT)",
+        f"INSERT INTO daily_deal_facts VALUES ('', {gold.DAY_END}, 100, 10, 1, 1, 3, NULL, 2, 1),"
+        f" ('', {gold.DAY_END}, 201, 20, 2, 2, 1, 0, 1, 0),"
+        f" ('', {gold.DAY_AFTER}, 200, NULL, 2, 2, 1, 0, 1, 0)",
+    )
+    entries = report(report="daily_deal").select("business_id", "deal_id", "places.booked")
+    assert rows(entries) == [(1, 100, [3])]
+    assert rows(report(report="daily_deal", business_id=77)) == []
+    with pytest.raises(ReportNotFound):
+        report(report="daily_deal", business_id=2)
+    with pytest.raises(TableNotFound, match="monthly_deal_facts"):
+        report(report="monthly_deal")
+
+
 def test_a_period_is_replaced_wholly_or_not_at_all(spark, database):
     def stored():
         return rows(spark.read.jdbc(database.url, "facts"))

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import golden_data as gold
-from tests.golden_data import DAY_BEFORE, DAY_END, NOON_MS
-from tests.support import data_files, frame, rows
+from tests.golden_data import DAY_END, NOON_MS
+from tests.support import data_files, frame, rows, stored_facts
 from tillbook.errors import CalendarMismatch, SchemaMismatch
 from tillbook.model import RESERVATION, STATUSES
 from tillbook.operators.facts import build_facts
@@ -53,14 +53,14 @@ def test_one_business_is_replaced_and_nothing_else(spark, golden, source_with, t
     target, table = str(tmp_path), tmp_path / "daily_deal_facts"
     facts.daily_deal_facts(spark, golden, target, day=date(2019, 9, 22))
     facts.daily_deal_facts(spark, golden, target)
-    other_day = data_files(table / f"created_at={DAY_BEFORE}")
+    before = data_files(table)
 
     changed = source_with(deal_bookings=[(1, 1, 11, 101, 9, "pending", NOON_MS)])
     facts.daily_deal_facts(spark, changed, target, business_id=1)
 
-    stored = spark.read.parquet(str(table)).where(f"created_at = {DAY_END}")
+    stored = stored_facts(spark, tmp_path).where(f"created_at = {DAY_END}")
     assert rows(stored) == [(1, 11, 2, 101, 1, 0, 1, 0, DAY_END), *gold.DAILY_DEAL_FACTS[4:]]
-    assert data_files(table / f"created_at={DAY_BEFORE}") == other_day != set()
+    assert len(data_files(table) - before) == 1 and before < data_files(table)
 
 
 @pytest.mark.parametrize("business_id, left", [(1, gold.DAILY_DEAL_FACTS[4:]), (None, [])])
@@ -68,7 +68,7 @@ def test_an_empty_result_clears_the_slice(spark, golden, source_with, tmp_path,
     facts.daily_deal_facts(spark, golden, str(tmp_path))
     emptied = source_with(deal_bookings=[])
     facts.daily_deal_facts(spark, emptied, str(tmp_path), business_id=business_id)
-    assert rows(spark.read.parquet(str(tmp_path / "daily_deal_facts"))) == left
+    assert rows(stored_facts(spark, tmp_path)) == left
 
 
 def test_a_source_that_lost_a_column_wipes_nothing(spark, golden, source_with, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward_data
 from tests import golden_data as gold
-from tests.golden_data import DAY_MS, NOON_MS
+from tests.golden_data import DAY_MS, NOON, NOON_MS
 from tests.support import assert_as_stated, data_files, frame, in_order, rows
 from tillbook.errors import SchemaMismatch
 from tillbook.functions.phones import is_valid_phone
@@ -123,3 +123,19 @@ def test_phone_numbers_are_judged_as_typed(spark, source_with, tmp_path):
 
     assert dict(rows(flagged, "phone", "is_valid")) == {p: p in valid for p in valid + invalid}
     assert rows(spark.read.parquet(f"{tmp_path}/phone_counts")) == [(len(valid), len(invalid))]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_a_time_in_microseconds_is_accounted_for(spark, source_with, tmp_path, zone):
+    stray = NOON * 1_000_000
+    strays = [(1, place, 500, 1, "K", "pending", stray) for place in (10, 30)]
+    source = source_with(deal_bookings=[], reservation_bookings=strays)
+    landing = f"{tmp_path}/landing"
+
+    manifest = rows(intake.source_table_extract(spark, source, landing))
+    assert ("reservation_bookings", "beyond_dates", 2, 0) in manifest
+    rejected = intake.booking_quarantine(spark, source, str(tmp_path), zone=zone)
+    assert rows(rejected, "created_at", "reason") == [(stray, "no_province")]
+    assert spark.read.parquet(f"{tmp_path}/validated_reservation_bookings").count() == 2
+    stamps = dict(rows(facts.fact_backfill(spark, landing, zone=zone), "grain", "created_at"))
+    assert stray <= stamps["day"] < stray + 86400 and stamps["day"] <= stamps["month"]

@@ -86,3 +86,15 @@ def test_gaps_and_stored_periods_cover_each_second_once(stored, before):
         for second in (day * 86400, day * 86400 + 86399):
             assert sum(span.covers(second) for span in covered) == (day in stored)
             assert sum(span.covers(second) for span in missing) == is_missing
+
+
+ends = st.integers(-12, 12)
+spans = st.builds(Span, st.none() | ends, ends).filter(lambda span: span.covers(span.last))
+
+
+@given(spans, st.lists(spans, max_size=5))
+def test_a_span_without_others_is_what_they_leave(whole, others):
+    parts = whole.without(others)
+    for second in range(-15, 15):
+        left = whole.covers(second) and not any(other.covers(second) for other in others)
+        assert sum(part.covers(second) for part in parts) == left

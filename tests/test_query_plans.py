@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.golden_data import DAY_END, DAY_FROM
 from tests.support import physical_plan, rows
-from tillbook.model import DAILY_DEAL, DEFAULT_DAY, REPORTS
-from tillbook.operators.bookings import for_business
+from tillbook.cli import JOBS
+from tillbook.model import DAILY_DEAL, REPORTS
 from tillbook.operators.joins import salted_join, split_join
+from tillbook.operators.sizes import hot_key_test
+from tillbook.periods import Span
 from tillbook.plans import merchants, reports
+from tillbook.sources.reader import Source
 from tillbook.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+DAY = Span(DAY_FROM, DAY_END)
 
 
 def scans_of(table, plan):
@@ -22,7 +26,7 @@ def scans_of(table, plan):
 
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
 def test_a_build_scans_the_bookings_once_and_first_shuffles_by_user(spark, golden, report):
-    plan = physical_plan(Warehouse(spark, golden).fact_view(report, DEFAULT_DAY))
+    plan = physical_plan(Warehouse(spark, golden).facts(report).facts_within([DAY]))
     shuffles = re.findall(r"Exchange hashpartitioning\(business_id.*", plan)
 
     assert len(scans_of(report.kind.table, plan)) == 1
@@ -31,15 +35,46 @@ def test_a_build_scans_the_bookings_once_and_first_shuffles_by_user(spark, golde
 
 
 def test_the_day_and_the_business_are_filtered_in_the_scan(spark, golden):
-    view = Warehouse(spark, golden).fact_view(
-        DAILY_DEAL, DEFAULT_DAY, narrow=lambda bookings: for_business(bookings, 2)
-    )
+    view = Warehouse(spark, golden).facts(DAILY_DEAL).facts_within([DAY], business_id=2)
     (scan,) = scans_of("deal_bookings", physical_plan(view))
     assert f"GreaterThanOrEqual(created_at,{DAY_FROM * 1000})" in scan
     assert f"LessThan(created_at,{(DAY_END + 1) * 1000})" in scan
     assert "EqualTo(business_id,2)" in scan
 
 
+@pytest.mark.parametrize(
+    "name, most",
+    [
+        ("expired_deal_facts", 1),
+        ("deal_place_history", 1),
+        ("deal_request_outcomes", 2),
+        # The first build, the sample, finding the touched slices and rebuilding them.
+        ("incremental_monthly_refresh", 4),
+    ],
+)
+def test_passes_over_the_bookings_with_sampling(spark, awkward, configure, monkeypatch, name, most):
+    configure(NO_BROADCAST)
+    passes, open_files = spark.sparkContext.accumulator(0), Source._from_files
+
+    def count(batches):
+        passes.add(1)
+        yield from batches
+
+    def counted(source, table, paths):
+        opened = open_files(source, table, paths)
+        return opened.mapInArrow(count, opened.schema) if table == "deal_bookings" else opened
+
+    monkeypatch.setattr(Source, "_from_files", counted)
+    JOBS[name](spark, awkward).collect()
+    assert 1 <= passes.value <= most
+
+
+def test_every_key_over_the_limit_counts_as_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    events = spark.range(0, 3_000_000, numPartitions=2).select((F.col("id") % 300).alias("key"))
+    assert spark.range(400).toDF("key").where(hot_key_test(events, ["key"])).count() == 300
+
+
 def test_unified_bookings_are_read_only_in_the_columns_needed(spark, golden):
     plan = physical_plan(merchants.booking_spikes(spark, golden))
     assert set(re.findall("ReadSchema: (.*)", plan)) == {

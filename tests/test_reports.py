@@ -6,7 +6,7 @@ import pytest
 
 from tests import golden_data as gold
 from tests.golden_data import DAY_BEFORE, DAY_END, DAY_MS, MONTH_END, NOON, NOON_MS
-from tests.support import data_files, rows, shared_tables, sql
+from tests.support import data_files, rows, shared_tables, sql, stored_facts
 from tillbook import statements
 from tillbook.errors import ReportNotFound
 from tillbook.model import REPORTS
@@ -54,7 +54,8 @@ def test_the_gate_can_be_switched_off(spark, golden):
 def test_a_blocked_merchant_is_not_found_but_its_facts_are_refreshed(spark, golden, tmp_path):
     with pytest.raises(ReportNotFound):
         reports.merchant_report(spark, golden, str(tmp_path), report="daily_deal", business_id=2)
-    assert rows(spark.read.parquet(f"{tmp_path}/daily_deal_facts")) == gold.DAILY_DEAL_FACTS[4:]
+    today = stored_facts(spark, tmp_path).where(f"created_at = {DAY_END}")
+    assert rows(today) == gold.DAILY_DEAL_FACTS[4:]
 
 
 def test_a_merchant_without_bookings_gets_an_empty_report(spark, golden):
@@ -173,14 +174,15 @@ def test_a_json_rerun_replaces_the_files_and_keeps_nulls(spark, golden, source_w
 
     (document,) = documents("daily_deal", DAY_END)
     assert document["body"][0]["places"][0]["business_name"] is None
-    assert documents("daily_reservation", DAY_END) == documents("monthly_deal", MONTH_END) == []
+    assert documents("daily_reservation", DAY_END) == []
+    assert [each["business_id"] for each in documents("monthly_deal", MONTH_END)] == [1]
 
 
 def test_the_listing_is_in_order_across_its_files(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     listing = reports.named_fact_export(spark, shared_tables("sf0.001"), str(tmp_path))
 
-    files = sorted(data_files(tmp_path))
+    files = sorted(data_files(tmp_path / "named_monthly_deal_facts"))
     numbers = [n for file in files for n in pq.read_table(file)["line_number"].to_pylist()]
     assert len(files) > 1
     assert numbers == list(range(1, listing.count() + 1))

@@ -8,7 +8,7 @@ import pytest
 
 from tests import golden_data as gold
 from tests.golden_data import AUGUST_END, DAY_BEFORE, DAY_END, DAY_MS, MONTH_END, NOON, NOON_MS
-from tests.support import assert_as_stated, data_files, rows
+from tests.support import assert_as_stated, data_files, rows, stored_facts
 from tillbook.errors import SchemaMismatch
 from tillbook.plans import facts, reports
 from tillbook.sources.tables import PartitionedTable
@@ -110,7 +110,7 @@ def test_a_booking_that_moves_again_leaves_the_month_it_had_moved_to(spark, sour
     for so_far in (log[:1], log):
         source = source_with(deal_bookings=versions[:1], deal_booking_changes=so_far)
         facts.incremental_monthly_refresh(spark, source, str(tmp_path))
-    stored = spark.read.parquet(f"{tmp_path}/monthly_deal_facts")
+    stored = stored_facts(spark, tmp_path, "monthly_deal")
     assert rows(stored, "created_at") == [(AUGUST_END,)]
 
 

@@ -5,17 +5,22 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_data
 from tests import golden_data as gold
 from tests.golden_data import DAY_AFTER, DAY_BEFORE, DAY_END, DAY_MS, NOON, NOON_MS
 from tests.support import assert_as_stated, data_files, deliver, frame, rows, write_source
 from tillbook import streaming
+from tillbook.errors import SourceChanged
 from tillbook.model import DAILY_DEAL, DAILY_RESERVATION
-from tillbook.sources.tables import PartitionedTable
+from tillbook.plans import intake
+from tillbook.sources import slices
+from tillbook.streaming import journal, versions
 from tillbook.streaming.alerts import match_table, redemption_events, redemption_matcher
 from tillbook.streaming.bookings import fact_refresher
 from tillbook.streaming.corrections import change_refresher, request_refresher
+from tillbook.streaming.runner import StreamRunner
 from tillbook.warehouse import Warehouse
 
 STREAMED_TABLES = {
@@ -38,16 +43,17 @@ def test_a_stream_that_dies_after_a_write_resumes_and_takes_new_files(
     for table in STREAMED_TABLES[name]:
         deliver(folder, table, tables[table][::2])
     source = write_source(folder, tables)
-    overwrite = PartitionedTable.overwrite
+    for_each_batch = StreamRunner.for_each_batch
 
-    def die_before_the_batch_is_committed(table, *args, **kwargs):
-        written = overwrite(table, *args, **kwargs)
-        if spark.streams.active:
+    def die_before_the_batch_is_committed(runner, stream, handler):
+        def handle(batch, batch_id):
+            handler(batch, batch_id)
             raise RuntimeError("died")
-        return written
+
+        for_each_batch(runner, stream, handle)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="died"):
-        patch.setattr(PartitionedTable, "overwrite", die_before_the_batch_is_committed)
+        patch.setattr(StreamRunner, "for_each_batch", die_before_the_batch_is_committed)
         job(spark, source, target)
     for table in STREAMED_TABLES[name]:
         deliver(folder, table, tables[table][1::2])
@@ -95,11 +101,12 @@ def test_alerts_are_not_repeated_by_a_replayed_batch(spark, awkward, tmp_path):
     assert_as_stated(alerts, awkward, "stream_expired_bookings")
 
 
-def test_a_late_booking_rewrites_only_its_own_day(spark, golden, tmp_path):
+def test_a_late_booking_adds_its_own_slice_and_rewrites_nothing(spark, golden, tmp_path):
     warehouse = Warehouse(spark, golden, str(tmp_path))
     refresh = fact_refresher(warehouse, DAILY_DEAL, str(tmp_path / "journal"))
     refresh(frame(spark, "deal_bookings", gold.DEAL_BOOKINGS), 0)
     today = data_files(tmp_path / "daily_deal_facts" / f"created_at={DAY_END}")
+    before = data_files(tmp_path)
 
     late = frame(spark, "deal_bookings", [(20, 1, 10, 100, 1, "pending", NOON_MS - DAY_MS)])
     refresh(late, 1)
@@ -108,6 +115,79 @@ def test_a_late_booking_rewrites_only_its_own_day(spark, golden, tmp_path):
 
     assert rows(refresh.table.read([DAY_BEFORE])) == [(1, 10, 1, 100, 2, 1, 1, 1, DAY_BEFORE)]
     assert data_files(tmp_path / "daily_deal_facts" / f"created_at={DAY_END}") == today
+    assert before < data_files(tmp_path)
+
+
+def test_a_single_file_is_replayed_only_once_and_unchanged(spark, tmp_path):
+    source, target = write_source(tmp_path / "source", gold.TABLES), str(tmp_path / "target")
+    with pytest.raises(ValueError, match="needs a folder"):
+        streaming.stream_expired_bookings(spark, source, target, interval="1 second")
+    streaming.stream_expired_bookings(spark, source, target)
+    write_source(tmp_path / "source", {**gold.TABLES, "deal_bookings": gold.DEAL_BOOKINGS * 2})
+    with pytest.raises(SourceChanged, match="deal_bookings"):
+        streaming.stream_expired_bookings(spark, source, target)
+
+
+def test_the_size_of_a_batch_is_a_setting_and_not_a_share_of_the_backlog(spark, tmp_path):
+    folder, target = tmp_path / "source", tmp_path / "target"
+    commits = target / "_streams" / "expired_bookings" / "checkpoint" / "commits"
+    for new_files, batches_so_far in ((2, 1), (8, 5)):
+        for _ in range(new_files):
+            deliver(folder, "deal_bookings", gold.DEAL_BOOKINGS)
+        size = next((folder / "deal_bookings.parquet").iterdir()).stat().st_size
+        source = write_source(folder, gold.TABLES)
+        streaming.stream_expired_bookings(spark, source, str(target), batch_bytes=2 * size)
+        assert len(list(commits.glob("[0-9]*"))) == batches_so_far
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """Gathers the input files of every write."""
+    files, start_writing = set(), DataFrameWriter.__init__
+
+    def record(writer, written):
+        files.update(written.inputFiles())
+        start_writing(writer, written)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return files
+
+
+def test_a_batch_reads_no_more_as_the_stream_ages(spark, golden, tmp_path, monkeypatch, files_read):
+    monkeypatch.setattr(journal, "MOST_BATCHES", 2)
+    monkeypatch.setattr(slices, "MOST_UPDATES", 3)
+    warehouse = Warehouse(spark, golden, str(tmp_path))
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 5, 6):
+        files_read.clear()
+        restarted = fact_refresher(warehouse, DAILY_DEAL, str(tmp_path / "journal"))
+        booking = (batch_id, 1, 10, 100, batch_id % 3, "pending", NOON_MS)
+        restarted(frame(spark, "deal_bookings", [booking]), batch_id)
+        # At most: the batches to merge, the merged file before and after, and the batch's own.
+        assert 1 <= sum("/journal/" in file for file in files_read) <= journal.MOST_BATCHES + 3
+    assert rows(restarted.table.read()) == [(1, 10, 1, 100, 7, 0, 3, 0, DAY_END)]
+    assert len(data_files(tmp_path / "daily_deal_facts")) <= 4
+
+
+def test_a_change_reads_no_more_as_the_bookings_grow(
+    spark, source_with, tmp_path, monkeypatch, files_read
+):
+    monkeypatch.setattr(versions, "IDS_PER_RANGE", 10)
+    counts = []
+    for days in (2, 12):
+        made = [(n, 1, 10, 100, n, "pending", NOON_MS + n // 10 * DAY_MS) for n in range(10 * days)]
+        landing = str(tmp_path / f"landing-{days}")
+        intake.source_table_extract(spark, source_with(deal_bookings=made), landing)
+        warehouse = Warehouse(spark, landing, str(tmp_path / f"target-{days}"))
+        stored = warehouse.all_facts(DAILY_DEAL)
+        refresh = change_refresher(warehouse, f"{warehouse.path}/stream")
+        for batch_id in range(2):
+            files_read.clear()
+            deletion = (batch_id, "delete", batch_id, *[None] * 7)
+            refresh(frame(spark, "deal_booking_changes", [deletion]), batch_id)
+        counts.append(len(files_read))
+        assert sum("deal_bookings.parquet" in file for file in files_read) == 1
+        assert rows(stored.read([DAY_END]), "booked") == [(8,)]
+    assert counts[0] == counts[1]
 
 
 def test_an_older_request_does_not_undo_a_newer_refresh(spark, golden, tmp_path):

@@ -1,5 +1,9 @@
 """Stored tables under failure, and the scratch space."""
 
+import os
+import threading
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,16 +14,19 @@ from pyspark.sql import functions as F
 from tests.support import data_files, frame, rows
 from tillbook.errors import TillbookError
 from tillbook.session import concurrently, shared_folder, staged
+from tillbook.sources import files
 from tillbook.sources.schemas import schema_of
+from tillbook.sources.slices import SliceTable
 from tillbook.sources.tables import PartitionedTable
 
 COLUMNS = "business_id booked created_at"
+KEYS = "business_id created_at"
 STORED = [(1, 1, 100), (1, 3, 200), (2, 2, 100)]
 
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = PartitionedTable(spark, str(tmp_path), schema_of(COLUMNS.split()))
+    stored = SliceTable(spark, str(tmp_path), schema_of(COLUMNS.split()), KEYS.split())
     stored.overwrite(frame(spark, COLUMNS, STORED))
     return stored
 
@@ -30,8 +37,8 @@ def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
 
 
 def test_slices_are_replaced_added_and_cleared_in_one_go(spark, table):
-    slices = frame(spark, "business_id created_at", [(1, 100), (1, 200), (3, -1)])
-    table.replace_slices(frame(spark, COLUMNS, [(1, 9, 100), (3, 4, -1)]), slices, [-1, 100, 200])
+    slices = frame(spark, KEYS, [(1, 100), (1, 200), (3, -1)])
+    table.replace_slices(frame(spark, COLUMNS, [(1, 9, 100), (3, 4, -1)]), slices)
     assert rows(table.read()) == [(1, 9, 100), (2, 2, 100), (3, 4, -1)]
 
 
@@ -43,6 +50,8 @@ def test_a_failed_write_changes_nothing(spark, table, tmp_path):
     )
     with pytest.raises(Exception, match="task failed"):
         table.overwrite(doomed, clear=[100, 200])
+    with pytest.raises(Exception, match="task failed"):
+        table.replace_slices(doomed, frame(spark, KEYS, [(1, 100)]))
     assert data_files(tmp_path) == before
     assert rows(table.read()) == STORED
 
@@ -55,8 +64,8 @@ def test_a_partition_lost_in_the_middle_of_a_swap_is_restored(spark, table, tmp_
         partition = staging / f"created_at={stamp}"
         frame(spark, "business_id booked", staged_rows).write.parquet(str(partition))
 
-    slices = frame(spark, "business_id created_at", [(5, 300)])
-    table.replace_slices(frame(spark, COLUMNS, [(5, 7, 300)]), slices, [300])
+    slices = frame(spark, KEYS, [(5, 300)])
+    table.replace_slices(frame(spark, COLUMNS, [(5, 7, 300)]), slices)
 
     assert rows(table.read()) == [*STORED, (5, 7, 300), (6, 6, 300)]
 
@@ -76,6 +85,51 @@ def test_a_large_partition_is_written_by_many_tasks(spark, table, tmp_path, conf
     assert len(data_files(tmp_path / "created_at=100")) > 1
 
 
+def test_the_latest_of_many_updates_counts(spark, table):
+    for booked in range(11):
+        update = frame(spark, COLUMNS, [(1, booked, 100)])
+        table.replace_slices(update, frame(spark, KEYS, [(1, 100)]))
+    assert rows(table.read([100])) == [(1, 10, 100), (2, 2, 100)]
+
+
+def test_a_slice_replaced_during_a_compaction_is_not_lost(spark, table, tmp_path, monkeypatch):
+    other_writer = SliceTable(spark, str(tmp_path), table.schema, table.slice_keys)
+    table.replace_slices(frame(spark, COLUMNS, [(1, 7, 100)]), frame(spark, KEYS, [(1, 100)]))
+    late = frame(spark, COLUMNS, [(2, 8, 100)]), frame(spark, KEYS, [(2, 100)])
+    waiting, claim, overwrite = threading.Event(), other_writer.folder._claim, table.overwrite
+    monkeypatch.setattr(other_writer.folder, "_claim", lambda name: waiting.set() or claim(name))
+
+    with ThreadPoolExecutor() as pool:
+
+        def overwrite_once_the_other_is_ready(*arguments, **options):
+            pool.submit(other_writer.replace_slices, *late)
+            assert waiting.wait(120)
+            return overwrite(*arguments, **options)
+
+        monkeypatch.setattr(table, "overwrite", overwrite_once_the_other_is_ready)
+        table.compact([100])
+    assert rows(table.read([100])) == [(1, 7, 100), (2, 8, 100)]
+
+
+def test_compaction_aims_at_the_file_size(spark, table, tmp_path):
+    many = spark.range(30_000).select("id", F.xxhash64("id"), F.lit(100).cast("long"))
+    table.replace_slices(*[many.toDF(*COLUMNS.split())] * 2)
+    table.compact([100], file_bytes=100_000)
+    sizes = [file.stat().st_size for file in data_files(tmp_path / "created_at=100")]
+    assert len(sizes) > 1 and all(60_000 < size < 110_000 for size in sizes)
+    assert table.read([100]).count() == 30_000
+
+
+def test_a_lock_holds_while_its_owner_lives_and_no_longer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LEASE_SECONDS", 4)
+    (tmp_path / "_locks").mkdir()
+    (tmp_path / "_locks" / "of-a-dead-writer").touch()
+    os.utime(tmp_path / "_locks" / "of-a-dead-writer", (time.time() - 5,) * 2)
+    with files.Folder(spark, str(tmp_path)).locked():
+        time.sleep(5)
+        assert not files.Folder(spark, str(tmp_path))._claim("_locks/rival")
+
+
 def test_a_staged_table_is_removed_after_use(spark):
     with staged(spark.range(3)) as held:
         assert rows(held) == [(0,), (1,), (2,)]

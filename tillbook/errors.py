@@ -13,6 +13,23 @@ class CalendarMismatch(TillbookError):
     """A fact table is used with other period bounds than it was built with."""
 
 
+class TableNotFound(TillbookError):
+    """A fact table that a job must not build itself does not exist."""
+
+    def __init__(self, table: str):
+        super().__init__(f"there is no fact table {table}")
+
+
+class SourceChanged(TillbookError):
+    """A single file was replaced after a stream had begun to replay it."""
+
+    def __init__(self, table: str, stream: str):
+        super().__init__(
+            f"{table} has changed since {stream} replayed it; start over in a new target,"
+            " and deliver a table that grows as a folder of files"
+        )
+
+
 class DatabaseUnavailable(TillbookError):
     """No working connection could be opened to a database."""
 

@@ -13,6 +13,8 @@ MILLIS = 1000
 HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
+# About 285,000 years. Spark's timestamps reach little further from 1970.
+DATABLE_SECONDS = 9 * 10**12
 
 
 def floor_to(value: Column, step: int) -> Column:
@@ -33,18 +35,26 @@ def ceil_div(value: Column, divisor: int) -> Column:
 
 
 def epoch_millis(ticks: Column, ticks_per_second: int = 1) -> Column:
-    """An epoch time in milliseconds, widened first so that 32-bit seconds do not overflow."""
-    return ticks.cast("long") * (MILLIS // ticks_per_second)
+    """An epoch time in 64-bit milliseconds, or null if it is too far out even for those."""
+    if ticks_per_second == MILLIS:
+        return ticks.cast("long")
+    return F.try_multiply(ticks.cast("long"), F.lit(MILLIS // ticks_per_second))
 
 
 def local_date(ticks: Column, ticks_per_second: int = 1, zone: str = "UTC") -> Column:
-    """The date that a clock in ``zone`` shows at an epoch time."""
+    """The date that a clock in ``zone`` shows at an epoch time. Null for a time beyond any date."""
     if zone == "UTC":
         days = floor_div(ticks, DAY * ticks_per_second)
     else:
-        instant = F.timestamp_millis(epoch_millis(ticks, ticks_per_second))
-        days = floor_div(F.unix_seconds(F.from_utc_timestamp(instant, zone)), DAY)
-    return F.date_from_unix_date(days.cast("int"))
+        days = floor_div(_wall_clock(floor_div(ticks, ticks_per_second), zone), DAY)
+    limit = DATABLE_SECONDS * ticks_per_second
+    return F.when(ticks.between(-limit, limit), F.date_from_unix_date(days.cast("int")))
+
+
+def second_of_day(seconds: Column, zone: str = "UTC") -> Column:
+    """The time that a clock in ``zone`` shows, in seconds. Beyond any date, the zone is UTC."""
+    datable = seconds.between(-DATABLE_SECONDS, DATABLE_SECONDS)
+    return F.pmod(F.when(datable, _wall_clock(seconds, zone)).otherwise(seconds), F.lit(DAY))
 
 
 def month_start(day: Column) -> Column:
@@ -96,3 +106,8 @@ def in_spans(
     if last is not None:
         inside &= ticks < (last + 1) * ticks_per_second
     return inside
+
+
+def _wall_clock(seconds: Column, zone: str) -> Column:
+    bounded = F.least(F.greatest(seconds, F.lit(-DATABLE_SECONDS)), F.lit(DATABLE_SECONDS))
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(bounded), zone))

@@ -85,9 +85,9 @@ def unify(deal_bookings: DataFrame, reservations: DataFrame) -> DataFrame:
 
 
 def dated(unified: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Unified bookings that have a time, with their whole local ``booking_day`` and month."""
+    """Unified bookings that have a date, with their whole local ``booking_day`` and month."""
     day = times.local_date(F.col("created_ms"), times.MILLIS, zone)
-    return unified.where(F.col("created_ms").isNotNull()).withColumns(
+    return unified.where(day.isNotNull()).withColumns(
         {"booking_day": day, "month_start": times.month_start(day)}
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.flags import is_completed
 from tillbook.operators.joins import salted_join
+from tillbook.operators.sizes import Sample
 
 # The operations that count. Any other text, also in another case, is ignored.
 OPERATIONS = ("insert", "update", "delete")
@@ -34,16 +35,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return valid_changes(changes).groupBy("id").agg(latest).select("id", "latest.*")
 
 
-def superseded(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def superseded(bookings: DataFrame, changes: DataFrame, sample: Sample | None = None) -> DataFrame:
     """The booking rows that the changes remove: every row of an id with a valid change."""
-    return salted_join(bookings, _changed_ids(changes), ["id"], "left_semi")
+    return salted_join(bookings, _changed_ids(changes), ["id"], "left_semi", sample)
 
 
-def unchanged(
-    bookings: DataFrame, changes: DataFrame, sample_of: DataFrame | None = None
-) -> DataFrame:
+def unchanged(bookings: DataFrame, changes: DataFrame, sample: Sample | None = None) -> DataFrame:
     """The booking rows that stay as they are, those with repeated or null ids included."""
-    return salted_join(bookings, _changed_ids(changes), ["id"], "left_anti", sample_of)
+    return salted_join(bookings, _changed_ids(changes), ["id"], "left_anti", sample)
 
 
 def replacements(bookings: DataFrame, changes: DataFrame) -> DataFrame:
@@ -56,13 +55,13 @@ def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged(bookings, changes).unionByName(replacements(bookings, changes))
 
 
-def affected(bookings: DataFrame, changes: DataFrame) -> DataFrame:
+def affected(bookings: DataFrame, changes: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Every version of each changed booking, which tells all that it has left or entered.
 
     Versions in between count too: an earlier run over a shorter log may have stored one.
     """
     versions = valid_changes(changes).where(F.col("op") != "delete").select(*bookings.columns)
-    return superseded(bookings, changes).unionByName(versions)
+    return superseded(bookings, changes, sample).unionByName(versions)
 
 
 def _changed_ids(changes: DataFrame) -> DataFrame:

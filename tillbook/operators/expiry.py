@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.errors import ReportNotFound
 from tillbook.functions.times import MILLIS, floor_div
+from tillbook.operators.bookings import for_business
 from tillbook.operators.joins import salted_join, split_join
 
 
@@ -18,9 +20,9 @@ def expired_by(deals: DataFrame, stamp: int) -> DataFrame:
     return deal_expiries(deals.where(F.col("expire_at") < stamp))
 
 
-def of_expired_deals(rows: DataFrame, deals: DataFrame, stamp: int) -> DataFrame:
-    """The bookings or facts whose deal expired before ``stamp``, with its ``expire_at``."""
-    return salted_join(rows, expired_by(deals, stamp), ["deal_id"])
+def of_expired_deals(facts: DataFrame, deals: DataFrame, stamp: int) -> DataFrame:
+    """The facts whose deal expired before ``stamp``, with its ``expire_at``."""
+    return split_join(facts, expired_by(deals, stamp), ["deal_id"])
 
 
 def booked_after_expiry(
@@ -39,6 +41,23 @@ def blocked_businesses(history: DataFrame, deals: DataFrame, stamp: int) -> Data
     return expired.select("business_id").distinct()
 
 
+def past_the_gate(
+    facts: DataFrame, history: DataFrame, deals: DataFrame, stamp: int, business_id: int | None
+) -> DataFrame:
+    """The facts of the businesses that have no expired deal anywhere in ``history``.
+
+    Raises:
+        ReportNotFound: The one business asked for is blocked. A business that merely has nothing
+            to report gets no facts instead.
+    """
+    blocked = blocked_businesses(for_business(history, business_id), deals, stamp)
+    if business_id is None:
+        return split_join(facts, blocked, ["business_id"], "left_anti")
+    if not blocked.isEmpty():
+        raise ReportNotFound(business_id)
+    return facts
+
+
 def blocked_after(history: DataFrame, deals: DataFrame) -> DataFrame:
     """For each business that the gate ever stops, the second after which report days are blocked.
 

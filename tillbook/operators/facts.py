@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.flags import has_status, is_booked, is_completed, is_used
 from tillbook.model import Kind
 from tillbook.operators.bookings import in_periods
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import split_join, union_all
 from tillbook.periods import Calendar
 
 
@@ -78,3 +78,28 @@ def restatements(before: DataFrame, after: DataFrame, kind: Kind) -> DataFrame:
         *(old[metric].alias(f"old_{metric}") for metric in kind.metrics),
         *(new[metric].alias(f"new_{metric}") for metric in kind.metrics),
     )
+
+
+def discrepancies(stored: DataFrame, true_facts: DataFrame, kind: Kind) -> DataFrame:
+    """Each fact whose ``stored`` rows are ``missing``, ``orphan``, ``wrong`` or ``doubled``.
+
+    The first ``problem`` that applies is given, with the stored rows' totals and the true counts.
+    Stored rows may repeat and hold nulls anywhere. One aggregation compares both sides.
+    """
+    keys, counts = [*kind.fact_ids, "created_at"], F.struct(*kind.metrics)
+    found, truth, copies = F.col("found"), F.max("truth"), F.count("found")
+    problem = (
+        F.when(copies == 0, "missing")
+        .when(truth.isNull(), "orphan")
+        .when((F.min(found) != truth) | (F.max(found) != truth), "wrong")
+        .when(copies > 1, "doubled")
+    )
+    sides = {"found": stored, "truth": true_facts}
+    both = union_all(facts.select(*keys, counts.alias(name)) for name, facts in sides.items())
+    compared = both.groupBy(*keys).agg(
+        problem.alias("problem"),
+        copies.alias("stored_rows"),
+        *(F.coalesce(F.sum(found[n]), F.lit(0)).alias(f"stored_{n}") for n in kind.row_counts),
+        *(truth[name].alias(name) for name in kind.metrics),
+    )
+    return compared.dropna(subset=["problem"])

@@ -13,7 +13,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.sizes import fits_broadcast, hot_key_test, shuffle_tasks
+from tillbook.operators.sizes import Sample, fits_broadcast, hot_key_test, shuffle_tasks
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -31,7 +31,7 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: JoinType = "inner",
-    sample_of: DataFrame | None = None,
+    sample_of: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """Join with the hot keys of ``rows`` spread over all tasks.
 
@@ -42,6 +42,7 @@ def salted_join(
 
     Args:
         sample_of: Rows with much the same keys, to sample if ``rows`` is a stream or is costly.
+            Several joins on one table share a pass over it by passing the same :class:`Sample`.
     """
     if fits_broadcast(lookup):
         return _broadcast_join(rows, lookup, keys, how)
@@ -85,5 +86,7 @@ def _shuffle_join(
     or after it. Here, lookups are usually grouped by their key and results are grouped again.
     """
     packed = F.struct(*keys)
+    if how in ("inner", "left_semi"):
+        rows = rows.dropna(subset=list(keys))
     lookup = lookup.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
     return rows.join(lookup, packed == F.col("_key"), how).drop("_key")

@@ -1,11 +1,13 @@
 """The shapes of a report: nested entries, flat lines and one document per merchant."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import NAME_COLUMNS, Kind
+from tillbook.model import NAME_COLUMNS, RESERVATION, Kind, Report
 from tillbook.operators.dimensions import Dimensions, with_names
-from tillbook.operators.joins import salted_join
+from tillbook.operators.joins import split_join, union_all
 from tillbook.session import store
 
 
@@ -35,10 +37,24 @@ def flatten_entries(entries: DataFrame, kind: Kind) -> DataFrame:
     return lines.select(*ids, "offer_id", "place_index", "place.*")
 
 
+def report_lines(entries: Mapping[Report, DataFrame]) -> DataFrame:
+    """The flat lines of several reports as one table, told apart by ``report``."""
+    stacked = union_all(
+        flatten_entries(nested, report.kind).withColumn("report", F.lit(report.name))
+        for report, nested in entries.items()
+    )
+    ids = ["report", "business_id", "created_at", "offer_id", "place_index", "place_id"]
+    return stacked.select(*ids, *RESERVATION.metrics, *NAME_COLUMNS)
+
+
 def merchant_documents(entries: DataFrame, kind: Kind) -> DataFrame:
     """One row for each business and period, whose ``body`` lists its entries by offer id."""
     body = F.sort_array(F.collect_list(F.struct(kind.entry_id, "places")))
-    return entries.groupBy("business_id", "created_at").agg(body.alias("body"))
+    return entries.groupBy("business_id", "created_at").agg(
+        F.count("*").alias("entry_count"),
+        F.sum(F.size("places")).alias("place_count"),
+        body.alias("body"),
+    )
 
 
 def at_offer_and_place(
@@ -52,6 +68,6 @@ def at_offer_and_place(
 
 
 def history_of(rows: DataFrame, current: DataFrame, kind: Kind) -> DataFrame:
-    """The bookings or facts, of all periods, of each business, place and offer in ``current``."""
+    """The facts, of all periods, of each business, place and offer in ``current``."""
     active = store(current.select(*kind.group_ids).distinct())
-    return salted_join(rows, active, kind.group_ids, "left_semi")
+    return split_join(rows, active, kind.group_ids, "left_semi")

@@ -9,6 +9,7 @@ from tillbook.model import DAILY_DEAL, DEAL, Kind, Report
 from tillbook.operators.bookings import in_periods
 from tillbook.operators.expiry import deal_expiries
 from tillbook.operators.joins import JoinType, salted_join, split_join, union_all
+from tillbook.operators.sizes import Sample
 from tillbook.operators.timelines import running_extreme
 from tillbook.periods import Calendar
 from tillbook.session import materialize
@@ -29,10 +30,14 @@ def latest_per_slice(calls: DataFrame) -> DataFrame:
 
 
 def seen_by_latest_call(
-    bookings: DataFrame, slices: DataFrame, kind: Kind, calendar: Calendar
+    bookings: DataFrame,
+    slices: DataFrame,
+    kind: Kind,
+    calendar: Calendar,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """The bookings of requested slices that had been made by the slice's ``requested_at``."""
-    called = _with_latest_call(bookings, slices, kind, calendar, "inner")
+    called = _with_latest_call(bookings, slices, kind, calendar, "inner", sample)
     return called.where("seen").select(*bookings.columns)
 
 
@@ -51,10 +56,17 @@ def outdated_slices(
 
 
 def _with_latest_call(
-    bookings: DataFrame, slices: DataFrame, kind: Kind, calendar: Calendar, how: JoinType
+    bookings: DataFrame,
+    slices: DataFrame,
+    kind: Kind,
+    calendar: Calendar,
+    how: JoinType,
+    sample: Sample | None = None,
 ) -> DataFrame:
     calls = slices.withColumnRenamed("created_at", "stamp")
-    called = salted_join(in_periods(bookings, kind, calendar), calls, ["business_id", "stamp"], how)
+    stamped = in_periods(bookings, kind, calendar)
+    sample = sample and sample.transform(in_periods, kind, calendar)
+    called = salted_join(stamped, calls, ["business_id", "stamp"], how, sample)
     cut_off = F.col("requested_at") * kind.ticks_per_second
     return called.withColumn("seen", F.col("created_at") <= cut_off)
 
@@ -65,6 +77,7 @@ def request_outcomes(
     place_provinces: DataFrame,
     deals: DataFrame,
     calendar: Calendar,
+    sample: Sample,
 ) -> DataFrame:
     """Replay every call for the daily deal report, as if each had refreshed its merchant's day.
 
@@ -79,8 +92,8 @@ def request_outcomes(
     )
     asked_for = requested_slices(requests, DAILY_DEAL, calendar)
     keyed = bookings.dropna(subset=DEAL.group_ids)
-    relevant = seen_by_latest_call(keyed, asked_for, DEAL, calendar)
-    placed = salted_join(relevant, place_provinces, ["place_id"], "left_semi", sample_of=keyed)
+    relevant = seen_by_latest_call(keyed, asked_for, DEAL, calendar, sample)
+    placed = salted_join(relevant, place_provinces, ["place_id"], "left_semi", sample)
     seen = materialize(_seen_by_calls(calls.dropna(), _booking_events(placed, deals, calendar)))
     seen = running_extreme(seen, ["business_id"], "requested_at", "expire_at", F.min, times.DAY)
     outcome = (

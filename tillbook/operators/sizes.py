@@ -1,7 +1,8 @@
 """Finding out what is small and what is skewed. The answers choose a plan, never a result."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,17 @@ logger = logging.getLogger(__name__)
 # About how much larger rows are in a shuffle than in Parquet.
 COMPRESSION_RATIO = 4
 HOT_KEY_SAMPLE = 0.01
-MOST_HOT_KEYS = 256
+
+
+@dataclass(frozen=True)
+class Sample:
+    """The share ``HOT_KEY_SAMPLE`` of some rows, which is drawn only if a plan asks for it."""
+
+    draw: Callable[[], DataFrame]
+
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> "Sample":
+        """The sample of what a step, which works row by row, makes of the rows."""
+        return Sample(lambda: step(self.draw(), *arguments))
 
 
 def planned_bytes(rows: DataFrame) -> int:
@@ -39,15 +50,17 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the largest keys that each fill more than half of an average task, if any do.
+def hot_key_test(rows: DataFrame | Sample, keys: Sequence[str]) -> Column | None:
+    """A test for all keys that each fill more than half of an average task, if any do.
 
-    They are found by counting a sample of the key columns.
+    They are found by counting a sample of the key columns. There can be at most two for each task.
     """
     hashed = F.xxhash64(*keys)
-    sample = rows.select(hashed.alias("hash")).sample(HOT_KEY_SAMPLE, seed=0)
-    largest = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-    limit = max(1, largest.pop(None, 0) / shuffle_tasks(rows) / 2)
+    sample = rows.draw() if isinstance(rows, Sample) else rows.sample(HOT_KEY_SAMPLE, seed=0)
+    most = 2 * shuffle_tasks(sample)
+    counts = sample.select(hashed.alias("hash")).rollup("hash").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
+    limit = max(1, largest.pop(None, 0) / most)
     hot = [key for key, count in largest.items() if count > limit]
     if not hot:
         return None

@@ -31,6 +31,18 @@ class Span(NamedTuple):
         started = self.first is None or self.first <= period.last
         return started and (self.last is None or period.first <= self.last)
 
+    def without(self, others: Iterable["Span"]) -> list["Span"]:
+        """The parts of this span that none of ``others`` covers. All of them must have an end."""
+        parts, first = [], self.first
+        for other in sorted(others, key=lambda span: (span.first is not None, span.first)):
+            if other.first is not None and (first is None or first < other.first):
+                parts.append(Span(first, min(other.first - 1, self.last)))
+            if first is None or first <= other.last:
+                first = other.last + 1
+            if first > self.last:
+                return parts
+        return [*parts, Span(first, self.last)]
+
     def cut_after(self, ends: Sequence[int]) -> list["Span"]:
         """This span in consecutive pieces, with one piece ending at each of ``ends``."""
         starts = [end + 1 for end in ends]
@@ -114,8 +126,17 @@ class Calendar:
         return times.day_end(day if self.grain == "day" else F.last_day(day), self.zone)
 
     def stamp(self, ticks: Column, ticks_per_second: int = 1) -> Column:
-        """The last epoch second of the period that contains an epoch time."""
-        return self.last_second(times.local_date(ticks, ticks_per_second, self.zone))
+        """The last epoch second of the period that contains an epoch time.
+
+        A stray time, such as one in too fine a unit, can lie beyond any date. It is moved by whole
+        cycles of the calendar to find its period.
+        """
+        seconds = times.floor_div(ticks, ticks_per_second)
+        if (self.grain, self.zone) == ("day", "UTC"):
+            return times.floor_to(seconds, times.DAY) + (times.DAY - 1)
+        cycles = F.call_function("div", seconds, F.lit(_CYCLE_SECONDS))
+        shift = (cycles - F.signum(cycles).cast("long")) * _CYCLE_SECONDS
+        return self.last_second(times.local_date(seconds - shift, 1, self.zone)) + shift
 
     def _midnight(self, day: date) -> int:
         return int(datetime.combine(day, time.min, ZoneInfo(self.zone)).timestamp())

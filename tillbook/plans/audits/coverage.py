@@ -11,6 +11,7 @@ from tillbook.operators.expiry import blocked_after
 from tillbook.operators.joins import split_join, union_all
 from tillbook.operators.requests import outdated_slices
 from tillbook.periods import Calendar
+from tillbook.session import concurrently
 from tillbook.sources.reader import Source
 from tillbook.warehouse import Warehouse
 
@@ -72,13 +73,14 @@ def daily_monthly_reconciliation(
 
     A fact is not ``balanced`` when bookings fell in a day's last second, which counts for the
     month but for no day. User counts need not add up at all: a returning user counts on each day
-    and once in the month. The facts are read from ``target`` if there is one.
+    and once in the month. Periods that were never built are stored first.
     """
     warehouse = Warehouse(spark, source, target, zone)
     keys = [*DEAL.fact_ids, "created_at"]
     month = warehouse.calendar(MONTHLY_DEAL).stamp(F.col("created_at"))
+    daily, monthly = concurrently(spark, warehouse.all_facts, [DAILY_DEAL, MONTHLY_DEAL])
     days = (
-        warehouse.fact_view(DAILY_DEAL)
+        daily.read()
         .withColumn("created_at", month)
         .groupBy(*keys)
         .agg(
@@ -89,7 +91,7 @@ def daily_monthly_reconciliation(
             F.max("user_booked").alias("peak_user_booked"),
         )
     )
-    months = warehouse.fact_view(MONTHLY_DEAL).drop("user_used")
+    months = monthly.read().drop("user_used")
     balanced = (F.col("booked") == F.col("daily_booked")) & (F.col("used") == F.col("daily_used"))
     return months.join(days, keys, "left").fillna(0).withColumn("balanced", balanced)
 

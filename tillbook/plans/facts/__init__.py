@@ -9,7 +9,9 @@ from tillbook.plans.facts.builds import (
     monthly_reservation_facts,
 )
 from tillbook.plans.facts.corrections import daily_slice_replace, incremental_monthly_refresh
+from tillbook.plans.facts.on_request import concurrent_merchant_refresh
 from tillbook.plans.facts.publish import database_fact_publish
+from tillbook.plans.facts.upkeep import compact_facts, repair_monthly_facts
 
 __all__ = [
     "daily_deal_facts",
@@ -21,5 +23,8 @@ __all__ = [
     "monthly_fact_append",
     "daily_slice_replace",
     "incremental_monthly_refresh",
+    "concurrent_merchant_refresh",
+    "compact_facts",
+    "repair_monthly_facts",
     "database_fact_publish",
 ]

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.model import (
     DAILY_DEAL,
     DAILY_RESERVATION,
+    DEAL,
     DEFAULT_DAY,
     MONTHLY_DEAL,
     MONTHLY_RESERVATION,
 )
+from tillbook.operators.facts import build_facts
+from tillbook.periods import Calendar
+from tillbook.sources.reader import Source
 from tillbook.warehouse import FactTable, Warehouse
 
 
@@ -81,7 +85,8 @@ def local_zone_deal_facts(
 
     Days follow the zone's clock changes, and each keeps its whole last second.
     """
-    return Warehouse(spark, source, zone=zone, whole_last_second=True).fact_view(DAILY_DEAL)
+    tables, calendar = Source(spark, source), Calendar("day", zone, whole_last_second=True)
+    return build_facts(tables.bookings(DEAL), tables.place_provinces(), DEAL, calendar)
 
 
 def _rebuilt(table: FactTable, day: date, business_id: int | None = None) -> DataFrame:

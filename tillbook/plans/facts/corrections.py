@@ -34,7 +34,7 @@ def daily_slice_replace(
     facts.append_missing()
     with staged(requested.drop("requested_at")) as slices:
         days = stamps_in(slices)
-        facts.replace_slices(facts.facts_of_slices(slices, days, changes), slices, days)
+        facts.correct_slices(facts.facts_of_slices(slices, days, changes), slices, days)
     return facts.read()
 
 
@@ -56,11 +56,11 @@ def incremental_monthly_refresh(
     tables, facts = warehouse.source, warehouse.facts(MONTHLY_DEAL)
     changes = tables.table("deal_booking_changes")
     facts.append_missing()
-    touched = slices_of(affected(tables.bookings(DEAL), changes), DEAL, facts.calendar)
-    with staged(touched) as slices:
+    versions = affected(tables.bookings(DEAL), changes, tables.sample(DEAL))
+    with staged(slices_of(versions, DEAL, facts.calendar)) as slices:
         months = stamps_in(slices)
         before = split_join(facts.read(months), slices, slices.columns, "left_semi")
         with staged(facts.facts_of_slices(slices, months, changes)) as after:
             restated = store(restatements(before, after, DEAL))
-            facts.replace_slices(after, slices, months)
+            facts.correct_slices(after, slices, months)
     return restated

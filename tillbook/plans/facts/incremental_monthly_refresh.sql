@@ -1,19 +1,4 @@
 -- The monthly deal facts that differ between full builds before and after the changes.
-WITH rebuilt AS (
-    SELECT business_id, place_id, province_id, deal_id, month_end AS created_at,
-           count(id) AS booked,
-           count(*) FILTER (status = 'completed') AS used,
-           count(DISTINCT user_id) AS user_booked,
-           count(DISTINCT coalesce(user_id::VARCHAR, 'guest'))
-               FILTER (status = 'completed') AS user_used
-    FROM (
-        SELECT *, epoch(last_day(epoch_ms(created_at)))::BIGINT + 86399 AS month_end
-        FROM ${deal_booking_upsert}
-    ) b
-    JOIN ${listed_places} USING (place_id)
-    WHERE business_id IS NOT NULL AND deal_id IS NOT NULL AND b.created_at <= month_end * 1000
-    GROUP BY business_id, place_id, province_id, deal_id, month_end
-)
 SELECT business_id, place_id, province_id, deal_id, created_at,
        CASE
            WHEN o.booked IS NULL THEN 'added'
@@ -25,6 +10,7 @@ SELECT business_id, place_id, province_id, deal_id, created_at,
        n.booked AS new_booked, n.used AS new_used,
        n.user_booked AS new_user_booked, n.user_used AS new_user_used
 FROM ${all_monthly_deal_facts} o
-FULL JOIN rebuilt n USING (business_id, place_id, province_id, deal_id, created_at)
+FULL JOIN ${changed_monthly_deal_facts} n
+    USING (business_id, place_id, province_id, deal_id, created_at)
 WHERE [o.booked, o.used, o.user_booked, o.user_used]
     IS DISTINCT FROM [n.booked, n.used, n.user_booked, n.user_used]

@@ -9,6 +9,7 @@ from tillbook.plans.reports.expiry import (
     expiry_gate,
 )
 from tillbook.plans.reports.exports import named_fact_export, report_json_export
+from tillbook.plans.reports.from_database import database_fact_reports, database_report
 from tillbook.plans.reports.history import (
     deal_place_history,
     offer_place_history,
@@ -30,6 +31,8 @@ __all__ = [
     "monthly_reservation_report",
     "merchant_report",
     "single_merchant_reports",
+    "database_report",
+    "database_fact_reports",
     "nightly_close",
     "report_json_export",
     "named_fact_export",

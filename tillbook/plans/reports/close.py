@@ -29,6 +29,7 @@ def nightly_close(
     each report starts when its facts are complete. Finished outputs are recorded and skipped when
     the job is called again. ``reopen`` redoes a day whose close had finished, for instance to take
     in late bookings. The manifest has a line for each output, totalled from what is stored.
+    Periods in which slices were replaced since the last close are compacted on the way.
     """
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     warehouse.source.check(*STAR_TABLES)
@@ -40,8 +41,9 @@ def nightly_close(
         facts, entries = warehouse.facts(report), warehouse.entries(report)
         stamp = facts.calendar.period(day).last
         if report.gated:
-            progress.once(f"{report.name}_history", lambda: facts.append_missing(before=day))
+            progress.once(f"{report.name}_history", lambda: warehouse.store_history(report, day))
         progress.once(f"{report.name}_facts", lambda: facts.refresh(day))
+        progress.once(f"{report.name}_compaction", lambda: facts.compact(facts.update_counts()))
         progress.once(
             f"{report.name}_report",
             lambda: entries.overwrite(warehouse.read_report(report, day), clear=[stamp]),

@@ -1,7 +1,6 @@
 """Deals that have expired or soon will, and what that does to merchants' daily deal reports."""
 
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +64,12 @@ def expired_deal_facts(
 ) -> DataFrame:
     """List the daily facts, of any date, of deals that expired before the end of a day.
 
-    These are the rows that block a report. They are read from ``target`` if there is one.
+    These are the rows that block a report. Days that were never built are stored first.
     """
     warehouse = Warehouse(spark, source, target, zone)
     stamp = warehouse.calendar(DAILY_DEAL).period(day).last
-    expired = partial(of_expired_deals, deals=warehouse.source.table("deals"), stamp=stamp)
-    return expired(warehouse.fact_view(DAILY_DEAL, narrow=expired).select(*DEAL.fact_columns))
+    facts = warehouse.all_facts(DAILY_DEAL).read()
+    return of_expired_deals(facts, warehouse.source.table("deals"), stamp)
 
 
 def expiring_deals(
@@ -114,4 +113,5 @@ def deal_request_outcomes(spark: SparkSession, source: str, *, zone: str = "UTC"
         tables.place_provinces(),
         tables.table("deals"),
         Calendar("day", zone),
+        tables.sample(DEAL),
     )

@@ -1,6 +1,7 @@
 """Reports and facts as files for other systems."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,9 @@ from tillbook.operators.dimensions import with_names
 from tillbook.operators.joins import union_all
 from tillbook.operators.ranking import number_rows
 from tillbook.operators.reports import merchant_documents
-from tillbook.plans.reports.serving import serve
 from tillbook.session import concurrently
 from tillbook.sources.schemas import STAR_TABLES
-from tillbook.sources.tables import KEEP_NULLS, PartitionedTable
+from tillbook.sources.tables import PartitionedTable
 from tillbook.warehouse import Warehouse
 
 LISTING_ORDER = ("business_id", "place_id", "deal_id", "created_at", "province_id", *NAME_COLUMNS)
@@ -31,26 +31,21 @@ def report_json_export(
     """Write every merchant's four reports as JSON documents, and return them as read back.
 
     Each report and period has a folder ``json/<report>/created_at=<stamp>``, which a rerun
-    replaces. A line holds one ``business_id`` and its ``body``: the array of entries, by offer id,
-    that a call for the report answers with. Null names are written as null.
+    replaces. A line holds one ``business_id``, its numbers of entries and places, and its ``body``:
+    the array of entries, by offer id, that a call answers with. Null names are written as null.
     """
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
     warehouse.source.check(*STAR_TABLES)
 
     def export(report: Report) -> DataFrame:
-        documents = merchant_documents(serve(warehouse, report, day), report.kind)
+        documents = merchant_documents(warehouse.answer(report, day), report.kind)
         stamp = warehouse.calendar(report).period(day).last
         path = f"{warehouse.path}/json/{report.name}"
-        files = PartitionedTable(spark, path, documents.schema, file_format="json")
-        files.overwrite(documents, clear=[stamp])
-        return files.read([stamp]).select(
-            F.lit(report.name).alias("report"),
-            "business_id",
-            "created_at",
-            F.size("body").cast("long").alias("entry_count"),
-            F.size(F.flatten("body.places")).cast("long").alias("place_count"),
-            F.to_json("body", KEEP_NULLS).alias("body"),
-        )
+        files = partial(PartitionedTable, spark, path, file_format="json")
+        files(documents.schema).overwrite(documents, clear=[stamp])
+        # Declared as a string, a body is handed over as the text that the file holds.
+        stored = files(documents.withColumn("body", F.lit("")).schema).read([stamp])
+        return stored.select(F.lit(report.name).alias("report"), "*")
 
     return union_all(concurrently(spark, export, REPORTS))
 
@@ -64,8 +59,8 @@ def named_fact_export(
     when they are read in name order.
     """
     warehouse = Warehouse(spark, source, target, zone)
-    tables, facts = warehouse.source, warehouse.facts(MONTHLY_DEAL)
-    named = with_names(facts.facts_of(tables.bookings(DEAL)), tables.dimensions(DEAL), DEAL)
+    facts = warehouse.all_facts(MONTHLY_DEAL).read()
+    named = with_names(facts, warehouse.source.dimensions(DEAL), DEAL)
     listing = number_rows(named, LISTING_ORDER, "line_number")
     path = f"{warehouse.path}/named_monthly_deal_facts"
     listing.write.parquet(path, mode="overwrite")

@@ -1,6 +1,6 @@
 """Drilling down from a report to the other periods of the same offers and places.
 
-With a ``target`` these jobs read the facts stored there; without one they compute them.
+These jobs read the stored facts. Periods that were never built are stored first.
 """
 
 from datetime import date
@@ -37,10 +37,8 @@ def offer_place_history(
     def chosen(rows: DataFrame) -> DataFrame:
         return at_offer_and_place(for_business(rows, business_id), kind, offer_id, place_id)
 
-    current = warehouse.fact_view(wanted, day, narrow=chosen)
-    history = warehouse.fact_view(
-        wanted, narrow=lambda rows: history_of(chosen(rows), current, kind)
-    )
+    facts = warehouse.all_facts(wanted)
+    history = history_of(chosen(facts.read()), chosen(facts.read_period(day)), kind)
     return with_names(history, warehouse.source.dimensions(kind), kind)
 
 

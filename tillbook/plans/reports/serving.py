@@ -1,7 +1,7 @@
 """The four merchant reports: one entry per offer, with its places and their counts nested.
 
-Reports are always read from stored facts. With a ``target`` they use the facts that earlier jobs
-stored there. Without one, a separate first step stores that history in a scratch folder.
+Reports are always read from stored facts. If the history that one needs was never built, a separate
+first step stores it, so a new target gives the same answer as a backfilled one.
 """
 
 from contextlib import suppress
@@ -19,15 +19,13 @@ from tillbook.model import (
     MONTHLY_DEAL,
     MONTHLY_RESERVATION,
     REPORTS,
-    RESERVATION,
     Report,
     report_named,
 )
 from tillbook.operators.bookings import check_business_id
-from tillbook.operators.joins import union_all
-from tillbook.operators.reports import flatten_entries
+from tillbook.operators.reports import report_lines
 from tillbook.session import concurrently
-from tillbook.sources.schemas import entry_schema, place_schema
+from tillbook.sources.schemas import entry_schema
 from tillbook.sources.tables import no_rows
 from tillbook.warehouse import Warehouse
 
@@ -49,7 +47,7 @@ def daily_deal_report(
     raises :class:`~tillbook.errors.ReportNotFound`. With ``gate`` off, nobody is blocked.
     """
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
-    return serve(warehouse, DAILY_DEAL, day, business_id, gate)
+    return warehouse.answer(DAILY_DEAL, day, business_id, gate)
 
 
 def daily_reservation_report(
@@ -62,7 +60,7 @@ def daily_reservation_report(
     business_id: int | None = None,
 ) -> DataFrame:
     """Refresh a day's reservation facts and report them."""
-    return serve(Warehouse(spark, source, target, zone), DAILY_RESERVATION, day, business_id)
+    return Warehouse(spark, source, target, zone).answer(DAILY_RESERVATION, day, business_id)
 
 
 def monthly_deal_report(
@@ -75,7 +73,7 @@ def monthly_deal_report(
     business_id: int | None = None,
 ) -> DataFrame:
     """Report a month's deals from the stored monthly facts. Expired deals block nothing here."""
-    return serve(Warehouse(spark, source, target, zone), MONTHLY_DEAL, day, business_id)
+    return Warehouse(spark, source, target, zone).answer(MONTHLY_DEAL, day, business_id)
 
 
 def monthly_reservation_report(
@@ -88,7 +86,7 @@ def monthly_reservation_report(
     business_id: int | None = None,
 ) -> DataFrame:
     """Report a month's reservations from the stored monthly facts."""
-    return serve(Warehouse(spark, source, target, zone), MONTHLY_RESERVATION, day, business_id)
+    return Warehouse(spark, source, target, zone).answer(MONTHLY_RESERVATION, day, business_id)
 
 
 def merchant_report(
@@ -112,7 +110,7 @@ def merchant_report(
     """
     wanted, business_id = report_named(report), check_business_id(business_id)
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
-    return serve(warehouse, wanted, day, business_id)
+    return warehouse.answer(wanted, day, business_id)
 
 
 def single_merchant_reports(
@@ -136,40 +134,13 @@ def single_merchant_reports(
     else:
         check_business_id(business_id)
 
-    def lines(report: Report) -> DataFrame:
-        entries = no_rows(spark, entry_schema(report.kind))
+    def entries(report: Report) -> DataFrame:
         if business_id is not None:
             with suppress(ReportNotFound):
-                entries = serve(warehouse, report, day, business_id)
-        return flatten_entries(entries, report.kind).withColumn("report", F.lit(report.name))
+                return warehouse.answer(report, day, business_id)
+        return no_rows(spark, entry_schema(report.kind))
 
-    ids = ["report", "business_id", "created_at", "offer_id", "place_index"]
-    stacked = union_all(concurrently(spark, lines, REPORTS))
-    return stacked.select(*ids, *place_schema(RESERVATION).names)
-
-
-def serve(
-    warehouse: Warehouse,
-    report: Report,
-    day: date,
-    business_id: int | None = None,
-    gate: bool = True,
-) -> DataFrame:
-    """Answer a call for a report, first stocking the warehouse if it is only a scratch folder."""
-    if warehouse.is_scratch:
-        store_history(warehouse, report, day)
-    return warehouse.answer(report, day, business_id, gate)
-
-
-def store_history(warehouse: Warehouse, report: Report, day: date) -> None:
-    """Store the facts that a report reads but does not refresh, where they are missing.
-
-    Those are the months for a monthly report, and the earlier days for the expiry gate.
-    """
-    if report.grain == "month":
-        warehouse.facts(report).append_missing()
-    elif report.gated:
-        warehouse.facts(report).append_missing(before=day)
+    return report_lines(dict(zip(REPORTS, concurrently(spark, entries, REPORTS))))
 
 
 def _busiest_business(bookings: DataFrame) -> int | None:

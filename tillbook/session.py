@@ -93,8 +93,9 @@ def store(rows: DataFrame) -> DataFrame:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`store`, but the table is removed at the end of the ``with`` block."""
     spark = rows.sparkSession
-    with Folder(spark, shared_folder(spark)).temporary_child() as path:
-        yield _written(rows, f"{path}/rows")
+    folder = Folder(spark, shared_folder(spark))
+    with folder.temporary_child() as name:
+        yield _written(rows, f"{folder.path}/{name}/rows")
 
 
 def concurrently(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.errors import DatabaseUnavailable
+from tillbook.errors import DatabaseUnavailable, TableNotFound
 from tillbook.functions.times import HOUR
 from tillbook.periods import Span
 from tillbook.session import is_single_process
@@ -30,6 +30,13 @@ def embedded_url(spark: SparkSession) -> str:
     return f"jdbc:derby:memory:tillbook_{uuid.uuid4().hex};create=true"
 
 
+def connect(spark: SparkSession, url: str | None = None) -> "Database":
+    """The database at ``url``, or that of the session, or else an embedded one. It is checked."""
+    database = Database(spark, url or spark.conf.get(URL_SETTING, None) or embedded_url(spark))
+    database.check_connection()
+    return database
+
+
 class Database:
     """A database named by a JDBC URL, whose JDBC jar is on Spark's class path.
 
@@ -78,14 +85,25 @@ class Database:
         )
         return rows.select(*(F.col(name).alias(name) for name in schema.names))
 
-    def ranges_by_width(self, table: str, column: str) -> list[str]:
-        """Split a table into equally wide ranges of an id."""
+    def read_facts(
+        self, table: str, schema: StructType, only: Mapping[str, int] | None = None
+    ) -> DataFrame:
+        """The rows of a fact table, or just those whose columns have the values in ``only``."""
+        if not self.has_table(table):
+            raise TableNotFound(table)
+        return self.read(table, schema, self.ranges_by_width(table, "place_id", only))
+
+    def ranges_by_width(
+        self, table: str, column: str, only: Mapping[str, int] | None = None
+    ) -> list[str]:
+        """Split a table, or its rows with the values in ``only``, into equal ranges of an id."""
         table, column = _identifier(table), _identifier(column)
         extent = f"MIN({column}) AS lo, MAX({column}) AS hi, COUNT({column}) AS n"
-        low, high, rows = self._query(f"SELECT {extent} FROM {table}").first()
+        wanted = _matching(only or {})
+        low, high, rows = self._query(f"SELECT {extent} FROM {table} WHERE {wanted}").first()
         tasks = self._tasks_for(rows)
         cuts = {low + (high - low + 1) * task // tasks for task in range(1, tasks)}
-        return _ranges(column, sorted(cuts))
+        return [f"({part}) AND {wanted}" for part in _ranges(column, sorted(cuts))]
 
     def ranges_by_time(self, table: str, ticks_per_second: int, wanted: Span = Span()) -> list[str]:
         """Split a table by ``created_at``, so that the rows within ``wanted`` are spread evenly.
@@ -116,11 +134,19 @@ class Database:
         """The different values of a column, worked out by the database."""
         return self._query(f"SELECT DISTINCT {_identifier(column)} FROM {_identifier(table)}")
 
-    def create_fact_table(self, table: str, columns: Sequence[str]) -> None:
-        """Create a table of non-null 64-bit integers, unless it exists."""
+    def has_table(self, table: str) -> bool:
         try:
             self.execute(f"SELECT 1 FROM {_identifier(table)} WHERE 1 = 0")
-        except Py4JJavaError:
+        except Py4JJavaError as error:
+            # The SQL standard gives this class to statements that name something unknown.
+            if str(error.java_exception.getSQLState()).startswith("42"):
+                return False
+            raise
+        return True
+
+    def create_fact_table(self, table: str, columns: Sequence[str]) -> None:
+        """Create a table of non-null 64-bit integers, unless it exists."""
+        if not self.has_table(table):
             fields = ", ".join(f"{_identifier(column)} BIGINT NOT NULL" for column in columns)
             self.execute(f"CREATE TABLE {table} ({fields})")
 
@@ -131,12 +157,11 @@ class Database:
 
         Executors load a staging table in parallel, and one transaction then moves its rows into
         ``table``, so readers see all of the change or none. Facts are unique, which lets
-        ``DISTINCT`` discard what a retried task has loaded twice.
+        ``DISTINCT`` discard what a retried task has loaded twice. An empty ``replace`` matches all.
         """
         staging = f"{_identifier(table)}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(facts.columns)
-        matches = [f"{_identifier(key)} = {int(value)}" for key, value in (replace or {}).items()]
-        removal = [f"DELETE FROM {table} WHERE {' AND '.join(matches)}"] if matches else []
+        removal = [] if replace is None else [f"DELETE FROM {table} WHERE {_matching(replace)}"]
         insertion = f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}"
         self.create_fact_table(staging, facts.columns)
         try:
@@ -172,6 +197,11 @@ def _identifier(name: str) -> str:
     return name
 
 
+def _matching(values: Mapping[str, int]) -> str:
+    tests = [f"{_identifier(column)} = {int(value)}" for column, value in values.items()]
+    return " AND ".join(tests) or "1 = 1"
+
+
 def _ranges(column: str, cuts: Sequence[int]) -> list[str]:
     """Conditions that between them match every row once, nulls included."""
     if not cuts:

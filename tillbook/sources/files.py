@@ -1,19 +1,36 @@
 """The few folder operations that DataFrame readers and writers do not offer."""
 
+import random
+import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# How long a lock outlasts the last sign of life of the writer that holds it.
+LEASE_SECONDS = 60
+
+
+class Entry(NamedTuple):
+    """A file or folder, with its size in bytes and its time of change in epoch milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
 
 class Folder:
     """A folder on whichever Hadoop file system its path names. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at(".").getFileSystem(spark._jsc.hadoopConfiguration())
+        self._lock_holder: int | None = None
 
     def has(self, name: str = ".") -> bool:
         return self._files.exists(self._at(name))
@@ -22,28 +39,83 @@ class Folder:
         return self._files.getFileStatus(self._at(name)).isFile()
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The last path segment of everything that matches a glob, in order."""
-        matches = self._files.globStatus(self._at(pattern)) or []
-        return sorted(match.getPath().getName() for match in matches)
+        """The names of everything that matches a glob, in order."""
+        return sorted(self._names(self._files.globStatus(self._at(pattern)), pattern))
+
+    def entries(self, pattern: str = "*") -> list[Entry]:
+        """Like :meth:`names`, with sizes and times."""
+        matches = self._files.globStatus(self._at(pattern))
+        named = zip(self._names(matches, pattern), matches or [])
+        return sorted(Entry(name, it.getLen(), it.getModificationTime()) for name, it in named)
 
     def touch(self, name: str) -> None:
-        """Create an empty file, unless it is already there."""
-        self._files.createNewFile(self._at(name))
+        """Create an empty file, or bring its time up to date."""
+        self._files.create(self._at(name), True).close()
 
     def move(self, name: str, new_name: str) -> None:
-        """Rename a child to a name that is still free."""
-        if self.has(new_name) or not self._files.rename(self._at(name), self._at(new_name)):
+        """Rename a child to a name that is still free, making the folders that lead to it."""
+        new, files = self._at(new_name), self._files
+        if not files.exists(new.getParent()):
+            files.mkdirs(new.getParent())
+        if files.exists(new) or not files.rename(self._at(name), new):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
-        """Make a subfolder under a new random name, and remove that subfolder afterwards."""
-        name = f"staged-{uuid.uuid4().hex}"
+        """Make a subfolder under a new random name that readers skip, and remove it afterwards."""
+        name = f"_staged-{uuid.uuid4().hex}"
         self._files.mkdirs(self._at(name))
         try:
-            yield f"{self.path}/{name}"
+            yield name
         finally:
             self._files.delete(self._at(name), True)
 
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Wait until no other thread or application holds this folder's lock, and hold it.
+
+        A writer puts down a ticket, and takes it back to try later if it sees another. Holders keep
+        their ticket fresh, so that of a dead one is passed over after ``LEASE_SECONDS``.
+        """
+        if self._lock_holder == threading.get_ident():
+            yield
+            return
+        ticket, released = f"_locks/{uuid.uuid4().hex}", threading.Event()
+        while not self._claim(ticket):
+            time.sleep(random.uniform(0.02, 0.3))
+
+        def keep_fresh() -> None:
+            while not released.wait(LEASE_SECONDS / 4):
+                self.touch(ticket)
+
+        renewal = threading.Thread(target=keep_fresh, daemon=True)
+        renewal.start()
+        self._lock_holder = threading.get_ident()
+        try:
+            yield
+        finally:
+            self._lock_holder = None
+            released.set()
+            renewal.join()
+            self._files.delete(self._at(ticket), False)
+
+    def _claim(self, ticket: str) -> bool:
+        self.touch(ticket)
+        times = {entry.name: entry.modified for entry in self.entries("_locks/*")}
+        expired = times.pop(ticket) - LEASE_SECONDS * 1000
+        if all(modified < expired for modified in times.values()):
+            return True
+        self._files.delete(self._at(ticket), False)
+        return False
+
+    def _names(self, matches: object, pattern: str) -> list[str]:
+        """The names in a Java array of matches, fetched as one string to spare a call for each."""
+        if not matches:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n\n")
+        depth = pattern.count("/") + 1
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\n\n")]
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

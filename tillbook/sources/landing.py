@@ -16,6 +16,7 @@ from tillbook.sources.tables import PartitionedTable
 
 SLICE = "slice_name"
 UNDATED = "undated"
+BEYOND_DATES = "beyond_dates"
 TICKS_PER_SECOND = {kind.table: kind.ticks_per_second for kind in KINDS}
 
 
@@ -31,11 +32,15 @@ def landed_table(spark: SparkSession, folder: str, table: str) -> PartitionedTab
 
 
 def slice_name(table: str) -> Column:
-    """Where a row lands: its day or ``undated`` for a booking, and ``all`` in other tables."""
+    """Where a row lands: ``all`` in a dimension, and for a booking its day.
+
+    A booking without a time is ``undated``, and one whose time is in no year is ``beyond_dates``.
+    """
     if table not in TICKS_PER_SECOND:
         return F.lit("all")
     day = times.local_date(F.col("created_at"), TICKS_PER_SECOND[table])
-    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+    dayless = F.when(F.col("created_at").isNull(), UNDATED).otherwise(BEYOND_DATES)
+    return F.coalesce(day.cast("string"), dayless)
 
 
 def paths_for(

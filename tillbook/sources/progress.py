@@ -19,7 +19,7 @@ class Progress:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         runs = (int(name.removeprefix("run-")) for name in self._folder.names("run-*"))
-        self._run = max(runs, default=1)
+        self.run = max(runs, default=1)
 
     def once(self, step: str, work: Callable[[], object]) -> None:
         """Do ``work`` unless this run has finished ``step`` already.
@@ -38,8 +38,8 @@ class Progress:
     def start_over_if_finished(self) -> None:
         """Begin a new run after a finished one. An unfinished run is always resumed."""
         if self._folder.has(self._marker("finished")):
-            self._run += 1
+            self.run += 1
             self._folder.touch(self._marker("started"))
 
     def _marker(self, step: str) -> str:
-        return f"run-{self._run}/{step}"
+        return f"run-{self.run}/{step}"

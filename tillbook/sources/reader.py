@@ -1,6 +1,7 @@
 """The source tables of a job."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from tillbook.functions.times import in_spans
 from tillbook.model import DEAL, RESERVATION, Kind
 from tillbook.operators.bookings import unify
 from tillbook.operators.dimensions import Dimensions, place_provinces
+from tillbook.operators.sizes import HOT_KEY_SAMPLE, Sample
 from tillbook.periods import Span
-from tillbook.session import concurrently
+from tillbook.session import concurrently, materialize
 from tillbook.sources import landing
 from tillbook.sources.database import TABLE_SETTING, Database
 from tillbook.sources.schemas import SCHEMAS, check_schema
@@ -30,6 +32,7 @@ class Source:
         self.location = str(location)
         self.database = Database(spark, location) if self.location.startswith("jdbc:") else None
         self._opened: dict[tuple[str, ...], DataFrame] = {}
+        self._samples: dict[Kind, DataFrame] = {}
 
     def check(self, *tables: str) -> None:
         """Open tables ahead of their use, so that a job fails before it has written anything."""
@@ -38,6 +41,7 @@ class Source:
     def reopen(self) -> None:
         """Make later reads see the files that were added or replaced in the meantime."""
         self._opened.clear()
+        self._samples.clear()
 
     def table(self, name: str) -> DataFrame:
         return self._open(name, None)
@@ -49,6 +53,26 @@ class Source:
             return rows
         return rows.where(in_spans(F.col("created_at"), spans, kind.ticks_per_second))
 
+    def sample(self, kind: Kind, spans: Sequence[Span] | None = None) -> Sample:
+        """A sample of :meth:`bookings` in which any number of joins can look for their hot keys.
+
+        It costs one pass at most, and none if the whole table has been sampled before.
+        """
+
+        @cache
+        def draw() -> DataFrame:
+            if kind in self._samples:
+                within = in_spans(F.col("created_at"), spans or [Span()], kind.ticks_per_second)
+                return self._samples[kind].where(within)
+            drawn = self.bookings(kind, spans).sample(HOT_KEY_SAMPLE, seed=0)
+            # A checkpoint computes its last stage twice. After a shuffle, that is not the scan.
+            drawn = materialize(drawn.hint("rebalance", "created_at"))
+            if spans is None:
+                self._samples[kind] = drawn
+            return drawn
+
+        return Sample(draw)
+
     def all_bookings(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """Both kinds of booking in one shape; see :func:`tillbook.operators.bookings.unify`."""
         return unify(self.bookings(DEAL, spans), self.bookings(RESERVATION, spans))

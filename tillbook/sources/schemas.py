@@ -16,8 +16,8 @@ from tillbook.errors import SchemaMismatch
 from tillbook.model import NAME_COLUMNS, Kind
 
 TEXT_COLUMNS = frozenset(
-    {"status", "reservation_code", "name", "title", "op", "report", "phone", *NAME_COLUMNS}
-)
+    ["status", "reservation_code", "name", "title", "op", "ended_by", "report", "phone"]
+).union(NAME_COLUMNS)
 
 
 def schema_of(columns: Iterable[str]) -> StructType:

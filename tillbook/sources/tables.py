@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillbook.operators.joins import salted_join
 from tillbook.operators.sizes import fits_one_task
 from tillbook.sources.files import Folder
 
@@ -34,16 +33,18 @@ def overwrite_partitions(
     order: Sequence[str],
     period: str,
     file_format: str = "parquet",
+    spread: bool = True,
 ) -> list[Partition]:
     """Replace the partition folders that occur in ``rows``; return the ``period`` values written.
 
     This is Spark's dynamic partition overwrite: tasks write to a hidden staging folder, and the
     finished partitions are renamed into place only when every task has succeeded. A failed write
     therefore leaves no partial partition, and ``rows`` may read the partitions that they replace.
+    Without ``spread``, the rows are written by the tasks that they are in.
     """
     seen = Observation()
     (
-        _spread(rows, partition_by)
+        (_spread(rows, partition_by) if spread else rows)
         .observe(seen, F.collect_set(period).alias("periods"))
         .sortWithinPartitions(*partition_by, *order)
         .write.partitionBy(*partition_by)
@@ -67,8 +68,8 @@ def _spread(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 class PartitionedTable:
     """A table of plain files with one folder for each value of ``partition``, a period of time.
 
-    Every write swaps whole partitions; see :func:`overwrite_partitions`. There are no locks, so a
-    table must have one writer at a time.
+    Every write swaps whole partitions; see :func:`overwrite_partitions`. There are no locks here,
+    so a table with several writers must be a :class:`~tillbook.sources.slices.SliceTable`.
 
     Args:
         order: The sort order within files. It lets a read for one business skip row groups.
@@ -92,30 +93,30 @@ class PartitionedTable:
 
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder, including those that were emptied."""
-        parse = str if self.schema[self.partition].dataType == StringType() else int
-        return sorted(parse(name.partition("=")[2]) for name in self.folder.names(self._name("*")))
+        return sorted(map(self._value, self.folder.names(self._pattern(None))))
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the others. Absent means empty."""
         paths = [self.folder.path] if self.folder.has() else []
         if paths and partitions is not None:
-            names = [self._name(value) for value in partitions]
-            paths = [f"{self.folder.path}/{name}" for name in names if self.folder.has(name)]
+            names = self.folder.names(self._pattern(partitions))
+            paths = [f"{self.folder.path}/{name}" for name in names]
         if not paths:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.load(paths, self.file_format).select(*self.schema.names)
 
-    def overwrite(self, rows: DataFrame, clear: Collection[Partition] = ()) -> list[Partition]:
+    def overwrite(
+        self, rows: DataFrame, clear: Collection[Partition] = (), spread: bool = True
+    ) -> list[Partition]:
         """Replace the partitions that occur in ``rows``, and return them.
 
         Partitions named in ``clear`` are replaced as well: those without a row become empty.
         """
         self.recover()
         rows = rows.select(*self.schema.names)
-        written = overwrite_partitions(
-            rows, self.folder.path, [self.partition], self.order, self.partition, self.file_format
-        )
+        path, key = self.folder.path, self.partition
+        written = overwrite_partitions(rows, path, [key], self.order, key, self.file_format, spread)
         emptied = list(filter(self.folder.has, map(self._name, set(clear) - set(written))))
         for name in emptied:
             nothing = no_rows(self.spark, self.schema).drop(self.partition)
@@ -125,30 +126,35 @@ class PartitionedTable:
         )
         return written
 
-    def replace_slices(
-        self, rows: DataFrame, slices: DataFrame, partitions: Collection[Partition]
-    ) -> None:
-        """Replace the stored rows that match a row of ``slices``, on all its columns, by ``rows``.
-
-        A slice for which ``rows`` holds nothing becomes empty. Only ``partitions``, which must
-        cover the slices, are read and rewritten.
-        """
-        if partitions:
-            self.recover()
-            kept = salted_join(self.read(partitions), slices, slices.columns, "left_anti")
-            self.overwrite(kept.unionByName(rows), clear=partitions)
-
     def recover(self) -> None:
         """Restore a partition that went missing because the application died while committing.
 
         Spark swaps a partition in two steps, removing the old folder and renaming the new one.
         If it stops in between, the complete new folder is still in the staging folder.
         """
-        for staging in self.folder.names(".spark-staging-*"):
-            if self.folder.has(f"{staging}/_SUCCESS"):
-                for name in self.folder.names(f"{staging}/{self._name('*')}"):
-                    if not self.folder.has(name):
-                        self.folder.move(f"{staging}/{name}", name)
+        for staged, name in self._interrupted_swaps():
+            if not self.folder.has(name):
+                self.folder.move(staged, name)
+
+    def _interrupted_swaps(self) -> list[tuple[str, str]]:
+        """The finished partition folders that are staged but missing from the table."""
+        finished = self.folder.names(".spark-staging-*/_SUCCESS")
+        patterns = (name.replace("_SUCCESS", self._pattern(None)) for name in finished)
+        staged = [name for pattern in patterns for name in self.folder.names(pattern)]
+        moves = [(name, name.partition("/")[2]) for name in staged]
+        return [(source, name) for source, name in moves if not self.folder.has(name)]
 
     def _name(self, value: Partition) -> str:
         return f"{self.partition}={value}"
+
+    def _value(self, path: str) -> Partition:
+        """The partition that a file or folder of the table lies in."""
+        parse = str if self.schema[self.partition].dataType == StringType() else int
+        return parse(path.partition("/")[0].partition("=")[2])
+
+    def _pattern(self, partitions: Collection[Partition] | None) -> str:
+        """A glob for the folders of some partitions, or of all."""
+        if partitions is None:
+            return self._name("*")
+        values = ",".join(map(str, partitions))
+        return self._name(values if len(partitions) == 1 else f"{{{values}}}")

@@ -1,9 +1,11 @@
 """Streams that append a row for each event worth telling a merchant about."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import DAY, MILLIS, floor_div
+from tillbook.functions.times import DAY, MILLIS, WEEK, floor_div
 from tillbook.model import DEAL
 from tillbook.operators.changes import redemptions
 from tillbook.operators.expiry import booked_after_expiry
@@ -12,10 +14,12 @@ from tillbook.session import concurrently
 from tillbook.sources.schemas import schema_of
 from tillbook.sources.tables import PartitionedTable
 from tillbook.streaming.journal import Journal
-from tillbook.streaming.runner import DEFAULT_BATCHES, BatchHandler, StreamRunner
+from tillbook.streaming.runner import BATCH_BYTES, BatchHandler, StreamRunner
 from tillbook.warehouse import Warehouse
 
 MATCH_COLUMNS = ("id", "business_id", "created_at", "change_id", "changed_at", "delay_ms")
+EVENT_COLUMNS = ("id", "business_id", "at", "change_id")
+ID_BUCKETS = 8
 
 
 def stream_expired_bookings(
@@ -23,7 +27,7 @@ def stream_expired_bookings(
     source: str,
     target: str | None = None,
     *,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Append an alert for each booking that was made on a deal after it had expired.
@@ -31,7 +35,7 @@ def stream_expired_bookings(
     The file sink records which batches it has committed, so a replayed batch adds nothing.
     """
     warehouse = Warehouse(spark, source, target)
-    runner = StreamRunner(warehouse, "expired_bookings", batches, interval)
+    runner = StreamRunner(warehouse, "expired_bookings", batch_bytes, interval)
     deals, so_far = warehouse.source.table("deals"), warehouse.source.bookings(DEAL)
     alerts = booked_after_expiry(runner.read(DEAL.table), deals, sample_of=so_far)
     path = f"{warehouse.path}/expired_booking_alerts"
@@ -45,7 +49,7 @@ def stream_redemption_match(
     target: str | None = None,
     *,
     within_days: int = 7,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Match the booking stream with the change stream to list deals used soon after booking.
@@ -54,7 +58,7 @@ def stream_redemption_match(
     booking or its change is delivered.
     """
     warehouse = Warehouse(spark, source, target)
-    runner = StreamRunner(warehouse, "redemption_match", batches, interval)
+    runner = StreamRunner(warehouse, "redemption_match", batch_bytes, interval)
     bookings, changes = concurrently(spark, runner.read, [DEAL.table, "deal_booking_changes"])
     matches = match_table(warehouse)
     matcher = redemption_matcher(matches, f"{runner.path}/journal", within_days)
@@ -80,23 +84,25 @@ def redemption_matcher(
 ) -> BatchHandler:
     """The handler that appends the matches which a batch of :func:`redemption_events` completes.
 
-    Events are filed by day, and a batch looks only at the days within reach of its own events.
-    A match belongs to the batch in which the later of its two sides was first seen.
+    Events are filed by week and by a bucket of their id. A batch opens only its own buckets in the
+    weeks within reach, however long the streams have run. A match belongs to the batch in which the
+    later of its two sides was first seen.
     """
-    day = floor_div(F.col("at"), DAY * MILLIS) * DAY
-    reach = range(-within_days * DAY, (within_days + 1) * DAY, DAY)
+    window_ms, weeks = within_days * DAY * MILLIS, math.ceil(within_days * DAY / WEEK)
+    reach = [week * ID_BUCKETS for week in range(-weeks, weeks + 1)]
+    bucket = F.pmod(F.xxhash64("id"), F.lit(ID_BUCKETS))
+    place = floor_div(F.col("at"), WEEK * MILLIS) * ID_BUCKETS + bucket
+    schema = schema_of([*EVENT_COLUMNS, "place"])
+    journal = Journal(matches.spark, journal_path, schema, "place", lambda rows: rows.distinct())
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        events = batch.distinct().withColumn("day", day)
-        journal = Journal(matches.spark, journal_path, events.schema, "day")
-        days = journal.record(events, batch_id)
-        if not days:
+        places = journal.record(batch.distinct().withColumn("place", place), batch_id)
+        if not places:
             return
-        nearby = journal.read({start + shift for start in days for shift in reach})
+        nearby = journal.read({own + shift for own in places for shift in reach})
         arrived = nearby.where(F.col("batch") == batch_id).select("id")
-        known = thinned(nearby, arrived).groupBy(*batch.columns).agg(F.min("batch").alias("batch"))
-        found = _matches(known, within_days * DAY * MILLIS)
-        matches.overwrite(found.where(F.col("batch") == batch_id))
+        known = thinned(nearby, arrived).groupBy(*EVENT_COLUMNS).agg(F.min("batch").alias("batch"))
+        matches.overwrite(_matches(known, window_ms).where(F.col("batch") == batch_id))
 
     return match
 

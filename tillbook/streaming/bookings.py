@@ -12,9 +12,9 @@ from tillbook.operators.facts import facts_from_tallies, merge_tallies, user_tal
 from tillbook.operators.reports import report_entries
 from tillbook.session import concurrently
 from tillbook.sources.schemas import schema_of
-from tillbook.sources.tables import PartitionedTable
+from tillbook.sources.slices import SliceTable
 from tillbook.streaming.journal import SliceRefresher, Touched
-from tillbook.streaming.runner import DEFAULT_BATCHES, StreamRunner
+from tillbook.streaming.runner import BATCH_BYTES, StreamRunner
 from tillbook.warehouse import Warehouse
 
 
@@ -24,13 +24,13 @@ def stream_daily_deal_facts(
     target: str | None = None,
     *,
     zone: str = "UTC",
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
     whole_last_second: bool = False,
 ) -> DataFrame:
     """Keep the daily deal facts current, rebuilding each (merchant, day) that bookings touch."""
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
-    return _follow_facts(warehouse, DAILY_DEAL, batches, interval)
+    return _follow_facts(warehouse, DAILY_DEAL, batch_bytes, interval)
 
 
 def stream_daily_reservation_facts(
@@ -39,7 +39,7 @@ def stream_daily_reservation_facts(
     target: str | None = None,
     *,
     zone: str = "UTC",
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the daily reservation facts current as reservations arrive.
@@ -48,7 +48,7 @@ def stream_daily_reservation_facts(
     delivered twice counts once.
     """
     warehouse = Warehouse(spark, source, target, zone)
-    return _follow_facts(warehouse, DAILY_RESERVATION, batches, interval)
+    return _follow_facts(warehouse, DAILY_RESERVATION, batch_bytes, interval)
 
 
 def stream_monthly_deal_report(
@@ -57,13 +57,13 @@ def stream_monthly_deal_report(
     target: str | None = None,
     *,
     zone: str = "UTC",
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
     whole_last_second: bool = False,
 ) -> DataFrame:
     """Keep every merchant's nested monthly deal report ready to serve as bookings arrive."""
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
-    runner = StreamRunner(warehouse, "monthly_deal_report", batches, interval)
+    runner = StreamRunner(warehouse, "monthly_deal_report", batch_bytes, interval)
     refresher = entry_refresher(warehouse, MONTHLY_DEAL, f"{runner.path}/journal")
     runner.for_each_batch(runner.read(DEAL.table), refresher)
     return refresher.table.read()
@@ -74,12 +74,12 @@ def stream_hourly_activity(
     source: str,
     target: str | None = None,
     *,
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Combine the deal and reservation streams into live counts per merchant and UTC hour."""
     warehouse = Warehouse(spark, source, target)
-    runner = StreamRunner(warehouse, "hourly_activity", batches, interval)
+    runner = StreamRunner(warehouse, "hourly_activity", batch_bytes, interval)
     refresher = hourly_refresher(warehouse, f"{runner.path}/journal")
     streams = concurrently(spark, runner.read, [kind.table for kind in KINDS])
     runner.for_each_batch(unify(*streams), refresher)
@@ -93,15 +93,15 @@ def fact_refresher(warehouse: Warehouse, report: Report, journal_path: str) -> S
     """
     return SliceRefresher(
         warehouse.facts(report),
-        ["business_id", "created_at"],
         journal_path,
         summarise=partial(user_tallies, kind=report.kind, calendar=warehouse.calendar(report)),
+        merge=partial(merge_tallies, kind=report.kind),
         rebuild=partial(_facts, warehouse, report),
     )
 
 
 def entry_refresher(warehouse: Warehouse, report: Report, journal_path: str) -> SliceRefresher:
-    """The handler that keeps a report's entries current, without any expiry gate."""
+    """The handler that keeps a deal report's entries current, without any expiry gate."""
 
     def rebuild(touched: Touched) -> DataFrame:
         names = warehouse.source.dimensions(report.kind)
@@ -109,9 +109,9 @@ def entry_refresher(warehouse: Warehouse, report: Report, journal_path: str) ->
 
     return SliceRefresher(
         warehouse.entries(report),
-        ["business_id", "created_at", report.kind.offer],
         journal_path,
         summarise=partial(user_tallies, kind=report.kind, calendar=warehouse.calendar(report)),
+        merge=partial(merge_tallies, kind=report.kind),
         rebuild=rebuild,
     )
 
@@ -129,23 +129,22 @@ def hourly_refresher(warehouse: Warehouse, journal_path: str) -> SliceRefresher:
             .withColumn("week_start", floor_to(F.col("hour_start"), WEEK))
         )
 
-    def rebuild(touched: Touched) -> DataFrame:
-        return touched.summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+    def merge(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
     path, schema = f"{warehouse.path}/hourly_activity", schema_of([*keys, *counts])
-    table = PartitionedTable(warehouse.spark, path, schema, partition="week_start")
-    return SliceRefresher(table, keys, journal_path, summarise, rebuild)
+    table = SliceTable(warehouse.spark, path, schema, keys, partition="week_start")
+    return SliceRefresher(table, journal_path, summarise, merge, lambda touched: touched.summaries)
 
 
 def _facts(warehouse: Warehouse, report: Report, touched: Touched) -> DataFrame:
-    merged = merge_tallies(touched.summaries, report.kind)
-    return facts_from_tallies(merged, warehouse.source.place_provinces(), report.kind)
+    return facts_from_tallies(touched.summaries, warehouse.source.place_provinces(), report.kind)
 
 
 def _follow_facts(
-    warehouse: Warehouse, report: Report, batches: int, interval: str | None
+    warehouse: Warehouse, report: Report, batch_bytes: int, interval: str | None
 ) -> DataFrame:
-    runner = StreamRunner(warehouse, f"{report.name}_facts", batches, interval)
+    runner = StreamRunner(warehouse, f"{report.name}_facts", batch_bytes, interval)
     refresher = fact_refresher(warehouse, report, f"{runner.path}/journal")
     runner.for_each_batch(runner.read(report.kind.table), refresher)
     return refresher.table.read()

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillbook.model import DAILY_DEAL, DAILY_RESERVATION, DEAL, Report
 from tillbook.operators.bookings import slices_of
 from tillbook.operators.changes import latest_changes
-from tillbook.operators.joins import salted_join, split_join, union_all
+from tillbook.operators.joins import split_join
 from tillbook.operators.requests import latest_per_slice, requested_slices, seen_by_latest_call
 from tillbook.session import staged
 from tillbook.streaming.journal import SliceRefresher, Touched
-from tillbook.streaming.runner import DEFAULT_BATCHES, BatchHandler, StreamRunner
-from tillbook.warehouse import Warehouse
+from tillbook.streaming.runner import BATCH_BYTES, BatchHandler, StreamRunner
+from tillbook.streaming.versions import BookingVersions
+from tillbook.warehouse import SLICE_KEYS, Warehouse
 
 
 def stream_request_refresh(
@@ -20,7 +21,7 @@ def stream_request_refresh(
     target: str | None = None,
     *,
     zone: str = "UTC",
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
 ) -> DataFrame:
     """Rebuild a merchant's day of reservation facts whenever it asks for its daily report.
@@ -29,7 +30,7 @@ def stream_request_refresh(
     late undoes nothing. Slices that nobody asked for hold nothing.
     """
     warehouse = Warehouse(spark, source, target, zone)
-    runner = StreamRunner(warehouse, "request_refresh", batches, interval)
+    runner = StreamRunner(warehouse, "request_refresh", batch_bytes, interval)
     refresher = request_refresher(warehouse, DAILY_RESERVATION, f"{runner.path}/journal")
     runner.for_each_batch(runner.read("report_requests"), refresher)
     return refresher.table.read()
@@ -41,7 +42,7 @@ def stream_booking_changes(
     target: str | None = None,
     *,
     zone: str = "UTC",
-    batches: int = DEFAULT_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = None,
     whole_last_second: bool = False,
 ) -> DataFrame:
@@ -51,7 +52,7 @@ def stream_booking_changes(
     late never overrides a newer one, nor revives a deleted booking.
     """
     warehouse = Warehouse(spark, source, target, zone, whole_last_second)
-    runner = StreamRunner(warehouse, "booking_changes", batches, interval)
+    runner = StreamRunner(warehouse, "booking_changes", batch_bytes, interval)
     changes, facts = runner.read("deal_booking_changes"), warehouse.facts(DAILY_DEAL)
     facts.append_missing()
     runner.for_each_batch(changes, change_refresher(warehouse, runner.path))
@@ -67,44 +68,40 @@ def request_refresher(warehouse: Warehouse, report: Report, journal_path: str) -
 
     def rebuild(touched: Touched) -> DataFrame:
         bookings = warehouse.source.bookings(report.kind, facts.calendar.spans_of(touched.periods))
-        latest = latest_per_slice(touched.summaries)
-        return facts.facts_of(seen_by_latest_call(bookings, latest, report.kind, facts.calendar))
+        seen = seen_by_latest_call(bookings, touched.summaries, report.kind, facts.calendar)
+        return facts.facts_of(seen)
 
-    return SliceRefresher(facts, ["business_id", "created_at"], journal_path, summarise, rebuild)
+    return SliceRefresher(facts, journal_path, summarise, latest_per_slice, rebuild)
 
 
 def change_refresher(warehouse: Warehouse, path: str) -> BatchHandler:
     """The handler that applies a stream of booking changes to the stored daily deal facts.
 
-    The bookings are never rewritten. Each batch is added to a log, deletes included. Then, for
-    each booking in the batch, its latest change so far is filed under every slice that the booking
+    The table must lack no day of the unchanged bookings, which are never rewritten. For each
+    booking in a batch, its latest change so far, even a delete, is filed under every slice that it
     has ever been in. A slice can thus be rebuilt from its own bookings and its own filed changes.
     """
-    spark, facts = warehouse.spark, warehouse.facts(DAILY_DEAL)
+    facts = warehouse.facts(DAILY_DEAL)
+    known = BookingVersions(warehouse.source, f"{path}/versions")
 
     def summarise(versions: DataFrame) -> DataFrame:
         visited = slices_of(versions, DEAL, facts.calendar, keep=["id"])
         winners = latest_changes(versions).select("id", F.struct("*").alias("change"))
-        return split_join(visited, winners, ["id"]).drop("id")
+        return split_join(visited, winners, ["id"])
+
+    def merge(filed: DataFrame) -> DataFrame:
+        latest = F.max_by("change", "change.change_id").alias("change")
+        return filed.groupBy(*SLICE_KEYS, "id").agg(latest)
 
     def rebuild(touched: Touched) -> DataFrame:
+        facts.mark_built(touched.periods)
         changes = touched.summaries.select("change.*")
         return facts.facts_of_slices(touched.slices, touched.periods, changes)
 
-    keys = ["business_id", "created_at"]
-    refresh = SliceRefresher(facts, keys, f"{path}/journal", summarise, rebuild)
+    refresh = SliceRefresher(facts, f"{path}/journal", summarise, merge, rebuild)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest, batch_path = latest_changes(batch), f"{path}/log/batch={batch_id}"
-        latest.write.parquet(batch_path, mode="overwrite")
-        edited = spark.read.schema(latest.schema).parquet(batch_path).select("id")
-        lowest, highest = edited.agg(F.min("id"), F.max("id")).first()
-        if lowest is not None:
-            bookings = warehouse.source.bookings(DEAL)
-            log = spark.read.schema(latest.schema).parquet(f"{path}/log").drop("batch")
-            # Where ids grow with time and edits are recent, the range skips most row groups.
-            nearby = union_all([bookings, log]).where(F.col("id").between(lowest, highest))
-            with staged(salted_join(nearby, edited, ["id"], "left_semi")) as versions:
-                refresh(versions, batch_id)
+        with staged(known.of_batch(batch, batch_id)) as versions:
+            refresh(versions, batch_id)
 
     return handle

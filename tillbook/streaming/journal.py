@@ -1,82 +1,121 @@
 """Remembering micro-batches in files, and refreshing a table from what is remembered."""
 
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.functions.times import WEEK, floor_div
-from tillbook.operators.joins import salted_join
+from tillbook.operators.joins import split_join
 from tillbook.sources.schemas import schema_of
+from tillbook.sources.slices import SliceTable
 from tillbook.sources.tables import PartitionedTable, overwrite_partitions
 
+Reducer = Callable[[DataFrame], DataFrame]
 
-class Journal:
-    """What each micro-batch contributed, in folders ``week=<n>/batch=<id>``.
+MOST_BATCHES = 16
+# The batch of rows that were merged, or that were there before the stream began.
+EARLIER = -1
 
-    The week is that of the epoch second in the column ``period``, so looking up a period opens one
-    week however old the stream is. A replayed batch overwrites its own folders and thus counts
-    once, even if its rows have no key to recognise them by.
+
+class Journal(PartitionedTable):
+    """What each micro-batch contributed, in folders ``shelf=<n>/filed=<batch id>``.
+
+    A row's shelf is the value of one of its columns, such as its period, and a lookup opens only
+    the shelves that it names. A replayed batch overwrites its own folders and thus counts once,
+    even if its rows have no key to recognise them by. A shelf that has gathered ``MOST_BATCHES``
+    is merged, so the files to read do not grow with the age of the stream.
+
+    Args:
+        merge: Reduces the rows of several batches to as few as tell the same.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, period: str):
-        self.period = period
-        self.order = [period, schema.names[0]]
-        filed = StructType([*schema, *schema_of(["week", "batch"])])
-        self._table = PartitionedTable(spark, path, filed, partition="week")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, shelf: str, merge: Reducer
+    ):
+        stored = StructType([*schema, *schema_of(["batch", "shelf"])])
+        super().__init__(spark, path, stored, partition="shelf", order=schema.names[:1])
+        self.shelf = shelf
+        self.merge = merge
+        # The shelves that may have become crowded. At the start, any may have.
+        self._grown: list[int] | None = None
 
     def record(self, rows: DataFrame, batch_id: int) -> list[int]:
-        """File a batch's rows, and return the periods among them."""
-        week = floor_div(F.col(self.period), WEEK)
-        filed = rows.withColumns({"week": week, "batch": F.lit(batch_id)})
-        path = self._table.folder.path
-        return overwrite_partitions(filed, path, ["week", "batch"], self.order, self.period)
-
-    def read(self, periods: Collection[int]) -> DataFrame:
-        """The rows that all batches so far have filed for ``periods``, with their ``batch``."""
-        weeks = self._table.read({period // WEEK for period in periods})
-        return weeks.where(F.col(self.period).isin(*periods)).drop("week")
+        """File a batch's rows, and return their shelves. All earlier batches must be final."""
+        self.recover()
+        folders = self.folder.names(f"{self._pattern(self._grown)}/filed=*")
+        sizes = Counter(map(self._value, folders))
+        if crowded := [shelf for shelf, size in sizes.items() if size >= MOST_BATCHES]:
+            earlier = self.read(crowded).where(F.col("batch") < batch_id).drop("batch")
+            self.overwrite(self._labelled(self.merge(earlier), EARLIER))
+        self._grown = self.file(rows, batch_id)
+        return self._grown
+
+    def file(self, rows: DataFrame, batch_id: int) -> list[int]:
+        """Write rows under a batch id without merging anything, and return their shelves."""
+        filed = self._labelled(rows, batch_id).withColumn("filed", F.col("batch"))
+        levels = ["shelf", "filed"]
+        return overwrite_partitions(filed, self.folder.path, levels, self.order, "shelf")
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows that all batches so far have filed on some shelves, with their ``batch``."""
+        shelves = self.folder.names(self._pattern(partitions))
+        paths = [f"{self.folder.path}/{name}" for name in shelves]
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths).drop("shelf")
+
+    def _labelled(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumns({"batch": F.lit(batch_id).cast("long"), "shelf": F.col(self.shelf)})
 
 
 class Touched(NamedTuple):
-    """The slices that a batch touches, their periods, and their summaries from all batches."""
+    """The slices that a batch touches, their periods, and their merged summaries of all batches."""
 
     slices: DataFrame
     periods: list[int]
     summaries: DataFrame
 
 
-@dataclass(frozen=True)
 class SliceRefresher:
-    """A ``foreachBatch`` handler that rebuilds the slices of a table that a batch touches.
+    """A ``foreachBatch`` handler that replaces the slices of a table that a batch touches.
 
     Both of its writes can be repeated, so a batch that is replayed after a stop changes nothing.
 
-    Attributes:
+    Args:
         table: The table to keep current.
-        slice_keys: The columns, the table's partition among them, that identify a slice.
-        journal_path: Where the summaries of all batches are kept.
-        summarise: Reduces a batch to what must be remembered of it, including ``slice_keys``.
+        journal_path: Where the summaries of all batches are kept, by period.
+        summarise: Reduces a batch to what must be remembered of it, the slice keys included.
+        merge: Combines the summaries of several batches.
         rebuild: Returns the table's rows for the touched slices.
     """
 
-    table: PartitionedTable
-    slice_keys: Sequence[str]
-    journal_path: str
-    summarise: Callable[[DataFrame], DataFrame]
-    rebuild: Callable[[Touched], DataFrame]
+    def __init__(
+        self,
+        table: SliceTable,
+        journal_path: str,
+        summarise: Reducer,
+        merge: Reducer,
+        rebuild: Callable[[Touched], DataFrame],
+    ):
+        self.table = table
+        self.journal_path = journal_path
+        self.summarise = summarise
+        self.merge = merge
+        self.rebuild = rebuild
+        self._journal: Journal | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        summary = self.summarise(batch)
-        journal = Journal(self.table.spark, self.journal_path, summary.schema, self.table.partition)
-        periods = journal.record(summary, batch_id)
+        table, summary = self.table, self.summarise(batch)
+        self._journal = self._journal or Journal(
+            table.spark, self.journal_path, summary.schema, table.partition, self.merge
+        )
+        periods = self._journal.record(summary, batch_id)
         if not periods:
             return
-        filed = journal.read(periods)
-        slices = filed.where(F.col("batch") == batch_id).select(*self.slice_keys).distinct()
-        summaries = salted_join(filed.drop("batch"), slices, self.slice_keys, "left_semi")
-        rows = self.rebuild(Touched(slices, periods, summaries))
-        self.table.replace_slices(rows, slices, periods)
+        filed = self._journal.read(periods)
+        slices = filed.where(F.col("batch") == batch_id).select(*table.slice_keys).distinct()
+        summaries = split_join(filed.drop("batch"), slices, table.slice_keys, "left_semi")
+        table.replace_slices(self.rebuild(Touched(slices, periods, self.merge(summaries))), slices)
+        table.compact_crowded(periods)

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillbook.errors import SourceChanged
 from tillbook.sources.files import Folder
 from tillbook.sources.landing import table_path
 from tillbook.sources.schemas import SCHEMAS
@@ -13,44 +14,68 @@ from tillbook.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-DEFAULT_BATCHES = 3
-_COMPLETE = "_COMPLETE"
+BATCH_BYTES = 16 << 30
+REPLAY_BATCHES = 3
 
 
 class StreamRunner:
-    """The inputs, working folder and trigger of one streaming job in a warehouse."""
+    """The inputs, working folder and trigger of one streaming job in a warehouse.
 
-    def __init__(self, warehouse: Warehouse, name: str, batches: int, interval: str | None):
-        if batches < 1:
-            raise ValueError("a stream needs at least one batch")
+    Args:
+        batch_bytes: The most input of one table that a micro-batch takes, or else one file.
+        interval: How often to look for new files. Without it, the job ends once it has caught up.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, batch_bytes: int, interval: str | None):
+        if batch_bytes < 1:
+            raise ValueError("the size of a batch must be positive")
         if warehouse.source.database:
             raise ValueError("streams read files; the source must be a folder")
         self.spark = warehouse.spark
         self.source = warehouse.source
         self.path = f"{warehouse.path}/_streams/{name}"
-        self.batches = batches
+        self.batch_bytes = batch_bytes
         self.interval = interval
-        self.one_off = warehouse.is_scratch and not interval
 
     def read(self, table: str) -> DataFrame:
         """A source table as a stream with its declared schema.
 
         A folder is read in place. Every new file in it counts as new rows, so files must only ever
-        be added. A file cannot span micro-batches, so a table that is a single file is first cut
-        into pieces, and so is a folder with too few files in a one-off run.
+        be added. A table that is a single file can only be replayed; see :meth:`replay`.
+        """
+        self.source.check(table)
+        if Folder(self.spark, self.source.location).is_file(f"{table}.parquet"):
+            return self.replay(table)
+        if Folder(self.spark, self.path).has(f"replay/{table}"):
+            raise SourceChanged(table, self.path)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        path = table_path(self.source.location, table)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(path)
+
+    def replay(self, table: str) -> DataFrame:
+        """A table that is one file as a stream that ends.
+
+        A file cannot span micro-batches, so it is first cut into at least three pieces. It can
+        never receive new rows either, so an interval is refused.
+
+        Raises:
+            SourceChanged: The file is no longer the one that this job began to replay.
         """
-        rows, path = self.source.table(table), table_path(self.source.location, table)
-        files = len(rows.inputFiles())
-        is_file = Folder(self.spark, self.source.location).is_file(f"{table}.parquet")
-        if is_file or (self.one_off and files < self.batches):
-            inbox = self._cut(rows, table)
-            path, files = inbox.path, len(inbox.names("*.parquet"))
-        return (
-            self.spark.readStream.schema(SCHEMAS[table])
-            .option("maxFilesPerTrigger", max(math.ceil(files / self.batches), 1))
-            .option("recursiveFileLookup", True)
-            .parquet(path)
-        )
+        if self.interval:
+            raise ValueError(f"{table} is a single file; a lasting stream needs a folder of files")
+        (file,) = Folder(self.spark, self.source.location).entries(f"{table}.parquet")
+        pieces = Folder(self.spark, f"{self.path}/replay/{table}")
+        version = f"_CUT_FROM-{file.size}-{file.modified}"
+        if not pieces.has(version):
+            if pieces.names("_CUT_FROM-*"):
+                raise SourceChanged(table, self.path)
+            rows = self.source.table(table)
+            count = max(REPLAY_BATCHES, math.ceil(file.size / self.batch_bytes))
+            piece = max(math.ceil(rows.count() / count), 1)
+            rows.write.option("maxRecordsPerFile", piece).parquet(pieces.path, mode="overwrite")
+            pieces.touch(version)
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        return reader.option("maxFilesPerTrigger", 1).parquet(pieces.path)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run until the input is drained or, with an interval, until the query is stopped."""
@@ -70,11 +95,3 @@ class StreamRunner:
             handler(batch, batch_id)
 
         self.run(stream.writeStream.foreachBatch(handle))
-
-    def _cut(self, rows: DataFrame, table: str) -> Folder:
-        inbox = Folder(self.spark, f"{self.path}/inbox/{table}")
-        if not inbox.has(_COMPLETE):
-            piece = max(math.ceil(rows.count() / self.batches), 1)
-            rows.write.option("maxRecordsPerFile", piece).parquet(inbox.path, mode="overwrite")
-            inbox.touch(_COMPLETE)
-        return inbox

@@ -1,50 +1,57 @@
 """The stored fact tables, and the merchant reports that are answered from them."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.errors import CalendarMismatch, ReportNotFound
+from tillbook.errors import CalendarMismatch
 from tillbook.model import Report
-from tillbook.operators.bookings import for_business, within_slices
+from tillbook.operators.bookings import check_business_id, for_business, in_periods, within_slices
 from tillbook.operators.changes import replacements, unchanged
-from tillbook.operators.expiry import blocked_businesses
+from tillbook.operators.expiry import past_the_gate
 from tillbook.operators.facts import build_facts
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import salted_join, split_join
 from tillbook.operators.reports import report_entries
 from tillbook.periods import Calendar, Span
 from tillbook.session import scratch_folder, store
+from tillbook.sources.files import Folder
 from tillbook.sources.reader import Source
 from tillbook.sources.schemas import entry_schema, fact_schema
-from tillbook.sources.tables import PartitionedTable
+from tillbook.sources.slices import SliceTable
 
+SLICE_KEYS = ("business_id", "created_at")
 
-class FactTable(PartitionedTable):
+
+class FactTable(SliceTable):
     """One of the four fact tables, stored by period, and the ways to bring it up to date.
 
     Monthly facts are built from bookings too, never from daily facts: distinct users do not add up.
-    The first write records the calendar in marker files. Another one is refused from then on, as
-    its periods would overlap the stored ones.
+
+    Marker files record which time has been *built*, that is, for all businesses. A period that
+    holds only some merchants' slices has not. The first write also records the calendar. Another
+    one is refused from then on, as its periods would overlap the stored ones.
     """
 
     def __init__(self, source: Source, path: str, report: Report, calendar: Calendar):
-        super().__init__(source.spark, path, fact_schema(report.kind))
+        super().__init__(source.spark, path, fact_schema(report.kind), SLICE_KEYS)
         self.source = source
         self.kind = report.kind
         self.calendar = calendar
         self._marker("ZONE", calendar.zone)
 
-    def overwrite(self, rows: DataFrame, clear: Collection[int] = ()) -> list[int]:
-        markers = [self._marker("ZONE", self.calendar.zone)]
-        if self.kind.ticks_per_second > 1:
-            markers.append(self._marker("WHOLE_LAST_SECOND", self.calendar.whole_last_second))
-        written = super().overwrite(rows, clear)
-        for marker in markers:
-            self.folder.touch(marker)
-        return written
+    def overwrite(
+        self, rows: DataFrame, clear: Collection[int] = (), spread: bool = True
+    ) -> list[int]:
+        with self._in_own_calendar():
+            return super().overwrite(rows, clear, spread)
+
+    def replace_slices(self, rows: DataFrame, slices: DataFrame) -> list[int]:
+        with self._in_own_calendar():
+            return super().replace_slices(rows, slices)
 
     def read_period(self, day: date, business_id: int | None = None) -> DataFrame:
         """The stored facts of the period that contains ``day``."""
@@ -54,30 +61,65 @@ class FactTable(PartitionedTable):
         """The rows that these bookings give this table. Nothing is written."""
         return build_facts(bookings, self.source.place_provinces(), self.kind, self.calendar)
 
+    def facts_within(self, spans: Sequence[Span], business_id: int | None = None) -> DataFrame:
+        """The rows that the source's bookings of some time give this table. Nothing is written."""
+        return self.facts_of(for_business(self.source.bookings(self.kind, spans), business_id))
+
     def refresh(self, day: date, business_id: int | None = None) -> None:
         """Rebuild the period that contains ``day``, for all businesses or for one alone."""
         period = self.calendar.period(day)
-        facts = self.facts_of(for_business(self.source.bookings(self.kind, [period]), business_id))
-        if business_id is not None:
-            self.recover()
-            others = self.read([period.last]).where(F.col("business_id") != business_id)
-            facts = facts.unionByName(others)
-        self.overwrite(facts, clear=[period.last])
-
-    def rebuild(self, span: Span = Span()) -> None:
-        """Rebuild every period within ``span`` in one pass, emptying those without bookings."""
-        stored = [stamp for stamp in self.partitions() if span.covers(stamp)]
-        self.overwrite(self.facts_of(self.source.bookings(self.kind, [span])), clear=stored)
+        facts = self.facts_within([period], business_id)
+        if business_id is None:
+            self.store_built(facts, [period.last])
+        else:
+            keys = (F.lit(key).cast("long") for key in (business_id, period.last))
+            self.replace_slices(facts, self.spark.range(1).select(*keys).toDF(*SLICE_KEYS))
+
+    def rebuild(self, *spans: Span) -> list[int]:
+        """Rebuild every period within ``spans`` in one pass, emptying those without bookings."""
+        stored = [stamp for stamp in self.partitions() if any(s.covers(stamp) for s in spans)]
+        return self.store_built(self.facts_within(spans), stored)
+
+    def store_built(self, facts: DataFrame, clear: Collection[int]) -> list[int]:
+        """Replace whole periods by all businesses' facts, and record that they are built."""
+        written = self.overwrite(facts, clear)
+        self.mark_built({*written, *clear})
+        return written
 
     def append_missing(self, before: date | None = None) -> list[int]:
-        """Add the periods that are not stored yet, and return their stamps.
+        """Add the periods that the table lacks or holds only slices of, and return their stamps.
 
-        With ``before``, only periods that ended before that day are added. Stored periods are not
-        rewritten, even if they hold only some businesses, and their bookings are not read.
+        With ``before``, only periods that ended before that day are added. Built periods are not
+        rewritten, and their bookings are not read.
+        """
+        with self.folder.locked():
+            self.recover()
+            built = self._built()
+            whole = [stamp for stamp in self.partitions() if any(s.covers(stamp) for s in built)]
+            return self.rebuild(*self.calendar.gaps(whole, before))
+
+    def ensure_built(self, span: Span) -> None:
+        """Build whatever part of a span that has an end was never built. Mostly that is none."""
+        if span.without(self._built()):
+            with self.folder.locked():
+                if missing := span.without(self._built()):
+                    self.rebuild(*missing)
+                    self._record(span)
+
+    def mark_built(self, stamps: Collection[int]) -> None:
+        """Record that some periods lack no business's facts."""
+        built = self._built()
+        for span in self.calendar.spans_of(stamps):
+            if span.without(built):
+                self._record(span)
+
+    def correct_slices(self, facts: DataFrame, slices: DataFrame, stamps: Collection[int]) -> None:
+        """Replace slices after :meth:`append_missing`.
+
+        A period that is still absent then had no bookings, so these slices are all that it holds.
         """
-        self.recover()
-        missing = self.calendar.gaps(self.partitions(), before)
-        return self.overwrite(self.facts_of(self.source.bookings(self.kind, missing)))
+        self.mark_built(stamps)
+        self.replace_slices(facts, slices)
 
     def facts_of_slices(
         self, slices: DataFrame, stamps: Collection[int], changes: DataFrame
@@ -86,11 +128,31 @@ class FactTable(PartitionedTable):
 
         Only the bookings of the periods with these ``stamps``, which cover the slices, are read.
         """
-        bookings = self.source.bookings(self.kind, self.calendar.spans_of(stamps))
+        spans = self.calendar.spans_of(stamps)
+        bookings = self.source.bookings(self.kind, spans)
+        sample = self.source.sample(self.kind, spans)
         inside = partial(within_slices, slices=slices, kind=self.kind, calendar=self.calendar)
-        staying = unchanged(inside(bookings), changes, sample_of=bookings)
+        stamped = sample.transform(in_periods, self.kind, self.calendar)
+        present = inside(bookings, join=partial(salted_join, sample_of=stamped))
         entering = inside(replacements(bookings, changes), join=split_join)
-        return self.facts_of(staying.unionByName(entering))
+        return self.facts_of(unchanged(present, changes, sample).unionByName(entering))
+
+    def _built(self) -> list[Span]:
+        ends = (name.removeprefix("_built/").split("_") for name in self.folder.names("_built/*"))
+        return [Span(None if first == "start" else int(first), int(last)) for first, last in ends]
+
+    def _record(self, built: Span) -> None:
+        self.folder.touch(f"_built/{'start' if built.first is None else built.first}_{built.last}")
+
+    @contextmanager
+    def _in_own_calendar(self) -> Iterator[None]:
+        markers = [self._marker("ZONE", self.calendar.zone)]
+        if self.kind.ticks_per_second > 1:
+            markers.append(self._marker("WHOLE_LAST_SECOND", self.calendar.whole_last_second))
+        yield
+        for marker in markers:
+            if not self.folder.has(marker):
+                self.folder.touch(marker)
 
     def _marker(self, setting: str, value: object) -> str:
         """The name of the file that records a setting, provided that none contradicts it."""
@@ -104,7 +166,8 @@ class FactTable(PartitionedTable):
 class Warehouse:
     """A folder of fact and report tables that is fed from one source, in one time zone.
 
-    Without a ``target`` the tables go to a new folder under ``spark.checkpoint.dir``.
+    Without a ``target`` the tables go to a new folder under ``spark.checkpoint.dir``; nothing else
+    depends on that. With ``whole_last_second`` left out, each table keeps the rule that it has.
     """
 
     def __init__(
@@ -113,76 +176,73 @@ class Warehouse:
         source: str,
         target: str | None = None,
         zone: str = "UTC",
-        whole_last_second: bool = False,
+        whole_last_second: bool | None = None,
     ):
         self.spark = spark
         self.source = Source(spark, source)
-        self.is_scratch = not target
         self.path = str(target or scratch_folder(spark, "warehouse")).rstrip("/")
         self.zone = zone
         self.whole_last_second = whole_last_second
 
     def calendar(self, report: Report) -> Calendar:
-        return Calendar(report.grain, self.zone, self.whole_last_second)
+        whole = self.whole_last_second
+        if whole is None:
+            table = Folder(self.spark, f"{self.path}/{report.name}_facts")
+            whole = table.has("_WHOLE_LAST_SECOND-True")
+        return Calendar(report.grain, self.zone, whole)
 
     def facts(self, report: Report) -> FactTable:
         path = f"{self.path}/{report.name}_facts"
         return FactTable(self.source, path, report, self.calendar(report))
 
-    def fact_view(
-        self,
-        report: Report,
-        day: date | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The facts of one period or of all: as stored, or computed on the fly without a target.
+    def all_facts(self, report: Report) -> FactTable:
+        """A fact table for jobs that read all its periods. Those never built are stored first."""
+        table = self.facts(report)
+        table.append_missing()
+        return table
 
-        ``narrow`` picks rows by their business, place and offer. It is applied as early as
-        possible, which is to the bookings when the facts are computed.
-        """
-        if not self.is_scratch:
-            table = self.facts(report)
-            return narrow(table.read_period(day) if day else table.read())
-        calendar = self.calendar(report)
-        bookings = self.source.bookings(report.kind, [calendar.period(day)] if day else None)
-        return build_facts(narrow(bookings), self.source.place_provinces(), report.kind, calendar)
-
-    def entries(self, report: Report) -> PartitionedTable:
+    def entries(self, report: Report) -> SliceTable:
         """The table in which a report's entries are kept ready to serve."""
-        path = f"{self.path}/{report.name}_report"
-        return PartitionedTable(self.spark, path, entry_schema(report.kind))
+        path, keys = f"{self.path}/{report.name}_report", [*SLICE_KEYS, report.kind.entry_id]
+        return SliceTable(self.spark, path, entry_schema(report.kind), keys)
 
     def answer(
         self, report: Report, day: date, business_id: int | None = None, gate: bool = True
     ) -> DataFrame:
         """Answer a call for a report. Only a daily call refreshes its slice first."""
+        if business_id is not None:
+            check_business_id(business_id)
+        self.store_history(report, day, gate)
         if report.grain == "day":
             self.facts(report).refresh(day, business_id)
         return self.read_report(report, day, business_id, gate)
 
+    def store_history(self, report: Report, day: date, gate: bool = True) -> None:
+        """Store the facts that a report reads but does not refresh, if they were never built.
+
+        Those are the month for a monthly report, and the earlier days for the expiry gate.
+        """
+        table = self.facts(report)
+        period = table.calendar.period(day)
+        if report.grain == "month":
+            table.ensure_built(period)
+        elif gate and report.gated:
+            table.ensure_built(Span(None, period.first - 1))
+
     def read_report(
         self, report: Report, day: date, business_id: int | None = None, gate: bool = True
     ) -> DataFrame:
         """The entries for the period that contains ``day``, from the facts as they are stored.
 
-        The daily deal report is withheld from a business with an expired deal anywhere in the
-        stored daily facts, unless ``gate`` is off. A report for all businesses leaves those out.
-
-        Raises:
-            ReportNotFound: The one business asked for is blocked. A business that merely has
-                nothing to report gets no entries instead.
+        Unless ``gate`` is off, the daily deal report passes
+        :func:`~tillbook.operators.expiry.past_the_gate` with all stored days as the history.
         """
         table = self.facts(report)
         facts = table.read_period(day, business_id)
         if gate and report.gated:
-            history = for_business(table.read(), business_id)
-            stamp = table.calendar.period(day).last
-            blocked = blocked_businesses(history, self.source.table("deals"), stamp)
-            if business_id is None:
-                facts = split_join(facts, blocked, ["business_id"], "left_anti")
-            elif not blocked.isEmpty():
-                raise ReportNotFound(business_id)
+            deals, stamp = self.source.table("deals"), table.calendar.period(day).last
+            facts = past_the_gate(facts, table.read(), deals, stamp, business_id)
         if business_id is not None:
-            # A copy stays readable when the next merchant's call rewrites the period's files.
+            # A copy stays readable when a build or a compaction rewrites the period's files.
             facts = store(facts)
         return report_entries(facts, self.source.dimensions(report.kind), report.kind)
