@@ -10,6 +10,7 @@ from tillbook.model import RESERVATION
 from tillbook.operators.bookings import dated
 from tillbook.operators.facts import attach_province, user_tallies
 from tillbook.periods import Calendar
+from tillbook.session import store
 from tillbook.sources.reader import Source
 
 
@@ -48,7 +49,9 @@ def month_over_month(spark: SparkSession, source: str, *, zone: str = "UTC") ->
     """
     keys = ["kind", "business_id", "place_id", "offer_id"]
     bookings = dated(Source(spark, source).all_bookings(), zone).dropna(subset=keys)
-    latest_month = bookings.select(F.max("month_start")).scalar()
+    counts = F.sum("booked").alias("booked"), F.sum("used").alias("used")
+    months = store(bookings.groupBy(*keys, "month_start").agg(*counts))
+    latest_month = months.select(F.max("month_start")).scalar()
     is_previous = F.col("months_back") == 1
 
     def total(count: str, previous: bool) -> Column:
@@ -56,9 +59,7 @@ def month_over_month(spark: SparkSession, source: str, *, zone: str = "UTC") ->
 
     growth = F.try_divide(F.col("booked") - F.col("previous_booked"), F.col("previous_booked"))
     return (
-        bookings.groupBy(*keys, "month_start")
-        .agg(F.sum("booked").alias("booked"), F.sum("used").alias("used"))
-        .withColumn("months_back", F.explode(F.lit([0, 1])))
+        months.withColumn("months_back", F.explode(F.lit([0, 1])))
         .groupBy(*keys, F.add_months("month_start", F.col("months_back")).alias("month_start"))
         .agg(
             total("booked", previous=False).alias("booked"),
