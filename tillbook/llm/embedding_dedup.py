@@ -10,17 +10,16 @@ never pairs, so a dense cluster is spread over many tasks and its output stays l
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.llm.expressions import indexes
-from tillbook.llm.frames import in_steps, settle
+from tillbook.llm.frames import broadcast_model, in_steps, settle
 from tillbook.llm.groups import linked_groups, smallest_linked, with_component
 from tillbook.llm.quantiser import ProductQuantiser, unit_vectors
 from tillbook.operators.joins import split_join
@@ -30,6 +29,8 @@ SAMPLES_PER_LIST = 8
 # Room for rounding when an approximate distance is compared with its bound.
 ROUNDING = 1e-6
 
+Model = Callable[[], ProductQuantiser]
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -75,9 +76,10 @@ def near_duplicate_vectors(
     distinct = comparable.groupBy("digest", "group", "vector", F.size("vector").alias("width"))
     points = settle(distinct.agg(F.min("row").alias("node"), F.count("*").alias("copies")))
 
-    model = rows.sparkSession.sparkContext.broadcast(_fit(points, sample_vectors, block_vectors))
+    quantiser = _fit(points, sample_vectors, block_vectors)
+    model = broadcast_model(rows.sparkSession, quantiser)
     radius = math.sqrt(2 - 2 * min_cosine)
-    reach = radius * min(1, probe_deviations / math.sqrt(model.value.centroids.shape[1]))
+    reach = radius * min(1, probe_deviations / math.sqrt(quantiser.centroids.shape[1]))
     index = settle(_index(points.drop("digest"), model, reach + ROUNDING))
     found = settle(_search(index, model, min_cosine, block_vectors))
     groups = linked_groups(found.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
@@ -109,13 +111,13 @@ def _fit(points: DataFrame, sample_vectors: int, list_vectors: int) -> ProductQu
     return ProductQuantiser.fit(_matrix(sample), lists)
 
 
-def _index(points: DataFrame, model: Broadcast, reach: float) -> DataFrame:
+def _index(points: DataFrame, model: Model, reach: float) -> DataFrame:
     """Add each vector's list, codes and quantisation error, and the lists that it probes."""
     added = StructType.fromDDL("list long, codes binary, error double, probes array<long>")
     schema = StructType([*points.schema, *added])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        quantiser = model.value
+        quantiser = model()
         for step in in_steps(batches):
             vectors = (unit_vectors(vector.values.to_numpy()) for vector in step["vector"])
             projected = np.array(list(map(quantiser.project, vectors)))
@@ -127,7 +129,7 @@ def _index(points: DataFrame, model: Broadcast, reach: float) -> DataFrame:
     return points.mapInArrow(encode, schema)
 
 
-def _search(index: DataFrame, model: Broadcast, min_cosine: float, block: int) -> DataFrame:
+def _search(index: DataFrame, model: Model, min_cosine: float, block: int) -> DataFrame:
     """For each tile and linked ``node``: its ``links`` there, and an ``anchor`` that they reach."""
     entries = index.withColumn("visit", F.explode(F.array_append("probes", F.lit(None))))
     is_query = F.col("visit").isNotNull()
@@ -143,7 +145,7 @@ def _search(index: DataFrame, model: Broadcast, min_cosine: float, block: int) -
     tile = F.explode(F.when(is_query, along_row).otherwise(down_column))
     tiles = split_join(entries, cells.where(columns > 0), CELL).withColumn("tile", tile)
     return tiles.groupBy(*CELL, "tile").applyInArrow(
-        lambda entries: _search_tile(entries, model.value, min_cosine),
+        lambda entries: _search_tile(entries, model(), min_cosine),
         "node long, links long, anchor long",
     )
 

@@ -1,6 +1,7 @@
 """Reading corpus tables, keeping intermediate results, and carrying a caller's columns along."""
 
 from collections.abc import Callable, Iterator, Mapping
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillbook.operators.joins import JoinType
 from tillbook.operators.sizes import planned_bytes
 from tillbook.session import store
 
+Model = TypeVar("Model")
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Between these sizes a Parquet file is worth several cores, yet is usually a single row group.
 UNSPLITTABLE_BYTES = range(256 << 10, 128 << 20)
@@ -72,6 +75,15 @@ def unpack_row(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return rows.select(*named.values())
 
 
+def broadcast_model(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a dataclass of arrays, and return the function by which tasks get it.
+
+    Only its fields are sent, since executors may be unable to import its class by name.
+    """
+    kind, fields = type(model), spark.sparkContext.broadcast(vars(model))
+    return lambda: kind(**fields.value)
+
+
 def in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Slices of batches that are small enough to be turned into Python objects."""
     for batch in batches:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import (
+    broadcast_model,
     document_key,
     join_wide,
     map_texts,
@@ -130,9 +131,9 @@ def _verdicts(
     if len(set(targets)) == 2:
         share = class_sizes[True] / sum(class_sizes.values())
         fitted = TextCnn.fit(sample["text"].to_pylist(), targets, share)
-        model = documents.sparkSession.sparkContext.broadcast(fitted)
+        model = broadcast_model(documents.sparkSession, fitted)
         scores = map_texts(
-            texts, lambda text: (model.value.score(text.decode(errors="replace")),), "score double"
+            texts, lambda text: (model().score(text.decode(errors="replace")),), "score double"
         )
     else:
         logger.warning("the labels lack toxic or clean examples, so nothing counts as toxic")
