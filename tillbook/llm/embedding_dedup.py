@@ -49,7 +49,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or hold null or non-finite values, link with nothing, and
     vectors of different lengths never link. Repeated rows link with each other and get the same
-    result. A row with a null id links too, but is never kept. Other columns are ignored.
+    result. A row with a null id links too, but is never kept. An empty table stays empty, and other
+    columns are ignored.
 
     Args:
         group_column: If given, rows are compared only where it is equal and not null.

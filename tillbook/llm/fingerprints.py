@@ -31,7 +31,8 @@ def compare_versions(
 
     Adds ``old_fingerprint``, ``new_fingerprint`` and the fields of :func:`difference`, replacing
     columns of those names. Null, empty and blank texts have no paragraphs and equal fingerprints.
-    Long texts count whole. Each row stands alone, so repeated rows get equal results.
+    Long texts count whole. Each row stands alone, so repeated rows get equal results and an empty
+    table stays empty.
     """
     old, new = F.col("old"), F.col("new")
     sketched = [sketch(F.col(old_column)).alias("old"), sketch(F.col(new_column)).alias("new")]

@@ -64,7 +64,8 @@ def page_records(
     Of pages with equal payloads of ``revisit_from_bytes`` or more, the one with the largest id is a
     response. The others are revisits, which refer to it and hold no payload. Null html is an empty
     payload, a null url is ``about:blank``, and a null id counts as the smallest. Repeated rows give
-    equal records. Other columns are ignored. Records are dated ``captured_at``, or else now.
+    equal records, a long page just more chunks, and an empty table none. Other columns are ignored.
+    Records are dated ``captured_at``, or else now.
     """
     payload = F.col("payload")
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\r\n\t]", "")
@@ -144,7 +145,12 @@ def write_archives(chunks: DataFrame, folder: str, in_order: bool = False) -> Da
                     cuts.append(sink.tell())
                 _write_record(opening, rows, sink)
             cuts.append(sink.tell())
-        files.move(unfinished, f"{base}/{name}")
+        # Another attempt's file has the same records, but perhaps in another order. It must stay.
+        if (earlier := files.get_file_info(f"{base}/{name}")).is_file:
+            files.delete_file(unfinished)
+            cuts = [0, earlier.size]
+        else:
+            files.move(unfinished, f"{base}/{name}")
         paths = [f"{folder.rstrip('/')}/{name}"] * (len(cuts) - 1)
         yield pa.record_batch({"path": paths, "start": cuts[:-1], "end": cuts[1:]})
 
