@@ -19,27 +19,42 @@ from tillbook.llm.vocabularies import vocabulary_file
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the table ``labels``, rejects."""
+    """Drop the documents that a classifier, trained on the table ``labels``, rejects.
+
+    Null texts are scored as empty ones, repeated rows alike, and a score at the threshold rejects.
+    """
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and the documents that had nothing else. Null and empty texts stay."""
+    """Drop recurring lines, and the documents that had nothing else.
+
+    The smallest id keeps each line. Null and empty texts stay, and repeated rows count once.
+    """
     return _recounted(remove_recurring_lines(docs, drop_emptied=True, count_column=None))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Of repeated rows one stays. Null ids come last, and texts without words all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that disclose it. Every document stays."""
+    """Mask personal data and the terms that disclose it.
+
+    Every row stays. Null and empty texts are unchanged, and equal texts are treated alike.
+    """
     return _recounted(sanitise(docs, spans_column=None))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ids, each with its place in a sequence of 2048."""
+    """Cut the documents into pieces of token ids, each with its place in a sequence of 2048.
+
+    A null or empty text is one piece with only the end id. Repeated rows each get their places.
+    """
     return pack(cut_pieces(docs, vocabulary_file(WORD_VOCABULARY), by_word=True))
 
 
@@ -55,8 +70,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``.
 
-    Each stage treats nulls, empty and long texts, ties, repeated rows and empty tables as its
-    operator does. All but the last return exactly the columns that they were given.
+    Every stage takes long texts whole, allows nulls in any column, and leaves an empty table empty.
+    All but the last return exactly the columns that they were given, whatever their names.
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
