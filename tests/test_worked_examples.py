@@ -407,6 +407,66 @@ def stream_expired_bookings():
     return bookings([late, *others, late]), [(*late, NOON, 1)] * 2
 
 
+@example
+def deal_booking_history():
+    used = deal(status="completed")
+    log = [
+        *[(1, "update", *used, 50)] * 2,
+        (2, "delete", 1, *[None] * 6, 40),  # the clock ran behind
+        (3, "UPDATE", *used, 60),
+        (4, "insert", *deal(), None),
+        (5, "delete", 9, *[None] * 6, 70),
+    ]
+    return {**bookings([deal(), deal(), deal(key=None)]), "deal_booking_changes": log}, [
+        (*deal(key=None), None, None, None, None, None, True),
+        *[(*deal(), None, None, 1, 50, "update", False)] * 2,
+        (*used, 1, 50, 2, 40, "delete", False),
+        (*deal(), 4, None, None, None, None, True),
+    ]
+
+
+@example
+def monthly_facts_as_of():
+    midnight = (DAY_END + 1) * 1000
+    log = [
+        (1, "update", *deal(status="completed"), None),
+        (2, "insert", *deal(AUGUST_END * 1000, key=4), midnight - 1),
+        (3, "delete", 2, *[None] * 6, midnight),
+    ]
+    tables = bookings([deal(), deal(key=2), deal(midnight, key=3)])
+    expected = [(1, 10, 1, 100, 1, 0, 1, 0, AUGUST_END), (1, 10, 1, 100, 2, 1, 1, 1, MONTH_END)]
+    return {**tables, "deal_booking_changes": log}, expected
+
+
+@example
+def concurrent_merchant_refresh():
+    requests = [
+        (1, "daily_deal", 1, NOON - 1),
+        (2, "daily_deal", 1, NOON),
+        (3, "daily_deal", 2, NOON - 1),
+        (4, "daily_reservation", -1, DAY_END),
+        (5, "monthly_deal", 3, DAY_END),
+    ]
+    deals = [deal(), deal(NOON_MS + 1), deal(business=2), deal(business=3)]
+    return {**bookings(deals, [visit(business=-1), visit()]), "report_requests": requests}, [
+        ("deal", 1, 10, 100, 1, 1, 0, *[None] * 5, 1, 0, DAY_END),
+        ("reservation", -1, 10, 500, 1, 1, 0, 1, 0, 0, 0, 0, 1, 0, DAY_END),
+    ]
+
+
+@example
+def database_fact_reports():
+    blocking_later = (1, "insert", *deal(NOON_MS + 30 * DAY_MS, key=2, offer=200), None)
+    log = [blocking_later, (2, "update", *deal(status="completed"), None)]
+    coffee, table = (("North", title, "Harbour", "Alpha") for title in ("Coffee", "Table for two"))
+    reserved = (500, 0, 10, 1, 0, 1, 0, 0, 0, 0, 1, 0, *table)
+    return {**bookings([deal()], [visit()]), "deal_booking_changes": log}, [
+        ("daily_reservation", 1, DAY_END, *reserved),
+        ("monthly_deal", 1, MONTH_END, 100, 0, 10, 1, 1, *[None] * 5, 1, 1, *coffee),
+        ("monthly_reservation", 1, MONTH_END, *reserved),
+    ]
+
+
 def comparable(value):
     if isinstance(value, float):
         return round(value, 9)

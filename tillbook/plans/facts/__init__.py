@@ -1,5 +1,6 @@
 """Jobs that build the four fact tables and keep them up to date."""
 
+from tillbook.plans.facts.as_of import monthly_facts_as_of
 from tillbook.plans.facts.backfill import fact_backfill, monthly_fact_append
 from tillbook.plans.facts.builds import (
     daily_deal_facts,
@@ -23,6 +24,7 @@ __all__ = [
     "monthly_fact_append",
     "daily_slice_replace",
     "incremental_monthly_refresh",
+    "monthly_facts_as_of",
     "concurrent_merchant_refresh",
     "compact_facts",
     "repair_monthly_facts",
