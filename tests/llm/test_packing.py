@@ -91,3 +91,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, by_word):
             expected.append((key, start // 64, start, len(piece), piece.tobytes()))
     found = cut_pieces(with_clashes(table(spark, documents)), path, capacity=64, by_word=by_word)
     assert rows(found) == in_order(expected)
+
+
+def test_a_tokenizer_that_keeps_white_space_is_not_applied_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        cut_pieces(table(spark, []), vocabulary_file("byte_bpe_50k.json"), by_word=True)

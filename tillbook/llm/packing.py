@@ -8,9 +8,10 @@ is optimal. The others exchange their unfilled sequences, whose pieces are packe
 
 import logging
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,8 @@ TOKEN = np.dtype("<u4")
 BLOCK_BYTES = 40 << 20
 WORDS_PER_CALL = 256
 PIECES_PER_BATCH = 1024
+# A Latin letter before ASCII punctuation that can belong to no contraction or special token.
+PUNCTUATED = r"([A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:;?@])"
 ROUNDING_ORDERS = range(1, 21)
 PLACEMENT = (
     "item long, length long, sequence_id long, offset long, partition long,"
@@ -54,16 +57,21 @@ def cut_pieces(
     Repeated rows and rows with a null id are cut like any other. Other columns are ignored.
 
     Args:
-        by_word: Tokenize each distinct word once, which is several times faster. This gives the
-            same ids only with a tokenizer that splits at white space and drops it.
+        by_word: Tokenize each distinct word once, which is several times faster. It is for BPE
+            tokenizers that mark word ends, ignore case and white space, and split punctuation from
+            letters. Others are refused.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    if by_word and not _works_by_word(Tokenizer.from_str(definition)):
+        raise ValueError(f"{tokenizer_file} cannot be applied word by word")
     texts = documents.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     schema = StructType().add(id_column, texts.schema["id"].dataType).add("piece", "integer")
     schema = schema.add("start", "long").add("length", "long").add("tokens", "binary")
     arrow_schema, tokenize = to_arrow_schema(schema), _word_by_word if by_word else _text_by_text
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        # A task has one core, so the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = None
         for block in _blocks(batches):
             tokenizer = tokenizer or _unlimited(Tokenizer.from_str(definition))
@@ -236,18 +244,53 @@ def _text_by_text(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Iterator[list
     return (tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts)
 
 
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    probe = pa.chunked_array([[" Two  words,\nthen more... It's 42! "]])
+    if not getattr(_unlimited(tokenizer).model, "end_of_word_suffix", None):
+        return False
+    return next(_word_by_word(tokenizer, probe)).tolist() == next(_text_by_text(tokenizer, probe))
+
+
 def _word_by_word(tokenizer: Tokenizer, texts: pa.ChunkedArray) -> Iterator[np.ndarray]:
     """The ids of each text, put together from those of the distinct words of all of them."""
+    chunks, text_cuts = _distinct_parts(texts.combine_chunks())
+    spaced = pc.replace_substring_regex(chunks.dictionary, PUNCTUATED, r"\1 \2")
+    parts = pc.ascii_split_whitespace(spaced)
+    words = parts.values
+    words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words).dictionary_encode()
+    spelled = _encode_words(tokenizer, words.dictionary).take(words.indices)
+    of_chunk = pa.LargeListArray.from_arrays(spelled.offsets.take(parts.offsets), spelled.values)
+    for start, end in pairwise(text_cuts):
+        yield of_chunk.take(chunks.indices[start:end]).values.to_numpy()
+
+
+def _distinct_parts(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """What white space separates in some texts, and where in that list each text begins."""
     split = pc.ascii_split_whitespace(texts)
-    word_counts = pc.list_value_length(split).to_numpy()
-    words = pc.list_flatten(split).dictionary_encode().combine_chunks()
-    del split
-    encoded = []
-    for first in range(0, len(words.dictionary), WORDS_PER_CALL):
-        some = words.dictionary.slice(first, WORDS_PER_CALL).to_numpy(False).tolist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        encoded.append(pa.LargeListArray.from_arrays(cuts, np.array(encoding.ids, TOKEN)))
-    ids_of_word = pa.concat_arrays(encoded)
-    for end, count in zip(np.cumsum(word_counts), word_counts):
-        yield ids_of_word.take(words.indices.slice(end - count, count)).values.to_numpy()
+    return split.values.dictionary_encode(), split.offsets.to_numpy()
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.LargeListArray:
+    """The ids of each word.
+
+    Words of letters alone are encoded many to a text, which is fastest, and told apart by the marks
+    of their ends. For the others, the tokenizer has to track which word each id came from.
+    """
+    vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(some: list[str]) -> pa.LargeListArray:
+        if all(map(str.isalpha, some)):
+            (joined,) = tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(joined.ids, TOKEN)
+            if len(ends := np.flatnonzero(ends_word[ids])) == len(some):
+                return pa.LargeListArray.from_arrays(np.append(0, ends + 1), ids)
+        tracked = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        cuts = np.searchsorted(tracked.word_ids, np.arange(len(some) + 1))
+        return pa.LargeListArray.from_arrays(cuts, np.array(tracked.ids, TOKEN))
+
+    order = np.argsort(pc.utf8_is_alpha(words), kind="stable")
+    calls = np.array_split(order, math.ceil(len(order) / WORDS_PER_CALL))
+    encoded = [encode(words.take(call).to_numpy(False).tolist()) for call in calls]
+    return pa.concat_arrays(encoded).take(np.argsort(order, kind="stable"))
