@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import indexes
-from tillbook.llm.frames import document_key, map_texts, settle, unpack_row, whole_row
+from tillbook.llm.frames import document_key, join_wide, map_texts, settle, unpack_row, whole_row
 from tillbook.llm.groups import linked_groups, with_component
 from tillbook.operators.joins import split_join
 
@@ -109,7 +109,7 @@ def drop_near_duplicates(
     surplus = settle(counted.where(~F.col("stays") | (F.col("count") > 1)))
 
     rows = documents.select(whole_row(), document_key(id_column, text_column).alias("document"))
-    kept = split_join(rows, surplus.select(document), ["document"], "left_anti")
+    kept = join_wide(rows, surplus.select(document), "document", "left_anti")
     repeated = surplus.where("stays").select(document)
     if not repeated.isEmpty():
         copies = split_join(rows, repeated, ["document"], "left_semi")
@@ -139,12 +139,14 @@ def _members(
     texts = documents.select(
         document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text")
     )
-    outlines = settle(_outlines(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
+    outlines = _outlines(texts, similarity)
+    outlines = settle(outlines.withColumn("row", F.monotonically_increasing_id()))
     has_words = F.col("size") > 0
     nodes = settle(outlines.where(has_words).groupBy("digest").agg(F.min("row").alias("node")))
     distinct = outlines.withColumnRenamed("row", "node")
-    hopeful = settle(_screened(split_join(distinct, nodes.select("node"), ["node"], "left_semi")))
-    sets = settle(_sets(split_join(texts, hopeful, ["document"]).drop("document"), similarity))
+    hopeful = settle(_screened(join_wide(distinct, nodes.select("node"), "node")))
+    hopeful = join_wide(texts, hopeful, "document").dropDuplicates(["document"])
+    sets = settle(_sets(hopeful.select("node", "text"), similarity))
     groups = _join(sets, similarity)
 
     rows = outlines.select("document", "size", "digest", "row")
@@ -242,7 +244,7 @@ def _proposals(
 
     def propose(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
-        nodes, components, counts = (rows[name].to_numpy() for name in ("node", "component", "size"))
+        nodes, components, counts = (rows[c].to_numpy() for c in ("node", "component", "size"))
         overlaps = overlap_bounds(rows["bitmap"].to_pylist(), counts)
         unions = np.add.outer(counts, counts) - overlaps
         possible = 100 * overlaps >= similarity.percent * unions
@@ -262,7 +264,7 @@ def _tiles_of_entry(spanning: bool) -> Column:
         others = F.filter(F.array(block - 1, block + 1), lambda other: other.between(0, blocks - 1))
     else:
         others = F.array_remove(indexes(F.when(in_largest, mixed).otherwise(blocks)), block)
-    return F.transform(others, lambda other: F.least(block, other) * blocks + F.greatest(block, other))
+    return F.transform(others, lambda it: F.least(block, it) * blocks + F.greatest(block, it))
 
 
 def _heaviest_forest(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -278,9 +280,8 @@ def _heaviest_forest(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose sorted arrays really overlap enough."""
-    arrays = sets.select("node", "shingles")
-    pairs = split_join(pairs, arrays.toDF("b", "right"), ["b"])
-    pairs = split_join(pairs, arrays.toDF("a", "left"), ["a"])
+    arrays = sets.select("node", "shingles").hint("merge")
+    pairs = pairs.join(arrays.toDF("b", "right"), "b").join(arrays.toDF("a", "left"), "a")
 
     def is_link(left: pa.ListScalar, right: pa.ListScalar) -> bool:
         one, other = left.values.to_numpy(), right.values.to_numpy()
