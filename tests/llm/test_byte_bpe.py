@@ -19,6 +19,7 @@ TEXTS = [
     "Größe, naïveté, 你好世界, 🙂🙂, <|endoftext|>",
     "\x00\x1c\x1f \x85\xa0 　x﻿",
     "a" * 255 + " " + "=" * 254 + " " + "b" * 255,
+    "a" * 254 + " " + "=" * 253,
     "ab" * 20_000,
     " " * 3000 + "".join(DRAW.choices("etaoinshr", k=5000)),
     prose(20_000, seed=1),

@@ -10,7 +10,6 @@ once beforehand and sent to all tasks. That saves time and changes no result.
 
 import base64
 import heapq
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from itertools import count
@@ -20,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -32,16 +32,17 @@ from tillbook.operators.sizes import planned_bytes
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The fold takes quadratic time, so longer words are cut at their token boundaries beforehand.
-LONGEST_FOLDED_WORD = 255
-# In the fold a part is one integer: the rank of joining it to the next part, then its offset.
-OFFSET_RANGE = LONGEST_FOLDED_WORD + 1
+LONGEST_FOLDED_WORD = 254
+# In the fold a part is one integer: the rank of joining it to the next part, then where it starts.
+START_BITS = 8
 NO_MERGE = (1 << 23) - 1
-# Spark searches a map entry by entry, so the rank map is an array of maps of about this size.
-RANKS_PER_BUCKET = 4
+# The seed of Spark's function xxhash64.
+HASH_SEED = 42
 # The stored size of the texts in which common words are looked for, and the longest such word.
 COMMON_SAMPLE_BYTES = 32 << 20
 LONGEST_COMMON_WORD = 32
-
+# What a row adds to a block even when its text is empty.
+ROW_CHARACTERS = 64
 NO_WORDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())}).empty_table()
 
 RankLookup = Callable[[Column], Column]
@@ -54,7 +55,7 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each single byte")
         if max(ranks.values()) >= NO_MERGE or max(map(len, ranks)) > LONGEST_FOLDED_WORD:
-            raise ValueError(f"ranks must be below {NO_MERGE}, tokens below {OFFSET_RANGE} bytes")
+            raise ValueError("the vocabulary has too high a rank or too long a token")
         self.ranks = dict(ranks)
 
     @classmethod
@@ -64,16 +65,24 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def with_rank_map(self, body: Callable[[RankLookup], Column]) -> Column:
-        """``body(rank_of)``, where ``rank_of`` gives a byte string's rank, or null for no token."""
-        size = len(self.ranks) // RANKS_PER_BUCKET
-        buckets: list[dict[str, int]] = [{} for _ in range(size)]
+        """``body(rank_of)``, where ``rank_of`` gives a byte string's rank, or null for no token.
+
+        Spark searches a map entry by entry. So the rank map is keyed by the tokens' 64-bit hashes,
+        and split by their last bits into an array of tiny maps.
+        """
+        mask = (1 << (len(self.ranks).bit_length() - 2)) - 1
+        buckets: list[dict[int, int]] = [{} for _ in range(mask + 1)]
         for piece, rank in self.ranks.items():
-            buckets[zlib.crc32(piece) % size][piece.hex().upper()] = rank
+            key = int.from_bytes(xxhash.xxh64_digest(piece, HASH_SEED), signed=True)
+            buckets[key & mask][key] = rank
 
         def lookup_in(table: Column) -> RankLookup:
-            return lambda piece: table[(F.crc32(piece) % size).cast("int")][F.hex(piece)]
+            def rank_by_hash(key: Column) -> Column:
+                return table[key.bitwiseAND(mask).cast("int")][key]
 
-        literal = constant(buckets, "array<map<string,int>>")
+            return lambda piece: let(F.xxhash64(piece), rank_by_hash)
+
+        literal = constant(buckets, "array<map<string,int>>").cast("array<map<long,int>>")
         return let(literal, lambda table: body(lookup_in(table)))
 
 
@@ -132,42 +141,52 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def _fold(word: Column, rank_of: RankLookup) -> Column:
-    """The ids of 1 to 255 bytes: join the leftmost pair of lowest rank until none is a token."""
-    length, unmergeable = F.length(word), NO_MERGE * OFFSET_RANGE
+    """The ids of a short word: join the leftmost pair of lowest rank until no pair is a token."""
+    length, unmergeable = F.length(word), NO_MERGE << START_BITS
+
+    def start_of(part: Column) -> Column:
+        return part.bitwiseAND((1 << START_BITS) - 1)
 
-    def offset(part: Column) -> Column:
-        return part.bitwiseAND(LONGEST_FOLDED_WORD)
+    def part_at(start: Column, pair_length: Column | int) -> Column:
+        rank = F.coalesce(rank_of(F.substring(word, start, pair_length)), F.lit(NO_MERGE))
+        return F.shiftleft(rank, START_BITS).bitwiseOR(start)
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return let(F.substring(word, start + 1, end - start), rank_of)
+    def without(parts: Column, gone: Column) -> Column:
+        """Join the part at index ``gone`` to the one before, and rank the two new pairs."""
 
-    def part_at(start: Column, pair_end: Column) -> Column:
-        return F.coalesce(rank_between(start, pair_end) * OFFSET_RANGE, F.lit(unmergeable)) + start
+        def reranked(part: Column, index: Column) -> Column:
+            pair_end = start_of(F.get(parts, index + 3))
+            return let(start_of(part), lambda start: part_at(start, pair_end - start))
 
-    def join_at(parts: Column, at: Column) -> Column:
-        def updated(part: Column, index: Column) -> Column:
-            reranked = part_at(offset(part), offset(F.get(parts, index + 3)))
-            return F.when((index > at) | (index < at - 1), part).otherwise(reranked)
+        def updated_from(first: Column) -> Column:
+            def updated(part: Column, index: Column) -> Column:
+                untouched = (index >= gone) | (index < first)
+                return F.when(untouched, part).otherwise(reranked(part, index))
 
-        return F.transform(F.array_remove(parts, parts[at + 1]), updated)
+            return F.transform(F.array_remove(parts, parts[gone]), updated)
+
+        return let(gone - 2, updated_from)
 
     def merge_once(parts: Column, _step: Column) -> Column:
-        best = (F.array_position(parts, F.array_min(parts)) - 1).cast("int")
-        return let(
-            best, lambda at: F.when(parts[at] < unmergeable, join_at(parts, at)).otherwise(parts)
-        )
+        def merged(best: Column) -> Column:
+            following = F.array_position(parts, best).cast("int")
+            finished = F.when(best >= unmergeable, parts)
+            return finished.otherwise(let(following, lambda gone: without(parts, gone)))
+
+        return let(F.array_min(parts), merged)
 
     def ids_of(parts: Column) -> Column:
-        return F.transform(
-            F.slice(parts, 2, length),
-            lambda following, index: rank_between(offset(parts[index]), offset(following)),
-        )
+        def token(following: Column, index: Column) -> Column:
+            start = start_of(parts[index])
+            return rank_of(F.substring(word, start, start_of(following) - start))
+
+        return F.transform(F.array_remove(parts, parts[0]), token)
 
     def single_byte(start: Column) -> Column:
-        return F.when(start + 2 <= length, part_at(start, start + 2)).otherwise(start + unmergeable)
+        return F.when(start < length, part_at(start, 2)).otherwise(start + unmergeable)
 
     # One more part than there are bytes marks the end of the word.
-    single_bytes = F.transform(F.sequence(F.lit(0), length), single_byte)
+    single_bytes = F.transform(F.sequence(F.lit(1), length + 1), single_byte)
     folded = F.aggregate(F.array_repeat(F.lit(0), length - 2), single_bytes, merge_once, ids_of)
     return let(rank_of(word), lambda rank: F.when(rank.isNull(), folded).otherwise(F.array(rank)))
 
@@ -189,65 +208,52 @@ def _blocks(
     shared = texts.sparkSession.sparkContext.broadcast((vocabulary.ranks, known))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words, block = regex.compile(pattern).findall, None
+        find_words, (ranks, common) = regex.compile(pattern).findall, shared.value
+        ids, words, size = [], [], 0
         for batch in batches:
-            for key, value in zip(batch["id"].to_pylist(), batch["text"]):
+            for key, value in zip(batch["id"], batch["text"]):
                 text = value.as_buffer().to_pybytes().decode(errors="replace")
-                block = block or _Block(batch["id"].type)
-                block.add(key, find_words(text, concurrent=False), len(text))
-                if block.characters >= characters:
-                    yield block.as_row(*shared.value)
-                    block = None
-        if block:
-            yield block.as_row(*shared.value)
+                ids.append(key)
+                words.append(pa.array(find_words(text, concurrent=False), pa.binary()))
+                if (size := size + len(text) + ROW_CHARACTERS) >= characters:
+                    yield _block(ids, words, ranks, common)
+                    ids, words, size = [], [], 0
+        if ids:
+            yield _block(ids, words, ranks, common)
 
     columns = "texts array<array<int>>, words array<binary>, known array<array<int>>"
     schema = StructType.fromDDL(columns).add("ids", ArrayType(texts.schema["id"].dataType))
     return texts.mapInArrow(split, schema)
 
 
-class _Block:
-    """Texts that share one numbering of their words."""
-
-    # What a row costs even when its text is empty.
-    ROW_CHARACTERS = 16
-
-    def __init__(self, id_type: pa.DataType):
-        self.id_type = id_type
-        self.numbers: dict[str, int] = defaultdict(count().__next__)
-        self.ids: list = []
-        self.texts: list[np.ndarray] = []
-        self.characters = 0
-
-    def add(self, key: object, words: list[str], characters: int) -> None:
-        self.ids.append(key)
-        self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
-        self.characters += characters + self.ROW_CHARACTERS
-
-    def as_row(self, ranks: Mapping[bytes, int], known: pa.Table) -> pa.RecordBatch:
-        words, texts = list(map(str.encode, self.numbers)), self.texts
-        if max(map(len, words), default=0) > LONGEST_FOLDED_WORD:
-            words, texts = _without_long_words(words, texts, ranks)
-        spelled = pa.array(words, pa.binary())
-        columns = {
-            "texts": pa.array(texts, pa.list_(pa.int32())),
-            "words": spelled,
-            "known": known["ids"].take(pc.index_in(spelled, known["word"])).combine_chunks(),
-            "ids": pa.array(self.ids, self.id_type),
-        }
-        return pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()}
-        )
+def _block(
+    ids: list[pa.Scalar], texts: list[pa.Array], ranks: Mapping[bytes, int], common: pa.Table
+) -> pa.RecordBatch:
+    numbered = pa.concat_arrays(texts).dictionary_encode()
+    words = numbered.dictionary
+    numbers = pa.ListArray.from_arrays(np.cumsum([0, *map(len, texts)]), numbered.indices)
+    if pc.binary_length(words).to_numpy().max(initial=0) > LONGEST_FOLDED_WORD:
+        words, numbers = _without_long_words(words, numbers, ranks)
+    # The block has fewer words, so those are the ones to put into a hash table.
+    in_block = pc.index_in(common["word"], words).fill_null(len(words)).to_numpy()
+    rows = np.full(len(words) + 1, -1)
+    rows[in_block] = np.arange(len(in_block))
+    known = common["ids"].take(np.ma.masked_less(rows[:-1], 0)).combine_chunks()
+    columns = {"texts": numbers, "words": words, "known": known, "ids": pa.array(ids)}
+    return pa.record_batch(
+        {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in columns.items()}
+    )
 
 
 def _without_long_words(
-    words: list[bytes], texts: list[np.ndarray], ranks: Mapping[bytes, int]
-) -> tuple[list[bytes], list[np.ndarray]]:
+    words: pa.Array, texts: pa.ListArray, ranks: Mapping[bytes, int]
+) -> tuple[pa.Array, pa.ListArray]:
     """Renumber a block so that each word too long to fold stands as the run of its tokens."""
     numbers: dict[bytes, int] = defaultdict(count().__next__)
-    cut = (_tokens(word, ranks) if len(word) > LONGEST_FOLDED_WORD else [word] for word in words)
-    runs = pa.array(([numbers[piece] for piece in run] for run in cut), pa.list_(pa.int32()))
-    return list(numbers), [runs.take(text).flatten().to_numpy() for text in texts]
+    cut = (_tokens(w, ranks) if len(w) > LONGEST_FOLDED_WORD else [w] for w in words.to_pylist())
+    runs = pa.array([[numbers[piece] for piece in run] for run in cut], texts.type)
+    renumbered = [runs.take(text.values).flatten().to_numpy() for text in texts]
+    return pa.array(list(numbers), pa.binary()), pa.array(renumbered, texts.type)
 
 
 def _tokens(word: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:

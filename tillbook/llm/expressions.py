@@ -9,8 +9,11 @@ from pyspark.sql.types import DataType
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once. Spark shares no subexpression in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """``body(value)``, with ``value`` computed once. Spark shares no subexpression in a lambda.
+
+    A fold over nothing hands its start value straight to its last step, and allocates nothing.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def constant(value: list | dict, data_type: DataType | str) -> Column:
