@@ -1,12 +1,13 @@
 """The "toxic" words here are harmless ones, made up for the tests."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 
 from tests.llm.corpus import CLASHING, records, table, with_clashes, words
 from tests.support import rows
-from tillbook.llm import text_cnn
+from tillbook.llm import text_cnn, toxicity
 from tillbook.llm.toxicity import Training, calibrate, drop_toxic, score_toxicity
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -39,6 +40,16 @@ def test_held_out_and_odd_texts_are_classified(spark):
     assert rejected == {n for n in range(900) if n % 8 < 2} | {None, 1003}
 
 
+def test_the_sample_keeps_to_its_bounds(spark, monkeypatch):
+    fit, samples = text_cnn.TextCnn.fit, []
+    monkeypatch.setattr(toxicity, "TextCnn", Mock(fit=lambda *a: samples.append(a) or fit(*a)))
+    documents = [(n, "grumph" if n % 2 else text_with([], seed=n), None) for n in range(200)]
+    labels = table(spark, [(n, n % 2) for n in range(200)], LABELS)
+    score_toxicity(table(spark, documents, DOCUMENTS), labels, Training(20, max_example_bytes=5000))
+    ((_, targets, share),) = samples
+    assert (targets.count(True), targets.count(False), share) == (20, 10, 0.5)
+
+
 def test_without_both_classes_every_row_stays(spark):
     documents = with_clashes(table(spark, corpus()[:5], DOCUMENTS))
     kept = drop_toxic(documents, table(spark, [(0, 1)], LABELS))

@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 WORD = re.compile(r"\w+")
 BUCKET_BITS = 20
-STEM_LENGTHS = (4, 5)
+STEM_LENGTHS = (3, 4, 5, 6)
 DIMENSIONS = 8
 FILTER_WIDTHS = np.repeat([1, 2, 3], 8)
 SPAN = int(FILTER_WIDTHS.max())

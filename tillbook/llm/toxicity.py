@@ -6,9 +6,10 @@ then set, for each language, the threshold that separates their scores best.
 """
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.frames import (
@@ -22,7 +23,7 @@ from tillbook.llm.frames import (
     whole_row,
 )
 from tillbook.llm.text_cnn import TextCnn
-from tillbook.operators.joins import split_join
+from tillbook.operators.joins import split_join, union_all
 
 logger = logging.getLogger(__name__)
 
@@ -151,15 +152,21 @@ def _examples(
     texts: DataFrame, marks: DataFrame, class_sizes: dict[bool, int], training: Training
 ) -> DataFrame:
     """The labelled texts to fit on, drawn by a hash of their ids until a class is at its bound."""
-    toxic, draw = F.col("toxic"), F.pmod(F.xxhash64("id"), F.lit(HASH_RANGE)) / HASH_RANGE
-    class_size = F.when(toxic, class_sizes.get(True, 0)).otherwise(class_sizes.get(False, 0))
-    eligible = (draw < 1 - 1 / CALIBRATION_FOLDS) & (draw * class_size < 2 * training.max_examples)
-    in_order = Window.partitionBy(toxic).orderBy("draw")
-    drawn = marks.where(eligible).withColumn("draw", draw)
-    drawn = drawn.withColumn("number", F.row_number().over(in_order))
-    drawn = drawn.where(F.col("number") <= training.max_examples)
-
-    size = F.octet_length("text")
-    found = texts.where(size <= training.max_example_bytes).join(F.broadcast(drawn), "id")
-    found = found.withColumn("fits", F.sum(size + 1).over(in_order) <= training.max_example_bytes)
-    return settle(found.where("fits").select("id", "draw", "toxic", "text"))
+    toxic, draw = F.col("toxic"), F.col("draw")
+    marks = marks.withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(HASH_RANGE)) / HASH_RANGE)
+
+    def drawn(label: bool) -> DataFrame:
+        ample = 2 * training.max_examples / class_sizes.get(label, 1)
+        eligible = marks.where((toxic == label) & (draw < min(ample, 1 - 1 / CALIBRATION_FOLDS)))
+        return eligible.orderBy(draw).limit(training.max_examples)
+
+    size = F.octet_length("text") + 1
+    ids = F.broadcast(union_all(map(drawn, (True, False))))
+    found = settle(texts.where(size <= training.max_example_bytes).join(ids, "id"))
+    spent, last_draw = Counter(), {True: -1.0, False: -1.0}
+    for label, number, cost in sorted(found.groupBy(toxic, draw).agg(F.sum(size)).collect()):
+        spent[label] += cost
+        if spent[label] <= training.max_example_bytes:
+            last_draw[label] = number
+    affordable = draw <= F.when(toxic, last_draw[True]).otherwise(last_draw[False])
+    return found.where(affordable).select("id", "draw", "toxic", "text")
