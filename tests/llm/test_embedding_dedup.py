@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import components, table, with_clashes
 from tests.support import rows
@@ -25,10 +26,11 @@ def brute_force(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
     return [(n, linked[n].sum(), min(reach[n]), n == min(reach[n])) for n in range(len(labels))]
 
 
-def test_recall_is_high_and_far_enough_probes_are_exact(spark):
+@pytest.mark.parametrize("sample", [400, 40], ids=["one part", "several parts"])
+def test_recall_is_high_and_far_enough_probes_are_exact(spark, sample):
     vectors, labels = clustered(1500, 62), np.arange(1500) % 2
     embeddings = table(spark, zip(range(1500), vectors.tolist(), labels.tolist()), VECTORS)
-    settings = {"group_column": "label", "sample_vectors": 400, "block_vectors": 40}
+    settings = {"group_column": "label", "sample_vectors": sample, "block_vectors": 40}
     expected = brute_force(vectors, labels)
     assert rows(near_duplicate_vectors(embeddings, probe_deviations=8, **settings)) == expected
     found = rows(near_duplicate_vectors(embeddings, **settings))
@@ -36,12 +38,36 @@ def test_recall_is_high_and_far_enough_probes_are_exact(spark):
     assert sum(row[1] for row in found) >= 0.99 * sum(row[1] for row in expected)
 
 
-def test_table_distances_are_within_the_quantisation_error():
-    points = unit_vectors(clustered(400, 16))
-    quantiser = ProductQuantiser.fit(points[:200], lists=1)
-    _, codes, errors = quantiser.encode(points)
+@pytest.mark.parametrize("wanted", [1, 100, 1000])
+def test_table_distances_are_within_the_quantisation_error(wanted):
+    vectors = unit_vectors(clustered(400, 16))
+    quantiser = ProductQuantiser.fit(vectors[:200], lists=wanted)
+    points = quantiser.project(vectors)
+    lists, codes, errors = quantiser.encode(points)
     exact = np.linalg.norm(points[:, None] - points, axis=2)
-    assert np.all(np.abs(quantiser.distances(points, 0, codes) - exact) <= errors + 1e-6)
+    for number in np.unique(lists):
+        members = lists == number
+        estimates = quantiser.distances(points, number, codes[members])
+        assert np.all(np.abs(estimates - exact[:, members]) <= errors[members] + 1e-6)
+
+
+def test_lists_stay_short_when_the_corpus_outgrows_the_sample():
+    vectors = unit_vectors(np.random.default_rng(0).normal(size=(32_000, 16)))
+    for count in (500, 4000, 32_000):
+        quantiser = ProductQuantiser.fit(vectors[:256], lists=count // 20)
+        lists, _, _ = quantiser.encode(quantiser.project(vectors[:count]))
+        assert quantiser.centroids.shape[1] <= 32
+        assert np.bincount(lists)[lists].mean() < 40
+
+
+@pytest.mark.parametrize("width", [1, 2, 5, 24])
+def test_probes_as_far_as_a_neighbour_reach_its_list(width):
+    vectors = unit_vectors(clustered(300, width))
+    quantiser = ProductQuantiser.fit(vectors[:32], lists=200)
+    points = quantiser.project(vectors)
+    lists, _, _ = quantiser.encode(points)
+    for point, probed in zip(points, quantiser.probes(points, 0.2 + 1e-6), strict=True):
+        assert set(lists[np.linalg.norm(points - point, axis=1) <= 0.2]) <= set(probed)
 
 
 def test_odd_rows(spark):

@@ -25,7 +25,6 @@ from tillbook.llm.quantiser import ProductQuantiser, unit_vectors
 from tillbook.operators.joins import split_join
 
 CELL = ["group", "width", "list"]
-SAMPLES_PER_LIST = 8
 # Room for rounding when an approximate distance is compared with its bound.
 ROUNDING = 1e-6
 
@@ -57,8 +56,8 @@ def near_duplicate_vectors(
         probe_deviations: How far to probe. A neighbour at the threshold distance r lies about
             r / sqrt(d) away along any one of d axes; lists within this many times that are probed.
             From sqrt(d) on, the search is exact.
-        sample_vectors: The most vectors that the index is fitted on. It allows one list for every
-            eight of them, so raise it with the corpus. All rows are indexed.
+        sample_vectors: The most vectors that the index is fitted on. All rows are indexed, and the
+            number of lists follows the corpus, not the sample.
         block_vectors: About how many vectors make a list, and one side of a tile.
     """
     if not 0 < min_cosine <= 1:
@@ -80,7 +79,7 @@ def near_duplicate_vectors(
     quantiser = _fit(points, sample_vectors, block_vectors)
     model = broadcast_model(rows.sparkSession, quantiser)
     radius = math.sqrt(2 - 2 * min_cosine)
-    reach = radius * min(1, probe_deviations / math.sqrt(quantiser.centroids.shape[1]))
+    reach = radius * min(1, probe_deviations / math.sqrt(quantiser.width))
     index = settle(_index(points.drop("digest"), model, reach + ROUNDING))
     found = settle(_search(index, model, min_cosine, block_vectors))
     groups = linked_groups(found.select(F.col("node").alias("a"), F.col("anchor").alias("b")))
@@ -108,8 +107,7 @@ def _fit(points: DataFrame, sample_vectors: int, list_vectors: int) -> ProductQu
     lot = F.pmod(F.xxhash64("digest"), F.lit(count))
     drawn = (F.col("width") == width) & (lot < sample_vectors)
     sample = points.where(drawn).orderBy("digest").limit(sample_vectors).select("vector").toArrow()
-    lists = min(math.ceil(count / list_vectors), math.ceil(len(sample) / SAMPLES_PER_LIST))
-    return ProductQuantiser.fit(_matrix(sample), lists)
+    return ProductQuantiser.fit(_matrix(sample), math.ceil(count / list_vectors))
 
 
 def _index(points: DataFrame, model: Model, reach: float) -> DataFrame:
@@ -123,7 +121,7 @@ def _index(points: DataFrame, model: Model, reach: float) -> DataFrame:
             vectors = (unit_vectors(vector.values.to_numpy()) for vector in step["vector"])
             projected = np.array(list(map(quantiser.project, vectors)))
             lists, codes, errors = quantiser.encode(projected)
-            probes = list(map(np.flatnonzero, quantiser.probes(projected, reach)))
+            probes = quantiser.probes(projected, reach)
             columns = map(pa.array, (lists, [row.tobytes() for row in codes], errors, probes))
             yield pa.record_batch([*step.columns, *columns], names=schema.names)
 

@@ -1,6 +1,9 @@
 """The model behind an inverted-list index with product-quantised residuals.
 
-See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011).
+See Jégou, Douze and Schmid, "Product quantization for nearest neighbor search" (2011). A bounded
+sample supports only so many coarse centroids. Where a corpus needs more lists than that, the axes
+are dealt into parts with centroids of their own, and a list is one centroid of each part (Babenko
+and Lempitsky, "The inverted multi-index", 2012). So the lists multiply and the model stays small.
 """
 
 import math
@@ -10,46 +13,57 @@ import numpy as np
 
 SUBSPACE_WIDTH = 4
 CODES_PER_SUBSPACE = 64
+SAMPLES_PER_CENTROID = 8
 FITTING_PASSES = 6
+# Centroids that are closer count as this far apart, so rounding cannot put a border out of reach.
+LEAST_SPACING = 1e-6
 
 
 @dataclass(frozen=True)
 class ProductQuantiser:
-    """Coarse ``centroids``, and ``codebooks`` for each subspace of the residuals from them."""
+    """Coarse ``centroids`` for each part, and ``codebooks`` for each subspace of the residuals."""
 
     centroids: np.ndarray
     codebooks: np.ndarray
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int) -> "ProductQuantiser":
-        """Run k-means on unit vectors, and then on each subspace of what is left of them."""
-        subspaces = math.ceil(sample.shape[1] / SUBSPACE_WIDTH)
-        points = _resized(sample, subspaces * SUBSPACE_WIDTH)
-        centroids = _k_means(points, lists)
-        residuals = points - centroids[_squared_distances(points, centroids).argmin(-1)]
-        codebooks = [_k_means(part, CODES_PER_SUBSPACE) for part in _by_subspace(residuals)]
+        """Run k-means on the fewest parts that give about ``lists``, and then on the residuals."""
+        most, parts = max(2, math.ceil(len(sample) / SAMPLES_PER_CENTROID)), 1
+        while most**parts < lists and parts < sample.shape[1]:
+            parts += 1
+        count, step = min(most, math.ceil(lists ** (1 / parts))), math.lcm(parts, SUBSPACE_WIDTH)
+        points = _resized(sample, math.ceil(sample.shape[1] / step) * step)
+        centroids = np.array([_k_means(part, count) for part in _by_part(points, parts)])
+        residuals = points - _centres(_nearest_lists(points, centroids), centroids)
+        codebooks = [_k_means(each, CODES_PER_SUBSPACE) for each in _by_subspace(residuals)]
         return cls(centroids, np.array(codebooks))
 
+    @property
+    def width(self) -> int:
+        return len(self.codebooks) * SUBSPACE_WIDTH
+
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """Pad or cut vectors to the model's width. Neither makes a distance longer."""
-        return _resized(vectors, self.centroids.shape[1])
+        return _resized(vectors, self.width)
 
     def encode(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each point's list, its code per subspace, and its distance from what those stand for."""
-        lists = _squared_distances(points, self.centroids).argmin(-1)
-        tables = self._tables(points - self.centroids[lists])
+        lists = _nearest_lists(points, self.centroids)
+        tables = self._tables(points - _centres(lists, self.centroids))
         return lists, tables.argmin(-1).T.astype(np.uint8), np.sqrt(tables.min(-1).sum(0))
 
-    def probes(self, points: np.ndarray, reach: float) -> np.ndarray:
-        """For each point and list, whether its border with the point's own list is in reach."""
-        distances = _squared_distances(points, self.centroids)
-        own = self.centroids[distances.argmin(-1)]
-        spacing = np.sqrt(_squared_distances(own, self.centroids))
-        return distances - distances.min(-1, keepdims=True) <= 2 * reach * spacing
+    def probes(self, points: np.ndarray, reach: float) -> list[np.ndarray]:
+        """For each point, the lists whose borders with its own it can cross within ``reach``."""
+        distances = _squared_distances(_by_part(points, len(self.centroids)), self.centroids)
+        own = np.take_along_axis(self.centroids, distances.argmin(-1, keepdims=True), 1)
+        spacing = np.maximum(np.sqrt(_squared_distances(own, self.centroids)), LEAST_SPACING)
+        borders = (distances - distances.min(-1, keepdims=True)) / (2 * spacing)
+        return [_lists_within(of_point, reach) for of_point in borders.swapaxes(0, 1)]
 
     def distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """The asymmetric distances from exact queries to the coded points of one list."""
-        tables = self._tables(queries - self.centroids[list_number])
+        tables = self._tables(queries - _centres(np.array([list_number]), self.centroids))
         return np.sqrt(sum(table[:, column] for table, column in zip(tables, codes.T)))
 
     def _tables(self, residuals: np.ndarray) -> np.ndarray:
@@ -68,6 +82,35 @@ def _resized(vectors: np.ndarray, width: int) -> np.ndarray:
     return resized
 
 
+def _nearest_lists(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Each point's list: a number whose digits are its nearest centroid in each part."""
+    parts, count, _ = centroids.shape
+    digits = _squared_distances(_by_part(points, parts), centroids).argmin(-1)
+    return np.ravel_multi_index(digits, [count] * parts)
+
+
+def _centres(lists: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts, count, _ = centroids.shape
+    digits = np.unravel_index(lists, [count] * parts)
+    chosen = [of_part[digit] for of_part, digit in zip(centroids, digits)]
+    return np.stack(chosen, -1).reshape(len(lists), -1)
+
+
+def _lists_within(borders: np.ndarray, reach: float) -> np.ndarray:
+    """Extend list numbers part by part. Parts share no axis, so squared distances add up."""
+    lists, spent = np.zeros(1, np.int64), np.zeros(1)
+    for of_part in borders:
+        near = np.flatnonzero(of_part <= reach)
+        totals = np.add.outer(spent, np.square(of_part[near]))
+        begun, digit = np.nonzero(totals <= reach**2)
+        lists, spent = lists[begun] * len(of_part) + near[digit], totals[begun, digit]
+    return lists
+
+
+def _by_part(points: np.ndarray, parts: int) -> np.ndarray:
+    return np.ascontiguousarray(points.reshape(len(points), -1, parts).transpose(2, 0, 1))
+
+
 def _by_subspace(points: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(points.reshape(len(points), -1, SUBSPACE_WIDTH).swapaxes(0, 1))
 
