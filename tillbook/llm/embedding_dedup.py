@@ -1,7 +1,8 @@
 """Grouping near-duplicate embeddings through a product-quantised inverted index.
 
 Every distinct vector is filed in one coarse list as short codes of its residual, and goes as a
-query to the lists near it. A tile pairs a block of a list's queries with a block of its members.
+query to the lists near it. A link needs finding from one end only, so a vector visits just those
+lists that come after its own. A tile pairs a block of a list's queries with a block of its members.
 Table lookups give approximate distances there, and what comes close is reranked by exact cosine.
 
 Each member carries its quantisation error, so by the triangle inequality the lookups lose no link.
@@ -111,7 +112,7 @@ def _fit(points: DataFrame, sample_vectors: int, list_vectors: int) -> ProductQu
 
 
 def _index(points: DataFrame, model: Model, reach: float) -> DataFrame:
-    """Add each vector's list, codes and quantisation error, and the lists that it probes."""
+    """Add each vector's list, codes and quantisation error, and the later lists that it probes."""
     added = StructType.fromDDL("list long, codes binary, error double, probes array<long>")
     schema = StructType([*points.schema, *added])
 
@@ -121,7 +122,8 @@ def _index(points: DataFrame, model: Model, reach: float) -> DataFrame:
             vectors = (unit_vectors(vector.values.to_numpy()) for vector in step["vector"])
             projected = np.array(list(map(quantiser.project, vectors)))
             lists, codes, errors = quantiser.encode(projected)
-            probes = quantiser.probes(projected, reach)
+            near = quantiser.probes(projected, reach)
+            probes = [others[others > own] for own, others in zip(lists, near)]
             columns = map(pa.array, (lists, [row.tobytes() for row in codes], errors, probes))
             yield pa.record_batch([*step.columns, *columns], names=schema.names)
 
@@ -131,35 +133,49 @@ def _index(points: DataFrame, model: Model, reach: float) -> DataFrame:
 def _search(index: DataFrame, model: Model, min_cosine: float, block: int) -> DataFrame:
     """For each tile and linked ``node``: its ``links`` there, and an ``anchor`` that they reach."""
     entries = index.withColumn("visit", F.explode(F.array_append("probes", F.lit(None))))
-    is_query = F.col("visit").isNotNull()
-    entries = entries.withColumns({"is_query": is_query, "list": F.coalesce("visit", "list")})
-    entries, is_query = entries.drop("probes", "visit"), F.col("is_query")
-    cells = entries.groupBy(*CELL).agg(
-        F.ceil(F.count_if(is_query) / block).alias("rows"),
-        F.ceil(F.count_if(~is_query) / block).alias("columns"),
-    )
-    rows, columns, dealt = F.col("rows"), F.col("columns"), F.xxhash64("node")
-    along_row = F.transform(indexes(columns), lambda column: F.pmod(dealt, rows) * columns + column)
-    down_column = F.transform(indexes(rows), lambda row: row * columns + F.pmod(dealt, columns))
-    tile = F.explode(F.when(is_query, along_row).otherwise(down_column))
-    tiles = split_join(entries, cells.where(columns > 0), CELL).withColumn("tile", tile)
+    visits = {"at_home": F.col("visit").isNull(), "list": F.coalesce("visit", "list")}
+    tiles = _tiled(entries.withColumns(visits).drop("probes", "visit"), block)
     return tiles.groupBy(*CELL, "tile").applyInArrow(
         lambda entries: _search_tile(entries, model(), min_cosine),
         "node long, links long, anchor long",
     )
 
 
+def _tiled(entries: DataFrame, block: int) -> DataFrame:
+    """Copy each entry to its tiles, and say whether it ``is_query`` and ``is_member`` in each.
+
+    A list's tiles form a grid. All its entries are dealt to the rows as queries, and those at home
+    also to the columns as members. Where an entry's row and column cross, one copy is both.
+    """
+    at_home, dealt = F.col("at_home"), F.xxhash64("node")
+    rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
+    grids = entries.groupBy(*CELL).agg(
+        F.ceil(F.count("*") / block).alias("rows"),
+        F.ceil(F.count_if(at_home) / block).alias("columns"),
+    )
+    own_row, own_column = F.pmod(dealt, rows), F.pmod(dealt, columns)
+    along_row = F.transform(indexes(columns), lambda column: own_row * columns + column)
+    down_column = F.transform(indexes(rows), lambda row: row * columns + own_column)
+    numbers = F.when(at_home, F.array_union(along_row, down_column)).otherwise(along_row)
+    roles = {
+        "is_query": F.floor(tile / columns) == own_row,
+        "is_member": at_home & (tile % columns == own_column),
+    }
+    placed = split_join(entries, settle(grids.where(columns > 0)), CELL)
+    return placed.withColumn("tile", F.explode(numbers)).withColumns(roles).drop("rows", "columns")
+
+
 def _search_tile(entries: pa.Table, quantiser: ProductQuantiser, min_cosine: float) -> pa.Table:
     nodes, copies, errors = (entries[name].to_numpy() for name in ("node", "copies", "error"))
-    is_query, vectors = entries["is_query"].to_numpy(), _matrix(entries)
-    queries, members = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    visiting, vectors = ~entries["at_home"].to_numpy(), _matrix(entries)
+    queries, members = (np.flatnonzero(entries[role]) for role in ("is_query", "is_member"))
     codes = np.frombuffer(b"".join(entries["codes"].to_pylist()), np.uint8).reshape(len(nodes), -1)
 
     probing = quantiser.project(vectors[queries])
     estimates = quantiser.distances(probing, entries["list"][0].as_py(), codes[members])
     close = estimates <= math.sqrt(2 - 2 * min_cosine) + errors[members] + ROUNDING
-    # A pair is decided once: where its smaller node is the query.
-    close &= np.less.outer(nodes[queries], nodes[members])
+    # Two members of one list meet twice, and count where the smaller node is the query.
+    close &= visiting[queries, None] | np.less.outer(nodes[queries], nodes[members])
     rows, columns = close.any(1), close.any(0)
     queries, members = queries[rows], members[columns]
     cosines = vectors[queries] @ vectors[members].T
