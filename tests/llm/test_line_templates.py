@@ -1,5 +1,5 @@
 from tests.llm.corpus import CLASHING, prose, records, table, with_clashes
-from tests.support import rows
+from tests.support import in_order, rows
 from tillbook.llm.line_templates import TemplateTree, recurring_templates, remove_recurring_lines
 
 TREE = TemplateTree(min_documents=3)
@@ -35,6 +35,18 @@ def test_recurring_lines_stay_only_in_their_first_document(spark):
     assert all(row[name] == name for row in cleaned for name in CLASHING)
 
 
+def test_long_lines_recur_from_two_documents_and_short_ones_from_ten(spark):
+    passage, sentence, phrase = prose(150, seed=1), prose(8, seed=2), prose(7, seed=3)
+    refrain = "\n".join([prose(60, seed=4)] * 2)
+    changed = [(2, f"own words\n{passage}s"), (3, f"{sentence}\nother words")]
+    unchanged = [(1, f"{passage}\n{sentence}"), (4, refrain), (4, refrain)]
+    unchanged += [*((n, phrase) for n in range(10, 19)), (20, "Menu")]
+    menus = [(n, "Menu") for n in range(21, 30)]
+    cleaned = remove_recurring_lines(table(spark, changed + unchanged + menus))
+    expected = [(2, "own words"), (3, "other words"), *unchanged, *((n, "") for n, _ in menus)]
+    assert rows(cleaned, "doc_id", "text") == in_order(expected)
+
+
 def test_odd_rows(spark):
     long_line, long_text = prose(30_000, seed=1), "\n".join(prose(3, seed=n) for n in range(5000))
     documents = [

@@ -38,7 +38,7 @@ def test_each_stage_takes_effect_and_odd_rows_pass_through(spark, tmp_path):
         docs = settle(stage(spark, docs, str(tmp_path)))
         assert docs.columns == columns
         kept.append(docs.count())
-    assert kept == [len(texts) - gone for gone in (40, 41, 44, 44)]
+    assert kept == [len(texts) - gone for gone in (40, 42, 44, 44)]
     unfooted = [(n, clean_text(n)) for n in range(501, 512)]
     expected = in_order([*clean, *odd, footed[0], *unfooted, (601, clean_text(601) + " [EMAIL]")])
     assert rows(docs, "doc_id", "text") == expected

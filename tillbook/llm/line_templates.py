@@ -29,25 +29,32 @@ class TemplateTree:
     Attributes:
         leading_tokens: The levels of the tree below the token count.
         similar_percent: In how many of 100 positions a line must agree with another to join it.
-        min_documents: In how many different documents a template must occur.
+        min_documents: In how many different documents a template of short lines must occur.
+        long_tokens: From how many tokens on lines do not agree by chance, so that their template
+            recurs as soon as a second document has it.
     """
 
     leading_tokens: int = 2
     similar_percent: int = 70
     min_documents: int = 10
+    long_tokens: int = 8
 
     def __post_init__(self) -> None:
-        if self.leading_tokens < 0 or self.min_documents < 1 or not 0 < self.similar_percent <= 100:
+        least = min(self.min_documents, self.long_tokens)
+        if self.leading_tokens < 0 or least < 1 or not 0 < self.similar_percent <= 100:
             raise ValueError(f"settings out of range: {self}")
 
-    def leaf(self, line: Column) -> Column:
-        """A hash of the line's path through the tree."""
+    def route(self, line: Column) -> Column:
+        """The hash of a line's path as ``leaf``, and the documents ``needed`` to recur there."""
 
-        def path(tokens: Column) -> Column:
-            leading = F.transform(F.slice(tokens, 1, self.leading_tokens), _masked)
-            return F.struct(F.size(tokens), leading)
+        def path(outline: Column) -> Column:
+            leading = F.transform(outline["leading"], _masked)
+            is_long = outline["size"] >= self.long_tokens
+            needed = F.when(is_long, min(2, self.min_documents)).otherwise(self.min_documents)
+            leaf = F.xxhash64(outline["size"], leading)
+            return F.struct(leaf.alias("leaf"), needed.alias("needed"))
 
-        return F.xxhash64(let(_tokens(line), path))
+        return let(_outline(line, self.leading_tokens), path)
 
     def variable_positions(self, tokens: Column) -> Column:
         return F.floor(F.size(tokens).cast("long") * (100 - self.similar_percent) / 100)
@@ -129,20 +136,22 @@ def _parse(
     """The lines that might recur, with their template's key, and the templates that do recur."""
     numbered = F.posexplode(F.split(text_column, "\n")).alias("line_number", "line")
     lines = documents.select(document_key(id_column, text_column).alias("document"), numbered)
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", tree.leaf(F.col("line")))
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    lines = join_wide(lines, settle(busy), "leaf", "left_semi")
-    lines = lines.withColumn("tokens", let(_tokens(F.col("line")), _numbers_masked)).drop("line")
+    line = F.col("line")
+    lines = lines.where(line.rlike(r"\S")).select("*", F.inline(F.array(tree.route(line))))
+    busy = lines.groupBy("leaf", "needed").count().where(F.col("count") >= F.col("needed"))
+    lines = join_wide(lines, settle(busy.select("leaf")), "leaf", "left_semi")
+    masked = F.when(line.rlike("[0-9]"), let(_tokens(line), _numbers_masked))
+    lines = lines.withColumn("tokens", masked.otherwise(_tokens(line))).drop("line")
     lines = settle(lines.withColumn("shape", F.xxhash64("tokens")))
 
     shapes = settle(lines.groupBy("leaf", "shape", "tokens").count())
     lines = split_join(lines, settle(_seeds(shapes, tree)), ["leaf", "shape"], "left")
     lines = lines.withColumn("seed", F.coalesce("seed", "shape"))
-    holders = lines.select("leaf", "seed", "document").distinct().groupBy("leaf", "seed")
-    templates = holders.agg(
+    holders = lines.select("leaf", "needed", "seed", "document").distinct()
+    templates = holders.groupBy("leaf", "needed", "seed").agg(
         F.count("*").alias("documents"), F.min("document").alias("first_document")
     )
-    return lines, templates.where(F.col("documents") >= tree.min_documents)
+    return lines, templates.where(F.col("documents") >= F.col("needed")).drop("needed")
 
 
 def _seeds(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -170,6 +179,22 @@ def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
 
+def _outline(line: Column, leading: int) -> Column:
+    """The ``size`` in tokens and the ``leading`` ones. Single-spaced lines need no splitting."""
+
+    def outline(size: Column, tokens: Column) -> Column:
+        return F.struct(size.alias("size"), F.slice(tokens, 1, leading).alias("leading"))
+
+    space = F.lit(" ")
+    uneven = F.concat(space, line, space).contains("  ")
+    for other in "\t\n\v\f\r":
+        uneven |= line.contains(other)
+    spaces = F.octet_length(line) - F.octet_length(F.replace(line, space))
+    counted = outline(spaces + 1, _tokens(F.substring_index(line, " ", leading)))
+    split = let(_tokens(line), lambda tokens: outline(F.size(tokens), tokens))
+    return F.when(uneven, split).otherwise(counted)
+
+
 def _masked(token: Column) -> Column:
     return F.when(token.rlike("[0-9]"), VARIABLE).otherwise(token)
 

@@ -27,7 +27,10 @@ SHARDS = 16
 
 
 def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
-    """Remove the lines whose template recurs in ten documents or more, except from the first."""
+    """Remove the lines whose template recurs, except from the first document that has it.
+
+    Lines of eight words or more recur from two documents on, and shorter ones from ten.
+    """
     cleaned = remove_recurring_lines(read_table(spark, source, "documents"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
