@@ -1,4 +1,10 @@
-from tests.llm.corpus import CLASHING, prose, records, table, with_clashes
+import random
+from collections import Counter, defaultdict
+from operator import eq
+
+from pyspark.sql import functions as F
+
+from tests.llm.corpus import CLASHING, prose, records, table, with_clashes, words
 from tests.support import in_order, rows
 from tillbook.llm.line_templates import TemplateTree, recurring_templates, remove_recurring_lines
 
@@ -47,6 +53,39 @@ def test_long_lines_recur_from_two_documents_and_short_ones_from_ten(spark):
     assert rows(cleaned, "doc_id", "text") == in_order(expected)
 
 
+def test_a_commoner_unlike_line_hides_no_template(spark):
+    posts = ["Posted by {} in the {} forum".format(*words(2, seed=n)) for n in range(200)]
+    documents = table(spark, enumerate(posts + ["Posted by staff in the main office"] * 2))
+    assert rows(recurring_templates(documents)) == [("Posted by <*> in the <*> forum", 200)]
+
+
+def test_removals_equal_those_of_comparing_all_pairs(spark):
+    draw = random.Random(0)
+    posts = ["Posted by {} in the {} forum".format(*words(2, seed=n)) for n in range(50)]
+    unlike = ["Posted by {} in the {} {}".format(*words(3, seed=n)) for n in range(50, 70)]
+    mixed = [["Posted by", *draw.choices("abc", k=draw.randint(0, 10))] for _ in range(600)]
+    texts = [*posts, *unlike, *unlike, *map(" ".join, mixed)]
+    documents = table(spark, enumerate(texts))
+    counts = Counter(texts)
+    hashes = dict(documents.select("text", F.xxhash64(F.split("text", " "))).collect())
+
+    def similar(one: list[str], other: list[str]) -> bool:
+        return len(one) == len(other) and sum(map(eq, one, other)) * 100 >= len(one) * 70
+
+    templates = defaultdict(list)
+    for number, text in enumerate(texts):
+        alike = [other for other in counts if similar(text.split(), other.split())]
+        templates[max(alike, key=lambda other: (counts[other], hashes[other]))].append(number)
+    expected = [
+        (number,)
+        for seed, numbers in templates.items()
+        if len(numbers) >= (2 if len(seed.split()) >= TREE.long_tokens else TREE.min_documents)
+        for number in numbers[1:]
+    ]
+    emptied = remove_recurring_lines(documents, TREE).where("lines_removed > 0")
+    assert rows(emptied, "doc_id") == in_order(expected)
+
+
 def test_odd_rows(spark):
     long_line, long_text = prose(30_000, seed=1), "\n".join(prose(3, seed=n) for n in range(5000))
     documents = [

@@ -6,13 +6,14 @@ leaf, lines that agree in enough positions share a template, whose other positio
 
 Drain compares a line with every template of its leaf, in order of arrival. Here no leaf is ever
 gathered. A line that may differ from another in d positions is cut into d + 1 segments, one of
-which the two must share. Each segment names the most frequent line that holds it, and a line joins
-the most frequent of those that is similar enough. All steps are aggregations and equi-joins.
+which the two must share. Each segment offers its holders as leaders, the most frequent first and in
+growing batches, until no line could find a more frequent one that is similar enough. So every line
+joins the most frequent similar line of its leaf, just as if all pairs had been compared.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import indexes, let
@@ -20,6 +21,8 @@ from tillbook.llm.frames import document_key, join_wide, settle, unpack_row, who
 from tillbook.operators.joins import split_join
 
 VARIABLE = "<*>"
+# How many times further each pass reaches into a segment's holders. It changes no result.
+LEADER_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -145,7 +148,7 @@ def _parse(
     lines = settle(lines.withColumn("shape", F.xxhash64("tokens")))
 
     shapes = settle(lines.groupBy("leaf", "shape", "tokens").count())
-    lines = split_join(lines, settle(_seeds(shapes, tree)), ["leaf", "shape"], "left")
+    lines = split_join(lines, _seeds(shapes, tree), ["leaf", "shape"], "left")
     lines = lines.withColumn("seed", F.coalesce("seed", "shape"))
     holders = lines.select("leaf", "needed", "seed", "document").distinct()
     templates = holders.groupBy("leaf", "needed", "seed").agg(
@@ -155,24 +158,46 @@ def _parse(
 
 
 def _seeds(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """For each distinct line that joins another, that other line's shape as ``seed``."""
-    tokens = F.col("tokens")
-    segments = shapes.withColumn("part", F.explode(tree.segments(tokens))).drop("tokens")
-    leaders = segments.groupBy("leaf", "part").agg(
-        F.max(F.struct("count", "shape")).alias("leader"), F.count("*").alias("holders")
-    )
-    offers = (
-        split_join(segments, leaders.where(F.col("holders") > 1), ["leaf", "part"])
-        .select("leaf", "shape", "leader", F.col("leader.shape").alias("seed"))
-        .where(F.col("seed") != F.col("shape"))
-        .distinct()
-    )
-    own = shapes.drop("count")
-    offers = split_join(offers, own, ["leaf", "shape"])
+    """For each distinct line that shares a segment, the commonest line like it as ``seed``."""
+    line, segment = ["leaf", "shape"], ["leaf", "part"]
+    parts = shapes.withColumn("part", F.explode(tree.segments(F.col("tokens")))).drop("tokens")
+    parts = settle(parts.withColumn("part", F.xxhash64(*segment)))
+    shared = parts.groupBy("part").count().where(F.col("count") > 1).select("part")
+    holders = settle(join_wide(parts, settle(shared), "part", "left_semi"))
+    shapes = settle(join_wide(shapes, holders.select("shape").distinct(), "shape", "left_semi"))
+
+    rank, place = F.struct("count", "shape"), F.col("place")
+    commonest_first = Window.partitionBy(*segment).orderBy(F.desc("count"), F.desc("shape"))
+    is_better = F.col("leader") > F.col("best")
+    best = shapes.select(*line, rank.alias("best"))
+    waiting = holders.select(*line, "part", rank.alias("best"))
+    tried, reach = 0, 1
+    while True:
+        leaders = holders.withColumn("place", F.row_number().over(commonest_first))
+        leaders = leaders.where(place <= reach + 1)
+        leaders = settle(leaders.select(*segment, "place", rank.alias("leader")))
+        offers = split_join(waiting, leaders.where(place.between(tried + 1, reach)), segment)
+        taken = _similar(offers.where(is_better).select(*line, "leader").distinct(), shapes, tree)
+        best = settle(best.unionByName(taken).groupBy(*line).agg(F.max("best").alias("best")))
+
+        # A line is done with a segment once the first untried holder could not improve its seed.
+        waiting = split_join(waiting.drop("best"), leaders.where(place > reach), segment)
+        waiting = settle(split_join(waiting, best, line).where(is_better).drop("place", "leader"))
+        if waiting.isEmpty():
+            return best.select(*line, F.col("best.shape").alias("seed"))
+        contested = settle(waiting.select(*segment).distinct())
+        holders = settle(split_join(holders, contested, segment, "left_semi"))
+        tried, reach = reach, reach * LEADER_GROWTH
+
+
+def _similar(offers: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The offers whose ``leader`` agrees with the line in enough positions, with it as ``best``."""
+    tokens, own = F.col("tokens"), shapes.select("leaf", "shape", "tokens")
+    offers = split_join(offers.withColumn("seed", F.col("leader.shape")), own, ["leaf", "shape"])
     offers = split_join(offers, own.toDF("leaf", "seed", "seed_tokens"), ["leaf", "seed"])
     differing = F.size(F.filter(tokens, lambda token, at: token != F.get("seed_tokens", at)))
     similar = offers.where(differing <= tree.variable_positions(tokens))
-    return similar.groupBy("leaf", "shape").agg(F.max("leader")["shape"].alias("seed"))
+    return similar.select("leaf", "shape", F.col("leader").alias("best"))
 
 
 def _tokens(line: Column) -> Column:
