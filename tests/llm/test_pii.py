@@ -59,6 +59,15 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     assert spans == [(6, 13, "term"), (14, 20, "term"), (22, 40, "email")]
 
 
+def test_two_texts_are_evidence_and_one_is_not(spark):
+    twice = [f"the note {word} of Quorra: q@example.com" for word in "ab"]
+    others = [f"the note of {prose(3, seed=n)}" for n in range(40)]
+    found = sanitise(table(spark, enumerate([*twice, "Zebulon is at 10.0.0.1", *others])))
+    masked = [f"the note {word} of [REDACTED]: [EMAIL]" for word in "ab"]
+    expected = [*masked, "Zebulon is at [IP]", *others]
+    assert rows(found, "doc_id", "text") == in_order(enumerate(expected))
+
+
 def test_odd_rows(spark):
     unchanged = [None, "", "a" * 300_000 + " @", "1" * 300_000, "+1" + " " * 300_000]
     changed = {

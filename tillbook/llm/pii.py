@@ -86,7 +86,7 @@ KINDS = (
 def sanitise(
     documents: DataFrame,
     max_disclosure: float = 0.9,
-    min_texts: int = 3,
+    min_texts: int = 2,
     kinds: Sequence[EntityKind] = KINDS,
     spans_column: str | None = "pii_spans",
     id_column: str = "doc_id",
@@ -103,6 +103,7 @@ def sanitise(
         max_disclosure: The share of an entity's information that a term may give away. A term
             exactly at the threshold stays.
         min_texts: In how many distinct texts a term must stand with an entity to count as evidence.
+            One text is none: every word found only there would seem to disclose its entities.
         spans_column: Where to list what was replaced, in place of any column of that name. A span
             has ``start`` and ``end`` in the original's code points, ``kind`` and ``replacement``.
     """
