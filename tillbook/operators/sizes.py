@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
@@ -12,6 +12,7 @@ logger = logging.getLogger(__name__)
 # About how much larger rows are in a shuffle than in Parquet.
 COMPRESSION_RATIO = 4
 HOT_KEY_SAMPLE = 0.01
+ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,21 @@ def planned_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``. Checkpoints and database tables count as nothing."""
+    plan = rows._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = (plan.apply(n) for n in range(plan.size()))
+    relations = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    sizes = {relation.hashCode(): relation.sizeInBytes() for relation in relations}
+    unknown = byte_setting(rows.sparkSession, "spark.sql.defaultSizeInBytes")
+    return sum(size for size in sizes.values() if size != unknown)
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return units.byteStringAsBytes(spark.conf.get(name))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -40,10 +56,7 @@ def fits_one_task(rows: DataFrame) -> bool:
     """Whether all tables behind ``rows`` together are well within Spark's advised task size."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     stored = sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
-    spark = rows.sparkSession
-    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    units = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
-    return stored * COMPRESSION_RATIO <= units.byteStringAsBytes(advised)
+    return stored * COMPRESSION_RATIO <= byte_setting(rows.sparkSession, ADVISED_SIZE)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

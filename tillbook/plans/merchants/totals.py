@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from tillbook.model import DEAL, KINDS
 from tillbook.operators.bookings import counts_by_kind, dated
 from tillbook.operators.joins import salted_join, split_join, union_all
+from tillbook.session import bounded
 from tillbook.sources.reader import Source
 
+# A booking counts in its province and in all of them, under its kind and under both.
+ROLLUP_LEVELS = 4
+
 
 def merchant_month_summary(spark: SparkSession, source: str, *, zone: str = "UTC") -> DataFrame:
     """Give each merchant one line a month across deals and reservations.
@@ -63,7 +67,7 @@ def province_rollup(spark: SparkSession, source: str, *, zone: str = "UTC") -> D
         .withColumn("kind", F.explode("kinds"))
         .dropna(subset=["kind"])
     )
-    return (
+    totals = (
         union_all([trade, audience])
         .groupBy("month_start", "kind", "province_id")
         .agg(
@@ -73,3 +77,4 @@ def province_rollup(spark: SparkSession, source: str, *, zone: str = "UTC") -> D
             F.count("user_id").alias("users"),
         )
     )
+    return bounded(totals, ROLLUP_LEVELS)

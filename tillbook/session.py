@@ -12,7 +12,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
+from tillbook.operators.sizes import file_bytes
 from tillbook.sources.files import Folder
+from tillbook.tasks import in_small_tasks, is_small, read_in_small_tasks
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -86,12 +88,27 @@ def store(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table has a size that Spark knows while planning. When it is small,
     joins broadcast it and never shuffle the other side.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_in_small_tasks(rows: DataFrame, fan_out: int = 1) -> DataFrame:
+    """Like :func:`store`, but computed as :func:`tillbook.tasks.in_small_tasks` plans it."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"), fan_out)
+
+
+def bounded(rows: DataFrame, fan_out: int = 1) -> DataFrame:
+    """A job's result in a form that no task of the caller needs much memory to read.
+
+    Rows with a small input stay lazy. Others are computed now, by :func:`store_in_small_tasks`.
+    """
+    return rows if is_small(file_bytes(rows), fan_out) else store_in_small_tasks(rows, fan_out)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`store`, but the table is removed at the end of the ``with`` block."""
+    """Like :func:`store_in_small_tasks`, but the table is removed when the ``with`` block ends."""
     spark = rows.sparkSession
     folder = Folder(spark, shared_folder(spark))
     with folder.temporary_child() as name:
@@ -111,6 +128,7 @@ def concurrently(
     return [run.result() for run in runs]
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def _written(rows: DataFrame, path: str, fan_out: int = 1) -> DataFrame:
+    in_small_tasks(rows, fan_out).write.parquet(path)
+    spark, schema = rows.sparkSession, rows.schema
+    return read_in_small_tasks(spark, lambda own: own.read.schema(schema).parquet(path))

@@ -17,6 +17,7 @@ from tillbook.session import concurrently, materialize
 from tillbook.sources import landing
 from tillbook.sources.database import TABLE_SETTING, Database
 from tillbook.sources.schemas import SCHEMAS, check_schema
+from tillbook.tasks import read_in_small_tasks
 
 
 class Source:
@@ -98,7 +99,9 @@ class Source:
             # A folder that has received no file yet is an empty table.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths).select(*SCHEMAS[name].names)
+        schema = SCHEMAS[name]
+        rows = read_in_small_tasks(self.spark, lambda own: own.read.schema(schema).parquet(*paths))
+        return rows.select(*schema.names)
 
     def _from_database(self, name: str, spans: Sequence[Span] | None) -> DataFrame:
         table = self.spark.conf.get(TABLE_SETTING + name, name)
