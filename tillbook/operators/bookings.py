@@ -39,6 +39,14 @@ def in_periods(bookings: DataFrame, kind: Kind, calendar: Calendar) -> DataFrame
     return stamped.where(~times.after_close(made, kind.ticks_per_second, F.col("stamp")))
 
 
+def period_stamp(made: Column, kind: Kind, calendar: Calendar) -> Column:
+    """The stamp that :func:`in_periods` gives a booking's time, or null if it drops the booking."""
+    stamp = calendar.stamp(made, kind.ticks_per_second)
+    if calendar.whole_last_second:
+        return stamp
+    return F.when(~times.after_close(made, kind.ticks_per_second, stamp), stamp)
+
+
 def slices_of(
     bookings: DataFrame, kind: Kind, calendar: Calendar, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,14 +1,18 @@
 """Applying the change log to the deal bookings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.flags import is_completed
-from tillbook.operators.joins import salted_join
+from tillbook.model import DEAL
+from tillbook.operators.bookings import period_stamp
+from tillbook.operators.joins import salted_join, union_all
 from tillbook.operators.sizes import Sample
+from tillbook.periods import Calendar
 
 # The operations that count. Any other text, also in another case, is ignored.
 OPERATIONS = ("insert", "update", "delete")
+STAMPED_SLICE = ("business_id", "stamp")
 
 
 def is_valid_operation() -> Column:
@@ -55,6 +59,35 @@ def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     return unchanged(bookings, changes).unionByName(replacements(bookings, changes))
 
 
+def apply_filed_changes(stamped: DataFrame, filed: DataFrame, calendar: Calendar) -> DataFrame:
+    """The stamped bookings, after the changes, of the slices that changes are filed under.
+
+    ``filed`` has one row for each slice and changed ``id`` that has ever been in it, with that
+    id's latest ``change``. Each slice is gathered in one task, so one shuffle serves to pick the
+    slices, to apply the changes and to count the result. Hot slices must be kept out of it.
+    """
+    change, enters = F.col("change"), F.col("enters")
+    details = [name for name in stamped.columns if name not in (*STAMPED_SLICE, "created_at")]
+    lies_here = (
+        (change["op"] != "delete")
+        & change["business_id"].eqNullSafe(F.col("business_id"))
+        & period_stamp(change["created_at"], DEAL, calendar).eqNullSafe(F.col("stamp"))
+    )
+    changes = filed.select(
+        *STAMPED_SLICE, *(change[name].alias(name) for name in details), lies_here.alias("enters")
+    )
+    # Only changes have a value in ``enters``, so counting it counts the changes.
+    stays = (F.col("of_booking") == 0) & (F.col("of_slice") > 0)
+    return (
+        union_all([stamped.drop("created_at"), changes])
+        .repartition(*STAMPED_SLICE)
+        .withColumn("of_booking", F.count(enters).over(Window.partitionBy(*STAMPED_SLICE, "id")))
+        .withColumn("of_slice", F.count(enters).over(Window.partitionBy(*STAMPED_SLICE)))
+        .where(enters | stays)
+        .select(*STAMPED_SLICE, *details)
+    )
+
+
 def affected(bookings: DataFrame, changes: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Every version of each changed booking, which tells all that it has left or entered.
 

@@ -21,10 +21,15 @@ def user_tallies(bookings: DataFrame, kind: Kind, calendar: Calendar) -> DataFra
     Bookings without a business, place or offer are left out. ``created_at`` is the period's
     stamp, and ``completed`` tells whether any of the user's rows is.
     """
+    return stamped_tallies(in_periods(bookings, kind, calendar), kind)
+
+
+def stamped_tallies(stamped: DataFrame, kind: Kind) -> DataFrame:
+    """:func:`user_tallies` of bookings that already have their period's ``stamp``."""
     flags = [is_booked(kind), is_used(kind), *map(has_status, kind.counted_statuses)]
     counts = [F.sum(flag.cast("long")).alias(name) for name, flag in zip(kind.row_counts, flags)]
     return (
-        in_periods(bookings.dropna(subset=list(kind.group_ids)), kind, calendar)
+        stamped.dropna(subset=list(kind.group_ids))
         .groupBy(*kind.group_ids, F.col("stamp").alias("created_at"), "user_id")
         .agg(*counts, F.bool_or(is_completed()).alias("completed"))
     )

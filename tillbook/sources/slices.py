@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.sizes import fits_broadcast
 from tillbook.sources.tables import Partition, PartitionedTable, overwrite_partitions
+from tillbook.tasks import read_in_small_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -61,9 +63,15 @@ class SliceTable(PartitionedTable):
         # As one struct, the keys also match where they are null.
         key = F.struct(*self.slice_keys).alias("slice")
         latest = filed.where("is_mark").groupBy(key).agg(F.max("version").alias("latest"))
-        rows = union_all([base, filed.where(~F.col("is_mark"))]).select("*", key)
+        updated, settled = filed.where(~F.col("is_mark")), []
+        if not fits_broadcast(latest):
+            # Nothing can have replaced the rows of the highest version, so they skip the shuffle.
+            highest = max(int(name.rpartition(_UPDATE)[2]) for name in updates)
+            settled.append(updated.where(F.col("version") == highest))
+            updated = updated.where(F.col("version") < highest)
+        rows = union_all([base, updated]).select("*", key)
         current = split_join(rows, latest, ["slice"], "left").where("version <=> latest")
-        return current.select(*self.schema.names)
+        return union_all(part.select(*self.schema.names) for part in (current, *settled))
 
     def stored_rows(self, partitions: Collection[Partition]) -> DataFrame:
         """All rows in some existing partitions, replaced ones too, each with its ``file``."""
@@ -80,7 +88,8 @@ class SliceTable(PartitionedTable):
         """Make ``rows`` the content of the slices listed in ``slices``; return their partitions.
 
         A slice for which ``rows`` holds nothing becomes empty. Any number of writers may do this at
-        once. Where two replace the same slice, the one that finishes last wins.
+        once. Where two replace the same slice, the one that finishes last wins. Every row must lie
+        in a listed slice.
         """
         marks = slices.select(*self.slice_keys, F.lit(True).alias("is_mark"))
         filed = union_all([rows.select(*self.schema.names, F.lit(False).alias("is_mark")), marks])
@@ -142,6 +151,10 @@ class SliceTable(PartitionedTable):
 
     def _read_files(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add("is_mark", "boolean")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
-        return rows.select(*schema.names, F.col("_metadata.file_path").alias("file"))
+
+        def read(session: SparkSession) -> DataFrame:
+            reader = session.read.schema(schema).option("basePath", self.folder.path)
+            rows = reader.parquet(*(f"{self.folder.path}/{name}" for name in folders))
+            return rows.select(*schema.names, F.col("_metadata.file_path").alias("file"))
+
+        return read_in_small_tasks(self.spark, read)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 
 from tillbook.operators.sizes import fits_one_task
 from tillbook.sources.files import Folder
+from tillbook.tasks import in_small_tasks, read_in_small_tasks
 
 logger = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def overwrite_partitions(
     """
     seen = Observation()
     (
-        (_spread(rows, partition_by) if spread else rows)
+        in_small_tasks(_spread(rows, partition_by) if spread else rows)
         .observe(seen, F.collect_set(period).alias("periods"))
         .sortWithinPartitions(*partition_by, *order)
         .write.partitionBy(*partition_by)
@@ -103,8 +104,12 @@ class PartitionedTable:
             paths = [f"{self.folder.path}/{name}" for name in names]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.load(paths, self.file_format).select(*self.schema.names)
+
+        def read(session: SparkSession) -> DataFrame:
+            reader = session.read.schema(self.schema).option("basePath", self.folder.path)
+            return reader.load(paths, self.file_format)
+
+        return read_in_small_tasks(self.spark, read).select(*self.schema.names)
 
     def overwrite(
         self, rows: DataFrame, clear: Collection[Partition] = (), spread: bool = True

@@ -8,7 +8,7 @@ from tillbook.operators.bookings import slices_of
 from tillbook.operators.changes import latest_changes
 from tillbook.operators.joins import split_join
 from tillbook.operators.requests import latest_per_slice, requested_slices, seen_by_latest_call
-from tillbook.session import staged
+from tillbook.session import bounded, staged
 from tillbook.streaming.journal import SliceRefresher, Touched
 from tillbook.streaming.runner import BATCH_BYTES, BatchHandler, StreamRunner
 from tillbook.streaming.versions import BookingVersions
@@ -56,7 +56,7 @@ def stream_booking_changes(
     changes, facts = runner.read("deal_booking_changes"), warehouse.facts(DAILY_DEAL)
     facts.append_missing()
     runner.for_each_batch(changes, change_refresher(warehouse, runner.path))
-    return facts.read()
+    return bounded(facts.read())
 
 
 def request_refresher(warehouse: Warehouse, report: Report, journal_path: str) -> SliceRefresher:
@@ -82,7 +82,7 @@ def change_refresher(warehouse: Warehouse, path: str) -> BatchHandler:
     has ever been in. A slice can thus be rebuilt from its own bookings and its own filed changes.
     """
     facts = warehouse.facts(DAILY_DEAL)
-    known = BookingVersions(warehouse.source, f"{path}/versions")
+    known = BookingVersions(warehouse.source, f"{path}/versions", facts.calendar)
 
     def summarise(versions: DataFrame) -> DataFrame:
         visited = slices_of(versions, DEAL, facts.calendar, keep=["id"])
@@ -95,8 +95,7 @@ def change_refresher(warehouse: Warehouse, path: str) -> BatchHandler:
 
     def rebuild(touched: Touched) -> DataFrame:
         facts.mark_built(touched.periods)
-        changes = touched.summaries.select("change.*")
-        return facts.facts_of_slices(touched.slices, touched.periods, changes)
+        return facts.facts_of_filed_changes(touched.slices, touched.periods, touched.summaries)
 
     refresh = SliceRefresher(facts, f"{path}/journal", summarise, merge, rebuild)
 

@@ -12,6 +12,7 @@ from tillbook.operators.joins import split_join
 from tillbook.sources.schemas import schema_of
 from tillbook.sources.slices import SliceTable
 from tillbook.sources.tables import PartitionedTable, overwrite_partitions
+from tillbook.tasks import read_in_small_tasks
 
 Reducer = Callable[[DataFrame], DataFrame]
 
@@ -53,18 +54,21 @@ class Journal(PartitionedTable):
         self._grown = self.file(rows, batch_id)
         return self._grown
 
-    def file(self, rows: DataFrame, batch_id: int) -> list[int]:
+    def file(self, rows: DataFrame, batch_id: int, spread: bool = True) -> list[int]:
         """Write rows under a batch id without merging anything, and return their shelves."""
         filed = self._labelled(rows, batch_id).withColumn("filed", F.col("batch"))
-        levels = ["shelf", "filed"]
-        return overwrite_partitions(filed, self.folder.path, levels, self.order, "shelf")
+        path, levels = self.folder.path, ["shelf", "filed"]
+        return overwrite_partitions(filed, path, levels, self.order, "shelf", spread=spread)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows that all batches so far have filed on some shelves, with their ``batch``."""
         shelves = self.folder.names(self._pattern(partitions))
         paths = [f"{self.folder.path}/{name}" for name in shelves]
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths).drop("shelf")
+
+        def read(session: SparkSession) -> DataFrame:
+            return session.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+        return read_in_small_tasks(self.spark, read).drop("shelf")
 
     def _labelled(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.withColumns({"batch": F.lit(batch_id).cast("long"), "shelf": F.col(self.shelf)})

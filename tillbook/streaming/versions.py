@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import DEAL
+from tillbook.operators.bookings import in_periods
 from tillbook.operators.changes import latest_changes
 from tillbook.operators.joins import split_join, union_all
 from tillbook.operators.sizes import planned_bytes
+from tillbook.periods import Calendar
 from tillbook.sources.files import Folder
 from tillbook.sources.reader import Source
 from tillbook.sources.schemas import SCHEMAS, schema_of
@@ -24,12 +26,13 @@ IDS_PER_RANGE = 4_000_000
 class BookingVersions:
     """A journal, by ranges of booking ids, of where each booking was and how it was changed.
 
-    The business and time of the bookings at rest are filed once, and again only if that table's
+    The business and period of the bookings at rest are filed once, and again only if that table's
     files change. A batch then opens just the ranges that its own ids fall in.
     """
 
-    def __init__(self, source: Source, path: str):
+    def __init__(self, source: Source, path: str, calendar: Calendar):
         self.source = source
+        self.calendar = calendar
         self.folder = Folder(source.spark, path)
         self.changes = SCHEMAS["deal_booking_changes"]
         schema = schema_of(dict.fromkeys(["id", *self.changes.names, "id_range"]))
@@ -40,7 +43,7 @@ class BookingVersions:
     def of_batch(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch, and return all versions so far of its bookings in the form of changes.
 
-        The version that a booking has at rest has only its id, business and time.
+        The version that a booking has at rest has only its id, business and period's close.
         """
         self._index_bookings()
         ranges = self.journal.record(self._ranged(latest_changes(changes)), batch_id)
@@ -53,10 +56,15 @@ class BookingVersions:
         files = hashlib.sha256("\n".join(sorted(bookings.inputFiles())).encode()).hexdigest()
         marker = f"_INDEXED-{files}-{planned_bytes(bookings)}"
         if not self.folder.has(marker):
-            places = bookings.select("id", "business_id", "created_at").dropna().distinct()
+            # The close tells the period as well as the exact time does, and compresses far better.
+            close = F.try_multiply("stamp", F.lit(DEAL.ticks_per_second))
+            time = F.coalesce(close, "created_at").alias("created_at")
+            places = in_periods(bookings, DEAL, self.calendar).select("id", "business_id", time)
+            # One shuffle drops the repeats and leaves each task with few ranges to write.
+            places = places.dropna().repartitionByRange("id").distinct()
             versions = union_all([no_rows(self.source.spark, self.changes), places])
             self.journal.recover()
-            self.journal.file(self._ranged(versions), EARLIER)
+            self.journal.file(self._ranged(versions), EARLIER, spread=False)
             self.folder.touch(marker)
 
     def _ranged(self, rows: DataFrame) -> DataFrame:
