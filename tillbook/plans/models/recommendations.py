@@ -19,8 +19,9 @@ from tillbook.model import DEAL, DEFAULT_CUT_OFF
 from tillbook.operators.joins import salted_join, split_join, union_all
 from tillbook.operators.ranking import number_rows, top_per_group
 from tillbook.periods import Calendar, Span
-from tillbook.session import materialize, store
+from tillbook.session import bounded, store, store_in_small_tasks
 from tillbook.sources.reader import Source
+from tillbook.tasks import in_session, in_small_tasks
 
 # What a customer adds to a deal's custom halves as their booking ages. Whole numbers add up alike
 # in any order, which makes the recommendations repeatable.
@@ -49,11 +50,15 @@ def deal_recommendations(
     bookings = tables.bookings(DEAL, [Span(None, start - 1)]).dropna(subset=["user_id", "deal_id"])
     half_lives = (F.max("created_at") / MILLIS - start) / (HALF_LIFE_DAYS * DAY)
     custom = F.greatest(F.floor(FRESH_CUSTOM * F.pow(F.lit(2), half_lives)), F.lit(1))
-    history = materialize(
+    history = store_in_small_tasks(
         bookings.groupBy("user_id", "deal_id").agg(
             F.min("business_id").alias("business_id"), custom.alias("custom")
         )
     )
+    # Each booked deal brings itself, a position on two shelves and up to ``top`` more. The tasks
+    # are sized before the joins, which spread the market's shelf over as many as there are.
+    fan_out = max(top, 0) + 3
+    history = in_small_tasks(history, fan_out)
     live = (
         tables.table("deals")
         .groupBy(F.col("id").alias("deal_id"))
@@ -74,7 +79,8 @@ def deal_recommendations(
         .dropna(subset=["score"])
     )
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "deal_id"], top, "deal_rank")
-    return best.select("user_id", "deal_rank", "deal_id", "score")
+    best = best.select("user_id", "deal_rank", "deal_id", "score")
+    return in_session(bounded(best, fan_out), spark)
 
 
 def _catalogue(history: DataFrame) -> DataFrame:
