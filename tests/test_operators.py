@@ -109,6 +109,23 @@ def test_many_unrelated_wide_customers_propose_few_pairs(spark, monkeypatch):
     assert sum(candidates) < 60 * 60 * 59 / 20
 
 
+def test_pairs_with_equal_profiles_do_not_meet_in_one_task(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    profiles = {"profile": F.lit(7), "other_profile": F.lit(7)}
+    pairs = spark.range(0, 40_000, numPartitions=8).withColumns(profiles)
+    members = spark.range(2).select(F.lit(7).alias("profile"), F.col("id").alias("user_id"))
+
+    shared = overlaps._with_shared_wide(pairs, members)
+
+    sizes = rows(shared.groupBy(F.spark_partition_id()).agg(F.sum("wide").alias("wide")), "wide")
+    assert sum(size for (size,) in sizes) == 80_000 and len(sizes) > 1
+
+
 def check_top_partners(spark, merchants_of, wide_above):
     shared = Counter(pair for merchants in merchants_of for pair in permutations(merchants, 2))
     partners = defaultdict(list)

@@ -20,14 +20,16 @@ Sets are compared by their size and a 128-bit hash, so none is gathered into one
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import split_join, union_all
+from tillbook.operators.joins import salted_join, split_join, union_all
 from tillbook.operators.ranking import top_per_group
-from tillbook.session import materialize, store
+from tillbook.session import store, store_in_small_tasks
 
 _PAIR = ["business_id", "other_business_id"]
 _PROFILES = ["smaller", "larger"]
 # A merchant's wide customers of equal reach are dealt to so many tasks.
 STRETCHES = 256
+# About how many pairs one row of customers leads to. It only sizes the tasks.
+PAIR_FAN_OUT = 8
 
 
 def top_partners(customers: DataFrame, count: int, wide_above: int = 32) -> DataFrame:
@@ -153,10 +155,11 @@ def _with_shared_wide(pairs: DataFrame, members: DataFrame) -> DataFrame:
     one, other = F.col("profile"), F.col("other_profile")
     both = one.isNotNull() & other.isNotNull()
     by_size = {"smaller": F.when(both, F.least(one, other)), "larger": F.greatest(one, other)}
-    pairs = materialize(pairs.withColumns(by_size))
+    pairs = store_in_small_tasks(pairs.withColumns(by_size), PAIR_FAN_OUT)
     needed = pairs.select(*_PROFILES).distinct()
     users = split_join(needed, members.toDF("smaller", "user_id"), ["smaller"])
     in_larger = members.toDF("larger", "user_id")
     in_both = split_join(users, in_larger, in_larger.columns, "left_semi")
-    counts = in_both.groupBy(*_PROFILES).agg(F.count("*").alias("wide"))
-    return split_join(pairs, counts, _PROFILES, "left").fillna(0, subset=["wide"])
+    counts = store(in_both.groupBy(*_PROFILES).agg(F.count("*").alias("wide")))
+    # Most pairs have the same few profiles, or none, and would meet in one task of a plain join.
+    return salted_join(pairs, counts, _PROFILES, "left").fillna(0, subset=["wide"])

@@ -8,10 +8,11 @@ from tillbook.functions.times import DAY, HOUR, MILLIS, epoch_millis
 from tillbook.model import DEAL, RESERVATION
 from tillbook.operators.bookings import customers
 from tillbook.operators.joins import split_join, union_all
-from tillbook.operators.overlaps import top_partners
+from tillbook.operators.overlaps import PAIR_FAN_OUT, top_partners
 from tillbook.operators.timelines import in_runs, running_extreme
-from tillbook.session import materialize
+from tillbook.session import bounded, store_in_small_tasks
 from tillbook.sources.reader import Source
+from tillbook.tasks import in_session, in_small_tasks
 
 
 def deal_to_reservation(spark: SparkSession, source: str, *, within_days: int = 30) -> DataFrame:
@@ -82,13 +83,15 @@ def shared_customers(spark: SparkSession, source: str, *, top: int = 5) -> DataF
     Counts are exact and ties go to the smaller id. ``jaccard`` is the shared customers' part of
     all customers of either merchant.
     """
-    visits = materialize(customers(Source(spark, source).all_bookings()))
+    visits = store_in_small_tasks(customers(Source(spark, source).all_bookings()))
+    visits = in_small_tasks(visits, PAIR_FAN_OUT)
     sizes = visits.groupBy("business_id").agg(F.count("*").alias("users"))
     other_sizes = sizes.toDF("other_business_id", "other_users")
     partners = split_join(top_partners(visits, top), sizes, ["business_id"])
     partners = split_join(partners, other_sizes, ["other_business_id"])
     shared = F.col("shared_users")
     jaccard = shared / (F.col("users") + F.col("other_users") - shared)
-    return partners.select(
+    partners = partners.select(
         "business_id", "peer_rank", "other_business_id", shared, jaccard.alias("jaccard")
     )
+    return in_session(bounded(partners, PAIR_FAN_OUT), spark)
