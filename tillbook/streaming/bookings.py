@@ -10,7 +10,7 @@ from tillbook.model import DAILY_DEAL, DAILY_RESERVATION, DEAL, KINDS, MONTHLY_D
 from tillbook.operators.bookings import counts_by_kind, unify
 from tillbook.operators.facts import facts_from_tallies, merge_tallies, user_tallies
 from tillbook.operators.reports import report_entries
-from tillbook.session import concurrently
+from tillbook.session import bounded, concurrently
 from tillbook.sources.schemas import schema_of
 from tillbook.sources.slices import SliceTable
 from tillbook.streaming.journal import SliceRefresher, Touched
@@ -147,4 +147,4 @@ def _follow_facts(
     runner = StreamRunner(warehouse, f"{report.name}_facts", batch_bytes, interval)
     refresher = fact_refresher(warehouse, report, f"{runner.path}/journal")
     runner.for_each_batch(runner.read(report.kind.table), refresher)
-    return refresher.table.read()
+    return bounded(refresher.table.read())

@@ -3,13 +3,15 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillbook.errors import SourceChanged
+from tillbook.operators.sizes import planned_bytes
 from tillbook.sources.files import Folder
 from tillbook.sources.landing import table_path
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.tasks import in_small_tasks, read_in_small_tasks
 from tillbook.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -48,9 +50,10 @@ class StreamRunner:
             return self.replay(table)
         if Folder(self.spark, self.path).has(f"replay/{table}"):
             raise SourceChanged(table, self.path)
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
         path = table_path(self.source.location, table)
-        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(path)
+        return self._open(
+            table, path, recursiveFileLookup=True, maxBytesPerTrigger=self.batch_bytes
+        )
 
     def replay(self, table: str) -> DataFrame:
         """A table that is one file as a stream that ends.
@@ -74,8 +77,7 @@ class StreamRunner:
             piece = max(math.ceil(rows.count() / count), 1)
             rows.write.option("maxRecordsPerFile", piece).parquet(pieces.path, mode="overwrite")
             pieces.touch(version)
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", 1).parquet(pieces.path)
+        return self._open(table, pieces.path, maxFilesPerTrigger=1)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Run until the input is drained or, with an interval, until the query is stopped."""
@@ -92,6 +94,12 @@ class StreamRunner:
         def handle(batch: DataFrame, batch_id: int) -> None:
             if self.interval:
                 self.source.reopen()
-            handler(batch, batch_id)
+            handler(in_small_tasks(batch, input_bytes=planned_bytes(batch)), batch_id)
 
         self.run(stream.writeStream.foreachBatch(handle))
+
+    def _open(self, table: str, path: str, **options: int) -> DataFrame:
+        def read(session: SparkSession) -> DataFrame:
+            return session.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+
+        return read_in_small_tasks(self.spark, read)
