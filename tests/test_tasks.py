@@ -72,6 +72,7 @@ def test_tasks_follow_the_input_and_the_session_stays_as_it_is(spark, busy, conf
         ("deal_recommendations", "user_id"),
         ("shared_customers", "business_id"),
         ("stream_daily_deal_facts", "user_id"),
+        ("deal_place_history", "user_id"),
     ],
 )
 def test_a_large_input_is_not_left_to_the_sessions_tasks(

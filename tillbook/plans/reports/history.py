@@ -11,6 +11,7 @@ from tillbook.model import DAILY_DEAL, DEFAULT_DAY, MONTHLY_RESERVATION, report_
 from tillbook.operators.bookings import for_business
 from tillbook.operators.dimensions import with_names
 from tillbook.operators.reports import at_offer_and_place, history_of
+from tillbook.session import bounded
 from tillbook.warehouse import Warehouse
 
 
@@ -39,7 +40,7 @@ def offer_place_history(
 
     facts = warehouse.all_facts(wanted)
     history = history_of(chosen(facts.read()), chosen(facts.read_period(day)), kind)
-    return with_names(history, warehouse.source.dimensions(kind), kind)
+    return bounded(with_names(history, warehouse.source.dimensions(kind), kind))
 
 
 def deal_place_history(
