@@ -13,6 +13,7 @@ from tillbook.operators.facts import attach_province
 from tillbook.operators.joins import salted_join
 from tillbook.operators.requests import request_outcomes
 from tillbook.periods import Calendar, Span
+from tillbook.session import bounded
 from tillbook.sources.reader import Source
 from tillbook.warehouse import Warehouse
 
@@ -69,7 +70,7 @@ def expired_deal_facts(
     warehouse = Warehouse(spark, source, target, zone)
     stamp = warehouse.calendar(DAILY_DEAL).period(day).last
     facts = warehouse.all_facts(DAILY_DEAL).read()
-    return of_expired_deals(facts, warehouse.source.table("deals"), stamp)
+    return bounded(of_expired_deals(facts, warehouse.source.table("deals"), stamp))
 
 
 def expiring_deals(
