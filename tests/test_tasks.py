@@ -74,6 +74,7 @@ def test_tasks_follow_the_input_and_the_session_stays_as_it_is(spark, busy, conf
         ("stream_daily_deal_facts", "user_id"),
         ("deal_place_history", "user_id"),
         ("expired_deal_facts", "deal_id"),
+        ("local_zone_deal_facts", "deal_id"),
     ],
 )
 def test_a_large_input_is_not_left_to_the_sessions_tasks(

@@ -11,6 +11,7 @@ from tillbook.operators.changes import valid_changes
 from tillbook.operators.facts import build_facts
 from tillbook.periods import Calendar
 from tillbook.plans.intake.history import deal_booking_history
+from tillbook.session import bounded
 from tillbook.sources.reader import Source
 
 
@@ -35,4 +36,4 @@ def monthly_facts_as_of(
     ended = F.coalesce(F.col("to_change_id") <= position, F.lit(False))
     made = in_spans(F.col("created_at"), so_far, DEAL.ticks_per_second)
     bookings = deal_booking_history(spark, source, target).where(begun & ~ended & made)
-    return build_facts(bookings, tables.place_provinces(), DEAL, Calendar("month", zone))
+    return bounded(build_facts(bookings, tables.place_provinces(), DEAL, Calendar("month", zone)))

@@ -19,6 +19,7 @@ from tillbook.model import (
 )
 from tillbook.operators.facts import build_facts
 from tillbook.periods import Calendar
+from tillbook.session import bounded
 from tillbook.sources.reader import Source
 from tillbook.warehouse import FactTable, Warehouse
 
@@ -86,7 +87,7 @@ def local_zone_deal_facts(
     Days follow the zone's clock changes, and each keeps its whole last second.
     """
     tables, calendar = Source(spark, source), Calendar("day", zone, whole_last_second=True)
-    return build_facts(tables.bookings(DEAL), tables.place_provinces(), DEAL, calendar)
+    return bounded(build_facts(tables.bookings(DEAL), tables.place_provinces(), DEAL, calendar))
 
 
 def _rebuilt(table: FactTable, day: date, business_id: int | None = None) -> DataFrame:

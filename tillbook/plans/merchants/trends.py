@@ -10,7 +10,7 @@ from tillbook.model import RESERVATION
 from tillbook.operators.bookings import dated
 from tillbook.operators.facts import attach_province, user_tallies
 from tillbook.periods import Calendar
-from tillbook.session import store
+from tillbook.session import bounded, store
 from tillbook.sources.reader import Source
 
 
@@ -39,7 +39,8 @@ def month_to_date_facts(spark: SparkSession, source: str, *, zone: str = "UTC")
         )
         .withColumns({name: F.sum(name).over(so_far) for name in counts})
     )
-    return attach_province(running, tables.place_provinces()).select(*kind.fact_ids, day, *counts)
+    facts = attach_province(running, tables.place_provinces())
+    return bounded(facts.select(*kind.fact_ids, day, *counts))
 
 
 def month_over_month(spark: SparkSession, source: str, *, zone: str = "UTC") -> DataFrame:
