concurrent_merchant_refresh: read the source once for all writers

Symptom: Each of the eight refreshes scanned every merchant's bookings and rebuilt the province lookup, so the cost grew with the number of writers.
Evidence: On 5.3 M bookings: 53.3 M rows read, 118 scans (16 of the source bookings), 267 stages, 138 MB shuffled, 90 CPU seconds.
Fix: One pass without a shuffle or sort deals the requested days' bookings into a scratch table per writer, beside one shared lookup; the writers still run, commit and fail on their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1541 -> 1409 s, shuffle 1.26 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 4.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8574 -> 5737 s, shuffle 52.11 -> 19.59 GB, spill 0.00 -> 0.00 GB, read 54.94 -> 26.06 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2014 -> 1497 s, shuffle 1.30 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 4.05 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,33 +1,45 @@
 """Refreshing the slices that merchants ask for, by any number of writers at once."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.times import HOUR, second_of_day
+from tillbook.functions.times import DAY, HOUR, second_of_day
 from tillbook.model import DAILY_REPORTS, Report
 from tillbook.operators.requests import requested_slices, seen_by_latest_call
 from tillbook.periods import stamps_in
 from tillbook.plans.facts.backfill import stack_facts
 from tillbook.session import concurrently, staged
+from tillbook.sources.shares import Share, dealt
 from tillbook.warehouse import Warehouse
 
 
 def refresh_requested(
-    spark: SparkSession, source: str, target: str, requests: DataFrame, zone: str = "UTC"
+    spark: SparkSession,
+    source: str,
+    target: str,
+    requests: DataFrame,
+    zone: str = "UTC",
+    share: Share | None = None,
 ) -> None:
     """Replace, in both daily fact tables, each (merchant, day) slice that ``requests`` ask for.
 
     A slice gets the facts of its bookings up to its latest request. No other slice is read or
     written, so writers with other merchants' requests can run beside this one, in any application.
+
+    Args:
+        share: A part of ``source`` with all bookings of the requested slices, if that is at hand.
     """
     warehouse = Warehouse(spark, source, target, zone)
+    warehouse.source = share or warehouse.source
 
     def refresh(report: Report) -> None:
         table, tables = warehouse.facts(report), warehouse.source
         with staged(requested_slices(requests, report, table.calendar)) as slices:
-            bookings = tables.bookings(report.kind, table.calendar.spans_of(stamps_in(slices)))
+            days = None if share else table.calendar.spans_of(stamps_in(slices))
+            bookings = tables.bookings(report.kind, days)
             seen = seen_by_latest_call(bookings, slices, report.kind, table.calendar)
             table.replace_slices(table.facts_of(seen), slices)
 
@@ -59,8 +71,43 @@ def concurrent_merchant_refresh(
 
     def write(writer: int) -> None:
         for shift in shifts(writer):
-            refresh_requested(spark, source, warehouse.path, shift, zone)
+            refresh_requested(spark, source, warehouse.path, shift, zone, shares[writer])
 
-    concurrently(spark, write, range(writers))
+    with _shares_of_writers(warehouse, requests, writers) as shares:
+        concurrently(spark, write, range(writers))
     stored = {report: warehouse.facts(report).read() for report in DAILY_REPORTS}
     return stack_facts(stored).drop("grain")
+
+
+@contextmanager
+def _shares_of_writers(
+    warehouse: Warehouse, requests: DataFrame, writers: int
+) -> Iterator[list[Share | None]]:
+    """Each writer's own bookings, from one pass over the source, and one province lookup for all.
+
+    A single writer needs all the bookings, so it is left to read them where they are.
+    """
+    if writers == 1:
+        yield [None]
+        return
+    with ExitStack() as scratch:
+        lookup = scratch.enter_context(staged(warehouse.source.place_provinces()))
+        parts = {}
+        for report in DAILY_REPORTS:
+            bookings = _bookings_of_requested_days(warehouse, requests, report)
+            parts[report.kind] = scratch.enter_context(dealt(bookings, "business_id", writers))
+        yield [
+            Share(warehouse.source, {kind: parts[kind][writer] for kind in parts}, lookup)
+            for writer in range(writers)
+        ]
+
+
+def _bookings_of_requested_days(
+    warehouse: Warehouse, requests: DataFrame, report: Report
+) -> DataFrame:
+    calendar = warehouse.calendar(report)
+    # A day beyond the bookings' 64 bits would overflow here, and so stop every writer.
+    limit = 2**63 // report.kind.ticks_per_second // DAY * DAY
+    possible = requests.where(F.col("requested_at").between(-limit, limit - 1))
+    days = calendar.spans_of(stamps_in(requested_slices(possible, report, calendar)))
+    return warehouse.source.bookings(report.kind, days)

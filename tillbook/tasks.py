@@ -21,10 +21,13 @@ from tillbook.operators.sizes import ADVISED_SIZE, byte_setting, file_bytes, shu
 TASK_BYTES = 16 << 20
 # About how much more a step shuffles than its files hold. Partitions that stay small are merged.
 SHUFFLE_GROWTH = 2
+# A task that writes to so many folders sorts its rows instead of keeping a file open in each.
+MOST_OPEN_FILES = 32
 
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SKEWED_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def is_small(input_bytes: int, fan_out: int = 1) -> bool:
@@ -69,6 +72,16 @@ def in_small_tasks(rows: DataFrame, fan_out: int = 1, input_bytes: int | None =
     return in_session(rows, _session_with(spark, settings))
 
 
+def session_for_shares(spark: SparkSession, shares: int) -> SparkSession:
+    """A session in which to write a table as a folder for each share, and to open those folders.
+
+    It writes without sorting. It cuts files so much finer that a task gets as many rows of a share
+    as it would have found in its part of the whole table.
+    """
+    split = max(min(byte_setting(spark, _SPLIT_SIZE), TASK_BYTES) // shares, 1)
+    return _session_with(spark, {_OPEN_FILES: MOST_OPEN_FILES, _SPLIT_SIZE: split})
+
+
 def in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     """The same plan as a DataFrame of ``session``. Nothing is computed."""
     if rows.sparkSession is session:
