@@ -8,12 +8,14 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests import golden_data as gold
-from tests.golden_data import DAY_END
-from tests.support import assert_as_stated, rows, stored_facts
+from tests.golden_data import DAY_END, NOON_MS
+from tests.support import assert_as_stated, data_files, rows, stored_facts
+from tillbook import streaming
 from tillbook.plans import facts
 from tillbook.session import shared_folder
 from tillbook.sources.reader import Source
 from tillbook.sources.shares import dealt
+from tillbook.streaming import versions
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -69,3 +71,40 @@ def test_dealing_leaves_a_hot_key_spread_over_its_tasks(spark, configure):
     with dealt(spark.range(0, 3200, numPartitions=32).select(key), "key", 3) as shares:
         assert [share.count() for share in shares] == [400, 0, 2400]
         assert set(rows(shares[2].groupBy(F.spark_partition_id()).count(), "count")) == {(75,)}
+
+
+def test_a_change_stream_samples_awkward_bookings_once(spark, awkward, configure, passes):
+    # With one task, only a slice that holds half of all rows would be hot and be read on its own.
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "1"})
+    result = streaming.stream_booking_changes(spark, awkward)
+    assert_as_stated(result, awkward, "stream_booking_changes")
+    # The first build, the sample, the index, and one rebuild for each of three batches.
+    assert passes("deal_bookings") == 6
+
+
+def test_the_index_has_each_booking_once_in_even_ranges(spark, source_with, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "IDS_PER_RANGE", 8000)
+    monkeypatch.setattr(versions, "IDS_PER_TASK", 500)
+    # The bookings are made up for the test; one id fills a fifth of them, and some have none.
+    ids = [*range(-4000, 20_000), *[7] * 6000, *[None] * 100]
+    source = source_with(
+        deal_bookings=[(number, 1, 10, 100, 1, "pending", NOON_MS) for number in ids],
+        deal_booking_changes=[(1, "delete", 7, *[None] * 7)],
+    )
+
+    result = streaming.stream_booking_changes(spark, source, str(tmp_path))
+
+    assert rows(result, "booked") == [(23_999,)]
+    ranges = list(tmp_path.glob("_streams/*/versions/journal/shelf=*/filed=-1"))
+    sizes = [spark.read.parquet(str(folder)).count() for folder in ranges]
+    assert sum(sizes) == 24_000 and max(sizes) < 1.5 * versions.IDS_PER_RANGE
+    assert all(len(data_files(folder)) <= 16 for folder in ranges)
+
+
+@pytest.mark.parametrize("bookings", [[], [(None, 1, 10, 100, 1, None, NOON_MS)] * 2000])
+def test_changes_apply_when_no_booking_has_an_id(spark, source_with, monkeypatch, bookings):
+    monkeypatch.setattr(versions, "IDS_PER_RANGE", 1000)
+    insert = (1, "insert", 5, 1, 10, 100, 2, "completed", NOON_MS, None)
+    source = source_with(deal_bookings=bookings, deal_booking_changes=[insert])
+    result = streaming.stream_booking_changes(spark, source)
+    assert_as_stated(result, source, "stream_booking_changes")

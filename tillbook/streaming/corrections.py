@@ -95,7 +95,9 @@ def change_refresher(warehouse: Warehouse, path: str) -> BatchHandler:
 
     def rebuild(touched: Touched) -> DataFrame:
         facts.mark_built(touched.periods)
-        return facts.facts_of_filed_changes(touched.slices, touched.periods, touched.summaries)
+        return facts.facts_of_filed_changes(
+            touched.slices, touched.periods, touched.summaries, sample_of=touched.unmerged
+        )
 
     refresh = SliceRefresher(facts, f"{path}/journal", summarise, merge, rebuild)
 

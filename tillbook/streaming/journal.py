@@ -75,11 +75,15 @@ class Journal(PartitionedTable):
 
 
 class Touched(NamedTuple):
-    """The slices that a batch touches, their periods, and their merged summaries of all batches."""
+    """The slices that a batch touches, their periods, and their merged summaries of all batches.
+
+    ``unmerged`` is all that is filed in those periods. Reading it takes no shuffle.
+    """
 
     slices: DataFrame
     periods: list[int]
     summaries: DataFrame
+    unmerged: DataFrame
 
 
 class SliceRefresher:
@@ -121,5 +125,6 @@ class SliceRefresher:
         filed = self._journal.read(periods)
         slices = filed.where(F.col("batch") == batch_id).select(*table.slice_keys).distinct()
         summaries = split_join(filed.drop("batch"), slices, table.slice_keys, "left_semi")
-        table.replace_slices(self.rebuild(Touched(slices, periods, self.merge(summaries))), slices)
+        touched = Touched(slices, periods, self.merge(summaries), filed)
+        table.replace_slices(self.rebuild(touched), slices)
         table.compact_crowded(periods)

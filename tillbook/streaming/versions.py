@@ -12,7 +12,7 @@ from tillbook.model import DEAL
 from tillbook.operators.bookings import in_periods
 from tillbook.operators.changes import latest_changes
 from tillbook.operators.joins import split_join, union_all
-from tillbook.operators.sizes import planned_bytes
+from tillbook.operators.sizes import HOT_KEY_SAMPLE, planned_bytes
 from tillbook.periods import Calendar
 from tillbook.sources.files import Folder
 from tillbook.sources.reader import Source
@@ -21,6 +21,7 @@ from tillbook.sources.tables import no_rows
 from tillbook.streaming.journal import EARLIER, Journal
 
 IDS_PER_RANGE = 4_000_000
+IDS_PER_TASK = 250_000
 
 
 class BookingVersions:
@@ -60,8 +61,11 @@ class BookingVersions:
             close = F.try_multiply("stamp", F.lit(DEAL.ticks_per_second))
             time = F.coalesce(close, "created_at").alias("created_at")
             places = in_periods(bookings, DEAL, self.calendar).select("id", "business_id", time)
+            pieces_per_range = math.ceil(IDS_PER_RANGE / IDS_PER_TASK)
+            starts = self._piece_starts(IDS_PER_RANGE / pieces_per_range)
+            self._choose_ranges(starts[::pieces_per_range])
             # One shuffle drops the repeats and leaves each task with few ranges to write.
-            places = places.dropna().repartitionByRange("id").distinct()
+            places = _in_pieces(places.dropna(), starts).distinct().drop("piece")
             versions = union_all([no_rows(self.source.spark, self.changes), places])
             self.journal.recover()
             self.journal.file(self._ranged(versions), EARLIER, spread=False)
@@ -71,17 +75,40 @@ class BookingVersions:
         ranged = self._ranges.transform(rows)
         return ranged.withColumn("id_range", F.col("id_range").cast("long"))
 
+    def _piece_starts(self, size: float) -> list[float]:
+        """The ids that cut the bookings into pieces of about ``size`` rows.
+
+        They come from the source's sample, unless pieces are so small that it would miss them.
+        """
+        rows = self.source.bookings(DEAL)
+        if size * HOT_KEY_SAMPLE >= 1:
+            rows, size = self.source.sample(DEAL).draw(), size * HOT_KEY_SAMPLE
+        ids = rows.select("id")
+        count = math.ceil(ids.count() / size)
+        shares = [number / count for number in range(1, count)]
+        starts = ids.approxQuantile("id", shares, 0.25 / count) if shares else []
+        return sorted({0.0, *starts})
+
+    def _choose_ranges(self, starts: list[float]) -> None:
+        if not self.folder.has("_RANGES_CHOSEN"):
+            listed = self.source.spark.range(1).select(F.lit(starts).alias("starts"))
+            listed.write.parquet(f"{self.folder.path}/ranges", mode="overwrite")
+            self.folder.touch("_RANGES_CHOSEN")
+
     @cached_property
     def _ranges(self) -> Bucketizer:
         """Ranges of about equally many ids. They are chosen once and then kept with the journal."""
-        spark, path = self.source.spark, f"{self.folder.path}/ranges"
-        if not self.folder.has("_RANGES_CHOSEN"):
-            ids = self.source.bookings(DEAL).select("id")
-            count = math.ceil(ids.count() / IDS_PER_RANGE)
-            shares = [number / count for number in range(1, count)]
-            starts = ids.approxQuantile("id", shares, 0.25 / count) if shares else []
-            listed = spark.range(1).select(F.lit(sorted({0.0, *starts})).alias("starts"))
-            listed.write.parquet(path, mode="overwrite")
-            self.folder.touch("_RANGES_CHOSEN")
-        splits = [-math.inf, *spark.read.parquet(path).first().starts, math.inf]
-        return Bucketizer(splits=splits, inputCol="id", outputCol="id_range", handleInvalid="keep")
+        chosen = self.source.spark.read.parquet(f"{self.folder.path}/ranges").first()
+        return _numbering(chosen.starts, "id_range")
+
+
+def _in_pieces(rows: DataFrame, starts: list[float]) -> DataFrame:
+    """A task for each ``piece`` of ids. ``repartitionByRange`` would scan once more for its own."""
+    numbered = _numbering(starts, "piece").transform(rows)
+    numbered = numbered.withColumn("piece", F.col("piece").cast("int"))
+    return numbered.repartitionById(len(starts) + 1, "piece")
+
+
+def _numbering(starts: list[float], column: str) -> Bucketizer:
+    splits = [-math.inf, *starts, math.inf]
+    return Bucketizer(splits=splits, inputCol="id", outputCol=column, handleInvalid="keep")
