@@ -108,3 +108,14 @@ def test_changes_apply_when_no_booking_has_an_id(spark, source_with, monkeypatch
     source = source_with(deal_bookings=bookings, deal_booking_changes=[insert])
     result = streaming.stream_booking_changes(spark, source)
     assert_as_stated(result, source, "stream_booking_changes")
+
+
+def test_a_backfill_of_awkward_rows_builds_the_province_lookup_once(spark, awkward, passes):
+    assert_as_stated(facts.fact_backfill(spark, awkward), awkward, "fact_backfill")
+    assert (passes("places"), passes("provinces")) == (1, 1)
+
+
+@pytest.mark.parametrize("places", [[], [(None, 1, None), (10, None, None)]])
+def test_a_backfill_with_an_empty_lookup_clears_the_facts(spark, source_with, tmp_path, places):
+    assert rows(facts.fact_backfill(spark, source_with(), str(tmp_path)))
+    assert rows(facts.fact_backfill(spark, source_with(places=places), str(tmp_path))) == []

@@ -18,8 +18,9 @@ from tillbook.model import (
 )
 from tillbook.operators.joins import union_all
 from tillbook.periods import Calendar, stamps_in
-from tillbook.session import concurrently
+from tillbook.session import concurrently, staged
 from tillbook.sources.progress import Progress
+from tillbook.sources.shares import Share
 from tillbook.warehouse import Warehouse
 
 # For callers that name no days: a first run, a later one, and that one's retry.
@@ -64,7 +65,10 @@ def fact_backfill(
         for step in table.calendar.span(first_day, last_day).cut_after(step_ends):
             progress.once(f"{report.name}_{step.first}_{step.last}", partial(table.rebuild, step))
 
-    concurrently(spark, fill, REPORTS)
+    # Every step of every table needs the same province lookup.
+    with staged(warehouse.source.place_provinces()) as lookup:
+        warehouse.source = Share(warehouse.source, {}, lookup)
+        concurrently(spark, fill, REPORTS)
     progress.finish()
     return stack_facts({report: warehouse.facts(report).read() for report in REPORTS})
 

@@ -17,14 +17,20 @@ from tillbook.tasks import in_session, session_for_shares
 
 
 class Share(Source):
-    """Some of a source's bookings, and its province lookup, as they were read from it before."""
+    """Some of a source's bookings, and its province lookup, as they were read from it before.
+
+    A kind that ``bookings`` leaves out is read from the source itself.
+    """
 
     def __init__(self, source: Source, bookings: Mapping[Kind, DataFrame], lookup: DataFrame):
         super().__init__(source.spark, source.location)
+        self._source = source
         self._bookings = bookings
         self._lookup = lookup
 
     def bookings(self, kind: Kind, spans: Sequence[Span] | None = None) -> DataFrame:
+        if kind not in self._bookings:
+            return self._source.bookings(kind, spans)
         rows = self._bookings[kind]
         if spans is None:
             return rows
